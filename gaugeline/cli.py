@@ -1,0 +1,379 @@
+"""The command line: one command per job, for a scheduler or a person to call."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import signal
+import threading
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from gaugeline.jobs import agents, commute_jobs, ingest, maintenance, training
+from gaugeline.ml import training_sets
+from gaugeline.operators import commute, records, shop
+from gaugeline.operators.commute_alerts import DEFAULT_RULE, AlertRule
+from gaugeline.operators.narration import LanguageModel
+from gaugeline.operators.telemetry import ALARM_RUN
+from gaugeline.plans.catalog import all_queries
+from gaugeline.session import build_session
+from gaugeline.sources import broker
+from gaugeline.sources.inputs import read_paths, stream_path
+from gaugeline.sources.table import Table
+from gaugeline.streaming import aggregates, consumers, topics
+from gaugeline.streaming.commute_alerts import CommuteAlerts
+from gaugeline.streaming.conversions import Conversions
+from gaugeline.streaming.job import StreamJob
+
+Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+Option = tuple[str, dict]
+
+COMMANDS: dict[str, tuple[Handler, tuple[Option, ...]]] = {}
+
+TRAINING_SETS = {
+    "prefailure": training_sets.FAILURE_SET,
+    "short-horizon": training_sets.SHORT_HORIZON_SET,
+    "remaining-life": training_sets.RUL_SET,
+}
+BOOSTED_TRAINERS = {
+    "prefailure": (training.train_prefailure_classifier, training.PREFAILURE_BOOSTING),
+    "short-horizon": (training.train_short_horizon_classifier, training.SHORT_HORIZON_BOOSTING),
+    "remaining-life": (training.train_rul_regressor, training.RUL_BOOSTING),
+}
+CONSUMERS = {
+    "topic_messages": consumers.TopicConsumer,
+    "hvac_telemetry": consumers.MessageConsumer,
+    "telemetry_posts": consumers.PostConsumer,
+}
+LIVE_AGGREGATES = {
+    "shop-kpis": (aggregates.ShopKpis, "shop_events"),
+    "active-users": (aggregates.ActiveUsers, "shop_events"),
+    "congestion": (aggregates.Congestion, "traffic_events"),
+    "device-states": (aggregates.DeviceStates, "hvac_telemetry"),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (handler, options) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for flag, details in options:
+            subparser.add_argument(flag, **details)
+    args = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    handler, _ = COMMANDS[args.command]
+    try:
+        result = handler(build_session(f"gaugeline {args.command}"), args)
+    except FileNotFoundError as error:
+        parser.exit(1, f"{error}\n")
+    if result is not None:
+        result.show(truncate=False)
+
+
+def option(flag: str, text: str, **details) -> Option:
+    return flag, {"help": text, **details}
+
+
+def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        COMMANDS[name] = (handler, options)
+        return handler
+
+    return register
+
+
+def moment(text: str) -> datetime:
+    parsed = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+INPUT = option("--input", "Parquet paths, or tables that other jobs wrote", nargs="+", required=True)
+OUTPUT = option("--output", "the folder to write to", required=True)
+TABLE = option("--table", "the table's folder", required=True)
+AS_OF = option("--as-of", "an ISO 8601 time, in UTC unless it says otherwise", type=moment, default="now")
+TICKS = (
+    option("--first", "the first tick; by default the events' first", type=moment),
+    option("--last", "the last tick; by default the events' last", type=moment),
+)
+RULE = (
+    option("--threshold", "travel minutes above which a breach starts", type=float, default=DEFAULT_RULE.threshold),
+    option("--hold", "seconds that a breach must last to fire", type=seconds, default=DEFAULT_RULE.hold),
+)
+STREAM = (
+    option("--source", "a Parquet folder or file, or kafka://HOST:PORT for broker records", required=True),
+    OUTPUT,
+    option("--interval", "keep running, with a micro-batch every so often, such as '30 seconds'"),
+    option("--files-per-batch", "the most files to read in one micro-batch", type=int),
+)
+START = option("--start", "where to start in Kafka", choices=[topics.EARLIEST, topics.LATEST], default=topics.EARLIEST)
+ORDERING = (
+    option("--lateness", "seconds to wait for rows that come out of order", type=seconds, default="0"),
+    option("--finish", "the input is complete: also process the rows that are still waiting", action="store_true"),
+)
+
+
+@command(
+    "query",
+    option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
+    option("--data", "the folder that holds the input tables", required=True),
+    option("--as-of", "the moment to look from, for queries that have one", type=moment),
+    option("--output", "write the result as Parquet instead of showing its first rows"),
+)
+def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query."""
+    query = all_queries()[args.name]
+    timed = args.as_of is not None and "as_of" in inspect.signature(query).parameters
+    result = query(spark, args.data, **({"as_of": args.as_of} if timed else {}))
+    return result.write.parquet(args.output) if args.output else result
+
+
+@command("show", TABLE)
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the first rows of a table that a job wrote."""
+    return Table(spark, args.table).read()
+
+
+@command("land", *STREAM, START, option("--topics", "the topics to land", nargs="+", default=records.EVENT_TOPICS))
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Land event topics in one table each."""
+    _drive(topics.TopicLanding(spark, args.output, args.topics), "topic_messages", args, args.topics)
+
+
+@command("quarantine", *STREAM, START)
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Part usable broker records from poisoned ones."""
+    _drive(topics.Quarantine(spark, args.output), "topic_messages", args, list(topics.START_MODES))
+
+
+@command(
+    "consume",
+    option("kind", "what the source holds", choices=list(CONSUMERS)),
+    *STREAM,
+    (START[0], {**START[1], "default": topics.LATEST}),
+    *ORDERING,
+    option("--model", "a saved pre-failure model; without one the devices' own scores are used"),
+    option("--threshold", "the score from which a reading is high; by default the model's", type=float),
+    option("--min-run", "high readings in a row that make an alarm", type=int, default=ALARM_RUN),
+    option("--confirmed-only", "log alarms only, not every high reading", action="store_true"),
+    option("--retention-hours", "how long readings are kept", type=float, default=maintenance.RETENTION_HOURS),
+)
+def _consume(spark: SparkSession, args: Namespace) -> None:
+    """Score device telemetry into metrics, alerts and device status."""
+    settings = consumers.ConsumerSettings(
+        args.model, args.threshold, args.min_run, args.confirmed_only, args.retention_hours, args.lateness
+    )
+    _drive(CONSUMERS[args.kind](spark, args.output, settings), args.kind, args, [records.TELEMETRY_TOPIC])
+
+
+@command("aggregate", option("kind", "the figures to keep", choices=list(LIVE_AGGREGATES)), *STREAM)
+def _aggregate(spark: SparkSession, args: Namespace) -> None:
+    """Keep one current row per window or device."""
+    job, source = LIVE_AGGREGATES[args.kind]
+    _drive(job(spark, args.output), source, args)
+
+
+@command("match-conversions", *STREAM, *ORDERING)
+def _match_conversions(spark: SparkSession, args: Namespace) -> None:
+    """Match live clicks with their user's purchases."""
+    _drive(Conversions(spark, args.output, lateness=args.lateness), "shop_events", args)
+
+
+@command("watch-commutes", *STREAM, *ORDERING, *RULE)
+def _watch_commutes(spark: SparkSession, args: Namespace) -> None:
+    """Track the travel-time alert live."""
+    job = CommuteAlerts(spark, args.output, AlertRule(args.threshold, args.hold), args.lateness)
+    _drive(job, "commute_events", args)
+
+
+@command("ingest-roads", option("api", "the road service", choices=list(ingest.ROAD_FEEDS)), INPUT, OUTPUT)
+def _ingest_roads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a road service's raw answers into event messages."""
+    return ingest.ingest_road_responses(read_paths(spark, args.input, "road_responses"), args.api, args.output)
+
+
+@command("gateway", INPUT, OUTPUT)
+def _gateway(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate device posts and turn the accepted ones into messages."""
+    return ingest.admit_posts(read_paths(spark, args.input, "telemetry_posts"), args.output)
+
+
+@command(
+    "publish",
+    TABLE,
+    option("--servers", "Kafka's bootstrap servers", required=True),
+    option("--since", "leave out messages from before this time", type=moment),
+)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Send a table of messages to Kafka."""
+    broker.publish(Table(spark, args.table).read(args.since), args.servers)
+
+
+@command("type-shop-events", INPUT, OUTPUT)
+def _type_shop_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write landed shop events as a typed table."""
+    return ingest.store_typed_shop_events(read_paths(spark, args.input, "shop_events"), args.output)
+
+
+@command("price-agent", INPUT, TABLE, *TICKS)
+def _price_agent(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Decide and log the price factor for one tick or a range."""
+    decisions = agents.decisions_table(spark, args.table)
+    return agents.run_price_agent(_shop_events(spark, args), decisions, args.first, args.last)
+
+
+@command("policy-agent", INPUT, TABLE, *TICKS)
+def _policy_agent(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Log pricing advice for one hour or a range."""
+    decisions, model = agents.decisions_table(spark, args.table), LanguageModel.configured(spark)
+    return agents.run_policy_agent(_shop_events(spark, args), decisions, args.first, args.last, model)
+
+
+@command("daily-reports", INPUT, TABLE, AS_OF)
+def _daily_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store tomorrow's commute reports, and show the newest."""
+    reports = commute_jobs.reports_table(spark, args.table)
+    commute_jobs.run_daily_reports(_trips(spark, args), reports, [args.as_of])
+    return commute_jobs.newest_reports(reports)
+
+
+@command(
+    "weekly-reports",
+    INPUT,
+    TABLE,
+    option("--run-date", "report on the week before this date; by default on all weeks", type=date.fromisoformat),
+)
+def _weekly_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store weekly commute reports, and show the newest."""
+    reports = commute_jobs.reports_table(spark, args.table)
+    commute_jobs.run_weekly_reports(_trips(spark, args), reports, args.run_date)
+    return commute_jobs.newest_reports(reports)
+
+
+@command("prose-reports", INPUT, TABLE, AS_OF)
+def _prose_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store tomorrow's advice and last week's commentary, and show the newest."""
+    reports = commute_jobs.reports_table(spark, args.table)
+    commute_jobs.run_prose_reports(_trips(spark, args), reports, args.as_of, LanguageModel.configured(spark))
+    return commute_jobs.newest_reports(reports)
+
+
+@command("commute-alerts", INPUT, TABLE, AS_OF, *RULE)
+def _commute_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the travel-time alert and record its notifications."""
+    notifications, rule = commute_jobs.notifications_table(spark, args.table), AlertRule(args.threshold, args.hold)
+    return commute_jobs.notify_breaches(_trips(spark, args), notifications, args.as_of, rule)
+
+
+@command("upsert-status", INPUT, TABLE)
+def _upsert_status(spark: SparkSession, args: Namespace) -> None:
+    """Merge device messages into the status table."""
+    status = maintenance.status_table(spark, args.table)
+    maintenance.upgrade_status(status)
+    maintenance.upsert_status(status, read_paths(spark, args.input, "hvac_telemetry"))
+
+
+@command("upgrade-metrics", TABLE)
+def _upgrade_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Add the columns that an older metrics table lacks."""
+    print("Added:", ", ".join(maintenance.upgrade_metrics(Table(spark, args.table))) or "nothing")
+
+
+@command(
+    "retention",
+    TABLE,
+    AS_OF,
+    option("--hours", "how long readings are kept", type=float, default=maintenance.RETENTION_HOURS),
+)
+def _retention(spark: SparkSession, args: Namespace) -> None:
+    """Delete expired readings from a table, and print the folders that it no longer uses."""
+    table = Table(spark, args.table)
+    maintenance.apply_retention(table, args.as_of, args.hours)
+    print(*table.unused_folders(), sep="\n")
+
+
+@command("compact", TABLE, option("--since", "leave older folders alone", type=moment))
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table's small files as large ones, and print the folders that it no longer uses."""
+    table = Table(spark, args.table)
+    table.compact(args.since)
+    print(*table.unused_folders(), sep="\n")
+
+
+@command("export-set", option("kind", "the model that the set is for", choices=list(TRAINING_SETS)), INPUT, OUTPUT)
+def _export_set(spark: SparkSession, args: Namespace) -> None:
+    """Label rig sequences and write them as a CSV training set."""
+    training.export_training_set(read_paths(spark, args.input, "sensor_runs"), TRAINING_SETS[args.kind], args.output)
+
+
+@command(
+    "train",
+    option("kind", "the model to train", choices=[*BOOSTED_TRAINERS, "failure-type"]),
+    option("--input", "the CSV training set", required=True),
+    OUTPUT,
+    option("--trees", "the most trees to grow", type=int, dest="max_trees"),
+    option("--depth", "the greatest depth of a tree", type=int, dest="max_depth"),
+)
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train, evaluate and save a model."""
+    size = {name: getattr(args, name) for name in ("max_trees", "max_depth") if getattr(args, name)}
+    if args.kind in BOOSTED_TRAINERS:
+        trainer, boosting = BOOSTED_TRAINERS[args.kind]
+        trained = trainer(spark, args.input, args.output, replace(boosting, **size))
+    else:
+        trained = training.train_failure_type_forest(spark, args.input, args.output, **size)
+    for name, report in trained.reports.items():
+        print(name)
+        report.show(truncate=False)
+
+
+@command("rescore", INPUT, OUTPUT, option("--model", "a saved pre-failure model", required=True))
+def _rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score stored readings with a saved model."""
+    return training.rescore_metrics(read_paths(spark, args.input, "hvac_metrics"), args.model, args.output)
+
+
+def _shop_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return shop.typed_events(read_paths(spark, args.input, "shop_events"))
+
+
+def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    return commute.typed_trips(read_paths(spark, args.input, "commute_events"))
+
+
+def _drive(job: StreamJob, input_name: str, args: Namespace, subscribed: Sequence[str] = ()) -> None:
+    if not args.source.startswith("kafka://"):
+        stream = stream_path(job.spark, args.source, input_name, args.files_per_batch)
+    elif input_name == "topic_messages":
+        stream = broker.stream_topics(job.spark, args.source.removeprefix("kafka://"), subscribed, args.start)
+    else:
+        raise SystemExit(f"Kafka delivers broker records, but this job reads {input_name}.")
+    _await(job.start(stream, args.interval))
+    if getattr(args, "finish", False):
+        job.finish()
+
+
+def _await(query: StreamingQuery) -> None:
+    """Wait for the query to end. An interrupt or a termination signal stops it; the next start resumes it."""
+    stop = threading.Event()
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not query.awaitTermination(1):
+            if stop.is_set():
+                query.stop()
+                raise SystemExit(0)
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)

@@ -42,11 +42,11 @@ def round_ratio(
     denominator = F.lit(denominator)
     factor = 10**digits * (100 if percent else 1)
     dividend = F.abs(numerator.try_cast(_OPERAND)) * F.lit(factor).cast("decimal(5,0)")
-    divisor = F.abs(denominator.try_cast(_OPERAND))
-    remainder = F.try_mod(dividend, divisor)
-    whole = F.try_divide((dividend - remainder).cast("decimal(38,17)"), divisor).cast("decimal(32,0)")
+    divisor = F.nullifzero(F.abs(denominator.try_cast(_OPERAND)))
+    whole = F.call_function("div", dividend, divisor)
     # Stands for the fraction: 0.25 below a half, 0.5 at it and 0.75 above.
-    fraction = 0.5 + F.signum(remainder * 2 - divisor) / 4
+    fraction = 0.5 + F.signum(dividend % divisor * 2 - divisor) / 4
     approximate = ratio(numerator, denominator) * factor
-    scaled = F.coalesce((whole.cast("double") + fraction) * F.signum(approximate), approximate)
+    decided = F.when(F.abs(approximate) < 1e15, (whole + fraction) * F.signum(approximate))
+    scaled = F.coalesce(decided, approximate)
     return (F.bround(scaled) if half_even else F.round(scaled)) / 10**digits

@@ -12,6 +12,7 @@ from gaugeline.functions import sensors
 from gaugeline.operators.history import Frames, History
 from gaugeline.operators.lookup import lookup
 from gaugeline.operators.ranking import with_place
+from gaugeline.operators.rolling import with_moments
 from gaugeline.operators.telemetry import (
     MOVING_SENSORS,
     SIGNALS,
@@ -69,17 +70,17 @@ def step_fill_ratio() -> Column:
 
 def with_rolling_features(readings: DataFrame, frames: Frames) -> DataFrame:
     """Add the twelve signals, six rolling statistics of each, and how full the three windows are."""
-    windows = {name: frames.last(length) for name, length in WINDOWS.items()}
-    position = F.row_number().over(frames.ordered())
-    columns = {f"buffer_fill_{name}": F.least(F.lit(1.0), position / length) for name, length in WINDOWS.items()}
-    trends = {}
+    short, mid, long = WINDOWS.values()
+    columns = [f"rows_{length} / {length} AS buffer_fill_{name}" for name, length in WINDOWS.items()]
     for signal in SIGNALS:
-        mean = F.avg(signal)
-        columns.update({f"{signal}_ma_{name}": mean.over(window) for name, window in windows.items()})
-        columns[f"{signal}_std_mid"] = F.stddev_pop(signal).over(windows["mid"])
-        trends[f"{signal}_trend_sl"] = F.expr(f"{signal}_ma_short - {signal}_ma_long")
-        trends[f"{signal}_trend_ml"] = F.expr(f"{signal}_ma_mid - {signal}_ma_long")
-    return with_signals(readings, frames).withColumns(columns).withColumns(trends)
+        means = {length: f"moments_{length}.{signal}_mean" for length in WINDOWS.values()}
+        trends = (f"{means[short]} - {means[long]}", f"{means[mid]} - {means[long]}")
+        deviation = f"sqrt(moments_{mid}.{signal}_m2 / rows_{mid})"
+        statistics = zip((*means.values(), *trends, deviation), STATISTICS)
+        columns += [f"{value} AS {signal}_{name}" for value, name in statistics]
+    signals = with_signals(readings, frames)
+    moments = with_moments(signals, frames, SIGNALS, (short, mid, long), spread_up_to=mid)
+    return moments.selectExpr(*signals.columns, *columns)
 
 
 def with_proximity(rolled: DataFrame, uptime_seconds: Column) -> DataFrame:
@@ -116,7 +117,7 @@ def model_feature_vectors(messages: DataFrame) -> DataFrame:
 
 def with_short_horizon_features(readings: DataFrame, frames: Frames) -> DataFrame:
     """Add the 37 inputs of the lighter model to rig readings that already have their signals."""
-    return _with_drift(readings, frames, SHORT_HORIZON_SIGNALS, SHORT_HORIZON_WINDOW).withColumns(
+    return _with_drift(readings, frames, SHORT_HORIZON_SIGNALS, (5, SHORT_HORIZON_WINDOW)).withColumns(
         {
             "uptime_norm": F.col("step") * float(STEP_SECONDS) / UPTIME_SCALE,
             "buffer_fill_ratio": step_fill_ratio(),
@@ -155,7 +156,8 @@ def with_rul_features(readings: DataFrame, history: History, codes: DataFrame) -
             "step_norm": F.when(F.col("last_step") > 0, F.col("step") / F.col("last_step")).otherwise(0.0),
         }
     )
-    return history.trailing(placed, RUL_WINDOW, partial(_with_drift, signals=RUL_SIGNALS, length=RUL_WINDOW)).withColumns(
+    drift = history.trailing(placed, RUL_WINDOW, partial(_with_drift, signals=RUL_SIGNALS, blocks=[RUL_WINDOW]))
+    return drift.withColumns(
         {
             **sensors.fault_margins(),
             "osf_margin": sensors.strain_limit() - F.col("tool_wear") * F.col("torque"),
@@ -172,17 +174,22 @@ def rul_features(runs: DataFrame) -> DataFrame:
     return features.select("sequence_id", "step", *RUL_FEATURES)
 
 
-def _with_drift(readings: DataFrame, frames: Frames, signals: Sequence[str], length: int) -> DataFrame:
-    """Add each signal's mean, mean change and sample deviation over the last ``length`` rows.
+def _with_drift(readings: DataFrame, frames: Frames, signals: Sequence[str], blocks: Sequence[int]) -> DataFrame:
+    """Add each signal's mean, mean change and sample deviation over the last of the window lengths in ``blocks``.
 
-    The changes within a window add up to the distance from the row before it, so their mean needs only
-    the first row of a window that is one row longer.
+    The changes within a window add up to the distance from the row before it, or from the very first row.
     """
-    window, with_predecessor = frames.last(length), frames.last(length + 1)
-    changes = F.count(F.lit(1)).over(with_predecessor) - 1
-    columns = {}
+    length, values = blocks[-1], F.struct(*signals)
+    anchors = {
+        "_origin": F.coalesce(F.lag(values, length).over(frames.ordered()), F.first(values).over(frames.so_far())),
+        "_changes": F.least(F.row_number().over(frames.ordered()) - 1, F.lit(length)),
+    }
+    columns = []
     for signal in signals:
-        columns[f"{signal}_rmean"] = F.avg(signal).over(window)
-        columns[f"{signal}_rgrad"] = F.try_divide(F.col(signal) - F.first(signal).over(with_predecessor), "_changes")
-        columns[f"{signal}_rstd"] = F.coalesce(F.stddev_samp(signal).over(window), F.lit(0.0))
-    return readings.withColumn("_changes", changes).withColumns(columns).drop("_changes")
+        columns += [
+            f"moments_{length}.{signal}_mean AS {signal}_rmean",
+            f"try_divide(double({signal}) - _origin.{signal}, _changes) AS {signal}_rgrad",
+            f"sqrt(moments_{length}.{signal}_m2 / greatest(rows_{length} - 1, 1)) AS {signal}_rstd",
+        ]
+    moments = with_moments(readings.withColumns(anchors), frames, signals, blocks, spread_up_to=length)
+    return moments.selectExpr(*readings.columns, *columns)

@@ -6,6 +6,10 @@ import re
 from pathlib import Path
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}
+
+
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that statement as a subquery."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")

@@ -15,7 +15,7 @@ from gaugeline.streaming.topics import Quarantine, Subscription, TopicLanding
 
 def land_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six event topics, landed in one table each and read back."""
-    return TopicLanding(spark, run_folder(spark, "landing")).run(_records(spark, data_dir)).landed()
+    return TopicLanding(spark, run_folder(spark, "landing")).run(_records(spark, data_dir)).landed().drop("id")
 
 
 def poison_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

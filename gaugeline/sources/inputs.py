@@ -1,11 +1,20 @@
-"""The input tables of a data folder, as batches or as streams."""
+"""The input tables, as batches or as streams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.sources.files import Folder
 from gaugeline.sources.schemas import SCHEMAS
+from gaugeline.sources.table import COMMITS, Table
+
+# The commute topic names no commute, so what is landed from it counts as one.
+_LANDED_DEFAULTS = {"commute_id": 0}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,11 +23,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream. Files that are added to a folder arrive as further micro-batches."""
+    """The same table as a stream."""
+    return stream_path(spark, f"{data_dir}/{name}.parquet", name, files_per_batch)
+
+
+def read_paths(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """Plain Parquet, or tables that other jobs wrote, as one input in the columns of ``name``."""
+
+    def read(path: str) -> DataFrame:
+        if not Folder(spark, path).exists(COMMITS):
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = Table(spark, path).read()
+        defaults = {column: F.lit(value) for column, value in _LANDED_DEFAULTS.items() if column not in rows.columns}
+        return rows.withColumns(defaults).to(StructType.fromDDL(SCHEMAS[name]))
+
+    return reduce(DataFrame.unionByName, map(read, paths))
+
+
+def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet in the columns of ``name`` as a stream. Files added to a folder arrive as further micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, data_dir).is_file(f"{name}.parquet"):
+    if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+        parent, slash, file_name = path.rpartition("/")
+        path = f"{parent}{slash}{{{file_name}}}"
+    return reader.parquet(path)

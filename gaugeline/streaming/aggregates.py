@@ -38,7 +38,8 @@ class CurrentRows(StreamJob):
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         # A repeated batch is not skipped: Spark commits its state only when it is read, and upserts can repeat.
-        with cached(batch) as changed:
+        # Repartitioning sheds the batch's sort order, with which Spark can't use a cache twice in one plan.
+        with cached(batch.repartition(self.key)) as changed:
             self.current.upsert(changed, [self.key])
 
     def result(self) -> DataFrame:
@@ -93,9 +94,11 @@ class ActiveUsers(ShopWindows):
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The sketch skips empty text, which is a user id like any other.
         sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "user_id"), SKETCH_BITS)
+        # Once merged, a sketch estimates from its buckets alone and no longer from the order of its input.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         return (
             self.windows(shop.typed_events(shop.of_topic(stream, shop.CLICKS)), 5 * MINUTE)
-            .agg(F.count("*").alias("clicks"), F.hll_sketch_estimate(sketch).alias("active_users"))
+            .agg(F.count("*").alias("clicks"), estimate.alias("active_users"))
             .select(_window_end(), "clicks", "active_users")
         )
 

@@ -23,7 +23,8 @@ class Conversions(OrderedJob):
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE, lateness: timedelta = NO_WAIT):
         schema = "id bigint, topic string, user_id string, created_at timestamp"
-        super().__init__(spark, folder, schema, ["id"], "created_at", tolerance + lateness + MICROSECOND, tolerance)
+        hold = tolerance + lateness + MICROSECOND
+        super().__init__(spark, folder, schema, ["topic", "id"], "created_at", hold, memory=tolerance)
         self._tolerance = tolerance
         self.outcomes = self.last_written = self.table(
             "outcomes", "click_id bigint, user_id string, clicked_at timestamp, matches bigint, converted boolean", "clicked_at"

@@ -24,7 +24,9 @@ from gaugeline.sources.table import Mark
 from gaugeline.streaming.job import StreamJob
 
 RECORD_SCHEMA = SCHEMAS["topic_messages"]
-LANDED_SCHEMA = "topic string, partition_no int, msg_offset bigint, created_at timestamp, payload string, is_json boolean"
+LANDED_SCHEMA = """
+    id bigint, topic string, partition_no int, msg_offset bigint, created_at timestamp,
+    payload string, is_json boolean"""
 
 EARLIEST, LATEST = "earliest", "latest"
 START_MODES = {**dict.fromkeys(EVENT_TOPICS, EARLIEST), **dict.fromkeys(DEVICE_TOPICS, LATEST)}

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gaugeline.operators.history import UNSPLIT_ROWS_SETTING
+from gaugeline.sources.inputs import stream_path
 from gaugeline.sources.schemas import SCHEMAS
 
 NOON = datetime(2025, 4, 3, 12, tzinfo=UTC)
@@ -45,6 +46,25 @@ def write_input(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A source folder that grows by one file, and so by one micro-batch, at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, name: str):
+        self.output = str(folder / "output")
+        self._spark, self._name, self._source, self._files = spark, name, folder / "source", 0
+        self._source.mkdir()
+
+    def add(self, rows: Iterable[Mapping]) -> DataFrame:
+        self._files += 1
+        path = self._source / f"{self._files}.parquet"
+        pq.write_table(arrow_table(self._name, rows), path)
+        os.utime(path, (NOON.timestamp() + self._files,) * 2)
+        return self.stream()
+
+    def stream(self) -> DataFrame:
+        return stream_path(self._spark, str(self._source), self._name, files_per_batch=1)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries with zone-aware times, sorted by ``order``."""
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
