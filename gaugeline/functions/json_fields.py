@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,39 @@ _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+@dataclass(frozen=True)
+class JsonValue:
+    """A place in a parsed document. ``read`` casts what is there to a Spark type, and gives null if it can't."""
+
+    read: Callable[[str], Column]
+
+    def is_absent(self) -> Column:
+        """Whether nothing is there, not even a JSON null."""
+        return self.read("variant").isNull()
+
+    def is_object(self) -> Column:
+        return self.read("struct<_:variant>").isNotNull()
+
+    def text(self) -> Column:
+        """Any value but null as text, so that 7 and "7" are equal."""
+        return self.read("string")
+
+    def string(self) -> Column:
+        """A JSON string; null for every other type, none of which can be cast to binary."""
+        return self.read("binary").cast("string")
+
+    def number(self, data_type: str = "double") -> Column:
+        """A JSON number; null for every other type, quoted numbers included."""
+        return F.when(self.string().isNull(), self.text().try_cast(data_type))
+
+    def lenient_number(self, data_type: str = "double") -> Column:
+        """A JSON number or a plain decimal string such as "-12.50"; otherwise null."""
+        text = self.text()
+        return F.when(text.rlike(_PLAIN_DECIMAL) | text.isNull() | self.string().isNull(), text.try_cast(data_type))
+
+
 def with_document(rows: DataFrame, source: str, *, prunable: bool = False) -> DataFrame:
-    """Add ``document``: the text of ``source`` as a variant, or null unless it is exactly one JSON value.
+    """Parse the text of ``source`` for :func:`document` and :func:`field`. It must be exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
     first element of an array whose second is the text's own hash, which is found in its place only if
@@ -23,55 +58,26 @@ def with_document(rows: DataFrame, source: str, *, prunable: bool = False) -> Da
     """
     seal = F.xxhash64(source)
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col(source), F.lit(","), seal.cast("string"), F.lit("]")))
-    sealed = F.col("_sealed")
-    whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return (
-        rows.withColumn("_sealed", parsed if prunable else F.explode(F.array(parsed)))
-        .withColumn(DOCUMENT, F.when(whole, F.try_variant_get(sealed, "$[0]", "variant")))
-        .drop("_sealed")
-    )
+    whole = F.try_variant_get(DOCUMENT, "$[1]", "bigint") == seal
+    unchecked = rows.withColumn(DOCUMENT, parsed if prunable else F.explode(F.array(parsed)))
+    return unchecked.withColumn(DOCUMENT, F.when(whole, F.col(DOCUMENT)))
 
 
-def field(path: str) -> Column:
-    """The document's value at a dotted path. It is null if absent; a JSON null is present."""
-    return F.try_variant_get(DOCUMENT, f"$.{path}", "variant")
+def document() -> JsonValue:
+    """The whole parsed value, which is absent if the text was not strict JSON."""
+    return JsonValue(partial(F.try_variant_get, DOCUMENT, "$[0]"))
 
 
-def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object."""
-    return value.try_cast("struct<_:variant>").isNotNull()
+def field(path: str) -> JsonValue:
+    """The document's value at a dotted path."""
+    return JsonValue(partial(F.try_variant_get, DOCUMENT, f"$[0].{path}"))
 
 
-def has_value(value: Column) -> Column:
-    """Whether a value is neither absent nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
-def as_text(value: Column) -> Column:
-    """Any value as text, so that 7 and "7" are equal."""
-    return value.try_cast("string")
-
-
-def as_string(value: Column) -> Column:
-    """A JSON string; null for every other type."""
-    return F.when(_is_string(value), as_text(value))
-
-
-def as_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number; null for every other type, quoted numbers included."""
-    return F.when(~_is_string(value), as_text(value).try_cast(data_type))
-
-
-def as_lenient_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number or a plain decimal string such as "-12.50"; otherwise null."""
-    text = as_text(value)
-    return F.when(~_is_string(value) | text.rlike(_PLAIN_DECIMAL), text.try_cast(data_type))
+def is_json() -> Column:
+    """Whether the text was strict JSON."""
+    return F.col(DOCUMENT).isNotNull()
 
 
 def json_object(*columns: Column | str, keep_nulls: bool = False) -> Column:
     """Columns as one JSON object, with times in UTC to the microsecond."""
     return F.to_json(F.struct(*columns), {**_WRITE_OPTIONS, "ignoreNullFields": str(not keep_nulls).lower()})
-
-
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.clock import instant
 from gaugeline.operators import policy_advice, pricing
 from gaugeline.operators.narration import LanguageModel
 from gaugeline.operators.pricing import POLICY_AGENT, POLICY_TICKS, TREND_AGENT, TREND_TICKS
@@ -23,6 +24,12 @@ def decisions_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, SCHEMAS["agent_actions"], "decided_at")
 
 
+def last_logged(decisions: Table, agent_id: str) -> datetime | None:
+    """The agent's latest tick. A run that starts there catches up without reading older events."""
+    (latest,) = decisions.read().where(F.col("agent_id") == agent_id).agg(F.unix_micros(F.max("decided_at"))).first()
+    return None if latest is None else instant(latest)
+
+
 def run_price_agent(
     events: DataFrame, decisions: Table, first: datetime | None = None, last: datetime | None = None
 ) -> DataFrame:

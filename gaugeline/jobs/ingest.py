@@ -13,7 +13,7 @@ from gaugeline.functions.clock import local_time, utc_date
 from gaugeline.operators import gateway, road_feeds, shop
 from gaugeline.operators.commute import LOCAL_ZONE
 from gaugeline.operators.records import TELEMETRY_TOPIC, with_message
-from gaugeline.session import checkpointed, side_by_side
+from gaugeline.session import checkpointed, side_by_side, spread
 from gaugeline.sources.table import Table
 
 MESSAGE_COLUMNS = ("topic", "key", "value")
@@ -43,12 +43,13 @@ def ingest_road_responses(responses: DataFrame, api: str, output: str) -> DataFr
     parsed = checkpointed(feed.to_events(responses))
     events = parsed.where(F.col("problem").isNull()).drop("problem")
     source = ("response_id", "polled_at")
+    fields = [name for name in events.columns if name not in source]
     sent_at = F.date_format(local_time("polled_at", LOCAL_ZONE), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp")
-    messages = with_message(events, feed.topic, "nazwa", *(name for name in events.columns if name not in source), sent_at)
+    messages = with_message(events, feed.topic, "nazwa", *fields, sent_at).select(*source, *MESSAGE_COLUMNS)
     skipped = parsed.where(F.col("problem").isNotNull()).select(*source, F.lit(api).alias("api"), "nazwa", "problem")
     side_by_side(
         responses.sparkSession,
-        partial(_add, messages.select(*source, *MESSAGE_COLUMNS), f"{output}/{feed.topic}", ["response_id"], "polled_at"),
+        partial(_add, messages, f"{output}/{feed.topic}", ["response_id"], "polled_at"),
         partial(_add, skipped, f"{output}/skipped", ["response_id"], "polled_at"),
     )
     return events
@@ -59,14 +60,15 @@ def admit_posts(posts: DataFrame, output: str) -> DataFrame:
 
     Returns the accepted events. A post that an earlier run handled is not written again.
     """
-    inspected = checkpointed(gateway.inspect_posts(posts))
+    inspected = checkpointed(gateway.inspect_posts(spread(posts)))
     events = gateway.accepted_events(inspected)
     identity = ["post_id", "event_index"]
     stamp = (F.unix_micros("server_ts") / 1e6).alias("server_ts")
-    messages = with_message(events, TELEMETRY_TOPIC, "device_id", *gateway.EVENT_RULES, stamp)
+    keyed = with_message(events, TELEMETRY_TOPIC, "device_id", *gateway.EVENT_RULES, stamp)
+    messages = keyed.select(*identity, "server_ts", *MESSAGE_COLUMNS)
     side_by_side(
         posts.sparkSession,
-        partial(_add, messages.select(*identity, "server_ts", *MESSAGE_COLUMNS), f"{output}/{TELEMETRY_TOPIC}", identity, "server_ts"),
+        partial(_add, messages, f"{output}/{TELEMETRY_TOPIC}", identity, "server_ts"),
         partial(_add, gateway.rejected_posts(inspected), f"{output}/rejected", ["post_id"], "received_at"),
     )
     return events
@@ -74,7 +76,7 @@ def admit_posts(posts: DataFrame, output: str) -> DataFrame:
 
 def store_typed_shop_events(landed: DataFrame, path: str) -> DataFrame:
     """Write a new table of typed shop events, partitioned by ``topic`` and UTC ``event_date``, and return it."""
-    typed = shop.typed_events(landed).withColumn("event_date", utc_date("created_at"))
+    typed = shop.typed_events(spread(landed)).withColumn("event_date", utc_date("created_at"))
     typed.write.partitionBy("topic", "event_date").parquet(path)
     # An empty topic has no folder name of its own and reads back as null.
     return landed.sparkSession.read.schema(typed.schema).parquet(path).fillna({"topic": ""}).select(*typed.columns)

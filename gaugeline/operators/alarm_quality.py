@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import seconds_between, shifted, utc_date
+from gaugeline.functions.clock import HOUR, in_trailing, seconds_between, shifted, utc_date
 from gaugeline.functions.sensors import NO_FAILURE, is_failure
 from gaugeline.ml import evaluation
 from gaugeline.operators.history import Frames, History, latest
@@ -42,27 +42,39 @@ def recall_by_failure_mode(metrics: DataFrame, threshold: float = ALARM_THRESHOL
     return evaluation.recall_by(judged.where(F.col("failure_mode").isin(*FAILURE_MODES)), "failure_mode")
 
 
-def daily_quality(metrics: DataFrame, horizon: timedelta = WARNING_HORIZON) -> DataFrame:
-    """Per UTC date: hits, misses and false alarms, and how long before a session's first failure it first alarmed."""
-    counts = (
-        judged_readings(metrics, horizon)
-        .groupBy(utc_date("ts").alias("reading_date"))
-        .agg(*(count.alias(name) for name, count in evaluation.outcome_counts(_alarmed()).items()))
-    )
+def session_lead_times(metrics: DataFrame) -> DataFrame:
+    """Every session that alarmed or failed, with the minutes of warning if its first alarm came first."""
     alarm, failure = _is_judged() & _alarmed(), is_failure("failure_type")
-    lead_times = (
+    lead = seconds_between("first_alarm_at", "first_failure_at") / 60
+    return (
         metrics.where(alarm | failure)
         .groupBy("device_id", "session_id")
-        .agg(F.min(F.when(alarm, F.col("ts"))).alias("alarm"), F.min(F.when(failure, F.col("ts"))).alias("failure"))
-        .where(F.col("alarm") < F.col("failure"))
-        .groupBy(utc_date("alarm").alias("reading_date"))
-        .agg((F.avg(seconds_between("alarm", "failure")) / 60).alias("lead_minutes"))
+        .agg(
+            F.min(F.when(alarm, F.col("ts"))).alias("first_alarm_at"),
+            F.min(F.when(failure, F.col("ts"))).alias("first_failure_at"),
+        )
+        .withColumn("lead_minutes", F.when(lead > 0, lead))
     )
-    return (
-        evaluation.with_precision_recall(counts)
-        .withColumn("false_alarms_per_hour", F.col("fp") / 24)
-        .join(lead_times, "reading_date", "left")
+
+
+def daily_quality(metrics: DataFrame, horizon: timedelta = WARNING_HORIZON) -> DataFrame:
+    """Per UTC date: hits, misses and false alarms, and how long before a session's first failure it first alarmed."""
+    counts = judged_readings(metrics, horizon).groupBy(utc_date("ts").alias("reading_date")).agg(*_alarm_outcomes())
+    lead_times = (
+        session_lead_times(metrics)
+        .groupBy(utc_date("first_alarm_at").alias("reading_date"))
+        .agg(F.avg("lead_minutes").alias("lead_minutes"))
     )
+    return _with_rates(counts, hours=24).join(lead_times, "reading_date", "left")
+
+
+def recent_quality(
+    metrics: DataFrame, as_of: datetime, span: timedelta = 3 * HOUR, horizon: timedelta = WARNING_HORIZON
+) -> DataFrame:
+    """The same figures in one row, from the readings of the last ``span`` alone."""
+    recent = metrics.where(in_trailing("ts", as_of, span))
+    both = judged_readings(recent, horizon).unionByName(session_lead_times(recent), allowMissingColumns=True)
+    return _with_rates(both.agg(*_alarm_outcomes(), F.avg("lead_minutes").alias("lead_minutes")), span / HOUR)
 
 
 def setting_sweep(
@@ -80,12 +92,13 @@ def setting_sweep(
 
     def with_floors(rows: DataFrame, frames: Frames) -> DataFrame:
         position = F.row_number().over(frames.ordered())
-        return rows.withColumns({f"floor_{n}": F.when(position >= n, F.min(score).over(frames.last(n))) for n in min_runs})
+        floors = {f"floor_{n}": F.when(position >= n, F.min(score).over(frames.last(n))) for n in min_runs}
+        return rows.withColumns(floors)
 
     def line(threshold: float, min_run: int) -> Column:
         alarms = (F.col(f"floor_{min_run}") >= threshold).eqNullSafe(True)
-        quiet = F.count_if(~alarms & (F.col("label") == 0))
-        return evaluation.report_line(threshold=threshold, min_run=min_run, **evaluation.outcome_counts(alarms), tn=quiet)
+        counts = {**evaluation.outcome_counts(alarms), "tn": F.count_if(~alarms & (F.col("label") == 0))}
+        return evaluation.report_line(threshold=threshold, min_run=min_run, **counts)
 
     floors = History(metrics, ["device_id"], ["ts", "id"]).trailing(metrics, max(min_runs), with_floors)
     judged = _judge(floors, _sessions_backwards(metrics), horizon)
@@ -96,13 +109,22 @@ def _alarmed() -> Column:
     return F.col("is_pre_failure").eqNullSafe(1)
 
 
+def _alarm_outcomes() -> list[Column]:
+    return [count.alias(name) for name, count in evaluation.outcome_counts(_alarmed()).items()]
+
+
+def _with_rates(counts: DataFrame, hours: float) -> DataFrame:
+    return evaluation.with_precision_recall(counts).withColumn("false_alarms_per_hour", F.col("fp") / hours)
+
+
 def _is_judged() -> Column:
     return (F.col("failure_type") == NO_FAILURE) & F.col("fail_probability").isNotNull()
 
 
 def _sessions_backwards(metrics: DataFrame) -> History:
     """Newest first. At equal times healthy rows come first, so they see strictly later failures only."""
-    return History(metrics, ["device_id", "session_id"], [-F.unix_micros("ts"), is_failure("failure_type"), F.bitwise_not("id")])
+    order = [-F.unix_micros("ts"), is_failure("failure_type"), F.bitwise_not("id")]
+    return History(metrics, ["device_id", "session_id"], order)
 
 
 def _judge(metrics: DataFrame, sessions: History, horizon: timedelta) -> DataFrame:

@@ -22,13 +22,13 @@ def asof_join(
     """Add to every event the columns of the latest change at or before it; nulls if there is none.
 
     ``changes`` has one row per time and shares no column name with ``events``. Up to ``max_searched``
-    change times are searched in place and the changes are joined on the time found, so events need no
+    change times are searched in place and the changes are broadcast, so events need no
     shuffle. Beyond that, both sides are merged into one sliced timeline.
     """
     if changes.count() <= max_searched:
         times = SortedValues.collect(changes.select(F.unix_micros(change_time).alias("time")))
         found = events.withColumn("_since", F.timestamp_micros(times.greatest_up_to(F.unix_micros(event_time))))
-        return found.join(changes, F.col("_since") == F.col(change_time), "left").drop("_since")
+        return found.join(F.broadcast(changes), F.col("_since") == F.col(change_time), "left").drop("_since")
 
     timeline = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)}).unionByName(
         changes.select(

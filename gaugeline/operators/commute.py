@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.bands import TRAVEL_MINUTES_STEPS, band
 from gaugeline.functions.clock import DAY, local_time
 from gaugeline.functions.exact import exact, exact_mean, ratio, round_ratio
-from gaugeline.functions.json_fields import as_lenient_number, as_text, field, with_document
+from gaugeline.functions.json_fields import field, with_document
 from gaugeline.operators.ranking import newest_per_key
 
 LOCAL_ZONE = "Europe/Warsaw"
@@ -38,9 +38,9 @@ def typed_trips(landed: DataFrame) -> DataFrame:
         "id",
         "commute_id",
         "created_at",
-        as_text(field("kierunek")).alias("direction"),
-        as_lenient_number(field("czas_min")).alias("travel_minutes"),
-        as_lenient_number(field("opoznienie_min")).alias("delay_minutes"),
+        field("kierunek").text().alias("direction"),
+        field("czas_min").lenient_number().alias("travel_minutes"),
+        field("opoznienie_min").lenient_number().alias("delay_minutes"),
     )
 
 

@@ -5,12 +5,13 @@ A post's events stay together in one row while they are checked, so the verdict
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.json_fields import DOCUMENT, as_lenient_number, as_string, has_value, with_document
+from gaugeline.functions.json_fields import JsonValue, document, with_document
 
 SINGLE_ENDPOINT = "/event"
 BATCH_ENDPOINT = "/events/batch"
@@ -29,16 +30,16 @@ class FieldRule:
     optional: bool = False
     default: str | None = None
 
-    def read(self, raw: Column) -> Column:
+    def read(self, raw: JsonValue) -> Column:
         """The value as a string or a double; null if it has the wrong type."""
-        value = as_string(raw) if self.data_type == "string" else as_lenient_number(raw)
-        return value if self.default is None else F.when(raw.isNull(), self.default).otherwise(value)
+        value = raw.string() if self.data_type == "string" else raw.lenient_number()
+        return value if self.default is None else F.when(raw.is_absent(), self.default).otherwise(value)
 
-    def objection(self, raw: Column, value: Column) -> Column:
-        """'missing', 'type' or 'range', whichever applies first; null for a valid field."""
+    def objection(self, text: Column, value: Column) -> Column:
+        """'missing', 'type' or 'range', whichever applies first, for a field's text and what was read from it."""
         unreadable = F.lit("type")
         if self.default is None:
-            unreadable = F.when(has_value(raw), "type").otherwise(None if self.optional else "missing")
+            unreadable = F.when(text.isNotNull(), "type").otherwise(None if self.optional else "missing")
         verdict = F.when(value.isNull(), unreadable)
         if self.data_type == "int":
             verdict = verdict.when(value != F.rint(value), "type")
@@ -75,28 +76,25 @@ EVENT_RULES = {
 
 def inspect_posts(posts: DataFrame) -> DataFrame:
     """Add each post's typed ``events`` and its ``problems``. A post without problems is accepted."""
-    event_type = f"struct<{', '.join(f'{name}: variant' for name in EVENT_RULES)}>"
-    document, endpoint = F.col(DOCUMENT), F.col("endpoint")
-    raw_events = F.when(endpoint == SINGLE_ENDPOINT, F.array(document.try_cast(event_type))).when(
-        endpoint == BATCH_ENDPOINT, document.try_cast(f"array<{event_type}>")
-    )
+    defaulted = [name for name, rule in EVENT_RULES.items() if rule.default is not None]
+    casts = {"string": EVENT_RULES, "binary": EVENT_RULES, "variant": defaulted}
 
     def read(raw: Column) -> Column:
-        return F.struct(*(rule.read(raw[name]).alias(name) for name, rule in EVENT_RULES.items()))
+        return F.struct(*(rule.read(_field_of(raw, name)).alias(name) for name, rule in EVENT_RULES.items()))
 
-    def objections(raw: Column, index: Column) -> Column:
+    def objections(texts: Column, index: Column) -> Column:
         event = F.get("events", index)
-        found = (_problem(index, name, rule.objection(raw[name], event[name])) for name, rule in EVENT_RULES.items())
+        found = (_problem(index, name, rule.objection(texts[name], event[name])) for name, rule in EVENT_RULES.items())
         return F.filter(F.array(*found), lambda problem: problem["reason"].isNotNull())
 
-    problems = F.when(F.forall("_raw", F.isnotnull), F.flatten(F.transform("_raw", objections))).otherwise(
+    problems = F.when(F.forall("string", F.isnotnull), F.flatten(F.transform("string", objections))).otherwise(
         F.array(_problem(F.lit(-1), "body", F.lit("shape")))
     )
     # The generator keeps filters on the verdict from repeating the checks.
     return (
         with_document(posts, "body")
-        .withColumn("_raw", raw_events)
-        .withColumn("events", F.transform("_raw", read))
+        .withColumns({data_type: _events_as(data_type, names) for data_type, names in casts.items()})
+        .withColumn("events", F.transform(F.arrays_zip(*casts), read))
         .select(*posts.columns, "events", F.explode(F.array(problems)).alias("problems"))
     )
 
@@ -124,5 +122,16 @@ def rejections(inspected: DataFrame) -> DataFrame:
     return inspected.select("post_id", F.inline("problems"))
 
 
+def _events_as(data_type: str, names: Iterable[str]) -> Column:
+    """The post's events with the named fields cast to one type. Whatever is no object is null."""
+    event_type = f"struct<{', '.join(f'{name}: {data_type}' for name in names)}>"
+    single, batch = F.array(document().read(event_type)), document().read(f"array<{event_type}>")
+    return F.when(F.col("endpoint") == SINGLE_ENDPOINT, single).when(F.col("endpoint") == BATCH_ENDPOINT, batch)
+
+
+def _field_of(casts: Column, name: str) -> JsonValue:
+    return JsonValue(lambda data_type: casts[data_type][name])
+
+
 def _problem(event_index: Column, field_name: str, reason: Column) -> Column:
     return F.struct(event_index.alias("event_index"), F.lit(field_name).alias("field_name"), reason.alias("reason"))

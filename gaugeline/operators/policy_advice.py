@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import code_of
-from gaugeline.functions.json_fields import as_string, field, json_object, with_document
+from gaugeline.functions.json_fields import field, json_object, with_document
 from gaugeline.operators import pricing
 from gaugeline.operators.narration import LanguageModel
 from gaugeline.operators.pricing import NEUTRAL, PRICE_UP, PROMO
@@ -38,13 +38,13 @@ def explain(decisions: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     answered = model.ask(decisions, F.concat(F.lit(BRIEF), json_object(*SIGNALS)))
     parsed = with_document(answered.withColumn("answer", F.regexp_extract("answer", r"(?s)\{.*\}", 0)), "answer")
-    decision = as_string(field("decision"))
+    decision = field("decision").string()
     usable = decision.isin(*VERDICTS)
     excuse = F.concat(F.lit("No usable advice from the model: "), F.coalesce("error", F.lit("unreadable answer")))
     return parsed.withColumns(
         {
             "decision": F.when(usable, decision).otherwise(NEUTRAL),
-            "reasoning": F.when(usable, F.coalesce(as_string(field("reasoning")), F.lit(""))).otherwise(excuse),
+            "reasoning": F.when(usable, F.coalesce(field("reasoning").string(), F.lit(""))).otherwise(excuse),
             "source": F.when(usable, "model").otherwise("fallback"),
         }
     ).select(*decisions.columns, "reasoning", "source")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.exact import EXACT, round_ratio
-from gaugeline.functions.json_fields import DOCUMENT, as_number, field, is_object, with_document
+from gaugeline.functions.json_fields import JsonValue, document, field, with_document
 
 FAILED_REQUEST = "failed_request"
 NOT_AN_OBJECT = "not_an_object"
@@ -24,7 +24,7 @@ def flow_events(responses: DataFrame) -> DataFrame:
         field(f"flowSegmentData.{name}") for name in ("currentSpeed", "freeFlowSpeed", "currentTravelTime")
     )
     read = _parsed(responses, "flow").withColumns({"speed": _number_or(speed, 1), "free": _number_or(free, 1)})
-    bad = (segment.isNotNull() & ~is_object(segment)) | F.col("speed").isNull() | F.col("free").isNull()
+    bad = ~(segment.is_object() | segment.is_absent()) | F.col("speed").isNull() | F.col("free").isNull()
     unhindered = F.greatest("free", F.lit(1))
     return read.select(
         "response_id",
@@ -43,7 +43,7 @@ def flow_events(responses: DataFrame) -> DataFrame:
 def route_events(responses: DataFrame) -> DataFrame:
     """The first route's duration in minutes and length in kilometres."""
     read = _parsed(responses, "route").withColumns(
-        {name: as_number(field(f"routes[0].{name}"), EXACT) for name in ("duration", "distance")}
+        {name: field(f"routes[0].{name}").number(EXACT) for name in ("duration", "distance")}
     )
     seconds, metres = F.col("duration"), F.col("distance")
     return read.select(
@@ -61,9 +61,9 @@ def commute_events(responses: DataFrame) -> DataFrame:
     seconds, free_seconds, metres = F.col("seconds"), F.col("free_seconds"), F.col("metres")
     read = (
         _parsed(responses, "commute")
-        .withColumn("seconds", as_number(field("routes[0].summary.travelTimeInSeconds"), EXACT))
+        .withColumn("seconds", field("routes[0].summary.travelTimeInSeconds").number(EXACT))
         .withColumn("free_seconds", _number_or(field("routes[0].summary.noTrafficTravelTimeInSeconds"), seconds))
-        .withColumn("metres", as_number(field("routes[0].summary.lengthInMeters"), EXACT))
+        .withColumn("metres", field("routes[0].summary.lengthInMeters").number(EXACT))
     )
     problem = _problem(seconds.isNull() | free_seconds.isNull() | metres.isNull())
     return read.select(
@@ -83,10 +83,10 @@ def _parsed(responses: DataFrame, api: str) -> DataFrame:
     return with_document(responses.where(F.col("api") == api), "body")
 
 
-def _number_or(value: Column, if_absent: Column | int, data_type: str = EXACT) -> Column:
+def _number_or(value: JsonValue, if_absent: Column | int, data_type: str = EXACT) -> Column:
     """A default for an absent key only: a key that holds anything but a number gives null."""
-    return F.when(value.isNull(), if_absent).otherwise(as_number(value, data_type))
+    return F.coalesce(value.number(data_type), F.when(value.is_absent(), if_absent))
 
 
 def _problem(bad_field: Column) -> Column:
-    return F.when(~is_object(F.col(DOCUMENT)), NOT_AN_OBJECT).when(bad_field, BAD_FIELD)
+    return F.when(~document().is_object(), NOT_AN_OBJECT).when(bad_field, BAD_FIELD)

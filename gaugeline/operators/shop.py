@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to, in_range, parse_wall_clock
 from gaugeline.functions.exact import exact, ratio, round_ratio
-from gaugeline.functions.json_fields import as_lenient_number, as_text, field, with_document
+from gaugeline.functions.json_fields import field, with_document
 from gaugeline.operators.history import History
 from gaugeline.operators.ranking import newest
 from gaugeline.operators.ticks import Ticks
@@ -23,6 +23,7 @@ from gaugeline.session import checkpointed
 LOGINS = "login_events"
 CLICKS = "click_events"
 PURCHASES = "purchase_events"
+TOPICS = (LOGINS, CLICKS, PURCHASES)
 
 REFRESHES = Ticks(5 * MINUTE)
 SERIES_NAMES = {CLICKS: "Clicks", LOGINS: "Logins"}
@@ -32,13 +33,13 @@ def typed_events(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by its fields. An unreadable field is null, and no row is lost."""
     return with_document(landed, "payload", prunable=True).select(
         *(name for name in landed.columns if name != "payload"),
-        as_text(field("user_id")).alias("user_id"),
-        as_text(field("action")).alias("action"),
-        as_lenient_number(field("amount")).alias("amount"),
-        as_lenient_number(field("price_factor")).alias("price_factor"),
-        as_lenient_number(field("gps.lat")).alias("lat"),
-        as_lenient_number(field("gps.lon")).alias("lon"),
-        parse_wall_clock(as_text(field("timestamp"))).alias("produced_at"),
+        field("user_id").text().alias("user_id"),
+        field("action").text().alias("action"),
+        field("amount").lenient_number().alias("amount"),
+        field("price_factor").lenient_number().alias("price_factor"),
+        field("gps.lat").lenient_number().alias("lat"),
+        field("gps.lon").lenient_number().alias("lon"),
+        parse_wall_clock(field("timestamp").text()).alias("produced_at"),
     )
 
 

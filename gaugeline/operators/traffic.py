@@ -10,33 +10,37 @@ from pyspark.sql import functions as F
 from gaugeline.functions.bands import CONGESTION_STEPS, band
 from gaugeline.functions.clock import MINUTE, in_trailing
 from gaugeline.functions.exact import EXACT, round_ratio
-from gaugeline.functions.json_fields import as_lenient_number, as_text, field, with_document
+from gaugeline.functions.json_fields import field, with_document
 from gaugeline.operators.ranking import newest
+from gaugeline.operators.ticks import Ticks
 
 CONGESTION_SPAN = 10 * MINUTE
+POLLS = Ticks(2 * MINUTE)
 
 
 def typed_measurements(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by its fields. An unreadable field is null, and no row is lost."""
     return with_document(landed, "payload").select(
         *(name for name in landed.columns if name != "payload"),
-        as_text(field("nazwa")).alias("point_name"),
-        as_lenient_number(field("lat")).alias("lat"),
-        as_lenient_number(field("lon")).alias("lon"),
-        as_lenient_number(field("predkosc_kmh")).alias("speed_kmh"),
-        as_lenient_number(field("predkosc_free")).alias("free_speed_kmh"),
-        as_lenient_number(field("poziom_korkow"), EXACT).alias("congestion"),
+        field("nazwa").text().alias("point_name"),
+        field("lat").lenient_number().alias("lat"),
+        field("lon").lenient_number().alias("lon"),
+        field("predkosc_kmh").lenient_number().alias("speed_kmh"),
+        field("predkosc_free").lenient_number().alias("free_speed_kmh"),
+        field("poziom_korkow").lenient_number(EXACT).alias("congestion"),
     )
 
 
-def congestion_sums() -> dict[str, Column]:
-    """The additive figures from which :func:`congestion_percent` follows."""
-    return {"samples": F.count("*"), "level_sum": F.sum("congestion"), "levels": F.count("congestion")}
+def window_sums(landed: DataFrame, polls: Ticks = POLLS, span: timedelta = CONGESTION_SPAN) -> DataFrame:
+    """What the measurements add to each named point's window of ``span`` before every poll."""
+    sums = polls.sums(typed_measurements(landed), span, by=["point_name"], **_sums())
+    return sums.withColumnRenamed("tick", "window_end")
 
 
-def congestion_percent() -> Column:
-    """The mean level in whole percent, halves away from zero."""
-    return _percent(F.col("level_sum"), F.col("levels"))
+def congestion_windows(sums: DataFrame) -> DataFrame:
+    """Add up window sums, which may include earlier results, to one row per window and point with its congestion."""
+    totals = sums.groupBy("window_end", "point_name").agg(*(F.sum(name).alias(name) for name in _sums()))
+    return totals.select("*", _percent(F.col("level_sum"), F.col("levels")))
 
 
 def congestion_map(landed: DataFrame, as_of: datetime, span: timedelta = CONGESTION_SPAN) -> DataFrame:
@@ -44,8 +48,8 @@ def congestion_map(landed: DataFrame, as_of: datetime, span: timedelta = CONGEST
     return (
         typed_measurements(landed.where(in_trailing("created_at", as_of, span)))
         .groupBy("point_name", "lat", "lon")
-        .agg(*(figure.alias(name) for name, figure in congestion_sums().items()))
-        .select("point_name", "lat", "lon", "samples", congestion_percent())
+        .agg(*(figure.alias(name) for name, figure in _sums().items()))
+        .select("point_name", "lat", "lon", "samples", _percent(F.col("level_sum"), F.col("levels")))
         .withColumn("band", band(F.col("congestion_pct"), "green", CONGESTION_STEPS))
     )
 
@@ -57,5 +61,10 @@ def recent_measurements(landed: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
+def _sums() -> dict[str, Column]:
+    return {"samples": F.count("*"), "level_sum": F.sum("congestion"), "levels": F.count("congestion")}
+
+
 def _percent(level_sum: Column, levels: Column | int) -> Column:
+    """The mean level in whole percent, halves away from zero."""
     return round_ratio(level_sum, levels, 0, half_even=False, percent=True).try_cast("int").alias("congestion_pct")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.ml import evaluation
 from gaugeline.operators import alarm_quality
+from gaugeline.plans.moments import AS_OF
 from gaugeline.sources.inputs import read_table
 
 
@@ -31,18 +34,32 @@ def precision_recall_at_thresholds(spark: SparkSession, data_dir: str) -> DataFr
 
 def recall_by_failure_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of failure the stored scores foresee."""
-    return alarm_quality.recall_by_failure_mode(read_table(spark, data_dir, "hvac_metrics"))
+    return alarm_quality.recall_by_failure_mode(_metrics(spark, data_dir))
 
 
 def operational_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alarm's daily recall, precision, false alarms per hour and warning time."""
-    return alarm_quality.daily_quality(read_table(spark, data_dir, "hvac_metrics"))
+    return alarm_quality.daily_quality(_metrics(spark, data_dir))
+
+
+def recent_alarm_quality(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The live alarm's recall, precision, false alarms per hour and warning time over the last three hours."""
+    return alarm_quality.recent_quality(_metrics(spark, data_dir), as_of)
+
+
+def session_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's first alarm and first failure, to see which failures came without warning."""
+    return alarm_quality.session_lead_times(_metrics(spark, data_dir))
 
 
 def alarm_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and false alarms under each threshold and required run length."""
-    return alarm_quality.setting_sweep(read_table(spark, data_dir, "hvac_metrics"))
+    return alarm_quality.setting_sweep(_metrics(spark, data_dir))
+
+
+def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "hvac_metrics")
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alarm_quality.judged_readings(read_table(spark, data_dir, "hvac_metrics"))
+    return alarm_quality.judged_readings(_metrics(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The fleet board's panels, and retention of the stored readings."""
+"""The fleet board's panels, and retention of the stored readings. Without a list of ``devices``, all are shown."""
 
 from __future__ import annotations
 
@@ -39,36 +39,44 @@ def device_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.device_list(_status(spark, data_dir))
 
 
-def latest_device_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_device_reading(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None) -> DataFrame:
     """Each device's newest score, severity, speed and failure code."""
-    return fleet.latest_readings(_metrics(spark, data_dir))
+    return fleet.latest_readings(_metrics(spark, data_dir, devices))
 
 
-def device_alert_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def device_alert_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+) -> DataFrame:
     """Each known device's alerts in the last hour."""
-    return fleet.alert_counts(_status(spark, data_dir), _metrics(spark, data_dir), as_of)
+    return fleet.alert_counts(_status(spark, data_dir, devices), _metrics(spark, data_dir, devices), as_of)
 
 
-def recent_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recent_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+) -> DataFrame:
     """The 100 newest alerts of the last three hours."""
-    return fleet.recent_alerts(_metrics(spark, data_dir), as_of)
+    return fleet.recent_alerts(_metrics(spark, data_dir, devices), as_of)
 
 
 def device_sensor_series(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
 ) -> DataFrame:
-    """Score and sensor curves of the last three hours, for the listed devices or all."""
+    """Score and sensor curves of the last three hours."""
     return fleet.sensor_series(_metrics(spark, data_dir), as_of, devices)
 
 
-def live_telemetry_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def live_telemetry_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+) -> DataFrame:
     """Each device's 200 newest readings of the last three hours, rounded for display."""
-    return fleet.live_table(_metrics(spark, data_dir), as_of)
+    return fleet.live_table(_metrics(spark, data_dir, devices), as_of)
 
 
-def device_state_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def device_state_timeline(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+) -> DataFrame:
     """Minute by minute, whether each device was working."""
-    return fleet.state_timeline(_metrics(spark, data_dir), as_of)
+    return fleet.state_timeline(_metrics(spark, data_dir, devices), as_of)
 
 
 def heuristic_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +95,9 @@ def metrics_retention(
     return maintenance.stored_per_day(metrics)
 
 
-def _status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "hvac_device_status")
+def _status(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None) -> DataFrame:
+    return fleet.for_devices(read_table(spark, data_dir, "hvac_device_status"), devices)
 
 
-def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "hvac_metrics")
+def _metrics(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None) -> DataFrame:
+    return fleet.for_devices(read_table(spark, data_dir, "hvac_metrics"), devices)

@@ -48,6 +48,15 @@ def congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream_table(spark, data_dir, "traffic_events")).result()
 
 
+def polls_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures at the end of the whole path: raw answers are published as messages, which are read back."""
+    output = run_folder(spark, "flow")
+    ingest.ingest_road_responses(read_table(spark, data_dir, "road_responses"), "flow", output)
+    messages = Table(spark, f"{output}/{ingest.ROAD_FEEDS['flow'].topic}").read()
+    landed = messages.withColumnsRenamed({"value": "payload", "polled_at": "created_at"})
+    return traffic.congestion_windows(traffic.window_sums(landed)).drop("level_sum", "levels")
+
+
 def current_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest travel time of each commute and direction."""
     return commute.current_travel_time(_trips(spark, data_dir))
@@ -83,6 +92,13 @@ def weekly_commute_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return commute_jobs.run_weekly_reports(_trips(spark, data_dir), _reports(spark))
 
 
+def newest_commute_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The three newest of the reports that the last seven nightly runs store, as the board lists them."""
+    reports = _reports(spark)
+    commute_jobs.run_daily_reports(_trips(spark, data_dir), reports, nightly_runs(as_of, 7))
+    return commute_jobs.newest_reports(reports).select("place", *commute_jobs.REPORT_KEY, "report")
+
+
 def commute_report_prose(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tomorrow's advice and last week's commentary, from the session's language model or else from the rules."""
     reports = _reports(spark)

@@ -15,6 +15,7 @@ from gaugeline.sources.inputs import read_table, stream_table
 from gaugeline.sources.table import Table
 from gaugeline.streaming.aggregates import ActiveUsers, ShopKpis
 from gaugeline.streaming.conversions import Conversions
+from gaugeline.streaming.topics import TopicLanding
 
 
 def shop_events_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,13 @@ def shop_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.headline_figures(_events(spark, data_dir))
 
 
+def topics_to_shop_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same figures at the end of the whole path: broker records are landed, and the board reads those tables."""
+    landing = TopicLanding(spark, run_folder(spark, "landing"), shop.TOPICS)
+    landed = landing.run(stream_table(spark, data_dir, "topic_messages")).landed()
+    return shop.headline_figures(shop.typed_events(landed))
+
+
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every refresh, purchases within 30 minutes of the same user's click, per click of the last hour."""
     return conversion.conversion_rate(_events(spark, data_dir))
@@ -43,6 +51,11 @@ def activity_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return shop.activity_per_minute(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)
 
 
+def revenue_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The revenue of each minute of the board's range that has a purchase."""
+    return shop.revenue_per_minute(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)
+
+
 def revenue_moving_average(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Revenue per minute and its moving average over five rows."""
     return shop.revenue_moving_average(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)

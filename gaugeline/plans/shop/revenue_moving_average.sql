@@ -1,6 +1,2 @@
 SELECT *, avg(revenue) OVER (ORDER BY minute_start ROWS 4 PRECEDING) AS revenue_trend
-FROM (SELECT date_trunc('minute', created_at) AS minute_start, sum(amount)::DOUBLE AS revenue
-      FROM {{shop_fields}}
-      WHERE topic = 'purchase_events'
-        AND created_at >= TIMESTAMPTZ '2025-04-01 12:00:00+00' AND created_at < TIMESTAMPTZ '2025-04-03 12:00:00+00'
-      GROUP BY ALL)
+FROM {{revenue_per_minute}}

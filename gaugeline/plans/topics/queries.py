@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.operators.records import RECORD_KEY
 from gaugeline.plans.moments import SUBSCRIBED_AT
 from gaugeline.session import run_folder
+from gaugeline.sources.broker import RECORD_KEY
 from gaugeline.sources.inputs import stream_table
 from gaugeline.streaming.topics import Quarantine, Subscription, TopicLanding
 

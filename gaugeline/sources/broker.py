@@ -8,15 +8,31 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORD_KEY = ("topic", "partition_no", "msg_offset")
+
 
 def stream_topics(
-    spark: SparkSession, servers: str, topics: Sequence[str], start: Literal["earliest", "latest"] = "earliest"
+    spark: SparkSession,
+    servers: str,
+    topics: Sequence[str],
+    start: Literal["earliest", "latest"] = "earliest",
+    records_per_batch: int | None = None,
 ) -> DataFrame:
     """Subscribe to topics. ``start`` applies to a job's first run; after that its checkpoint decides."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": start}
+    if records_per_batch:
+        options["maxOffsetsPerTrigger"] = str(records_per_batch)
     return as_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def without_redeliveries(records: DataFrame) -> DataFrame:
+    """Each record of a finite stream once, however late it comes, for which Spark keeps all their keys as state.
+
+    It serves to replay dumped records. Spark's Kafka source reads every offset once and needs none of this.
+    """
+    return records.dropDuplicates(list(RECORD_KEY))
+
+
 def as_records(kafka_rows: DataFrame) -> DataFrame:
     """The connector's rows in the columns of ``topic_messages``, which all record jobs take."""
     return kafka_rows.select(

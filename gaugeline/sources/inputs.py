@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,38 @@ from gaugeline.sources.files import Folder
 from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.sources.table import COMMITS, Table
 
+INPUT_SETTING = "spark.gaugeline.input"
+
 # The commute topic names no commute, so what is landed from it counts as one.
 _LANDED_DEFAULTS = {"commute_id": 0}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
+    """``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+
+    The setting ``spark.gaugeline.input.<name>`` names other paths instead, separated by commas.
+    """
+    if elsewhere := spark.conf.get(f"{INPUT_SETTING}.{name}", None):
+        return read_paths(spark, elsewhere.split(","), name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def redirected(spark: SparkSession, paths_by_input: Mapping[str, Sequence[str]]) -> Iterator[None]:
+    """Let the queries built inside read some inputs from other paths, such as the tables that jobs wrote."""
+    if unknown := paths_by_input.keys() - SCHEMAS.keys():
+        raise ValueError(f"Unknown inputs {sorted(unknown)}; the inputs are {sorted(SCHEMAS)}.")
+    for name, paths in paths_by_input.items():
+        spark.conf.set(f"{INPUT_SETTING}.{name}", ",".join(paths))
+    try:
+        yield
+    finally:
+        for name in paths_by_input:
+            spark.conf.unset(f"{INPUT_SETTING}.{name}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream."""
+    """``<data_dir>/<name>.parquet`` as a stream."""
     return stream_path(spark, f"{data_dir}/{name}.parquet", name, files_per_batch)
 
 
@@ -31,15 +53,19 @@ def read_paths(spark: SparkSession, paths: Sequence[str], name: str) -> DataFram
     """Plain Parquet, or tables that other jobs wrote, as one input in the columns of ``name``."""
 
     def read(path: str) -> DataFrame:
-        if not Folder(spark, path).exists(COMMITS):
-            return spark.read.schema(SCHEMAS[name]).parquet(path)
-        rows = Table(spark, path).read()
-        defaults = {column: F.lit(value) for column, value in _LANDED_DEFAULTS.items() if column not in rows.columns}
-        return rows.withColumns(defaults).to(StructType.fromDDL(SCHEMAS[name]))
+        if Folder(spark, path).exists(COMMITS):
+            return conformed(Table(spark, path).read(), name)
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
 
     return reduce(DataFrame.unionByName, map(read, paths))
 
 
+def conformed(rows: DataFrame, name: str) -> DataFrame:
+    """What another job produced, in just the columns of the input ``name``."""
+    defaults = {column: F.lit(value) for column, value in _LANDED_DEFAULTS.items() if column not in rows.columns}
+    return rows.withColumns(defaults).to(StructType.fromDDL(SCHEMAS[name]))
+
+
 def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet in the columns of ``name`` as a stream. Files added to a folder arrive as further micro-batches."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -126,7 +127,7 @@ class Table:
         self.merge(rows, lambda stored, new: _without(stored, new, keys).unionByName(new), mark)
 
     def expire(self, cutoff: datetime, exact: bool = True) -> None:
-        """Delete the rows older than ``cutoff``. Only folders that straddle it are rewritten, and only if ``exact``."""
+        """Delete the rows older than ``cutoff``. Folders that straddle it are rewritten if ``exact``, else kept."""
         expired = [part for part in self._parts() if (part.first if exact else part.last) < micros(cutoff)]
         straddling = [part for part in expired if part.last >= micros(cutoff)]
         kept = self._write(self._scan(straddling).where(F.col(self._time_column) >= cutoff)) if straddling else []
@@ -252,7 +253,8 @@ def _commit_name(version: int) -> str:
 
 
 def _midnight(day: str) -> int:
-    return micros(datetime.fromisoformat(day).replace(tzinfo=UTC))
+    """In epoch microseconds. An unset device clock can name a year that ``datetime`` doesn't have."""
+    return int(np.datetime64(day, "us").astype("int64"))
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from gaugeline.functions.exact import EXACT_SUM
 from gaugeline.operators import shop, traffic
 from gaugeline.operators.device_status import state_after_message
 from gaugeline.operators.pricing import conversion_percent
-from gaugeline.operators.ticks import Ticks
 from gaugeline.session import cached
 from gaugeline.sources.table import Mark
 from gaugeline.streaming.job import StreamJob
@@ -74,9 +73,9 @@ class ShopKpis(ShopWindows):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         purchase_payload = F.when(F.col("topic") == shop.PURCHASES, F.col("payload"))
-        events = shop.typed_events(shop.of_topic(stream, shop.CLICKS, shop.PURCHASES).withColumn("payload", purchase_payload))
+        landed = shop.of_topic(stream, shop.CLICKS, shop.PURCHASES).withColumn("payload", purchase_payload)
         return (
-            self.windows(events, 15 * MINUTE)
+            self.windows(shop.typed_events(landed), 15 * MINUTE)
             .agg(
                 shop.count_of(shop.CLICKS).alias("clicks"),
                 shop.count_of(shop.PURCHASES).alias("purchases"),
@@ -122,22 +121,16 @@ class Congestion(StreamJob):
     instead, and each micro-batch is added to the stored windows that it touches.
     """
 
-    polls = Ticks(2 * MINUTE)
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"window_end timestamp, point_name string, samples bigint, level_sum {EXACT_SUM}, levels bigint"
         self.current = self.table("current", f"{schema}, congestion_pct int", "window_end", daily=True)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
-        sums = traffic.congestion_sums()
-
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.drop("congestion_pct").unionByName(new).groupBy("window_end", "point_name")
-            return both.agg(*(F.sum(name).alias(name) for name in sums)).select("*", traffic.congestion_percent())
+            return traffic.congestion_windows(stored.drop("congestion_pct").unionByName(new))
 
-        partial_sums = self.polls.sums(traffic.typed_measurements(batch), traffic.CONGESTION_SPAN, by=["point_name"], **sums)
-        with cached(partial_sums.withColumnRenamed("tick", "window_end")) as new:
+        with cached(traffic.window_sums(batch)) as new:
             self.current.merge(new, add_up, mark)
 
     def result(self) -> DataFrame:

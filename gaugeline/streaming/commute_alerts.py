@@ -28,8 +28,8 @@ class CommuteAlerts(OrderedJob):
         self.states = self.table("states", f"{TRIP_SCHEMA}, alert_state string, breach_since timestamp", "created_at")
         self.running = self.last_written = self.table("running", f"{TRIP_SCHEMA}, step bigint, breach_since timestamp")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_trips(stream).select("id", "commute_id", "created_at", "travel_minutes")
+    def admit(self, batch: DataFrame, mark: Mark) -> None:
+        self.inbox.admit(typed_trips(batch).select("id", "commute_id", "created_at", "travel_minutes"), mark)
 
     def advance(self, rows: DataFrame, mark: Mark) -> None:
         trips = self.running.read().unionByName(rows, allowMissingColumns=True)

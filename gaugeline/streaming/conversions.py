@@ -31,7 +31,10 @@ class Conversions(OrderedJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return typed_events(of_topic(stream, CLICKS, PURCHASES)).select("id", "topic", "user_id", "created_at")
+        return of_topic(stream, CLICKS, PURCHASES)
+
+    def admit(self, batch: DataFrame, mark: Mark) -> None:
+        self.inbox.admit(typed_events(batch).select("id", "topic", "user_id", "created_at"), mark)
 
     def advance(self, rows: DataFrame, mark: Mark) -> None:
         first, last = self.inbox.span

@@ -17,8 +17,9 @@ from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import instant, micros
 from gaugeline.functions.json_fields import DOCUMENT
 from gaugeline.operators.lookup import lookup
-from gaugeline.operators.records import DEVICE_TOPICS, EVENT_TOPICS, RECORD_KEY, landed_rows, with_poison_reason
+from gaugeline.operators.records import DEVICE_TOPICS, EVENT_TOPICS, landed_rows, with_poison_reason
 from gaugeline.session import cached, side_by_side
+from gaugeline.sources.broker import RECORD_KEY
 from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.sources.table import Mark
 from gaugeline.streaming.job import StreamJob

@@ -4,8 +4,9 @@ import pytest
 
 from gaugeline.cli import COMMANDS, main
 from gaugeline.operators import fleet
+from gaugeline.plans.statements import statement
 from gaugeline.sources.table import Table
-from tests.support import data_dir, values
+from tests.support import assert_same_rows, at, data_dir, run_sql, values
 
 
 @pytest.fixture
@@ -34,10 +35,33 @@ def test_a_query_takes_its_moment(spark, run, tmp_path):
     assert counts.devices > 0 and counts.online_devices == 0
 
 
-def test_landed_topics_feed_the_agents_and_the_reports(run, table):
+def test_a_query_refuses_an_option_that_it_would_ignore(run):
+    with pytest.raises(SystemExit, match="device_list takes no as_of"):
+        run("query device_list --data {data} --as-of now")
+
+
+def test_live_figures_from_broker_records_equal_those_from_landed_events(run, table):
+    run("aggregate shop-kpis --source {data}/topic_messages.parquet --records --output {out}")
+    landed = f"SELECT 0 AS id, * FROM ({statement('land_topic_events')})"
+    expected = run_sql(f"WITH shop_events AS ({landed}) FROM ({statement('shop_kpi_stream')})", data_dir("sf0.001"))
+    assert_same_rows(table("current"), expected)
+
+
+def test_an_agent_catches_up_from_its_latest_tick_to_the_last_that_has_passed(run, table):
+    agent = "price-agent --input {data}/shop_events.parquet --table {out}/decisions"
+    run(f"{agent} --first 2025-04-03T11:40 --last 2025-04-03T11:40")
+    run(f"{agent} --last 2025-04-03T11:54")
+    assert values(table("decisions"), "decided_at") == [at(minutes=minutes) for minutes in (-20, -15, -10)]
+
+
+def test_landed_topics_feed_the_boards_the_agents_and_the_reports(spark, run, table, tmp_path):
     run("land --source {data}/topic_messages.parquet --output {out}")
-    run("price-agent --input {out}/click_events {out}/purchase_events --table {out}/decisions")
-    run("policy-agent --input {out}/click_events {out}/purchase_events --table {out}/decisions")
+    shop = "{out}/login_events {out}/click_events {out}/purchase_events"
+    run(f"query shop_dashboard_refresh --read shop_events {shop} --output {{out}}/board")
+    expected = run_sql(statement("topics_to_shop_board"), data_dir("sf0.001"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "board")), expected)
+    for agent in ("price-agent", "policy-agent"):
+        run(f"{agent} --input {shop} --table {{out}}/decisions --last 2025-04-04")
     assert set(values(table("decisions"), "agent_id")) == {"agent_sql", "agent_eshop"}
     run("weekly-reports --input {out}/commute_events --table {out}/reports --run-date 2025-04-08")
     assert values(table("reports"), "kind") == ["weekly"]

@@ -9,16 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import bands, clock, sensors
 from gaugeline.functions.exact import round_ratio
-from gaugeline.functions.json_fields import (
-    DOCUMENT,
-    as_lenient_number,
-    as_number,
-    as_string,
-    as_text,
-    field,
-    is_object,
-    with_document,
-)
+from gaugeline.functions.json_fields import document, field, is_json, with_document
 from gaugeline.functions.search import SortedValues
 from tests.builders import HEALTHY, numbered
 from tests.support import at, frame, values
@@ -39,13 +30,13 @@ def test_only_exactly_one_json_value_is_a_document(spark):
     # Deliberately corrupted text, made up for the test.
     broken = [None, "", " ", "{'a': 1}", '{"a": 1', '{"a": 1,}', '{"a": 01}', "NaN", "ping", '"a\tb"', "[1", '"open']
     trailing = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},', '{"a": 1}]', '{"a": 1}}', "1,2", "1],[2", "42 43"]
-    found = parse(spark, valid + broken + trailing, F.col(DOCUMENT).isNotNull())
+    found = parse(spark, valid + broken + trailing, is_json())
     assert found == [True] * len(valid) + [False] * len(broken + trailing)
 
 
 def test_only_objects_are_objects(spark):
     texts = ["{}", '{"a": 1}', "[]", "[{}]", '"{}"', "null", "1", None]
-    assert parse(spark, texts, is_object(F.col(DOCUMENT))) == [True, True] + [False] * 6
+    assert parse(spark, texts, document().is_object()) == [True, True] + [False] * 6
 
 
 def test_fields_are_read_by_their_json_type(spark):
@@ -64,7 +55,8 @@ def test_fields_are_read_by_their_json_type(spark):
         "[1]": ("[1]", None, None, None),
         "null": (None, None, None, None),
     }
-    readers = F.struct(*(read(field("a")) for read in (as_text, as_string, as_number, as_lenient_number)))
+    value = field("a")
+    readers = F.struct(value.text(), value.string(), value.number(), value.lenient_number())
     found = parse(spark, [f'{{"A": 0, "a": {text}}}' for text in expected], readers)
     assert [tuple(row.values()) for row in found] == list(expected.values())
 

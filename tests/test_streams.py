@@ -179,6 +179,15 @@ def test_odd_payloads_get_defaults_and_old_readings_expire(spark, tmp_path):
     assert values(job.undecodable.read(), "reason") == ["not_object"]
 
 
+def test_clocks_at_the_ends_of_the_calendar_stop_nothing(spark, tmp_path):
+    clocks = ["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-05:00"]
+    feed = Feed(spark, tmp_path, "hvac_telemetry")
+    stream = feed.add(numbered((message(0, ts=clock) for clock in clocks), "msg_id"))
+    job = MessageConsumer(spark, feed.output).run(stream)
+    assert values(job.status.read(), "readings") == [2]
+    assert values(job.metrics.read().select("msg_id"), "msg_id") == [2]
+
+
 def test_late_messages_are_reordered_within_the_lateness_and_kept_beyond_it(spark, tmp_path):
     high = {"ml_score": 0.9}
     rows = numbered([message(0, **high), service(95), message(100, **high), message(200, **high)], "msg_id")
