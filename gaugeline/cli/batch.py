@@ -33,12 +33,13 @@ TICKS = (
     option("--read", "NAME PATH [PATH ...]: read an input from other paths", nargs="+", action="append", default=[]),
     option("--as-of", "the moment to look from, for queries that have one", type=moment),
     option("--devices", "the devices to show, for panels that have a picker", nargs="+"),
+    option("--model", "a saved pre-failure model, for queries that would otherwise train one"),
     option("--output", "write the result as Parquet instead of showing its first rows"),
 )
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
-    given = {name: getattr(args, name) for name in ("as_of", "devices") if getattr(args, name)}
+    given = {name: getattr(args, name) for name in ("as_of", "devices", "model") if getattr(args, name)}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}.")
     with redirected(spark, {name: paths for name, *paths in args.read}):

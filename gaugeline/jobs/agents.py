@@ -21,6 +21,7 @@ AGENT_DIGITS = {POLICY_AGENT: 1, TREND_AGENT: 2}
 
 
 def decisions_table(spark: SparkSession, path: str) -> Table:
+    """The log that all agents share; it is created if it is missing."""
     return Table(spark, path, SCHEMAS["agent_actions"], "decided_at")
 
 

@@ -25,10 +25,12 @@ NOTIFICATION_SCHEMA = "commute_id bigint, first_id bigint, pending_at timestamp,
 
 
 def reports_table(spark: SparkSession, path: str) -> Table:
+    """The stored reports, one per commute, date and kind; the table is created if it is missing."""
     return Table(spark, path, REPORT_SCHEMA, "report_day")
 
 
 def notifications_table(spark: SparkSession, path: str) -> Table:
+    """The alert's notifications, one per breach that fired; the table is created if it is missing."""
     return Table(spark, path, NOTIFICATION_SCHEMA, "pending_at")
 
 
@@ -48,7 +50,8 @@ def run_weekly_reports(trips: DataFrame, reports: Table, run_date: date | None =
 
 def run_prose_reports(trips: DataFrame, reports: Table, run_time: datetime, model: LanguageModel | None = None) -> None:
     """Store tomorrow's advice and last week's commentary. The model isn't asked about reports already stored."""
-    advice = commute_reports.daily_advice(commute.next_day_profiles(trips, [run_time]), commute.commute_plan(trips, run_time))
+    profiles, plans = commute.next_day_profiles(trips, [run_time]), commute.commute_plan(trips, run_time)
+    advice = commute_reports.daily_advice(profiles, plans)
     commentary = commute_reports.weekly_commentary(commute.best_hours(in_week_before(trips, run_time.date())))
     stored = reports.read(since=run_time - timedelta(weeks=2))
     drafts = advice.unionByName(commentary).join(stored, list(REPORT_KEY), "left_anti")

@@ -132,6 +132,7 @@ def rul_errors(rows: DataFrame, edges: Sequence[int] = RUL_BUCKET_EDGES) -> Data
         errors = F.when(inside, error)
         # The root mean square is never below the mean; rounding alone could put it there.
         rmse = F.greatest(F.sqrt(F.avg(errors * errors)), F.avg(errors))
-        return report_line(bucket=name, n_rows=F.count_if(inside), test_rows=F.count(errors), mae=F.avg(errors), rmse=rmse)
+        counts = {"n_rows": F.count_if(inside), "test_rows": F.count(errors)}
+        return report_line(bucket=name, **counts, mae=F.avg(errors), rmse=rmse)
 
     return tabulate(rows, [line(name, inside) for name, inside in {**buckets, "all": F.lit(True)}.items()])

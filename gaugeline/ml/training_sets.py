@@ -182,7 +182,8 @@ def _until_first_fault(runs: DataFrame, rules: dict[str, Column], tail_steps: in
     ``harmless`` rows never count as faulty and all stay. Other rows of a sequence without a fault are dropped.
     """
     faults = F.when(harmless, sensors.NO_FAILURE).otherwise(sensors.fault_list(rules))
-    first_faults = runs.where(faults != sensors.NO_FAILURE).groupBy("sequence_id").agg(F.min("step").alias("fault_step"))
+    faulty = runs.where(faults != sensors.NO_FAILURE)
+    first_faults = faulty.groupBy("sequence_id").agg(F.min("step").alias("fault_step"))
     steps_left = F.col("fault_step") - F.col("step")
     seconds_left = F.greatest(steps_left, F.lit(0)) * features.STEP_SECONDS
     return (

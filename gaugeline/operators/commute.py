@@ -70,13 +70,15 @@ def next_day_profiles(
 
     All runs share one pass: each trip finds the runs it counts for. Of several runs on a date the last counts.
     """
+
+    def reads_trip(run: Column) -> Column:
+        return (run["weekday"] == F.col("day_of_week")) & F.col("created_at").between(run["start"], run["end"])
+
     last_runs = {(run + DAY).date(): run for run in sorted(run_times)}
     runs = F.array(*(_run(report_date, run - span, run) for report_date, run in last_runs.items()))
-    serves = F.filter(
-        runs, lambda run: (run["weekday"] == F.col("day_of_week")) & F.col("created_at").between(run["start"], run["end"])
-    )
     in_reach = trips.where(F.col("created_at").between(min(run_times) - span, max(run_times)))
-    counted = _on_working_days(in_reach, zone).withColumn("report_date", F.explode(serves["report_date"]))
+    report_dates = F.filter(runs, reads_trip)["report_date"]
+    counted = _on_working_days(in_reach, zone).withColumn("report_date", F.explode(report_dates))
     return _per_hour(counted, "report_date").select(
         "report_date", "commute_id", "direction", "local_hour", "avg_minutes", "avg_delay", "samples"
     )
@@ -104,16 +106,10 @@ def best_hours(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def commute_plan(trips: DataFrame, as_of: datetime, span: timedelta = PROFILE_SPAN, zone: str = LOCAL_ZONE) -> DataFrame:
-    """For each commute and weekday, when to leave home and work to meet the least delay, the way out first.
-
-    A weekday's profile is at most 48 entries, so it fits in one row and the candidates need no join.
-    """
-    hours = _per_hour(_on_working_days(trips.where(F.col("created_at").between(as_of - span, as_of)), zone), "day_of_week")
-    entry = F.struct("local_hour", F.struct(F.col("exact_minutes").alias("minutes"), F.col("exact_delay").alias("delay")))
-
-    def profile(direction: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.col("direction") == direction, entry)))
+def commute_plan(
+    trips: DataFrame, as_of: datetime, span: timedelta = PROFILE_SPAN, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """For each commute and weekday, when to leave home and work to meet the least delay, the way out first."""
 
     def leaving_at(hourly: str, minute: str) -> Column:
         return F.try_element_at(hourly, F.floor(F.floor(minute) / 60).try_cast("int"))
@@ -132,9 +128,7 @@ def commute_plan(trips: DataFrame, as_of: datetime, span: timedelta = PROFILE_SP
     )
     preference = F.struct(F.col("out.delay").alias("out_delay"), "back.delay", "leave_home", "work_minutes")
     return (
-        hours.dropna(subset=["exact_minutes", "exact_delay"])
-        .groupBy("commute_id", "day_of_week")
-        .agg(profile(TO_WORK).alias("out_hours"), profile(TO_HOME).alias("back_hours"))
+        _weekday_profiles(trips.where(F.col("created_at").between(as_of - span, as_of)), zone)
         .withColumn("leave_home", F.explode(F.lit(list(DEPARTURES))))
         .withColumn("out", leaving_at("out_hours", "leave_home"))
         .withColumn("arrive_work", F.col("leave_home") + F.col("out.minutes"))
@@ -178,6 +172,22 @@ def _run(report_date: date, start: datetime, end: datetime) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def _weekday_profiles(trips: DataFrame, zone: str) -> DataFrame:
+    """Each commute's weekday as two maps from the hour to its means: 48 entries at most, so plans need no join."""
+    means = F.struct(F.col("exact_minutes").alias("minutes"), F.col("exact_delay").alias("delay"))
+
+    def profile(direction: str) -> Column:
+        entry = F.when(F.col("direction") == direction, F.struct("local_hour", means))
+        return F.map_from_entries(F.collect_list(entry))
+
+    return (
+        _per_hour(_on_working_days(trips, zone), "day_of_week")
+        .dropna(subset=["exact_minutes", "exact_delay"])
+        .groupBy("commute_id", "day_of_week")
+        .agg(profile(TO_WORK).alias("out_hours"), profile(TO_HOME).alias("back_hours"))
+    )
+
+
 def _directed(trips: DataFrame) -> DataFrame:
     """The trips to work or home. A filter would be pushed below the JSON parse and repeat it; a generator isn't."""
     known = F.when(F.col("direction").isin(TO_WORK, TO_HOME), F.array("direction"))

@@ -11,6 +11,7 @@ from gaugeline.operators.narration import LanguageModel
 
 DAILY, WEEKLY = "daily", "weekly"
 NO_VALUE = "-"
+NO_PLAN = "There are too few measurements to plan the day."
 DIRECTION_NAMES = {TO_WORK: "to work", TO_HOME: "home"}
 
 WEEK_HEADER = "| Day | Best hour out | Time out | Best hour back | Time back |\n|---|---|---|---|---|\n"
@@ -47,7 +48,7 @@ def daily_advice(profiles: DataFrame, plans: DataFrame) -> DataFrame:
         "work_minutes",
         *map(_clock, ("leave_work", "arrive_home")),
     )
-    opening = F.when(F.col("leave_home").isNull(), "There are too few measurements to plan the day.").otherwise(schedule)
+    opening = F.when(F.col("leave_home").isNull(), NO_PLAN).otherwise(schedule)
     reports = daily_reports(profiles)
     return (
         reports.withColumn("day_of_week", F.weekday("report_date") + 1)
@@ -93,8 +94,8 @@ def _per_report(rows: DataFrame, kind: str, report: Column) -> DataFrame:
 
 
 def _week_table() -> Column:
-    cells = (_day_name("local_date"), _hour("out_hour"), _minutes("out_minutes"), _hour("back_hour"), _minutes("back_minutes"))
-    line = F.format_string("| %s |", F.concat_ws(" | ", *cells))
+    cells = (_hour("out_hour"), _minutes("out_minutes"), _hour("back_hour"), _minutes("back_minutes"))
+    line = F.format_string("| %s |", F.concat_ws(" | ", _day_name("local_date"), *cells))
     return F.concat(F.lit(WEEK_HEADER), lines_in_order(line, "local_date")).alias("report")
 
 

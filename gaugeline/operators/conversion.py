@@ -44,7 +44,10 @@ def click_outcomes(clicks: DataFrame, purchases: DataFrame, tolerance: timedelta
     Each click reads its user's running count of purchases at both ends of its window.
     """
     opening, purchase, closing = -1, 0, 1
-    ends = [F.struct(shifted("created_at", side * tolerance).alias("at"), F.lit(side).alias("side")) for side in (opening, closing)]
+    ends = [
+        F.struct(shifted("created_at", side * tolerance).alias("at"), F.lit(side).alias("side"))
+        for side in (opening, closing)
+    ]
     timeline = clicks.select("id", "user_id", "created_at", F.inline(F.array(*ends))).unionByName(
         purchases.where(F.col("user_id").isNotNull()).select(
             "id", "user_id", "created_at", F.col("created_at").alias("at"), F.lit(purchase).alias("side")

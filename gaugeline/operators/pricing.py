@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import code_of
-from gaugeline.functions.clock import HOUR, MINUTE, utc_date
-from gaugeline.functions.exact import exact, ratio, round_ratio
+from gaugeline.functions.clock import HOUR, MINUTE
+from gaugeline.functions.exact import ratio, round_ratio
 from gaugeline.operators.asof import asof_join
 from gaugeline.operators.ranking import newest_per_key
 from gaugeline.operators.shop import CLICKS, PURCHASES, count_of, of_topic, or_zero, revenue
 from gaugeline.operators.ticks import Ticks
-from gaugeline.session import checkpointed
 
 PRICE_UP, PROMO, NEUTRAL = "PRICE_UP", "PROMO", "NEUTRAL"
 PRICE_FACTORS = {NEUTRAL: 1.0, PRICE_UP: 1.2, PROMO: 0.8}
@@ -71,9 +69,14 @@ def shop_signals(events: DataFrame, ticks: Ticks, span: timedelta) -> DataFrame:
     )
 
 
+def follow_trend(trend: Column) -> Column:
+    """The decision that a revenue trend, in percent, calls for."""
+    return F.when(trend > TREND_LIMIT, PRICE_UP).when(trend < -TREND_LIMIT, PROMO).otherwise(NEUTRAL)
+
+
 def trend_decisions(events: DataFrame, ticks: Ticks = TREND_TICKS) -> DataFrame:
     """A price factor for each tick, from the revenue trend since the tick before."""
-    decided = shop_signals(events, ticks, ticks.every).withColumn("decision", _follow(F.col("revenue_trend_pct")))
+    decided = shop_signals(events, ticks, ticks.every).withColumn("decision", follow_trend(F.col("revenue_trend_pct")))
     decision = F.col("decision")
     return decided.withColumns(
         {"price_factor": code_of(decision, PRICE_FACTORS, None), "reasoning": code_of(decision, REASONS, None)}
@@ -131,75 +134,9 @@ def decision_impact(events: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def feedback_replay(events: DataFrame, ticks: Ticks = TREND_TICKS) -> DataFrame:
-    """Back-test the closed loop in which each decision scales the revenue that the next one sees.
-
-    The loop looks sequential, but all it remembers is its last two factors: nine states. So every tick works
-    out its outcome for each of the nine, every day composes its ticks into one table of nine moves, and the
-    days' tables tell each day the state it starts in. No group holds more than a day's ticks or a row per day.
-    """
-    till_factor = F.when(F.col("price_factor") > 0, F.col("price_factor")).otherwise(1.0)
-    sales = ticks.sums(
-        of_topic(ticks.in_reach(events, ticks.every), PURCHASES),
-        ticks.every,
-        2,
-        base=F.sum(exact(F.col("amount") / till_factor)),
-    ).select("tick", *(F.when(F.col("age") == age, F.col("base")).alias(name) for age, name in enumerate(["base", "before"])))
-
-    # A state is the index of (factor of the tick before, factor of this tick); the replay starts in state 0.
-    factors = list(PRICE_FACTORS.values())
-    states = F.lit([list(pair) for pair in itertools.product(factors, factors)])
-    choices = {decision: index for index, decision in enumerate(PRICE_FACTORS)}
-    base, before = (F.zeroifnull(name).cast("double") for name in ("base", "before"))
-
-    def outcome(state: Column, index: Column) -> Column:
-        earned, earned_before = base * state[1], before * state[0]
-        trend = F.when(earned_before > 0, 100 * (earned - earned_before) / earned_before).otherwise(0.0)
-        decision = _follow(F.bround(trend, 1))
-        return F.struct(
-            base.alias("base_revenue"),
-            state[1].alias("applied_factor"),
-            earned.alias("revenue"),
-            trend.alias("trend_pct"),
-            decision.alias("decision"),
-            (index % len(factors) * len(factors) + code_of(decision, choices, None)).alias("move"),
-        )
-
-    def walk(moves: Column | str, start: Column) -> Column:
-        return F.aggregate(moves, start, lambda state, move: F.get(move, state))
-
-    days = (
-        ticks.combine(events, sales)
-        .groupBy(utc_date("tick").alias("day"))
-        .agg(F.sort_array(F.collect_list(F.struct("tick", F.transform(states, outcome).alias("outcomes")))).alias("ticks"))
-        .withColumn("moves", F.transform("ticks", lambda tick: tick["outcomes"]["move"]))
-    )
-    days = checkpointed(days.withColumn("day_move", F.transform(states, lambda _, state: walk("moves", state))))
-
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    mornings = days.select("day", walk(F.collect_list("day_move").over(earlier_days), F.lit(0)).alias("morning"))
-
-    def replayed(tick: Column, index: Column) -> Column:
-        state = walk(F.slice("moves", 1, index), F.col("morning"))
-        return F.struct(tick["tick"].alias("tick"), F.get(tick["outcomes"], state).alias("outcome"))
-
-    return (
-        days.join(mornings, "day")
-        .select(F.inline(F.transform("ticks", replayed)))
-        .select("tick", "outcome.*")
-        .withColumn("next_factor", code_of(F.col("decision"), PRICE_FACTORS, None))
-        .drop("move")
-    )
-
-
-def _follow(trend: Column) -> Column:
-    return F.when(trend > TREND_LIMIT, PRICE_UP).when(trend < -TREND_LIMIT, PROMO).otherwise(NEUTRAL)
-
-
 def _with_action(events: DataFrame, actions: DataFrame) -> DataFrame:
     """Add the action in force. Of several at the same instant, the one logged last wins."""
-    renamed = actions.select(
-        "decided_at", F.col("id").alias("action_id"), "agent_id", "decision", F.col("price_factor").alias("action_factor")
-    )
+    needed = actions.select("decided_at", "id", "agent_id", "decision", "price_factor")
+    renamed = needed.withColumnsRenamed({"id": "action_id", "price_factor": "action_factor"})
     effective = newest_per_key(renamed, ["decided_at"], ["action_id"])
     return asof_join(events.select("id", "topic", "created_at", "amount"), "created_at", "id", effective, "decided_at")

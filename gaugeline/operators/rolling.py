@@ -42,7 +42,9 @@ def _from_blocks(
     """Merge the block that ends at this row with those before it. A block before the first row weighs nothing."""
     own, back = f"moments_{size}", range(size, length, size)
     blocks = {f"_block_{offset}": F.coalesce(F.lag(own, offset).over(frames.ordered()), own) for offset in back}
-    weights = {f"_rows_{offset}": F.expr(f"double(least({size}, greatest(0, _position - {offset})))") for offset in back}
+    weights = {
+        f"_rows_{offset}": F.expr(f"double(least({size}, greatest(0, _position - {offset})))") for offset in back
+    }
 
     moments = {}
     for signal in signals:

@@ -44,10 +44,12 @@ def typed_events(landed: DataFrame) -> DataFrame:
 
 
 def of_topic(events: DataFrame, *topics: str) -> DataFrame:
+    """The events of the given topics."""
     return events.where(F.col("topic").isin(*topics))
 
 
 def count_of(topic: str) -> Column:
+    """The number of one topic's events in a group."""
     return F.count_if(F.col("topic") == topic)
 
 
@@ -57,6 +59,7 @@ def revenue() -> Column:
 
 
 def or_zero(*names: str) -> list[Column]:
+    """The named columns with 0 in place of null."""
     return [F.zeroifnull(name).alias(name) for name in names]
 
 

@@ -26,6 +26,7 @@ KNOWN_FAILURE_LABELS = ("None", "HDF", "PWF", "CLOG", "BEARING", "RESET")
 
 
 def is_service() -> Column:
+    """Whether a message reports a repair. Any other, with whatever event type, is a reading."""
     return F.col("event_type").eqNullSafe("service")
 
 

@@ -102,9 +102,9 @@ def train_failure_type_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.withColumnsRenamed({"label": "failure_class", "prediction": "predicted_class"})
 
 
-def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 features that a freshly trained and saved pre-failure model leans on most."""
-    return ModelBundle.load(spark, saved_prefailure_model(spark, data_dir)).top_features(spark, 15)
+def top_feature_importance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """The 15 features that the pre-failure model leans on most. Without a saved ``model``, one is trained."""
+    return ModelBundle.load(spark, model or saved_prefailure_model(spark, data_dir)).top_features(spark, 15)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +112,10 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.trace_early_stopping(spark, training_csv(spark, data_dir, FAILURE_SET), _output(spark))
 
 
-def rescore_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old and new scores and alarms of all stored readings under a freshly trained and saved model."""
-    metrics = read_table(spark, data_dir, "hvac_metrics")
-    return training.rescore_metrics(metrics, saved_prefailure_model(spark, data_dir), run_folder(spark, "rescored"))
+def rescore_stored_metrics(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Old and new scores and alarms of all stored readings. Without a saved ``model``, one is trained."""
+    metrics, model = read_table(spark, data_dir, "hvac_metrics"), model or saved_prefailure_model(spark, data_dir)
+    return training.rescore_metrics(metrics, model, run_folder(spark, "rescored"))
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:

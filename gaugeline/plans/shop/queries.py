@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import agents, ingest
-from gaugeline.operators import conversion, pricing, shop
+from gaugeline.operators import conversion, price_replay, pricing, shop
 from gaugeline.operators.narration import LanguageModel
 from gaugeline.plans.moments import AS_OF, SHOP_BOARD_SPAN
 from gaugeline.session import run_folder
@@ -84,7 +84,7 @@ def price_decision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_feedback_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed pricing loop, back-tested on the recorded purchases."""
-    return pricing.feedback_replay(_events(spark, data_dir))
+    return price_replay.feedback_replay(_events(spark, data_dir))
 
 
 def price_agent(spark: SparkSession, data_dir: str) -> DataFrame:

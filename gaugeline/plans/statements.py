@@ -7,6 +7,7 @@ from pathlib import Path
 
 
 def statement_names() -> set[str]:
+    """The names of all statements, those that only serve others included."""
     return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}
 
 

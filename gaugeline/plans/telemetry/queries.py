@@ -83,9 +83,9 @@ def telemetry_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def telemetry_model_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live readings scored by a freshly trained and saved pre-failure model, with their alarms."""
-    settings = ConsumerSettings(saved_prefailure_model(spark, data_dir), retention_hours=None)
+def telemetry_model_consumer(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Live readings scored by the pre-failure model, with their alarms. Without a saved ``model``, one is trained."""
+    settings = ConsumerSettings(model or saved_prefailure_model(spark, data_dir), retention_hours=None)
     job = MessageConsumer(spark, run_folder(spark, "consumer"), settings)
     readings = job.run(stream_table(spark, data_dir, "hvac_telemetry")).finish().metrics.read()
     return readings.select(
@@ -107,7 +107,9 @@ def posts_to_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's state and counts after the whole path from raw posts."""
     job = PostConsumer(spark, run_folder(spark, "consumer"))
     status = job.run(stream_table(spark, data_dir, "telemetry_posts")).finish().status.read()
-    return status.select("device_id", "readings", "services", "alerts", "last_seen", "last_severity", "last_failure_type")
+    return status.select(
+        "device_id", "readings", "services", "alerts", "last_seen", "last_severity", "last_failure_type"
+    )
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

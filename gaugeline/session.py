@@ -61,9 +61,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for several actions. Their lineage stays, so lost blocks are computed again."""
+    """Cache ``rows`` for several actions. Their lineage stays, so lost blocks are computed again.
+
+    The cache is filled first, or actions that run side by side would each compute it on other executors.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

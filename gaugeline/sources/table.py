@@ -105,8 +105,8 @@ class Table:
         """Append the rows whose keys aren't stored yet. Rows with equal keys must have equal times."""
         if self.has(mark):
             return
-        if parts := self._parts_near(rows):
-            rows = _without(rows, self._scan(parts), keys)
+        if not self.is_empty() and (span := self._span(rows)):
+            rows = _without(rows, self.read(*span), keys)
         self.append(rows, mark, notes)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -119,7 +119,8 @@ class Table:
     ) -> None:
         """Replace the folders that overlap the times of ``rows`` by ``combine(their rows, rows)``."""
         if not self.has(mark):
-            parts = self._parts_near(rows)
+            span = None if self.is_empty() else self._span(rows)
+            parts = self._parts(*span) if span else []
             self._commit(self._write(combine(self._scan(parts), rows)), parts, mark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
@@ -183,11 +184,12 @@ class Table:
             if (since is None or part.last >= micros(since)) and (until is None or part.first <= micros(until))
         ]
 
-    def _parts_near(self, rows: DataFrame) -> list[Part]:
-        if not self._time_column or self.is_empty():
-            return self._parts()
+    def _span(self, rows: DataFrame) -> tuple[datetime | None, datetime | None] | None:
+        """The first and last time of ``rows``: open without a time column, and None without rows."""
+        if not self._time_column:
+            return None, None
         first, last = rows.agg(*self._time_bounds()).first()
-        return [] if first is None else self._parts(instant(first), instant(last))
+        return None if first is None else (instant(first), instant(last))
 
     def _time_bounds(self) -> list[Column]:
         value = F.unix_micros(self._time_column) if self._time_column else F.lit(0)

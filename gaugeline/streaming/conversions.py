@@ -12,6 +12,9 @@ from gaugeline.operators.shop import CLICKS, PURCHASES, of_topic, typed_events
 from gaugeline.sources.table import Mark
 from gaugeline.streaming.ordered import NO_WAIT, OrderedJob
 
+EVENT_SCHEMA = "id bigint, topic string, user_id string, created_at timestamp"
+OUTCOME_SCHEMA = "click_id bigint, user_id string, clicked_at timestamp, matches bigint, converted boolean"
+
 
 class Conversions(OrderedJob):
     """Writes each click once, when the stream has moved so far past it that no purchase can still match.
@@ -21,14 +24,13 @@ class Conversions(OrderedJob):
     :meth:`finish` settles the last clicks when the input ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE, lateness: timedelta = NO_WAIT):
-        schema = "id bigint, topic string, user_id string, created_at timestamp"
+    def __init__(
+        self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE, lateness: timedelta = NO_WAIT
+    ):
         hold = tolerance + lateness + MICROSECOND
-        super().__init__(spark, folder, schema, ["topic", "id"], "created_at", hold, memory=tolerance)
+        super().__init__(spark, folder, EVENT_SCHEMA, ["topic", "id"], "created_at", hold, memory=tolerance)
         self._tolerance = tolerance
-        self.outcomes = self.last_written = self.table(
-            "outcomes", "click_id bigint, user_id string, clicked_at timestamp, matches bigint, converted boolean", "clicked_at"
-        )
+        self.outcomes = self.last_written = self.table("outcomes", OUTCOME_SCHEMA, "clicked_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return of_topic(stream, CLICKS, PURCHASES)

@@ -28,6 +28,7 @@ RECORD_SCHEMA = SCHEMAS["topic_messages"]
 LANDED_SCHEMA = """
     id bigint, topic string, partition_no int, msg_offset bigint, created_at timestamp,
     payload string, is_json boolean"""
+POSITION_SCHEMA = "topic string, partition_no int, start_after bigint, next_offset bigint"
 
 EARLIEST, LATEST = "earliest", "latest"
 START_MODES = {**dict.fromkeys(EVENT_TOPICS, EARLIEST), **dict.fromkeys(DEVICE_TOPICS, LATEST)}
@@ -89,7 +90,7 @@ class Subscription(StreamJob):
         super().__init__(spark, folder)
         self._start_mode = code_of(F.col("topic"), start_modes, None)
         self.delivered = self.table("delivered", RECORD_SCHEMA, "broker_ts")
-        self.positions = self.table("positions", "topic string, partition_no int, start_after bigint, next_offset bigint")
+        self.positions = self.table("positions", POSITION_SCHEMA)
         self.subscribed_at = instant(self.delivered.notes.get("subscribed_at", micros(subscribed_at)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def test_the_tower_rounds_as_printed_and_puts_devices_without_a_score_last(spark
     scores = [("B", 0, 0.9), ("B", 1, None), ("C", 99, 0.285), ("D", 0, 0.1), ("D", 0, 0.294)]
     stored = metrics(spark, [reading(second, name, fail_probability=score) for name, second, score in scores])
     tower = records(fleet.device_tower(frame(spark, "hvac_device_status", rows), stored, at()), "place")
-    assert [(row["device_id"], row["fail_prob"]) for row in tower] == [("C", 0.29), ("D", 0.29), ("A", None), ("B", None)]
+    ranked = [(row["device_id"], row["fail_prob"]) for row in tower]
+    assert ranked == [("C", 0.29), ("D", 0.29), ("A", None), ("B", None)]
     assert (tower[0]["uptime_min"], tower[0]["seconds_ago"]) == (0.2, 3)
 
 

@@ -65,9 +65,10 @@ def test_fields_are_read_by_their_json_type(spark):
 @pytest.mark.parametrize("digits, percent", [(0, False), (2, False), (2, True)])
 def test_rounding_equals_that_of_exact_fractions(spark, half_even, digits, percent):
     dice = random.Random(digits)
-    pairs = [(Decimal(dice.randint(-9999, 9999)) / 1000, Decimal(dice.choice([1, 2, 3, 8, -40, 60]))) for _ in range(500)]
+    divisors = [1, 2, 3, 8, -40, 60]
+    pairs = [(Decimal(dice.randint(-9999, 9999)) / 1000, Decimal(dice.choice(divisors))) for _ in range(500)]
     pairs += [(Decimal(text), Decimal(1)) for text in ("0.5", "-2.5", "0.005000000000000001", "0.004999999999999999")]
-    pairs += [(Decimal("0.000000000000000003"), Decimal("0.000000000000000002")), (Decimal("123456789.125"), Decimal(1))]
+    pairs += [(Decimal("3e-18"), Decimal("2e-18")), (Decimal("123456789.125"), Decimal(1))]
     rows = frame(spark, "id int, n decimal(34,18), d decimal(34,18)", numbered({"n": n, "d": d} for n, d in pairs))
     rounded = rows.withColumn("y", round_ratio(F.col("n"), F.col("d"), digits, half_even=half_even, percent=percent))
 

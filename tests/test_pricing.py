@@ -3,7 +3,7 @@ import random
 import pytest
 
 from gaugeline.jobs import agents
-from gaugeline.operators import policy_advice, pricing, shop
+from gaugeline.operators import policy_advice, price_replay, pricing, shop
 from gaugeline.operators.narration import MODEL_SETTING, LanguageModel
 from tests.builders import click, numbered, purchase
 from tests.support import at, frame, records, settings, values
@@ -64,12 +64,13 @@ def test_the_latest_action_counts_even_without_a_factor(spark):
     ]
 
 
-def test_feedback_replay_equals_a_loop_over_several_days(spark):
+@pytest.mark.parametrize("first_day", [0, 271], ids=["in April", "across New Year"])
+def test_feedback_replay_equals_a_loop_over_several_days(spark, first_day):
     dice = random.Random(5)
     bases = [100, *(dice.choice([0, -3, *range(90, 115)]) for _ in range(800)), 100]
     tills = [dice.choice([None, "n/a", 0, -1, 2]) for _ in bases]
     rows = [
-        purchase(at(minutes=5 * tick), amount=base * (2 if till == 2 else 1), price_factor=till)
+        purchase(at(days=first_day, minutes=5 * tick), amount=base * (2 if till == 2 else 1), price_factor=till)
         for tick, (base, till) in enumerate(zip(bases, tills))
         if base
     ]
@@ -79,7 +80,7 @@ def test_feedback_replay_equals_a_loop_over_several_days(spark):
         trend = round(100 * (earned - before) / before, 1) if before > 0 else 0
         factor, before = 1.2 if trend > 10 else 0.8 if trend < -10 else 1.0, earned
         expected.append((pytest.approx(earned), factor))
-    replayed = records(pricing.feedback_replay(typed(spark, rows)), "tick")
+    replayed = records(price_replay.feedback_replay(typed(spark, rows)), "tick")
     assert [(row["revenue"], row["next_factor"]) for row in replayed] == expected
 
 

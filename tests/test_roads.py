@@ -46,7 +46,8 @@ def test_absent_flow_fields_have_defaults_but_bad_ones_drop_the_row(spark):
 
 def test_commute_events_need_a_good_status_and_real_numbers(spark):
     summary = {"travelTimeInSeconds": 600, "lengthInMeters": 12345}
-    changes = [{}, {"noTrafficTravelTimeInSeconds": 630}, {"noTrafficTravelTimeInSeconds": None}, {"lengthInMeters": "1"}]
+    changes = [{}, {"noTrafficTravelTimeInSeconds": 630}, {"noTrafficTravelTimeInSeconds": None}]
+    changes += [{"lengthInMeters": "1"}]
     bodies = [{"routes": [{"summary": summary | change}]} for change in changes]
     rows = records(road_feeds.commute_events(responses(spark, "commute", bodies)), "response_id")
     outcomes = [row["problem"] or (row["opoznienie_min"], row["dystans_km"]) for row in rows]
@@ -138,7 +139,8 @@ def test_weekly_reports_cover_the_week_before_and_catch_up(spark, tmp_path):
     reports = commute_jobs.reports_table(spark, str(tmp_path))
     commute_jobs.run_weekly_reports(rows, reports, date(2025, 3, 29))
     (stored,) = records(reports.read())
-    assert stored["report"].splitlines()[2:] == [f"| {day} | 00:00 | 20.0 min | - | - |" for day in ("Monday", "Friday")]
+    lines = stored["report"].splitlines()[2:]
+    assert lines == [f"| {day} | 00:00 | 20.0 min | - | - |" for day in ("Monday", "Friday")]
 
     commute_jobs.run_weekly_reports(rows, reports)
     assert [day.day for day in values(reports.read(), "report_date")] == [7, 14, 21, 28]

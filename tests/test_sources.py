@@ -26,7 +26,8 @@ def test_csv_with_another_header_is_refused(spark, tmp_path):
 def test_kafka_rows_take_the_columns_of_stored_records(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     row = {"value": '{"a": "ż"}'.encode(), "topic": "click_events", "partition": 0, "offset": 0, "timestamp": at()}
-    converted, stored = as_records(frame(spark, schema, [row])), frame(spark, "topic_messages", [record(0, '{"a": "ż"}')])
+    converted = as_records(frame(spark, schema, [row]))
+    stored = frame(spark, "topic_messages", [record(0, '{"a": "ż"}')])
     assert converted.dtypes == stored.dtypes
     assert_same_rows(converted, stored)
 

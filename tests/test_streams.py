@@ -76,8 +76,10 @@ def test_a_restart_continues_from_the_position_not_from_the_start_mode(spark, tm
         return record(offset, topic="hvac_status", second=second)
 
     feed = Feed(spark, tmp_path, "topic_messages")
-    Subscription(spark, feed.output, at(seconds=10)).run(feed.add([record(0), status(1, 11), status(2, 9), status(3, 10)]))
-    job = Subscription(spark, feed.output, at(hours=1)).run(feed.add([status(3, 10), status(7, 20), record(0, "{}", "x")]))
+    before = [record(0), status(1, 11), status(2, 9), status(3, 10)]
+    after = [status(3, 10), status(7, 20), record(0, "{}", "x")]
+    Subscription(spark, feed.output, at(seconds=10)).run(feed.add(before))
+    job = Subscription(spark, feed.output, at(hours=1)).run(feed.add(after))
     assert [tuple(row.values()) for row in records(job.report(), "topic")] == [
         ("click_events", 0, "earliest", 1, 0, 0, 1),
         ("hvac_status", 0, "latest", 2, 2, 3, 8),
@@ -150,7 +152,8 @@ def test_the_consumer_resumes_with_its_outputs_in_agreement(spark, tmp_path, mon
     assert_matches(job.alerts.read(), "logged_alerts")
     status = records(job.status.read())
     assert sum(row["alerts"] for row in status) == job.alerts.read().count()
-    assert sum(row["readings"] + row["services"] for row in status) == len({row["msg_id"] for row in first + second + third})
+    sent = {row["msg_id"] for row in first + second + third}
+    assert sum(row["readings"] + row["services"] for row in status) == len(sent)
     assert values(job.metrics.read().where("alerted"), "msg_id") == values(job.alerts.read(), "msg_id")
 
 
@@ -194,7 +197,8 @@ def test_late_messages_are_reordered_within_the_lateness_and_kept_beyond_it(spar
     too_late = {**message(-50, ml_score=0.1), "msg_id": 9}
     feed = Feed(spark, tmp_path, "hvac_telemetry")
     feed.add([rows[0], rows[2]])
-    settings = ConsumerSettings(str(tmp_path / "no model"), min_run=2, confirmed_only=True, lateness=timedelta(seconds=60))
+    no_model = str(tmp_path / "no model")
+    settings = ConsumerSettings(no_model, min_run=2, confirmed_only=True, lateness=timedelta(seconds=60))
     job = MessageConsumer(spark, feed.output, settings).run(feed.add([rows[3], rows[1]])).finish()
     assert values(job.metrics.read(), "streak", "msg_id") == [1, 1, 2]
     (alert,) = records(job.alerts.read())
