@@ -98,12 +98,18 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     _run(CONSUMERS[args.kind](spark, args.output, settings), stream, args)
 
 
-@commands.add("aggregate", option("kind", "the figures to keep", choices=list(LIVE_AGGREGATES)), *_stream_options())
+@commands.add(
+    "aggregate",
+    option("kind", "the figures to keep", choices=list(LIVE_AGGREGATES)),
+    *_stream_options(),
+    option("--close-after", "seconds after which a shop window takes no late rows; by default never", type=seconds),
+)
 def _aggregate(spark: SparkSession, args: Namespace) -> None:
     """Keep one current row per window or device."""
     job_type, input_name = LIVE_AGGREGATES[args.kind]
+    closing = {"lateness": args.close_after} if issubclass(job_type, aggregates.ShopWindows) else {}
     stream = _rows(spark, args, input_name)
-    _run(job_type(spark, args.output), stream, args)
+    _run(job_type(spark, args.output, **closing), stream, args)
 
 
 @commands.add("match-conversions", *_stream_options(), *ORDERING)
@@ -138,19 +144,19 @@ def _rows(spark: SparkSession, args: Namespace, input_name: str) -> DataFrame:
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    _await(job.start(stream, args.interval))
+    _await(job, job.start(stream, args.interval))
     if getattr(args, "finish", False):
         job.finish()
 
 
-def _await(query: StreamingQuery) -> None:
+def _await(job: StreamJob, query: StreamingQuery) -> None:
     """Wait for the query to end. An interrupt or a termination signal stops it; the next start resumes it."""
     stop = threading.Event()
     handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         while not query.awaitTermination(1):
             if stop.is_set():
-                query.stop()
+                job.stop(query)
                 raise SystemExit(0)
     finally:
         for number, handler in handlers.items():

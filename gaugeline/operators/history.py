@@ -207,7 +207,9 @@ def _place_cuts(positions: DataFrame) -> tuple[SortedValues, list[int]]:
     if row_count <= unsplit_rows:
         return SortedValues.empty(positions.schema["position"].dataType), []
 
-    slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    adaptive_partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or conf.get("spark.sql.shuffle.partitions"))
+    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     slice_rows = max(row_count // slices + 1, unsplit_rows // 8, 2)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = SortedValues.collect(

@@ -39,22 +39,17 @@ POLICY_TREND_LIMIT = 20
 
 def shop_signals(events: DataFrame, ticks: Ticks, span: timedelta) -> DataFrame:
     """At each tick: traffic, revenue and conversion of the last ``span``, and the trend against the span before."""
-    clicks = of_topic(ticks.in_reach(events, span), CLICKS)
+    clicks, purchases = of_topic(events, CLICKS), of_topic(events, PURCHASES)
+    traffic = ticks.aggregate(clicks, span, clicks=F.count("*"), active_users=F.count_distinct("user_id"))
     current = F.col("age") == 0
-    sales = ticks.sums(
-        of_topic(ticks.in_reach(events, 2 * span), PURCHASES), span, 2, purchases=F.count("*"), revenue=revenue()
-    ).select(
+    sales = ticks.sums(purchases, span, spans_back=2, purchases=F.count("*"), revenue=revenue()).select(
         "tick",
         F.when(current, F.col("purchases")).alias("purchases"),
         F.when(current, F.col("revenue")).alias("revenue"),
         F.when(~current, F.col("revenue")).alias("revenue_prev"),
     )
-    totals = ticks.combine(
-        events,
-        ticks.sums(clicks, span, clicks=F.count("*")),
-        ticks.distinct_count(clicks, span, "user_id", "active_users"),
-        sales,
-    ).select("tick", *or_zero("clicks", "purchases", "active_users", "revenue", "revenue_prev"))
+    figures = or_zero("clicks", "purchases", "active_users", "revenue", "revenue_prev")
+    totals = ticks.combine(events, traffic, sales).select("tick", *figures)
 
     now, before = F.col("revenue"), F.col("revenue_prev")
     conversion = round_ratio(F.col("purchases"), F.col("clicks"), 1, half_even=True, percent=True)

@@ -67,15 +67,10 @@ def headline_figures(
     events: DataFrame, ticks: Ticks = REFRESHES, span: timedelta = HOUR, active_span: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Orders, revenue and average order value over ``span``, and users who clicked within ``active_span``."""
-    sales = ticks.sums(
-        of_topic(ticks.in_reach(events, span), PURCHASES),
-        span,
-        orders=F.count("*"),
-        revenue=revenue(),
-        priced=F.count(exact("amount")),
-    )
-    clicks = of_topic(ticks.in_reach(events, active_span), CLICKS)
-    return ticks.combine(events, sales, ticks.distinct_count(clicks, active_span, "user_id", "active_users")).select(
+    purchases = of_topic(events, PURCHASES)
+    sales = ticks.sums(purchases, span, orders=F.count("*"), revenue=revenue(), priced=F.count(exact("amount")))
+    users = ticks.aggregate(of_topic(events, CLICKS), active_span, active_users=F.count_distinct("user_id"))
+    return ticks.combine(events, sales, users).select(
         "tick",
         *or_zero("orders"),
         F.col("revenue").cast("double"),
@@ -88,7 +83,7 @@ def funnel(events: DataFrame, ticks: Ticks = REFRESHES, span: timedelta = HOUR)
     """Logins, clicks and purchases over ``span``. Many clicks per purchase hint at a broken checkout."""
     stages = {"logins": count_of(LOGINS), "clicks": count_of(CLICKS), "purchases": count_of(PURCHASES)}
     clicks_per_purchase = round_ratio(F.col("clicks"), F.col("purchases"), 1, half_even=False)
-    return ticks.combine(events, ticks.sums(ticks.in_reach(events, span), span, **stages)).select(
+    return ticks.combine(events, ticks.sums(events, span, **stages)).select(
         "tick", *or_zero(*stages), clicks_per_purchase.alias("click_purchase_ratio")
     )
 

@@ -66,21 +66,32 @@ def per_episode(
     return history.trailing(messages, lookback, within_episodes)
 
 
+def uptime_setting() -> Column:
+    """The uptime that a message sets, 0 for a service, and ``since`` when it counts; null if it sets none."""
+    seconds = F.when(is_service(), 0.0).otherwise(F.col("uptime_seconds"))
+    return F.when(seconds.isNotNull(), F.struct(seconds.alias("seconds"), F.col("server_ts").alias("since")))
+
+
+def uptime_clock(last_setting: Column, first_seen: Column) -> Column:
+    """Where a device's uptime counts on from: its last setting, or else 0 at its first message."""
+    return F.coalesce(last_setting, F.struct(F.lit(0.0).alias("seconds"), first_seen.alias("since")))
+
+
+def uptime_at(clock: Column, time: Column) -> Column:
+    """What an uptime clock shows at a time. It never runs backwards."""
+    return clock["seconds"] + F.greatest(seconds_between(clock["since"], time), F.lit(0.0))
+
+
 def with_uptime(messages: DataFrame, history: History, known_clock: Column | None = None) -> DataFrame:
     """Add ``uptime``, counted on from the last service or reported value, else from the first message.
 
     ``uptime_clock`` holds that starting point. A stream passes it back as ``known_clock`` to continue.
     """
-    reported = F.when(is_service(), 0.0).otherwise(F.col("uptime_seconds"))
-    setting = F.when(reported.isNotNull(), F.struct(reported.alias("seconds"), F.col("server_ts").alias("since")))
-    if known_clock is not None:
-        setting = F.coalesce(known_clock, setting)
-    unset = F.struct(F.lit(0.0).alias("seconds"), F.col("_first_seen").alias("since"))
-    elapsed = F.greatest(seconds_between("uptime_clock.since", "server_ts"), F.lit(0.0))
+    setting = uptime_setting() if known_clock is None else F.coalesce(known_clock, uptime_setting())
     return (
         history.running(messages, _setting=latest(setting), _first_seen=earliest(F.col("server_ts")))
-        .withColumn("uptime_clock", F.coalesce("_setting", unset))
-        .withColumn("uptime", F.col("uptime_clock.seconds") + elapsed)
+        .withColumn("uptime_clock", uptime_clock(F.col("_setting"), F.col("_first_seen")))
+        .withColumn("uptime", uptime_at(F.col("uptime_clock"), F.col("server_ts")))
         .drop("_setting", "_first_seen")
     )
 

@@ -31,6 +31,8 @@ class Ticks:
             events = events.where(F.col("created_at") > self.first - span)
         if self.last is not None:
             events = events.where(F.col("created_at") <= self.last)
+        if span < self.every:
+            events = events.where(ceil_to("created_at", self.every) < shifted("created_at", span))
         return events
 
     def between(self, start: Column, end: Column) -> Column:
@@ -49,18 +51,23 @@ class Ticks:
         """
         width = math.gcd(micros(self.every), micros(span)) * MICROSECOND
         slot = F.col("slot")
-        slots = events.groupBy(ceil_to("created_at", width).alias("slot"), *by).agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items())
+        slots = (
+            self.in_reach(events, spans_back * span)
+            .groupBy(ceil_to("created_at", width).alias("slot"), *by)
+            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         )
         served = slots.withColumn("tick", self.between(slot, shifted(slot, spans_back * span)))
         if spans_back > 1:
             served = served.withColumn("age", F.floor((F.unix_micros("tick") - F.unix_micros(slot)) / micros(span)))
         return served.drop("slot")
 
-    def distinct_count(self, events: DataFrame, span: timedelta, column: str, name: str) -> DataFrame:
-        """The exact number of distinct values over (tick - span, tick], as partial rows for :meth:`combine`."""
-        served = events.withColumn("tick", self.between(F.col("created_at"), shifted("created_at", span)))
-        return served.groupBy("tick").agg(F.count_distinct(column).alias(name))
+    def aggregate(self, events: DataFrame, span: timedelta, **aggregates: Column) -> DataFrame:
+        """Like :meth:`sums`, for aggregates that don't add up, such as distinct counts: events meet their ticks."""
+        tick = self.between(F.col("created_at"), shifted("created_at", span))
+        if span <= self.every:
+            tick = ceil_to("created_at", self.every)
+        served = self.in_reach(events, span).withColumn("tick", tick)
+        return served.groupBy("tick").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
 
     def combine(self, events: DataFrame, *partials: DataFrame) -> DataFrame:
         """One row per tick, empty ones too, with the sum of every column of the partials; null without any."""

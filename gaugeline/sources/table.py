@@ -198,12 +198,12 @@ class Table:
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         schema = self.schema
         if not parts:
-            return self.spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return self.spark.range(1).limit(0).selectExpr(*(_cast("NULL", field) for field in schema))
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{part.name}" for part in parts))
 
     def _write(self, rows: DataFrame) -> list[Part]:
         name, bounds, daily = self._folder.fresh_name(), Observation(), self._current()["daily"]
-        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+        typed = (_cast(f"`{field.name}`", field) for field in self.schema)
         rows = rows.selectExpr(*typed).observe(bounds, *self._time_bounds())
         writer = rows.withColumn("day", utc_date(self._time_column)).write.partitionBy("day") if daily else rows.write
         writer.parquet(f"{self._folder.path}/{name}")
@@ -250,6 +250,10 @@ class Table:
         return self._folder.publish_text(_commit_name(self._version + 1), json.dumps(commit))
 
 
+def _cast(expression: str, field: StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+
 def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}.json"
 

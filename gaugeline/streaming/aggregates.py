@@ -109,7 +109,7 @@ class DeviceStates(CurrentRows):
     key = "device_id"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        state = F.struct(F.col("msg_id").alias("last_msg_id"), *state_after_message(F.col("ml_score")))
+        state = F.struct(F.col("msg_id").alias("last_msg_id"), *state_after_message())
         newest = stream.groupBy("device_id").agg(F.max_by(state, F.struct("server_ts", "msg_id")).alias("state"))
         return newest.select("device_id", "state.*")
 

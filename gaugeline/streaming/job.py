@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -19,6 +20,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._processing = threading.Lock()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a micro-batch every ``interval``, or without one process what is there and stop."""
@@ -37,6 +39,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Let the running micro-batch finish, then stop the query that :meth:`start` returned."""
+        # The lock is not held while stopping, since Spark waits for a batch that begins meanwhile.
+        self._processing.acquire()
+        self._processing.release()
+        query.stop()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as streaming operators."""
         return stream
@@ -46,9 +55,11 @@ class StreamJob(ABC):
         """Write one micro-batch. After a stop the last one comes again with the same mark."""
 
     def table(self, name: str, schema: str, time_column: str | None = None, daily: bool = False) -> Table:
+        """A table in the job's folder; it is created if it is missing."""
         return Table(self.spark, f"{self.folder}/{name}", schema, time_column, daily)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives as long as its checkpoint, so batch ids that start again are not taken for repeats.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, Mark(f"stream-{query_id}", batch_id))
+        with self._processing:
+            self.process(batch, Mark(f"stream-{query_id}", batch_id))

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeline.operators.history import UNSPLIT_ROWS_SETTING
+from gaugeline.operators import history
 from gaugeline.sources.inputs import stream_path
 from gaugeline.sources.schemas import SCHEMAS
 
@@ -111,9 +112,11 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def tiny_slices(spark: SparkSession):
-    """Treat even small keys as heavy, so that small tables take the paths meant for large ones."""
-    return settings(spark, {UNSPLIT_ROWS_SETTING: 0, "spark.sql.shuffle.partitions": 64})
+@contextmanager
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Cut any table into about 256 slices, so that small tables take the paths meant for large ones."""
+    with settings(spark, {history.UNSPLIT_ROWS_SETTING: 0}), patch.object(history, "SLICES_PER_PARTITION", 32):
+        yield
 
 
 def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:

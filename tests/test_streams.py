@@ -1,6 +1,7 @@
 """Streams are fed in several parts, by a new job object each time, as after a restart."""
 
 import json
+import time
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from gaugeline.plans.statements import statement
 from gaugeline.sources.files import Folder
+from gaugeline.sources.table import Table
 from gaugeline.streaming.aggregates import ActiveUsers, Congestion, DeviceStates, ShopKpis
 from gaugeline.streaming.commute_alerts import CommuteAlerts
 from gaugeline.streaming.consumers import ConsumerSettings, MessageConsumer, PostConsumer, TopicConsumer
@@ -88,21 +90,40 @@ def test_a_restart_continues_from_the_position_not_from_the_start_mode(spark, tm
 
 
 @pytest.mark.parametrize(
-    "job_type, source, time, query",
+    "job_type, source, order, query",
     [
         (ShopKpis, "shop_events", "created_at", "shop_kpi_stream"),
         (Congestion, "traffic_events", "created_at", "congestion_stream"),
         (DeviceStates, "hvac_telemetry", "server_ts", "device_status_stream"),
     ],
 )
-def test_aggregates_ignore_delivery_order_and_stops(spark, tmp_path, monkeypatch, job_type, source, time, query):
-    feed, (first, second, third) = Feed(spark, tmp_path, source), thirds(stored(source, time))
+def test_aggregates_ignore_delivery_order_and_stops(spark, tmp_path, monkeypatch, job_type, source, order, query):
+    feed, (first, second, third) = Feed(spark, tmp_path, source), thirds(stored(source, order))
     job = job_type(spark, feed.output).run(feed.add(third))
     with stop_when_committing(monkeypatch, "current"):
         job.run(feed.add(first))
     assert_matches(job_type(spark, feed.output).run(feed.add(second)).result(), query)
 
 
+def test_with_a_lateness_old_windows_close_for_good(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "shop_events")
+    for batch in ([click(at()), click(at(hours=1))], [click(at(), 2), click(at(hours=1), 2)]):
+        job = ActiveUsers(spark, feed.output, lateness=timedelta(minutes=10)).run(feed.add(batch))
+    assert values(job.result(), "active_users", "window_end") == [1, 2]
+
+
+def test_a_stop_lets_the_running_batch_finish(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "hvac_telemetry")
+    job = MessageConsumer(spark, feed.output)
+    query = job.start(feed.add(numbered([message(0, ml_score=0.9)], "msg_id")), interval="1 second")
+    inbox = Table(spark, f"{feed.output}/inbox")
+    while query.isActive and inbox.is_empty():
+        time.sleep(0.05)
+    job.stop(query)
+    assert query.exception() is None
+    assert [table.read().count() for table in (job.metrics, job.alerts, job.status, job.memory)] == [1, 1, 1, 1]
+
+
 def test_the_user_estimate_ignores_repeats_and_clicks_without_a_user(spark, tmp_path):
     crowd = [click(at(), user) for user in range(30_000)]
     feed = Feed(spark, tmp_path, "shop_events")
