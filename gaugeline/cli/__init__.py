@@ -17,7 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
-        subparser = subparsers.add_parser(name, help=command.handler.__doc__, description=command.handler.__doc__)
+        texts = {"help": command.handler.__doc__, "description": command.handler.__doc__, "epilog": command.epilog}
+        subparser = subparsers.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         for flag, details in command.options:
             subparser.add_argument(flag, **details)
     args = parser.parse_args(arguments)

@@ -28,13 +28,14 @@ TICKS = (
 
 @commands.add(
     "query",
-    option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
+    option("name", "one of the queries below", choices=sorted(all_queries()), metavar="name"),
     option("--data", "the folder that holds the input tables", default="."),
     option("--read", "NAME PATH [PATH ...]: read an input from other paths", nargs="+", action="append", default=[]),
     option("--as-of", "the moment to look from, for queries that have one", type=moment),
     option("--devices", "the devices to show, for panels that have a picker", nargs="+"),
     option("--model", "a saved pre-failure model, for queries that would otherwise train one"),
     option("--output", "write the result as Parquet instead of showing its first rows"),
+    epilog="\n".join(f"{name:32}{query.__doc__}" for name, query in all_queries().items()),
 )
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query."""

@@ -17,20 +17,21 @@ Option = tuple[str, dict]
 
 
 class Command(NamedTuple):
-    """A function whose docstring is the command's help, with the options that it reads."""
+    """A function whose docstring is the command's help, with its options and the text that follows them."""
 
     handler: Handler
     options: tuple[Option, ...]
+    epilog: str
 
 
 class Commands(dict[str, Command]):
     """The commands of one module by name."""
 
-    def add(self, name: str, *options: Option) -> Callable[[Handler], Handler]:
+    def add(self, name: str, *options: Option, epilog: str = "") -> Callable[[Handler], Handler]:
         """A decorator that makes a function a command."""
 
         def register(handler: Handler) -> Handler:
-            self[name] = Command(handler, options)
+            self[name] = Command(handler, options, epilog)
             return handler
 
         return register

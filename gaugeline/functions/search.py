@@ -33,10 +33,14 @@ class SortedValues:
         """How many values are less than or equal to ``probe``."""
         strides = F.lit([1 << bit for bit in reversed(range(max(self.size.bit_length(), 1)))])
 
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(self.values, found + stride - 1) <= probe, found + stride).otherwise(found)
+        def search(values: Column) -> Column:
+            def advance(found: Column, stride: Column) -> Column:
+                return F.when(F.get(values, found + stride - 1) <= probe, found + stride).otherwise(found)
 
-        return F.aggregate(strides, F.lit(0), advance)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Binding the list once matters for rows made in memory, which Spark evaluates before it folds constants.
+        return F.transform(F.array(self.values), search)[0]
 
     def greatest_up_to(self, probe: Column) -> Column:
         """The greatest value that is less than or equal to ``probe``; null if there is none."""

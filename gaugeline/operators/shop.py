@@ -33,7 +33,7 @@ def typed_events(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by its fields. An unreadable field is null, and no row is lost."""
     return with_document(landed, "payload", prunable=True).select(
         *(name for name in landed.columns if name != "payload"),
-        field("user_id").text().alias("user_id"),
+        _user_id().alias("user_id"),
         field("action").text().alias("action"),
         field("amount").lenient_number().alias("amount"),
         field("price_factor").lenient_number().alias("price_factor"),
@@ -118,5 +118,13 @@ def newest_purchases(events: DataFrame, start: datetime, end: datetime, count: i
     return newest(of_topic(events, PURCHASES).where(in_range("created_at", start, end)), ["created_at", "id"], count)
 
 
+def _user_id() -> Column:
+    """The id as text. The parsed document drops trailing zeros, so a rare id such as 7.0 is read from the payload."""
+    user = field("user_id")
+    as_written = F.regexp_extract("payload", r'"user_id"\s*:\s*(-?\d+\.\d+)', 1)
+    has_fraction = (as_written != "") & (as_written.try_cast("double") == user.number())
+    return F.when(has_fraction, as_written).otherwise(user.text())
+
+
 def _minute_start() -> Column:
     return floor_to("created_at", MINUTE).alias("minute_start")

@@ -1,4 +1,4 @@
-SELECT point_name, lat, lon, count(*) AS samples, round(sum(level) / (count(level) * 1e7))::INT AS congestion_pct,
+SELECT point_name, lat, lon, count(*) AS samples, TRY_CAST(round(sum(level) / (count(level) * 1e7)) AS INT) AS congestion_pct,
        CASE WHEN congestion_pct >= 50 THEN 'red' WHEN congestion_pct >= 25 THEN 'yellow'
             WHEN congestion_pct < 25 THEN 'green' END AS band
 FROM {{traffic_fields}}

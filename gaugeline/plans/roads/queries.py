@@ -49,7 +49,7 @@ def congestion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polls_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures at the end of the whole path: raw answers are published as messages, which are read back."""
+    """The whole road path: raw answers are published as messages, which give each point's congestion."""
     output = run_folder(spark, "flow")
     ingest.ingest_road_responses(read_table(spark, data_dir, "road_responses"), "flow", output)
     messages = Table(spark, f"{output}/{ingest.ROAD_FEEDS['flow'].topic}").read()

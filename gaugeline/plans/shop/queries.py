@@ -30,7 +30,7 @@ def shop_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topics_to_shop_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures at the end of the whole path: broker records are landed, and the board reads those tables."""
+    """The whole shop path: broker records are landed, and the headline figures are read from those tables."""
     landing = TopicLanding(spark, run_folder(spark, "landing"), shop.TOPICS)
     landed = landing.run(stream_table(spark, data_dir, "topic_messages")).landed()
     return shop.headline_figures(shop.typed_events(landed))

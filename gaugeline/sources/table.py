@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -59,10 +60,9 @@ class Table:
         self.spark = spark
         self._folder = Workspace(spark, path)
         self._retired: dict[str, float] = {}
-        self._head: dict = {}
-        commits = [name for name in self._folder.names(COMMITS) if name.endswith(".json")]
-        self._version = int(commits[-1].removesuffix(".json")) - 1 if commits else -1
-        if not commits:
+        self._version = self._count_commits() - 1
+        self._head = self._read_commit(self._version) if self._version >= 0 else {}
+        if not self._head:
             if schema is None:
                 raise FileNotFoundError(f"There is no table at {path}.")
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -96,6 +96,7 @@ class Table:
         return rows
 
     def append(self, rows: DataFrame, mark: Mark | None = None, notes: Mapping | None = None) -> None:
+        """Add rows. Their columns are matched by name and cast to the table's types; others are left out."""
         if not self.has(mark):
             self._commit(self._write(rows), mark=mark, notes=notes)
 
@@ -110,6 +111,7 @@ class Table:
         self.append(rows, mark, notes)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Make ``rows``, which may be computed from this table, its only content."""
         if not self.has(mark):
             parts = self._parts()
             self._commit(self._write(rows), parts, mark)
@@ -135,9 +137,9 @@ class Table:
         if expired:
             self._commit(kept, expired)
 
-    def compact(self, since: datetime | None = None, until: datetime | None = None) -> None:
-        """Rewrite the many small folders that a stream left between two times as well-sized files."""
-        parts = self._parts(since, until)
+    def compact(self, since: datetime | None = None) -> None:
+        """Rewrite the small folders that a stream left as well-sized files. Those that begin before ``since`` stay."""
+        parts = [part for part in self._parts() if since is None or part.first >= micros(since)]
         if len(parts) > 1:
             rows = self._scan(parts)
             self._commit(self._write(rows.repartitionByRange(self._time_column) if self._time_column else rows), parts)
@@ -171,9 +173,23 @@ class Table:
         used = {part.name for part in self._parts()}
         return [f"{self._folder.path}/{name}" for name in names if name not in used]
 
+    def _count_commits(self) -> int:
+        """Versions have no gaps, so they are counted by bisection instead of by listing them all."""
+
+        def missing(version: int) -> bool:
+            return not self._folder.exists(_commit_name(version))
+
+        limit = 1
+        while not missing(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=missing)
+
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(_commit_name(version)))
+
     def _current(self) -> dict:
         while self._folder.exists(_commit_name(self._version + 1)):
-            self._head = json.loads(self._folder.read_text(_commit_name(self._version + 1)))
+            self._head = self._read_commit(self._version + 1)
             self._version += 1
         return self._head
 

@@ -9,6 +9,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Rows built by tests then go through tasks and generated code, as rows from files do.
+        "spark.sql.execution.arrow.localRelationThreshold": "0",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("gaugeline-tests", "local[*]", settings)

@@ -67,3 +67,13 @@ def test_a_swept_run_crosses_sessions_but_not_nulls(spark):
     rows = [reading(n, fail_probability=score, session_id=str(n)) for n, score in enumerate(scores)]
     swept = alarm_quality.setting_sweep(metrics(spark, rows), (0.4, 0.5))
     assert values(swept, "fp", "threshold", "min_run") == [4, 2, 0, 3, 1, 0]
+
+
+def test_only_an_alarm_before_the_first_failure_gives_warning_time(spark):
+    alarm, failure = {"is_pre_failure": 1}, {"failure_type": "HDF"}
+    rows = [reading(-400, **alarm), reading(-300), reading(-100, **failure), reading(5, **alarm)]
+    rows += [reading(-50, "B", **failure), reading(-50, "B", **alarm), reading(-9, "C")]
+    stored = metrics(spark, rows)
+    assert values(alarm_quality.session_lead_times(stored), "lead_minutes", "device_id") == [5.0, None]
+    (board,) = records(alarm_quality.recent_quality(stored, at()))
+    assert (board["tp"], board["fp"], board["fn"], board["lead_minutes"]) == (1, 1, 1, 5.0)

@@ -55,6 +55,16 @@ def test_alert_log_holds_the_high_readings(spark):
     assert_same_rows(logged, run_sql(statement("logged_alerts"), folder))
 
 
+def test_the_newest_reports_list_every_hour_of_their_profiles(spark):
+    folder = data_dir("sf0.01")
+    newest = f"""
+        SELECT report_date, commute_id, count(*) AS lines FROM ({statement("daily_commute_report")})
+        GROUP BY ALL ORDER BY report_date DESC, commute_id DESC LIMIT 3"""
+    listed = records(QUERIES["newest_commute_reports"](spark, folder), "place")
+    found = [(row["report_date"], row["commute_id"], len(row["report"].splitlines())) for row in listed]
+    assert found == [tuple(row.values()) for row in run_sql(newest, folder).to_pylist()]
+
+
 def test_estimated_active_users_are_close_to_the_truth(spark):
     folder = data_dir("sf0.1")
     truth = {row["window_end"]: row for row in run_sql(statement("exact_active_users"), folder).to_pylist()}

@@ -87,3 +87,9 @@ def test_click_outcomes_equal_counting_every_pair(spark, either_plan):
 def near(one, other, minutes):
     same_user = one["user_id"] is not None and one["user_id"] == other["user_id"]
     return same_user and abs(one["created_at"] - other["created_at"]) <= minutes * MINUTE
+
+
+def test_user_ids_are_exact_text(spark):
+    users = [7, "7", 7.0, "7 ", 2**63 - 1, None]
+    events = shop.typed_events(frame(spark, "shop_events", numbered(click(at(), user) for user in users)))
+    assert values(events, "user_id", "id") == ["7", "7", "7.0", "7 ", "9223372036854775807", None]

@@ -1,8 +1,9 @@
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
-from gaugeline.session import SHARED_FOLDER_SETTING, run_folder, shared_folder, side_by_side
+from gaugeline.session import SHARED_FOLDER_SETTING, run_folder, shared_folder, side_by_side, spread
 from gaugeline.sources.broker import as_records
 from gaugeline.sources.csv_sets import read_csv, write_csv
 from tests.builders import numbered, record
@@ -38,6 +39,19 @@ def test_runs_get_their_own_folders_under_the_shared_one(spark):
     assert run_folder(spark, "job").startswith(shared_folder(spark))
 
 
+def test_checkpoints_go_to_the_folder_that_the_cluster_names():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///shared"}, sparkContext=context)
+    assert run_folder(cluster, "job").startswith("hdfs:///shared/")
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_only_an_input_with_few_tasks_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100, numPartitions=cores)
+    assert spread(wide) is wide and spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

@@ -97,6 +97,21 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert values(table.read(), "id") == [0, 1, 2] and len(table.read().inputFiles()) == 1
 
 
+def test_compaction_leaves_older_folders_alone(spark, table):
+    for numbers in ((0, 5), (3,), (4,)):
+        table.append(hours(spark, *numbers))
+    older = set(table.read(until=at()).inputFiles())
+    table.compact(since=at(hours=2))
+    assert values(table.read(), "id") == [0, 3, 4, 5] and len(set(table.read().inputFiles()) - older) == 1
+
+
+def test_a_table_opens_at_its_newest_version_however_many_there_are(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "wide"), "id int")
+    for number in range(9):
+        table.add_columns(f"column_{number} int")
+        assert Table(spark, str(tmp_path / "wide")).schema.names[-1] == f"column_{number}"
+
+
 def test_retention_keeps_the_cutoff_and_is_idle_the_second_time(spark, tmp_path):
     metrics = maintenance.metrics_table(spark, str(tmp_path))
     week = 168 * 3600

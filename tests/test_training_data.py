@@ -44,6 +44,7 @@ def test_an_exported_set_reads_back_and_reports_its_sequences(spark, tmp_path, k
     exported = export_training_set(runs, kind, str(tmp_path / "set"))
     assert (exported.kept_sequences, exported.skipped_sequences) == (1, 1)
     assert sorted(exported.balance.values()) == [1, 7]
+    assert '"skipped_sequences": 1' in (tmp_path / "set" / "_summary.json").read_text()
     stored = read_csv(spark, str(tmp_path / "set"), kind.schema)
     assert_same_rows(stored, kind.build(runs).to(stored.schema))
 
