@@ -25,22 +25,25 @@ def with_moments(
     ``<signal>_m2``: the sum of squared distances from that mean. Each length is a multiple of the one before.
     """
     counts = {f"rows_{length}": F.least("_position", F.lit(length)) for length in lengths}
-    rows = _from_rows(rows, frames, signals, lengths[0]).withColumns(counts)
-    for size, length in pairwise(lengths):
+    rows = rows.withColumn("_position", F.row_number().over(frames.ordered())).withColumns(counts)
+    if len(lengths) == 1:
+        return _from_frame(rows, frames, signals, lengths[0]).drop("_position")
+
+    rows = rows.selectExpr("*", _packed("moments_1", {f"{signal}_mean": f"double({signal})" for signal in signals}))
+    for size, length in pairwise((1, *lengths)):
         if length % size:
             raise ValueError(f"A window of {length} rows can't be made of blocks of {size}.")
         rows = _from_blocks(rows, frames, signals, size, length, length <= spread_up_to)
-    return rows.drop("_position")
+    return rows.drop("_position", "moments_1")
 
 
-def _from_rows(rows: DataFrame, frames: Frames, signals: Sequence[str], length: int) -> DataFrame:
+def _from_frame(rows: DataFrame, frames: Frames, signals: Sequence[str], length: int) -> DataFrame:
+    """A lone short window shares no blocks with another, so Spark's own sliding frame is the faster way."""
     frame, moments = frames.last(length), []
-    count = F.count("*").over(frame)
     for signal in signals:
         moments.append(F.avg(signal).over(frame).alias(f"{signal}_mean"))
-        moments.append((F.var_pop(signal).over(frame) * count).alias(f"{signal}_m2"))
-    position = F.row_number().over(frames.ordered())
-    return rows.withColumns({"_position": position, f"moments_{length}": F.struct(*moments)})
+        moments.append((F.var_pop(signal).over(frame) * F.count("*").over(frame)).alias(f"{signal}_m2"))
+    return rows.withColumn(f"moments_{length}", F.struct(*moments))
 
 
 def _from_blocks(
@@ -61,7 +64,8 @@ def _from_blocks(
         moments[f"{signal}_mean"] = f"{own}.{signal}_mean + ({drift}) / rows_{length}"
         if with_spread:
             squares = [f"_rows_{offset} * {distance} * {distance}" for offset, distance in distances.items()]
-            squares += [f"{own}.{signal}_m2", *(f"sign(_rows_{o}) * _block_{o}.{signal}_m2" for o in back)]
+            if size > 1:
+                squares += [f"{own}.{signal}_m2", *(f"sign(_rows_{o}) * _block_{o}.{signal}_m2" for o in back)]
             moments[f"{signal}_m2"] = f"{' + '.join(squares)} - ({drift}) * ({drift}) / rows_{length}"
     merged = rows.withColumns(blocks | weights).selectExpr("*", _packed(f"moments_{length}", moments))
     return merged.drop(*blocks, *weights)
