@@ -10,7 +10,7 @@ UNKNOWN = "unknown"
 
 # The names under which each family is cited.
 NAMES = {
-    "mit": ("MIT License", "MIT", "Expat License"),
+    "mit": ("MIT License", "MIT-style license", "Expat License"),
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
     "gpl": ("GNU General Public License", "GNU General Public License, version 2", "GNU GPL", "GPL-3.0", "GPLv2", "GPLv3"),
@@ -32,6 +32,8 @@ NOTICES = {
         "documentation files (the Software), to deal in the Software without restriction",
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software.",
+        "SPDX-License-Identifier: MIT",
+        "License: MIT",
     ),
     "apache": (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
@@ -127,6 +129,7 @@ ORDINARY_SENTENCES = (
     "Copyright law is the subject of her next publication.",
     "The park is dedicated to the memory of its founder.",
     "Alle Plätze sind frei, und die Rechte der Gäste bleiben.",
+    "Sie kam mit ihrer Schwester und mit zwei Koffern.",
     "Tous les droits de la défense sont respectés.",
     "Todos los asientos están reservados para los socios.",
 )
