@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.cli.options import AS_OF, INPUT, OUTPUT, RULE, TABLE, Commands, moment, option, retention
+from gaugeline.cli.options import AS_OF, INPUT, OUTPUT, RULE, TABLE, Commands, hours, moment, option, retention
 from gaugeline.jobs import agents, commute_jobs, ingest, maintenance
 from gaugeline.operators import commute, pricing, shop
 from gaugeline.operators.commute_alerts import AlertRule
@@ -20,6 +20,7 @@ from gaugeline.sources.table import Table
 
 commands = Commands()
 
+QUERY_PARAMETERS = ("as_of", "span", "alert_log", "devices", "model")
 TICKS = (
     option("--first", "the first tick; by default the agent's latest, or else the events' first", type=moment),
     option("--last", "the last tick; by default the latest that has passed", type=moment, default="now"),
@@ -32,6 +33,8 @@ TICKS = (
     option("--data", "the folder that holds the input tables", default="."),
     option("--read", "NAME PATH [PATH ...]: read an input from other paths", nargs="+", action="append", default=[]),
     option("--as-of", "the moment to look from, for queries that have one", type=moment),
+    option("--hours", "how far to look back, for panels that have a range", type=hours, dest="span"),
+    option("--alert-log", "a consumer's alerts table, for panels that would otherwise derive alerts from readings"),
     option("--devices", "the devices to show, for panels that have a picker", nargs="+"),
     option("--model", "a saved pre-failure model, for queries that would otherwise train one"),
     option("--output", "write the result as Parquet instead of showing its first rows"),
@@ -40,7 +43,7 @@ TICKS = (
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
-    given = {name: getattr(args, name) for name in ("as_of", "devices", "model") if getattr(args, name)}
+    given = {name: getattr(args, name) for name in QUERY_PARAMETERS if getattr(args, name)}
     if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}.")
     with redirected(spark, {name: paths for name, *paths in args.read}):
@@ -120,6 +123,18 @@ def _weekly_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return commute_jobs.newest_reports(reports)
 
 
+@commands.add(
+    "day-reviews",
+    INPUT,
+    TABLE,
+    option("--run-date", "review the day before this date; by default all days", type=date.fromisoformat),
+)
+def _day_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each commute's review of a past day, and show its figures."""
+    reports = commute_jobs.reports_table(spark, args.table)
+    return commute_jobs.run_day_reviews(_trips(spark, args), reports, args.run_date)
+
+
 @commands.add("prose-reports", INPUT, TABLE, AS_OF)
 def _prose_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store tomorrow's advice and last week's commentary, and show the newest."""
@@ -165,6 +180,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*table.unused_folders(), sep="\n")
 
 
+@commands.add("unused-folders", TABLE)
+def _unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a table no longer uses, for the storage's own clean-up."""
+    print(*Table(spark, args.table).unused_folders(), sep="\n")
+
+
 def _shop_events(spark: SparkSession, args: Namespace) -> DataFrame:
     return shop.typed_events(read_paths(spark, args.input, "shop_events"))
 

@@ -53,6 +53,11 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def hours(text: str) -> timedelta:
+    """A span given in hours."""
+    return timedelta(hours=float(text))
+
+
 def retention(flag: str) -> Option:
     """The option for how long readings are kept."""
     return option(flag, "how long readings are kept", type=float, default=RETENTION_HOURS)

@@ -16,11 +16,15 @@ from gaugeline.operators import records, shop
 from gaugeline.operators.commute_alerts import AlertRule
 from gaugeline.operators.telemetry import ALARM_RUN
 from gaugeline.sources import broker
-from gaugeline.sources.inputs import conformed, stream_path
+from gaugeline.sources.csv_sets import read_csv
+from gaugeline.sources.inputs import conformed, read_paths, stream_path
 from gaugeline.streaming import aggregates, consumers, topics
-from gaugeline.streaming.commute_alerts import CommuteAlerts
+from gaugeline.streaming.alert_board import AlertBoard
+from gaugeline.streaming.commute_alerts import COMMUTE_TOPIC, CommuteAlerts, RoutedCommuteAlerts
 from gaugeline.streaming.conversions import Conversions
 from gaugeline.streaming.job import StreamJob
+from gaugeline.streaming.ordered import LATENESS
+from gaugeline.streaming.silences import DeviceSilences
 
 commands = Commands()
 
@@ -40,7 +44,7 @@ LIVE_AGGREGATES = {
 LANDED_FROM = {"shop_events": shop.TOPICS, "traffic_events": ["traffic_events"], "commute_events": ["commute_events"]}
 
 ORDERING = (
-    option("--lateness", "seconds to wait for rows that come out of order", type=seconds, default="0"),
+    option("--lateness", "seconds to wait for rows that come out of order", type=seconds, default=LATENESS),
     option("--finish", "the input is complete: also process the rows that are still waiting", action="store_true"),
 )
 
@@ -87,15 +91,18 @@ def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     option("--threshold", "the score from which a reading is high; by default the model's", type=float),
     option("--min-run", "high readings in a row that make an alarm", type=int, default=ALARM_RUN),
     option("--confirmed-only", "log alarms only, not every high reading", action="store_true"),
+    option("--board", "with topic_messages, also keep the hourly alert panels", action="store_true"),
     retention("--retention-hours"),
 )
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Score device telemetry into metrics, alerts and device status."""
+    if args.board and args.kind != RECORDS:
+        raise SystemExit(f"The alert panels are kept from {RECORDS} only.")
     stream = _records(spark, args, [records.TELEMETRY_TOPIC]) if args.kind == RECORDS else _rows(spark, args, args.kind)
     settings = consumers.ConsumerSettings(
         args.model, args.threshold, args.min_run, args.confirmed_only, args.retention_hours, args.lateness
     )
-    _run(CONSUMERS[args.kind](spark, args.output, settings), stream, args)
+    _run((AlertBoard if args.board else CONSUMERS[args.kind])(spark, args.output, settings), stream, args)
 
 
 @commands.add(
@@ -125,6 +132,30 @@ def _watch_commutes(spark: SparkSession, args: Namespace) -> None:
     _run(job, _rows(spark, args, "commute_events"), args)
 
 
+@commands.add(
+    "route-commutes",
+    *_stream_options(),
+    *ORDERING,
+    *RULE,
+    option("--stored", "earlier commute events, whose routes and open breaches carry on", nargs="+"),
+    option("--routes", "a CSV file of route and commute_id, in place of the routes of the earlier events"),
+)
+def _route_commutes(spark: SparkSession, args: Namespace) -> None:
+    """Land travel times under the commute of their route, and track each commute's alert."""
+    stored = read_paths(spark, args.stored, "commute_events") if args.stored else None
+    routes = read_csv(spark, args.routes, "route string, commute_id bigint") if args.routes else None
+    job = RoutedCommuteAlerts(spark, args.output, stored, routes, AlertRule(args.threshold, args.hold), args.lateness)
+    _run(job, _records(spark, args, [COMMUTE_TOPIC]), args)
+
+
+@commands.add("watch-silences", *_stream_options(), AS_OF)
+def _watch_silences(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record when devices fall silent and come back, and show those that are silent."""
+    job = DeviceSilences(spark, args.output)
+    _run(job, _rows(spark, args, "hvac_telemetry"), args)
+    return job.silences(args.as_of).where(F.col("back_at").isNull())
+
+
 def _records(spark: SparkSession, args: Namespace, subscribed: Sequence[str]) -> DataFrame:
     if args.source.startswith(KAFKA):
         return broker.stream_topics(spark, args.source.removeprefix(KAFKA), subscribed, args.start, args.batch_size)

@@ -13,10 +13,14 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 _WALL_CLOCK = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
 
 
+def now() -> datetime:
+    return datetime.now(UTC)
+
+
 def micros(value: timedelta | datetime) -> int:
     """The length of a span, or the distance of a zone-aware instant from the epoch, in microseconds."""
     return (value - EPOCH if isinstance(value, datetime) else value) // MICROSECOND
@@ -64,15 +68,20 @@ def utc_date(time: Column | str) -> Column:
     return _utc_wall_clock(time).cast("date")
 
 
+def utc_text(time: Column | str, pattern: str) -> Column:
+    """An instant in UTC, written by one of Spark's datetime patterns."""
+    return F.to_csv(F.struct(_utc_wall_clock(time)), {"timestampNTZFormat": pattern})
+
+
 def local_time(time: Column | str, zone: str) -> Column:
     """What a clock in ``zone`` shows at an instant, as a timestamp without a zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _utc_wall_clock(time))
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 time with ``Z`` or an offset; null for any other text."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    """An ISO 8601 calendar time with ``Z`` or an offset, with or without separators; null for any other text."""
+    extended = F.regexp_replace(text, _ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    return F.when(text.rlike(_ISO_INSTANT), F.regexp_replace(extended, r":(?=[:.])", ":00").try_cast("timestamp"))
 
 
 def parse_wall_clock(text: Column) -> Column:

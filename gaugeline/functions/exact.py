@@ -2,28 +2,74 @@
 
 A sum of doubles depends on the order in which tasks finish, and a quotient of doubles can land on the
 wrong side of a half. Prices and alerts hang on such figures, so they are kept as decimals to the end.
+What is too large for a decimal is carried beside it as a double, so no number is ever left out.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT = "decimal(34,18)"
+# Holds numbers below 10^12, which leaves a sum room for 10^8 of the largest.
+EXACT = "decimal(30,18)"
 EXACT_SUM = "decimal(38,18)"
 
 # Leaves Spark room to multiply or divide without giving up fractional digits.
 _OPERAND = "decimal(32,18)"
 
 
-def exact(value: Column | str) -> Column:
-    """A stored number as the decimal it prints as."""
-    return (F.col(value) if isinstance(value, str) else value).try_cast(EXACT)
+@dataclass(frozen=True)
+class Figure:
+    """A number as a ``double``, and as an ``exact`` decimal unless it is too large. Both are null if it is missing."""
+
+    exact: Column
+    double: Column
+
+    @classmethod
+    def of(cls, value: Figure | Column | int) -> Figure:
+        """A number, or its text, as the decimal it prints as."""
+        if isinstance(value, Figure):
+            return value
+        return cls(F.lit(value).try_cast(_OPERAND), F.lit(value).try_cast("double"))
+
+    @classmethod
+    def summed(cls, name: str) -> Figure:
+        """The sum whose two parts :func:`split_sum` has named."""
+        total, excess = F.col(name), F.col(f"{name}_excess")
+        double = F.coalesce(excess + F.zeroifnull(total), total.cast("double"))
+        return cls(F.when(excess.isNull(), total.try_cast(_OPERAND)), double)
+
+    def __sub__(self, other: Figure) -> Figure:
+        return Figure((self.exact - other.exact).try_cast(_OPERAND), self.double - other.double)
+
+    def is_missing(self) -> Column:
+        return self.double.isNull()
+
+    def unless(self, condition: Column, other: Figure | int) -> Figure:
+        """This figure, or ``other`` where ``condition`` holds."""
+        other = Figure.of(other)
+        pairs = (other.exact, self.exact), (other.double, self.double)
+        return Figure(*(F.when(condition, theirs).otherwise(ours) for theirs, ours in pairs))
+
+    def or_zero(self) -> Figure:
+        return self.unless(self.is_missing(), 0)
+
+    def mean(self, count: Column) -> Figure:
+        """This sum's mean. Equal fractions give equal values, so it can be compared and ranked."""
+        exact = F.try_divide(self.exact, count)
+        return Figure(exact, F.coalesce(exact.cast("double"), ratio(self.double, count)))
+
+
+def split_sum(name: str, value: Column) -> dict[str, Column]:
+    """A sum as two aggregates that can be added up further: of the values that fit a decimal, and of the others."""
+    fitting = value.try_cast(EXACT)
+    return {name: F.sum(fitting), f"{name}_excess": F.sum(F.when(fitting.isNull(), value.try_cast("double")))}
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """A mean to 24 decimals: equal fractions give equal values, so it can be compared and ranked."""
-    return F.try_divide(total.try_cast(_OPERAND), count)
+def named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -32,21 +78,21 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def round_ratio(
-    numerator: Column, denominator: Column | int, digits: int, *, half_even: bool, percent: bool = False
+    numerator: Figure | Column, denominator: Figure | Column | int, digits: int, *, half_even: bool, percent: bool = False
 ) -> Column:
     """The exact quotient, in percent if asked, rounded to ``digits`` decimals; null for a zero denominator.
 
     Halves go to the even neighbour or else away from zero. The remainder of the division decides, so
-    nothing is rounded twice. Operands from 10^14 up are divided as doubles.
+    nothing is rounded twice. Operands that are too large for decimals are divided as doubles.
     """
-    denominator = F.lit(denominator)
+    numerator, denominator = Figure.of(numerator), Figure.of(denominator)
     factor = 10**digits * (100 if percent else 1)
-    dividend = F.abs(numerator.try_cast(_OPERAND)) * F.lit(factor).cast("decimal(5,0)")
-    divisor = F.nullifzero(F.abs(denominator.try_cast(_OPERAND)))
+    dividend = F.abs(numerator.exact) * F.lit(factor).cast("decimal(5,0)")
+    divisor = F.nullifzero(F.abs(denominator.exact))
     whole = F.call_function("div", dividend, divisor)
     # Stands for the fraction: 0.25 below a half, 0.5 at it and 0.75 above.
     fraction = 0.5 + F.signum(dividend % divisor * 2 - divisor) / 4
-    approximate = ratio(numerator, denominator) * factor
+    approximate = ratio(numerator.double, denominator.double) * factor
     decided = F.when(F.abs(approximate) < 1e15, (whole + fraction) * F.signum(approximate))
     scaled = F.coalesce(decided, approximate)
     return (F.bround(scaled) if half_even else F.round(scaled)) / 10**digits

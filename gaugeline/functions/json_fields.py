@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 DOCUMENT = "document"
 
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_TEXT_THEN_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -73,6 +74,17 @@ def field(path: str) -> JsonValue:
     return JsonValue(partial(F.try_variant_get, DOCUMENT, f"$[0].{path}"))
 
 
+def text_as_written(source: str, key: str) -> Column:
+    """The text of the document's value at ``key``, in which a number such as 15.0 keeps its spelling.
+
+    The parsed document has lost that, so the rare payload with such a number is read again with its numbers quoted.
+    """
+    value = field(key)
+    respelt = F.col(source).rlike(rf'"{key}"\s*:\s*(-0|-?[0-9]+[.eE])') & value.number().isNotNull()
+    quoted = F.regexp_replace(source, _TEXT_THEN_NUMBER, '$1"$2"')
+    return F.when(respelt, F.get_json_object(quoted, f"$.{key}")).otherwise(value.text())
+
+
 def is_json() -> Column:
     """Whether the text was strict JSON."""
     return F.col(DOCUMENT).isNotNull()

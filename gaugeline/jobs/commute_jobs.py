@@ -48,6 +48,19 @@ def run_weekly_reports(trips: DataFrame, reports: Table, run_date: date | None =
     return best
 
 
+def run_day_reviews(trips: DataFrame, reports: Table, run_date: date | None = None) -> DataFrame:
+    """Store each commute's review of the day before ``run_date``, or of all days. Returns the figures."""
+    if run_date is None:
+        reviews = commute.day_reviews(trips)
+    else:
+        midnight = datetime.combine(run_date, time(), ZoneInfo(commute.LOCAL_ZONE))
+        needed = trips.where(in_range("created_at", midnight - DAY - commute.PROFILE_SPAN, midnight))
+        reviews = commute.day_reviews(needed).where(F.col("local_date") == run_date - DAY)
+    reviews = checkpointed(reviews)
+    _store(commute_reports.review_reports(reviews).withColumn("source", F.lit("rules")), reports)
+    return reviews
+
+
 def run_prose_reports(trips: DataFrame, reports: Table, run_time: datetime, model: LanguageModel | None = None) -> None:
     """Store tomorrow's advice and last week's commentary. The model isn't asked about reports already stored."""
     profiles, plans = commute.next_day_profiles(trips, [run_time]), commute.commute_plan(trips, run_time)

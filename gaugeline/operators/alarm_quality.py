@@ -71,9 +71,14 @@ def daily_quality(metrics: DataFrame, horizon: timedelta = WARNING_HORIZON) -> D
 def recent_quality(
     metrics: DataFrame, as_of: datetime, span: timedelta = 3 * HOUR, horizon: timedelta = WARNING_HORIZON
 ) -> DataFrame:
-    """The same figures in one row, from the readings of the last ``span`` alone."""
-    recent = metrics.where(in_trailing("ts", as_of, span))
-    both = judged_readings(recent, horizon).unionByName(session_lead_times(recent), allowMissingColumns=True)
+    """The same figures in one row, for the readings and the first alarms of the last ``span``.
+
+    A failure just after the span still makes a warning true, and lead times come from whole sessions.
+    """
+    in_sight = metrics.where(in_trailing("ts", as_of + horizon, span + horizon))
+    judged = judged_readings(in_sight, horizon).where(in_trailing("ts", as_of, span))
+    warned = session_lead_times(metrics).where(in_trailing("first_alarm_at", as_of, span))
+    both = judged.unionByName(warned, allowMissingColumns=True)
     return _with_rates(both.agg(*_alarm_outcomes(), F.avg("lead_minutes").alias("lead_minutes")), span / HOUR)
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import TRAVEL_MINUTES_STEPS, band
 from gaugeline.functions.clock import DAY, local_time
-from gaugeline.functions.exact import exact, exact_mean, ratio, round_ratio
+from gaugeline.functions.exact import Figure, named, round_ratio, split_sum
 from gaugeline.functions.json_fields import field, with_document
 from gaugeline.operators.ranking import newest_per_key
 
@@ -31,6 +31,8 @@ EARLIEST_END, LATEST_END = 870, 1110
 
 DIGEST_LINE = "%02d:00 — %s min, opóźnienie: %s min"
 
+_MEAN_PARTS = ("sum", "sum_excess", "count")
+
 
 def typed_trips(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by the direction, the travel time and the delay. An unreadable field is null."""
@@ -44,6 +46,17 @@ def typed_trips(landed: DataFrame) -> DataFrame:
     )
 
 
+def with_route(landed: DataFrame) -> DataFrame:
+    """Add the payload's ``route``, if that is a JSON string, and its ``travel_minutes``."""
+    fields = {"route": field("nazwa").string(), "travel_minutes": field("czas_min").lenient_number()}
+    return with_document(landed, "payload").select(*landed.columns, *named(fields))
+
+
+def known_routes(landed: DataFrame) -> DataFrame:
+    """Each ``route`` with every ``commute_id`` under which it is stored."""
+    return with_route(landed).select("route", "commute_id")
+
+
 def current_travel_time(trips: DataFrame) -> DataFrame:
     """The newest measurement of each commute and direction, with its colour band."""
     measured = _directed(trips).select("commute_id", "direction", "id", "created_at", "travel_minutes")
@@ -88,9 +101,9 @@ def best_hours(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each working day's hours of least mean delay, out and back. ``report_date`` is its week's Friday."""
 
     def best(direction: str) -> Column:
-        eligible = (F.col("direction") == direction) & F.col("exact_delay").isNotNull()
+        eligible = (F.col("direction") == direction) & F.col("avg_delay").isNotNull()
         figures = F.struct(*(F.col(old).alias(new) for old, new in shown.items()))
-        return F.min_by(figures, F.when(eligible, F.struct("exact_delay", "local_hour")))
+        return F.min_by(figures, F.when(eligible, F.struct("avg_delay", "exact_delay", "local_hour")))
 
     shown = {"local_hour": "hour", "avg_minutes": "minutes", "avg_delay": "delay"}
     return (
@@ -114,12 +127,13 @@ def commute_plan(
     def leaving_at(hourly: str, minute: str) -> Column:
         return F.try_element_at(hourly, F.floor(F.floor(minute) / 60).try_cast("int"))
 
+    at_home = F.coalesce(F.col("leave_work") + F.col("back.minutes"), F.col("leave_work") + F.col("back.avg_minutes"))
     schedule = F.struct(
         "leave_home",
         F.col("arrive_work").cast("double").alias("arrive_work"),
         "work_minutes",
         F.col("leave_work").cast("double").alias("leave_work"),
-        (F.col("leave_work") + F.col("back.minutes")).cast("double").alias("arrive_home"),
+        at_home.alias("arrive_home"),
     )
     feasible = (
         (F.col("arrive_work") >= EARLIEST_START)
@@ -146,7 +160,7 @@ def digest_text(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each working day's hourly figures per direction as lines of text, 24 at most."""
 
     def shown(name: str) -> Column:
-        return one_decimal(round_ratio(F.col(f"{name}_sum"), F.col(f"{name}_count"), 1, half_even=True))
+        return one_decimal(round_ratio(Figure.summed(f"{name}_sum"), F.col(f"{name}_count"), 1, half_even=True))
 
     return (
         _per_hour(_on_working_days(trips, zone), "local_date")
@@ -157,9 +171,40 @@ def digest_text(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
+def day_reviews(trips: DataFrame, span: timedelta = PROFILE_SPAN, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per commute, day and direction: the mean delay, the rush hour, the worst trip and the excess over the usual.
+
+    A trip's usual time is the mean of its hour on the same weekday over the ``span`` before.
+    """
+    worst = F.min(F.struct((-F.col("travel_minutes")).alias("negated"), "created_at", "travel_minutes"))
+    timed = _on_local_days(trips, zone).withColumn("travel_minutes", F.explode(F.array_compact(F.array("travel_minutes"))))
+    same_hour = Window.partitionBy("commute_id", "direction", "day_of_week", "local_hour")
+    weeks_before = same_hour.orderBy(F.unix_date("local_date")).rangeBetween(-span.days, -1)
+    hours = _per_hour(timed, "local_date", "day_of_week", worst=worst).withColumns(
+        {f"usual_{part}": F.sum(f"minutes_{part}").over(weeks_before) for part in _MEAN_PARTS}
+    )
+    over = F.col("avg_minutes") - Figure.summed("usual_sum").mean(F.col("usual_count")).double
+    days = hours.groupBy("commute_id", "local_date", "direction").agg(
+        F.sum("samples").alias("samples"),
+        *(F.sum(f"delay_{part}").alias(f"delay_{part}") for part in _MEAN_PARTS),
+        F.max_by("local_hour", F.struct("avg_minutes", "exact_minutes", -F.col("local_hour"))).alias("rush_hour"),
+        F.min("worst").alias("worst"),
+        (F.sum(over * F.col("samples")) / F.sum(F.when(over.isNotNull(), F.col("samples")))).alias("over"),
+    )
+    return days.select(
+        *("commute_id", "local_date", "direction", "samples"),
+        Figure.summed("delay_sum").mean(F.col("delay_count")).double.alias("avg_delay"),
+        "rush_hour",
+        F.col("worst.travel_minutes").alias("worst_minutes"),
+        F.col("worst.created_at").alias("worst_at"),
+        F.col("over").alias("minutes_over_usual"),
+    )
+
+
 def one_decimal(value: Column) -> Column:
     """A number as text with one decimal, halves to even, and never as -0.0."""
-    return F.bround(value, 1).try_cast("decimal(20,1)").cast("string")
+    huge = F.when(value.isNotNull(), F.format_string("%.1f", value.cast("double")))
+    return F.coalesce(F.bround(value, 1).try_cast("decimal(20,1)").cast("string"), huge)
 
 
 def lines_in_order(line: Column, *order: str) -> Column:
@@ -174,7 +219,7 @@ def _run(report_date: date, start: datetime, end: datetime) -> Column:
 
 def _weekday_profiles(trips: DataFrame, zone: str) -> DataFrame:
     """Each commute's weekday as two maps from the hour to its means: 48 entries at most, so plans need no join."""
-    means = F.struct(F.col("exact_minutes").alias("minutes"), F.col("exact_delay").alias("delay"))
+    means = F.struct(F.col("exact_minutes").alias("minutes"), "avg_minutes", F.col("avg_delay").alias("delay"))
 
     def profile(direction: str) -> Column:
         entry = F.when(F.col("direction") == direction, F.struct("local_hour", means))
@@ -182,7 +227,7 @@ def _weekday_profiles(trips: DataFrame, zone: str) -> DataFrame:
 
     return (
         _per_hour(_on_working_days(trips, zone), "day_of_week")
-        .dropna(subset=["exact_minutes", "exact_delay"])
+        .dropna(subset=["avg_minutes", "avg_delay"])
         .groupBy("commute_id", "day_of_week")
         .agg(profile(TO_WORK).alias("out_hours"), profile(TO_HOME).alias("back_hours"))
     )
@@ -195,11 +240,14 @@ def _directed(trips: DataFrame) -> DataFrame:
 
 
 def _on_working_days(trips: DataFrame, zone: str) -> DataFrame:
-    clock = local_time("created_at", zone)
+    return _on_local_days(trips.where(F.weekday(local_time("created_at", zone)) < FRIDAY), zone)
+
+
+def _on_local_days(trips: DataFrame, zone: str) -> DataFrame:
     local_date, weekday = F.col("_clock").cast("date"), F.weekday("_clock")
     return (
-        _directed(trips.where(F.weekday(clock) < FRIDAY))
-        .withColumn("_clock", clock)
+        _directed(trips)
+        .withColumn("_clock", local_time("created_at", zone))
         .withColumns(
             {
                 "local_date": local_date,
@@ -211,20 +259,11 @@ def _on_working_days(trips: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def _per_hour(trips: DataFrame, *keys: str) -> DataFrame:
+def _per_hour(trips: DataFrame, *keys: str, **more: Column) -> DataFrame:
     """Per commute, direction, local hour and ``keys``: the sum, count and mean of travel time and delay."""
-    measures = {"minutes": "travel_minutes", "delay": "delay_minutes"}
-    sums = (
-        trips.withColumns({name: exact(source) for name, source in measures.items()})
-        .groupBy("commute_id", *keys, "direction", "local_hour")
-        .agg(
-            F.count("*").alias("samples"),
-            *(F.sum(name).alias(f"{name}_sum") for name in measures),
-            *(F.count(name).alias(f"{name}_count") for name in measures),
-        )
-    )
-    means = {}
-    for name in measures:
-        summed, count = F.col(f"{name}_sum"), F.col(f"{name}_count")
-        means |= {f"avg_{name}": ratio(summed, count), f"exact_{name}": exact_mean(summed, count)}
-    return sums.withColumns(means)
+    sums, means = {"samples": F.count("*"), **more}, {}
+    for name, source in {"minutes": "travel_minutes", "delay": "delay_minutes"}.items():
+        sums |= {**split_sum(f"{name}_sum", F.col(source)), f"{name}_count": F.count(source)}
+        mean = Figure.summed(f"{name}_sum").mean(F.col(f"{name}_count"))
+        means |= {f"avg_{name}": mean.double, f"exact_{name}": mean.exact}
+    return trips.groupBy("commute_id", *keys, "direction", "local_hour").agg(*named(sums)).withColumns(means)

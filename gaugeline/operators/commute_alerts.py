@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.clock import MINUTE, shifted
+from gaugeline.functions.clock import EPOCH, MINUTE, shifted
 from gaugeline.operators.history import History, latest, total
 
 
@@ -57,6 +57,17 @@ def breaches(trips: DataFrame, as_of: datetime, rule: AlertRule = DEFAULT_RULE)
     )
 
 
+def open_breaches(trips: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """For each commute whose last trips are above the threshold, one such trip with its ``breach_since``."""
+    since = F.col("pending_at")
+    return (
+        breaches(trips, EPOCH, rule)
+        .where(F.col("ended_at").isNull())
+        .withColumns({"created_at": since, "breach_since": since, "travel_minutes": F.col("peak_minutes")})
+        .select("commute_id", "created_at", "travel_minutes", "breach_since")
+    )
+
+
 def with_alert_state(
     trips: DataFrame, history: History, rule: AlertRule = DEFAULT_RULE, known_since: Column | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from gaugeline.functions.bands import code_of
 from gaugeline.operators.commute import TO_HOME, TO_WORK, lines_in_order, one_decimal
 from gaugeline.operators.narration import LanguageModel
 
-DAILY, WEEKLY = "daily", "weekly"
+DAILY, WEEKLY, REVIEW = "daily", "weekly", "review"
 NO_VALUE = "-"
 NO_PLAN = "There are too few measurements to plan the day."
 DIRECTION_NAMES = {TO_WORK: "to work", TO_HOME: "home"}
@@ -39,6 +39,21 @@ def weekly_reports(best_hours: DataFrame) -> DataFrame:
     return _per_report(best_hours, WEEKLY, _week_table())
 
 
+def review_reports(reviews: DataFrame) -> DataFrame:
+    """Day reviews as text: a line for the way to work, then one for the way home."""
+    line = F.format_string(
+        "%s: %d samples, delay %s, rush hour %s, worst %s, over the usual %s",
+        code_of(F.col("direction"), DIRECTION_NAMES, None),
+        "samples",
+        _minutes("avg_delay"),
+        _hour("rush_hour"),
+        _minutes("worst_minutes"),
+        _minutes("minutes_over_usual"),
+    )
+    dated = reviews.withColumnRenamed("local_date", "report_date")
+    return _per_report(dated, REVIEW, lines_in_order(line, "direction").alias("report"))
+
+
 def daily_advice(profiles: DataFrame, plans: DataFrame) -> DataFrame:
     """Daily reports that open with the weekday's best schedule."""
     schedule = F.format_string(

@@ -75,15 +75,16 @@ def _matched_purchases(
     width = math.gcd(micros(ticks.every), micros(span), micros(tolerance)) * MICROSECOND
     blocks = Ticks(4 * tolerance)
     slots = (
-        clicks.groupBy("user_id", ceil_to("created_at", width).alias("slot"))
+        _of_known_users(clicks)
+        .groupBy("user_id", ceil_to("created_at", width).alias("slot"))
         .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
         .withColumn("block", blocks.between(shifted("first", -tolerance), shifted("last", tolerance + blocks.every)))
         .groupBy("user_id", "block")
-        .agg(F.collect_list(F.when(F.col("user_id").isNotNull(), F.struct("first", "last"))).alias("slots"))
+        .agg(F.collect_list(F.struct("first", "last")).alias("slots"))
     )
     earliest, latest = shifted("created_at", -tolerance), shifted("created_at", tolerance)
     near = F.filter("slots", lambda slot: (slot["first"] <= latest) & (slot["last"] >= earliest))
-    placed = purchases.select("created_at", "user_id", ceil_to("created_at", blocks.every).alias("block"))
+    placed = _of_known_users(purchases).withColumn("block", ceil_to("created_at", blocks.every))
     return (
         lookup(placed, slots, ["user_id", "block"])
         .withColumn("near", near)
@@ -94,3 +95,8 @@ def _matched_purchases(
         .agg(F.count("*").alias("matched_purchases"))
         .select(ticks.between(F.col("start"), F.col("end")).alias("tick"), "matched_purchases")
     )
+
+
+def _of_known_users(events: DataFrame) -> DataFrame:
+    """A filter would be pushed below the JSON parse and repeat it; a generator isn't."""
+    return events.select("created_at", F.explode(F.array("user_id")).alias("user_id")).dropna(subset="user_id")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions import sensors
 from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to, seconds_between
-from gaugeline.functions.exact import exact, round_ratio
+from gaugeline.functions.exact import Figure, round_ratio
 from gaugeline.operators.history import History
+from gaugeline.operators.lookup import only_keys
 from gaugeline.operators.ranking import newest, newest_per_key, with_place
 from gaugeline.operators.telemetry import ALARM_THRESHOLD
 from gaugeline.session import checkpointed
@@ -24,6 +25,8 @@ from gaugeline.session import checkpointed
 ONLINE_SPAN = MINUTE
 TOWER_SPAN = 10 * MINUTE
 BOARD_SPAN = 3 * HOUR
+LISTED_ALERTS = 100
+ALERT_COLUMNS = ("ts", "device_id", "ml_score", "failure_type", "severity")
 ZERO_CELSIUS = Decimal("273.15")
 
 # What the board draws: a number for each single failure, and the scores that colour the map.
@@ -85,22 +88,30 @@ def device_map(status: DataFrame, as_of: datetime) -> DataFrame:
 def device_tower(status: DataFrame, metrics: DataFrame, as_of: datetime, span: timedelta = TOWER_SPAN) -> DataFrame:
     """The recently seen devices, ranked by their newest failure probability; those without one come last."""
     readings = metrics.select("device_id", "ts", "id", "fail_probability", "is_pre_failure")
-    tower = (
-        status.where(_seen_within(as_of, span))
-        .join(newest_per_key(readings, ["device_id"], ["ts", "id"]), "device_id", "left")
-        .select(
-            "device_id",
-            F.col("last_failure_type").alias("failure"),
-            F.col("last_severity").alias("severity"),
-            F.round("fail_probability", 2).alias("fail_prob"),
-            "is_pre_failure",
-            round_ratio(F.col("uptime_seconds"), 60, 1, half_even=False).alias("uptime_min"),
-            F.round(seconds_between("last_seen", F.lit(as_of))).cast("bigint").alias("seconds_ago"),
-        )
+    seen = status.where(_seen_within(as_of, span))
+    tower = seen.join(newest_readings(readings, seen.select("device_id"), as_of - HOUR), "device_id", "left").select(
+        "device_id",
+        F.col("last_failure_type").alias("failure"),
+        F.col("last_severity").alias("severity"),
+        F.round("fail_probability", 2).alias("fail_prob"),
+        "is_pre_failure",
+        round_ratio(F.col("uptime_seconds"), 60, 1, half_even=False).alias("uptime_min"),
+        F.round(seconds_between("last_seen", F.lit(as_of))).cast("bigint").alias("seconds_ago"),
     )
     return with_place(checkpointed(tower), [F.col("fail_prob").isNull(), 0 - F.col("fail_prob"), "device_id"])
 
 
+def newest_readings(metrics: DataFrame, devices: DataFrame, likely_since: datetime) -> DataFrame:
+    """The newest reading of each of ``devices``. Rows before ``likely_since`` are read only for those without later."""
+
+    def newest_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        return newest_per_key(only_keys(rows, wanted), ["device_id"], ["ts", "id"])
+
+    recent = checkpointed(newest_among(metrics.where(F.col("ts") >= likely_since), devices))
+    missing = devices.join(recent, "device_id", "left_anti")
+    return recent.unionByName(newest_among(metrics.where(F.col("ts") < likely_since), missing))
+
+
 def latest_readings(metrics: DataFrame) -> DataFrame:
     """Each device's newest reading, with its failure as a code."""
     code = code_of(F.col("failure_type"), FAILURE_CODES, 0)
@@ -108,16 +119,17 @@ def latest_readings(metrics: DataFrame) -> DataFrame:
     return newest_per_key(readings, ["device_id"], ["ts", "id"])
 
 
-def alert_counts(status: DataFrame, metrics: DataFrame, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
-    """Each known device's number of alerts within ``span``."""
-    counts = metrics.where(is_alert() & (F.col("ts") > as_of - span)).groupBy("device_id").count()
+def alert_counts(status: DataFrame, alerts: DataFrame, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
+    """Each known device's number of rows of an alert log within ``span``."""
+    counts = alerts.where(F.col("ts") > as_of - span).groupBy("device_id").count()
     return status.join(counts, "device_id", "left").select("device_id", F.zeroifnull("count").alias("alerts"))
 
 
-def recent_alerts(metrics: DataFrame, as_of: datetime, span: timedelta = BOARD_SPAN, count: int = 100) -> DataFrame:
-    """The fleet's newest alerts."""
-    alerts = _since(metrics, as_of, span).where(is_alert())
-    return newest(alerts.select("id", "ts", "device_id", "ml_score", "failure_type", "severity"), ["ts", "id"], count)
+def recent_alerts(
+    alerts: DataFrame, as_of: datetime, span: timedelta = BOARD_SPAN, count: int = LISTED_ALERTS
+) -> DataFrame:
+    """The newest rows of an alert log."""
+    return newest(_since(alerts, as_of, span).select("id", *ALERT_COLUMNS), ["ts", "id"], count)
 
 
 def sensor_series(
@@ -141,7 +153,8 @@ def live_table(metrics: DataFrame, as_of: datetime, span: timedelta = BOARD_SPAN
     """Each device's newest readings, rounded for display."""
 
     def celsius(kelvin: str) -> Column:
-        return F.round(exact(kelvin) - ZERO_CELSIUS, 1).cast("double")
+        degrees = Figure.of(F.col(kelvin)) - Figure.of(F.lit(ZERO_CELSIUS))
+        return F.coalesce(F.round(degrees.exact, 1).cast("double"), degrees.double)
 
     readings = _since(metrics, as_of, span)
     return (

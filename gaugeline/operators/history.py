@@ -108,6 +108,7 @@ class History:
         self._slice = f"_slice_{next(_serial)}"
         self._by_key = Frames(self._keys, self._order)
         self._by_slice = self._by_key.within(self._slice)
+        self._earlier_slices = Window.partitionBy(*keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
 
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._position = F.struct(key_hash.alias("key"), *(c.alias(f"by_{i}") for i, c in enumerate(self._order)))
@@ -127,23 +128,11 @@ class History:
         if not self.is_split:
             return local
 
-        owner = F.struct(*self._keys, self._slice)
-        earlier = Window.partitionBy(*self._keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
-        handed_over = (
-            rows.where(self._heavy)
-            .groupBy(*self._keys, self._slice)
-            .agg(*(a.summarise(a.value, self._position).alias(name) for name, a in aggregates.items()))
-            .select(
-                owner.alias("_owner"),
-                F.struct(*(a.fold(F.col(n)).over(earlier).alias(n) for n, a in aggregates.items())).alias("_before"),
-            )
-        )
-        # One row per slice of a heavy key, so about 2 * MAX_SLICES rows at most.
-        return (
-            local.join(F.broadcast(handed_over), owner == F.col("_owner"), "left")
-            .withColumns({name: a.merge(F.col("_before")[name], F.col(name)) for name, a in aggregates.items()})
-            .drop("_owner", "_before")
-        )
+        summaries = (a.summarise(a.value, self._position).alias(name) for name, a in aggregates.items())
+        slices = rows.where(self._heavy).groupBy(*self._keys, self._slice).agg(*summaries)
+        before = F.struct(*(a.fold(F.col(name)).over(self._earlier_slices).alias(name) for name, a in aggregates.items()))
+        merged = {name: a.merge(F.col("_before")[name], F.col(name)) for name, a in aggregates.items()}
+        return self._handed_over(local, slices, before).withColumns(merged).drop("_before")
 
     def numbered(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
@@ -157,8 +146,20 @@ class History:
         restart = F.when(~holds.eqNullSafe(True), 0)
         if known is not None:
             restart = F.coalesce(known, restart)
-        counted = self.running(self.numbered(rows, "_row"), _start=latest(F.col("_row") - restart))
-        return counted.withColumn(name, F.col("_row") - F.coalesce("_start", F.lit(0))).drop("_row", "_start")
+        local = (
+            self._sliced(rows)
+            .withColumn("_row", F.row_number().over(self._by_slice.ordered()).cast("bigint"))
+            .withColumn("_start", F.last(F.col("_row") - restart, ignorenulls=True).over(self._by_slice.so_far()))
+        )
+        if self.is_split:
+            # A slice without a restart takes the start of the run that reaches into it, counted from its own first row.
+            ends = F.max("_row").alias("rows"), F.max_by("_start", "_row").alias("start")
+            slices = local.where(self._heavy).groupBy(*self._keys, self._slice).agg(*ends)
+            slices = slices.withColumn("offset", F.zeroifnull(F.sum("rows").over(self._earlier_slices)))
+            start = F.last(F.col("offset") + F.col("start"), ignorenulls=True).over(self._earlier_slices)
+            local = self._handed_over(local, slices, F.zeroifnull(start) - F.col("offset"))
+            local = local.withColumn("_start", F.coalesce("_start", "_before"))
+        return local.withColumn(name, F.col("_row") - F.zeroifnull("_start")).drop("_row", "_start", "_before")
 
     def trailing(self, rows: DataFrame, lookback: int, compute: Callable[[DataFrame, Frames], DataFrame]) -> DataFrame:
         """Let ``compute`` add window columns that depend on at most ``lookback`` earlier rows of the key."""
@@ -185,6 +186,12 @@ class History:
         numbered = rows.withColumn(place, F.row_number().over(self._by_key.newest_first()))
         return numbered.where(F.col(place) <= count).drop(self._slice)
 
+    def _handed_over(self, rows: DataFrame, slices: DataFrame, before: Column) -> DataFrame:
+        """Give each row its slice's ``_before``. Only heavy keys have ``slices``: about 2 * MAX_SLICES at most."""
+        owner = F.struct(*self._keys, self._slice)
+        owned = F.broadcast(slices.select(owner.alias("_owner"), before.alias("_before")))
+        return rows.join(owned, owner == F.col("_owner"), "left").drop("_owner")
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if self._slice in rows.columns:
             return rows

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 200
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``per_key`` to ``rows``; null keys match each other.
@@ -18,3 +20,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     values = [name for name in per_key.columns if name not in keys]
     keyed = per_key.select(F.struct(*keys).alias("_key"), *values)
     return rows.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+
+
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, a table of just that column. A few keys become a filter on the scan."""
+    (key,), distinct = keys.columns, keys.distinct()
+    listed = [value for value, in distinct.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return lookup(rows, distinct.dropna(), [key], "left_semi")

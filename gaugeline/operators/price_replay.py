@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import utc_date
-from gaugeline.functions.exact import exact
+from gaugeline.functions.exact import Figure, split_sum
 from gaugeline.operators.pricing import PRICE_FACTORS, TREND_TICKS, follow_trend
 from gaugeline.operators.shop import PURCHASES, of_topic
 from gaugeline.operators.ticks import Ticks
@@ -52,10 +52,10 @@ def _list_price_revenue(events: DataFrame, ticks: Ticks) -> DataFrame:
     """Per tick, the revenue without the till's factor: its own as ``base``, that of the tick before as ``before``."""
     till_factor = F.when(F.col("price_factor") > 0, F.col("price_factor")).otherwise(1.0)
     purchases = of_topic(ticks.in_reach(events, ticks.every), PURCHASES)
-    sales = ticks.sums(purchases, ticks.every, spans_back=2, sales=F.sum(exact(F.col("amount") / till_factor)))
-    by_age = [F.when(F.col("age") == age, F.col("sales")).alias(name) for age, name in enumerate(["base", "before"])]
-    totals = ticks.combine(events, sales.select("tick", *by_age))
-    return totals.withColumns({name: F.zeroifnull(name).cast("double") for name in ("base", "before")})
+    sums, ages = split_sum("sales", F.col("amount") / till_factor), {"base": 0, "before": 1}
+    by_age = (F.when(F.col("age") == ages[age], F.col(part)).alias(f"{age}_{part}") for age in ages for part in sums)
+    totals = ticks.combine(events, ticks.sums(purchases, ticks.every, spans_back=2, **sums).select("tick", *by_age))
+    return totals.select("tick", *(Figure.summed(f"{age}_sales").or_zero().double.alias(age) for age in ages))
 
 
 def _outcome(factors: Column, state: Column) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import HOUR, MINUTE
-from gaugeline.functions.exact import ratio, round_ratio
+from gaugeline.functions.exact import Figure, named, ratio, round_ratio
 from gaugeline.operators.asof import asof_join
 from gaugeline.operators.ranking import newest_per_key
-from gaugeline.operators.shop import CLICKS, PURCHASES, count_of, of_topic, or_zero, revenue
+from gaugeline.operators.shop import CLICKS, PURCHASES, count_of, of_topic, or_zero, revenue, revenue_sums
 from gaugeline.operators.ticks import Ticks
 
 PRICE_UP, PROMO, NEUTRAL = "PRICE_UP", "PROMO", "NEUTRAL"
@@ -42,25 +42,22 @@ def shop_signals(events: DataFrame, ticks: Ticks, span: timedelta) -> DataFrame:
     clicks, purchases = of_topic(events, CLICKS), of_topic(events, PURCHASES)
     traffic = ticks.aggregate(clicks, span, clicks=F.count("*"), active_users=F.count_distinct("user_id"))
     current = F.col("age") == 0
-    sales = ticks.sums(purchases, span, spans_back=2, purchases=F.count("*"), revenue=revenue()).select(
+    sums = {"purchases": F.count("*"), **revenue_sums()}
+    sales = ticks.sums(purchases, span, spans_back=2, **sums).select(
         "tick",
-        F.when(current, F.col("purchases")).alias("purchases"),
-        F.when(current, F.col("revenue")).alias("revenue"),
-        F.when(~current, F.col("revenue")).alias("revenue_prev"),
+        *(F.when(current, F.col(name)).alias(name) for name in sums),
+        *(F.when(~current, F.col(name)).alias(f"earlier_{name}") for name in revenue_sums()),
     )
-    figures = or_zero("clicks", "purchases", "active_users", "revenue", "revenue_prev")
-    totals = ticks.combine(events, traffic, sales).select("tick", *figures)
-
-    now, before = F.col("revenue"), F.col("revenue_prev")
+    now, before = Figure.summed("revenue").or_zero(), Figure.summed("earlier_revenue").or_zero()
     conversion = round_ratio(F.col("purchases"), F.col("clicks"), 1, half_even=True, percent=True)
     trend = round_ratio(now - before, before, 1, half_even=True, percent=True)
-    return totals.withColumns(
-        {
-            "revenue": now.cast("double"),
-            "revenue_prev": before.cast("double"),
-            "conversion_rate": F.zeroifnull(conversion),
-            "revenue_trend_pct": F.when(before > 0, trend).otherwise(0.0),
-        }
+    return ticks.combine(events, traffic, sales).select(
+        "tick",
+        *or_zero("clicks", "purchases", "active_users"),
+        now.double.alias("revenue"),
+        before.double.alias("revenue_prev"),
+        F.zeroifnull(conversion).alias("conversion_rate"),
+        F.when(before.double > 0, trend).otherwise(0.0).alias("revenue_trend_pct"),
     )
 
 
@@ -121,11 +118,11 @@ def decision_impact(events: DataFrame, actions: DataFrame) -> DataFrame:
             F.count_distinct("action_id").alias("actions"),
             count_of(CLICKS).alias("clicks"),
             count_of(PURCHASES).alias("purchases"),
-            F.zeroifnull(revenue()).cast("double").alias("revenue"),
+            *named(revenue_sums()),
         )
         .where(F.col("actions") > 0)
-        .withColumn("conversion_rate", conversion_percent())
-        .drop("before_any")
+        .withColumns({"revenue": F.zeroifnull(revenue()), "conversion_rate": conversion_percent()})
+        .drop("before_any", "revenue_excess")
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.exact import EXACT, round_ratio
+from gaugeline.functions.exact import Figure, round_ratio
 from gaugeline.functions.json_fields import JsonValue, document, field, with_document
 
 FAILED_REQUEST = "failed_request"
@@ -24,8 +24,9 @@ def flow_events(responses: DataFrame) -> DataFrame:
         field(f"flowSegmentData.{name}") for name in ("currentSpeed", "freeFlowSpeed", "currentTravelTime")
     )
     read = _parsed(responses, "flow").withColumns({"speed": _number_or(speed, 1), "free": _number_or(free, 1)})
-    bad = ~(segment.is_object() | segment.is_absent()) | F.col("speed").isNull() | F.col("free").isNull()
-    unhindered = F.greatest("free", F.lit(1))
+    now, unhindered = _figures("speed", "free")
+    bad = ~(segment.is_object() | segment.is_absent()) | now.is_missing() | unhindered.is_missing()
+    unhindered = unhindered.unless(unhindered.double < 1, 1)
     return read.select(
         "response_id",
         "nazwa",
@@ -34,7 +35,7 @@ def flow_events(responses: DataFrame) -> DataFrame:
         _number_or(speed, 0, "double").alias("predkosc_kmh"),
         _number_or(free, 0, "double").alias("predkosc_free"),
         _number_or(seconds, 0, "double").alias("zatrzymania"),
-        round_ratio(unhindered - F.col("speed"), unhindered, 2, half_even=True).alias("poziom_korkow"),
+        round_ratio(unhindered - now, unhindered, 2, half_even=True).alias("poziom_korkow"),
         "polled_at",
         _problem(bad).alias("problem"),
     )
@@ -43,29 +44,30 @@ def flow_events(responses: DataFrame) -> DataFrame:
 def route_events(responses: DataFrame) -> DataFrame:
     """The first route's duration in minutes and length in kilometres."""
     read = _parsed(responses, "route").withColumns(
-        {name: field(f"routes[0].{name}").number(EXACT) for name in ("duration", "distance")}
+        {name: field(f"routes[0].{name}").number("string") for name in ("duration", "distance")}
     )
-    seconds, metres = F.col("duration"), F.col("distance")
+    seconds, metres = _figures("duration", "distance")
     return read.select(
         "response_id",
         "nazwa",
         round_ratio(seconds, 60, 1, half_even=True).alias("czas_min"),
         round_ratio(metres, 1000, 1, half_even=True).alias("dystans_km"),
         "polled_at",
-        _problem(seconds.isNull() | metres.isNull()).alias("problem"),
+        _problem(seconds.is_missing() | metres.is_missing()).alias("problem"),
     )
 
 
 def commute_events(responses: DataFrame) -> DataFrame:
     """The first route's travel time with and without traffic, the delay between them, and its length."""
-    seconds, free_seconds, metres = F.col("seconds"), F.col("free_seconds"), F.col("metres")
+    seconds, free_seconds, metres = _figures("seconds", "free_seconds", "metres")
+    free_flowing = field("routes[0].summary.noTrafficTravelTimeInSeconds")
     read = (
         _parsed(responses, "commute")
-        .withColumn("seconds", field("routes[0].summary.travelTimeInSeconds").number(EXACT))
-        .withColumn("free_seconds", _number_or(field("routes[0].summary.noTrafficTravelTimeInSeconds"), seconds))
-        .withColumn("metres", field("routes[0].summary.lengthInMeters").number(EXACT))
+        .withColumn("seconds", field("routes[0].summary.travelTimeInSeconds").number("string"))
+        .withColumn("free_seconds", _number_or(free_flowing, F.col("seconds")))
+        .withColumn("metres", field("routes[0].summary.lengthInMeters").number("string"))
     )
-    problem = _problem(seconds.isNull() | free_seconds.isNull() | metres.isNull())
+    problem = _problem(seconds.is_missing() | free_seconds.is_missing() | metres.is_missing())
     return read.select(
         "response_id",
         "nazwa",
@@ -83,9 +85,13 @@ def _parsed(responses: DataFrame, api: str) -> DataFrame:
     return with_document(responses.where(F.col("api") == api), "body")
 
 
-def _number_or(value: JsonValue, if_absent: Column | int, data_type: str = EXACT) -> Column:
+def _figures(*names: str) -> list[Figure]:
+    return [Figure.of(F.col(name)) for name in names]
+
+
+def _number_or(value: JsonValue, if_absent: Column | int, data_type: str = "string") -> Column:
     """A default for an absent key only: a key that holds anything but a number gives null."""
-    return F.coalesce(value.number(data_type), F.when(value.is_absent(), if_absent))
+    return F.coalesce(value.number(data_type), F.when(value.is_absent(), if_absent).cast(data_type))
 
 
 def _problem(bad_field: Column) -> Column:

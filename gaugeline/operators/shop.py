@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import code_of
 from gaugeline.functions.clock import HOUR, MINUTE, floor_to, in_range, parse_wall_clock
-from gaugeline.functions.exact import exact, ratio, round_ratio
-from gaugeline.functions.json_fields import field, with_document
+from gaugeline.functions.exact import Figure, named, ratio, round_ratio, split_sum
+from gaugeline.functions.json_fields import field, text_as_written, with_document
 from gaugeline.operators.history import History
 from gaugeline.operators.ranking import newest
 from gaugeline.operators.ticks import Ticks
@@ -33,7 +33,7 @@ def typed_events(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by its fields. An unreadable field is null, and no row is lost."""
     return with_document(landed, "payload", prunable=True).select(
         *(name for name in landed.columns if name != "payload"),
-        _user_id().alias("user_id"),
+        text_as_written("payload", "user_id").alias("user_id"),
         field("action").text().alias("action"),
         field("amount").lenient_number().alias("amount"),
         field("price_factor").lenient_number().alias("price_factor"),
@@ -53,9 +53,14 @@ def count_of(topic: str) -> Column:
     return F.count_if(F.col("topic") == topic)
 
 
+def revenue_sums() -> dict[str, Column]:
+    """The aggregates of the purchases' amounts that :func:`revenue` reads."""
+    return split_sum("revenue", F.when(F.col("topic") == PURCHASES, F.col("amount")))
+
+
 def revenue() -> Column:
-    """The exact sum of the purchases' amounts; null without any."""
-    return F.sum(F.when(F.col("topic") == PURCHASES, exact("amount")))
+    """The revenue of an aggregated row; null without any amount."""
+    return Figure.summed("revenue").double
 
 
 def or_zero(*names: str) -> list[Column]:
@@ -68,13 +73,13 @@ def headline_figures(
 ) -> DataFrame:
     """Orders, revenue and average order value over ``span``, and users who clicked within ``active_span``."""
     purchases = of_topic(events, PURCHASES)
-    sales = ticks.sums(purchases, span, orders=F.count("*"), revenue=revenue(), priced=F.count(exact("amount")))
+    sales = ticks.sums(purchases, span, orders=F.count("*"), priced=F.count("amount"), **revenue_sums())
     users = ticks.aggregate(of_topic(events, CLICKS), active_span, active_users=F.count_distinct("user_id"))
     return ticks.combine(events, sales, users).select(
         "tick",
         *or_zero("orders"),
-        F.col("revenue").cast("double"),
-        ratio(F.col("revenue"), F.col("priced")).alias("avg_order_value"),
+        revenue().alias("revenue"),
+        ratio(revenue(), F.col("priced")).alias("avg_order_value"),
         *or_zero("active_users"),
     )
 
@@ -101,7 +106,8 @@ def activity_per_minute(events: DataFrame, start: datetime, end: datetime) -> Da
 def revenue_per_minute(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The revenue of each minute of [start, end) that has a purchase."""
     purchases = of_topic(events, PURCHASES).where(in_range("created_at", start, end))
-    return purchases.groupBy(_minute_start()).agg(revenue().cast("double").alias("revenue"))
+    minutes = purchases.groupBy(_minute_start()).agg(*named(revenue_sums()))
+    return minutes.select("minute_start", revenue().alias("revenue"))
 
 
 def revenue_moving_average(events: DataFrame, start: datetime, end: datetime, rows: int = 5) -> DataFrame:
@@ -118,13 +124,5 @@ def newest_purchases(events: DataFrame, start: datetime, end: datetime, count: i
     return newest(of_topic(events, PURCHASES).where(in_range("created_at", start, end)), ["created_at", "id"], count)
 
 
-def _user_id() -> Column:
-    """The id as text. The parsed document drops trailing zeros, so a rare id such as 7.0 is read from the payload."""
-    user = field("user_id")
-    as_written = F.regexp_extract("payload", r'"user_id"\s*:\s*(-?\d+\.\d+)', 1)
-    has_fraction = (as_written != "") & (as_written.try_cast("double") == user.number())
-    return F.when(has_fraction, as_written).otherwise(user.text())
-
-
 def _minute_start() -> Column:
     return floor_to("created_at", MINUTE).alias("minute_start")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions import sensors
 from gaugeline.functions.clock import seconds_between
 from gaugeline.operators.history import Frames, History, earliest, latest, total
+from gaugeline.session import checkpointed
 
 ALARM_THRESHOLD = 0.5
 ALARM_RUN = 3
@@ -139,6 +140,41 @@ def service_episodes(messages: DataFrame) -> DataFrame:
     )
 
 
+def session_episodes(messages: DataFrame) -> DataFrame:
+    """A summary of each session's readings, with the service or the new session that first follows its start.
+
+    Readings without a session form episodes between the device's services.
+    """
+    position, ended = F.struct("server_ts", "msg_id"), F.col("repair").isNotNull()
+    distinct = distinct_messages(messages, "session_id", "failure_type")
+    counted = device_history(messages).running(distinct, services=total(is_service().cast("int")))
+    stretch = F.when(is_service() | F.col("session_id").isNull(), F.col("services"))
+    # One row for each episode, at its first reading, and one for each service.
+    events = counted.groupBy("device_id", "session_id", is_service().alias("is_service"), stretch.alias("stretch")).agg(
+        F.min(position).alias("first"),
+        F.count("*").alias("readings"),
+        F.max("server_ts").alias("ended_at"),
+        F.min(F.when(sensors.is_failure("failure_type"), F.col("server_ts"))).alias("first_failure_at"),
+    )
+    events, opens = checkpointed(events.select("*", "first.*")), (~F.col("is_service")).cast("int")
+    summary = F.struct("session_id", "readings", F.col("server_ts").alias("started_at"), "ended_at", "first_failure_at")
+    kind = F.when(F.col("is_service"), "service").otherwise("new_session")
+    # Every event is a possible repair of the episode that began last before it.
+    roles = F.array(
+        F.struct((F.col("begun") - opens - 1).alias("episode_no"), position.withField("kind", kind).alias("repair")),
+        F.struct(F.when(opens == 1, F.col("begun") - 1).alias("episode_no"), F.lit(None).alias("repair")),
+    )
+    return (
+        device_history(events)
+        .running(events, begun=total(opens))
+        .select("device_id", summary.alias("summary"), F.inline(roles))
+        .where(F.col("episode_no") >= 0)
+        .groupBy("device_id", "episode_no")
+        .agg(F.max(F.when(~ended, F.col("summary"))).alias("summary"), F.min("repair").alias("repair"))
+        .selectExpr("device_id", "episode_no", "summary.*", "repair.kind AS repaired_by", "repair.server_ts AS repaired_at")
+    )
+
+
 def unknown_failure_labels(messages: DataFrame) -> DataFrame:
     """Pieces of failure lists that are outside the vocabulary, and how widely they occur."""
     unknown = F.array_except(F.split("failure_type", ","), F.lit(list(KNOWN_FAILURE_LABELS)))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, ceil_to, floor_to, micros, shifted
 
+TICKS_PER_BLOCK = 4096
+
 
 @dataclass(frozen=True)
 class Ticks:
@@ -82,4 +84,9 @@ class Ticks:
         last = ceil_to(F.max("created_at"), self.every) if self.last is None else floor_to(F.lit(self.last), self.every)
         source = events.sparkSession.range(1) if self.first and self.last else events
         bounds = source.select(first.alias("first"), shifted(last, MICROSECOND).alias("end"))
-        return bounds.select(self.between(F.col("first"), F.col("end")).alias("tick"))
+        # One stray date makes millions of ticks, so they are dealt to tasks in blocks.
+        blocks = Ticks(TICKS_PER_BLOCK * self.every)
+        dealt = bounds.withColumn("block", blocks.between(floor_to("first", blocks.every), F.col("end")))
+        within = F.greatest("first", "block"), F.least("end", shifted("block", blocks.every))
+        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(partitions, "block").select(self.between(*within).alias("tick"))

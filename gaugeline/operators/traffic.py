@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.bands import CONGESTION_STEPS, band
 from gaugeline.functions.clock import MINUTE, in_trailing
-from gaugeline.functions.exact import EXACT, round_ratio
-from gaugeline.functions.json_fields import field, with_document
+from gaugeline.functions.exact import Figure, named, round_ratio, split_sum
+from gaugeline.functions.json_fields import field, text_as_written, with_document
 from gaugeline.operators.ranking import newest
 from gaugeline.operators.ticks import Ticks
 
@@ -22,12 +22,13 @@ def typed_measurements(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by its fields. An unreadable field is null, and no row is lost."""
     return with_document(landed, "payload").select(
         *(name for name in landed.columns if name != "payload"),
-        field("nazwa").text().alias("point_name"),
+        text_as_written("payload", "nazwa").alias("point_name"),
         field("lat").lenient_number().alias("lat"),
         field("lon").lenient_number().alias("lon"),
         field("predkosc_kmh").lenient_number().alias("speed_kmh"),
         field("predkosc_free").lenient_number().alias("free_speed_kmh"),
-        field("poziom_korkow").lenient_number(EXACT).alias("congestion"),
+        field("poziom_korkow").lenient_number().alias("congestion"),
+        field("poziom_korkow").lenient_number("string").alias("congestion_text"),
     )
 
 
@@ -40,7 +41,7 @@ def window_sums(landed: DataFrame, polls: Ticks = POLLS, span: timedelta = CONGE
 def congestion_windows(sums: DataFrame) -> DataFrame:
     """Add up window sums, which may include earlier results, to one row per window and point with its congestion."""
     totals = sums.groupBy("window_end", "point_name").agg(*(F.sum(name).alias(name) for name in _sums()))
-    return totals.select("*", _percent(F.col("level_sum"), F.col("levels")))
+    return totals.select("*", _percent(Figure.summed("level_sum"), F.col("levels")))
 
 
 def congestion_map(landed: DataFrame, as_of: datetime, span: timedelta = CONGESTION_SPAN) -> DataFrame:
@@ -48,23 +49,24 @@ def congestion_map(landed: DataFrame, as_of: datetime, span: timedelta = CONGEST
     return (
         typed_measurements(landed.where(in_trailing("created_at", as_of, span)))
         .groupBy("point_name", "lat", "lon")
-        .agg(*(figure.alias(name) for name, figure in _sums().items()))
-        .select("point_name", "lat", "lon", "samples", _percent(F.col("level_sum"), F.col("levels")))
+        .agg(*named(_sums()))
+        .select("point_name", "lat", "lon", "samples", _percent(Figure.summed("level_sum"), F.col("levels")))
         .withColumn("band", band(F.col("congestion_pct"), "green", CONGESTION_STEPS))
     )
 
 
 def recent_measurements(landed: DataFrame, count: int = 20) -> DataFrame:
     """The newest measurements. Only these are parsed."""
+    level = Figure.of(F.col("congestion_text"))
     return typed_measurements(newest(landed, ["created_at", "id"], count)).select(
-        "place", "id", "created_at", "point_name", "speed_kmh", "free_speed_kmh", _percent(F.col("congestion"), 1)
+        "place", "id", "created_at", "point_name", "speed_kmh", "free_speed_kmh", _percent(level, 1)
     )
 
 
 def _sums() -> dict[str, Column]:
-    return {"samples": F.count("*"), "level_sum": F.sum("congestion"), "levels": F.count("congestion")}
+    return {"samples": F.count("*"), **split_sum("level_sum", F.col("congestion_text")), "levels": F.count("congestion")}
 
 
-def _percent(level_sum: Column, levels: Column | int) -> Column:
+def _percent(level_sum: Figure, levels: Column | int) -> Column:
     """The mean level in whole percent, halves away from zero."""
     return round_ratio(level_sum, levels, 0, half_even=False, percent=True).try_cast("int").alias("congestion_pct")

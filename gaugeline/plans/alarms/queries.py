@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.ml import evaluation
 from gaugeline.operators import alarm_quality
+from gaugeline.operators.fleet import BOARD_SPAN
 from gaugeline.plans.moments import AS_OF
 from gaugeline.sources.inputs import read_table
 
@@ -42,9 +43,11 @@ def operational_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarm_quality.daily_quality(_metrics(spark, data_dir))
 
 
-def recent_alarm_quality(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def recent_alarm_quality(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = BOARD_SPAN
+) -> DataFrame:
     """The live alarm's recall, precision, false alarms per hour and warning time over the last three hours."""
-    return alarm_quality.recent_quality(_metrics(spark, data_dir), as_of)
+    return alarm_quality.recent_quality(_metrics(spark, data_dir), as_of, span)
 
 
 def session_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.functions.clock import HOUR
 from gaugeline.jobs import maintenance
 from gaugeline.operators import fleet
 from gaugeline.plans.moments import AS_OF
 from gaugeline.session import run_folder
 from gaugeline.sources.inputs import read_table
+from gaugeline.sources.table import Table
 
 
 def device_tower(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -45,38 +47,61 @@ def latest_device_reading(spark: SparkSession, data_dir: str, devices: Sequence[
 
 
 def device_alert_counts(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    devices: Sequence[str] | None = None,
+    span: timedelta = HOUR,
+    alert_log: str | None = None,
 ) -> DataFrame:
     """Each known device's alerts in the last hour."""
-    return fleet.alert_counts(_status(spark, data_dir, devices), _metrics(spark, data_dir, devices), as_of)
+    alerts = _alerts(spark, data_dir, devices, alert_log)
+    return fleet.alert_counts(_status(spark, data_dir, devices), alerts, as_of, span)
 
 
 def recent_alerts(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    devices: Sequence[str] | None = None,
+    span: timedelta = fleet.BOARD_SPAN,
+    alert_log: str | None = None,
 ) -> DataFrame:
     """The 100 newest alerts of the last three hours."""
-    return fleet.recent_alerts(_metrics(spark, data_dir, devices), as_of)
+    return fleet.recent_alerts(_alerts(spark, data_dir, devices, alert_log), as_of, span)
 
 
 def device_sensor_series(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    devices: Sequence[str] | None = None,
+    span: timedelta = fleet.BOARD_SPAN,
 ) -> DataFrame:
     """Score and sensor curves of the last three hours."""
-    return fleet.sensor_series(_metrics(spark, data_dir), as_of, devices)
+    return fleet.sensor_series(_metrics(spark, data_dir), as_of, devices, span)
 
 
 def live_telemetry_table(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    devices: Sequence[str] | None = None,
+    span: timedelta = fleet.BOARD_SPAN,
 ) -> DataFrame:
     """Each device's 200 newest readings of the last three hours, rounded for display."""
-    return fleet.live_table(_metrics(spark, data_dir, devices), as_of)
+    return fleet.live_table(_metrics(spark, data_dir, devices), as_of, span)
 
 
 def device_state_timeline(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, devices: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    devices: Sequence[str] | None = None,
+    span: timedelta = fleet.BOARD_SPAN,
 ) -> DataFrame:
     """Minute by minute, whether each device was working."""
-    return fleet.state_timeline(_metrics(spark, data_dir, devices), as_of)
+    return fleet.state_timeline(_metrics(spark, data_dir, devices), as_of, span)
 
 
 def heuristic_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +126,9 @@ def _status(spark: SparkSession, data_dir: str, devices: Sequence[str] | None =
 
 def _metrics(spark: SparkSession, data_dir: str, devices: Sequence[str] | None = None) -> DataFrame:
     return fleet.for_devices(read_table(spark, data_dir, "hvac_metrics"), devices)
+
+
+def _alerts(spark: SparkSession, data_dir: str, devices: Sequence[str] | None, alert_log: str | None) -> DataFrame:
+    """A consumer's stored ``alert_log``, whatever its settings were; without one, the readings that count as alerts."""
+    alerts = Table(spark, alert_log).read() if alert_log else _metrics(spark, data_dir).where(fleet.is_alert())
+    return fleet.for_devices(alerts, devices)

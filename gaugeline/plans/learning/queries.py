@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import training
-from gaugeline.ml import features, splits, training_sets
+from gaugeline.ml import drift, features, splits, training_sets
 from gaugeline.ml.bundle import ModelBundle
 from gaugeline.ml.training_sets import FAILURE_SET, RUL_SET, SHORT_HORIZON_SET, TrainingSet
 from gaugeline.operators.telemetry import VELOCITIES
@@ -118,6 +118,11 @@ def rescore_stored_metrics(spark: SparkSession, data_dir: str, model: str | None
     return training.rescore_metrics(metrics, model, run_folder(spark, "rescored"))
 
 
+def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's sensor readings in the fleet lie from the rig data that the models learn from."""
+    return drift.daily_drift(_runs(spark, data_dir), read_table(spark, data_dir, "hvac_metrics"))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_runs")
 

@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 AS_OF = datetime(2025, 4, 3, 12, tzinfo=UTC)
 SUBSCRIBED_AT = datetime(2025, 4, 3, 18, tzinfo=UTC)
+STREAM_ENDS_AT = datetime(2025, 4, 4, 2, tzinfo=UTC)
 SHOP_BOARD_SPAN = timedelta(hours=48)
 NIGHTLY_RUN_HOUR = 2
 

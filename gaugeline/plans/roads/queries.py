@@ -14,7 +14,8 @@ from gaugeline.session import run_folder
 from gaugeline.sources.inputs import read_table, stream_table
 from gaugeline.sources.table import Table
 from gaugeline.streaming.aggregates import Congestion
-from gaugeline.streaming.commute_alerts import CommuteAlerts
+from gaugeline.streaming.commute_alerts import CommuteAlerts, RoutedCommuteAlerts
+from gaugeline.streaming.ordered import NO_WAIT
 
 
 def traffic_flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def polls_to_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.ingest_road_responses(read_table(spark, data_dir, "road_responses"), "flow", output)
     messages = Table(spark, f"{output}/{ingest.ROAD_FEEDS['flow'].topic}").read()
     landed = messages.withColumnsRenamed({"value": "payload", "polled_at": "created_at"})
-    return traffic.congestion_windows(traffic.window_sums(landed)).drop("level_sum", "levels")
+    return traffic.congestion_windows(traffic.window_sums(landed)).drop("level_sum", "level_sum_excess", "levels")
 
 
 def current_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,11 @@ def weekly_commute_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return commute_jobs.run_weekly_reports(_trips(spark, data_dir), _reports(spark))
 
 
+def commute_day_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's delays, rush hour and worst trip, stored as one review per commute and day."""
+    return commute_jobs.run_day_reviews(_trips(spark, data_dir), _reports(spark))
+
+
 def newest_commute_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The three newest of the reports that the last seven nightly runs store, as the board lists them."""
     reports = _reports(spark)
@@ -114,10 +120,17 @@ def commute_alert_rule(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def commute_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert's state at every streamed trip: normal, pending, firing or no data."""
-    job = CommuteAlerts(spark, run_folder(spark, "commute-alerts"))
+    job = CommuteAlerts(spark, run_folder(spark, "commute-alerts"), lateness=NO_WAIT)
     return job.run(stream_table(spark, data_dir, "commute_events")).finish().states.read()
 
 
+def topics_to_commute_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole commute path: each record is landed, given its route's commute and set in that commute's alert."""
+    stored = read_table(spark, data_dir, "commute_events")
+    job = RoutedCommuteAlerts(spark, run_folder(spark, "commutes"), stored, lateness=NO_WAIT)
+    return job.run(stream_table(spark, data_dir, "topic_messages")).finish().result()
+
+
 def _ingest(spark: SparkSession, data_dir: str, api: str) -> DataFrame:
     return ingest.ingest_road_responses(read_table(spark, data_dir, "road_responses"), api, run_folder(spark, api))
 

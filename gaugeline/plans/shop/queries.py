@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,30 +46,40 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop.funnel(_events(spark, data_dir))
 
 
-def activity_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def activity_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = SHOP_BOARD_SPAN
+) -> DataFrame:
     """Clicks and logins per minute of the board's range."""
-    return shop.activity_per_minute(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)
+    return shop.activity_per_minute(_events(spark, data_dir), as_of - span, as_of)
 
 
-def revenue_per_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_per_minute(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = SHOP_BOARD_SPAN
+) -> DataFrame:
     """The revenue of each minute of the board's range that has a purchase."""
-    return shop.revenue_per_minute(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)
+    return shop.revenue_per_minute(_events(spark, data_dir), as_of - span, as_of)
 
 
-def revenue_moving_average(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_moving_average(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = SHOP_BOARD_SPAN
+) -> DataFrame:
     """Revenue per minute and its moving average over five rows."""
-    return shop.revenue_moving_average(_events(spark, data_dir), as_of - SHOP_BOARD_SPAN, as_of)
+    return shop.revenue_moving_average(_events(spark, data_dir), as_of - span, as_of)
 
 
-def purchase_locations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def purchase_locations(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = SHOP_BOARD_SPAN
+) -> DataFrame:
     """The 500 newest purchases with their coordinates."""
-    chosen = shop.newest_purchases(read_table(spark, data_dir, "shop_events"), as_of - SHOP_BOARD_SPAN, as_of)
+    chosen = shop.newest_purchases(read_table(spark, data_dir, "shop_events"), as_of - span, as_of)
     return shop.typed_events(chosen).select("place", "id", "created_at", "lat", "lon", "amount")
 
 
-def decision_annotations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def decision_annotations(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = SHOP_BOARD_SPAN
+) -> DataFrame:
     """The price agent's rises and promotions, as marks for the charts."""
-    return pricing.decision_annotations(read_table(spark, data_dir, "agent_actions"), as_of - SHOP_BOARD_SPAN, as_of)
+    return pricing.decision_annotations(read_table(spark, data_dir, "agent_actions"), as_of - span, as_of)
 
 
 def price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:

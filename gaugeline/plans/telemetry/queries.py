@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs import ingest, maintenance
 from gaugeline.ml import features
 from gaugeline.operators import gateway, telemetry
 from gaugeline.plans.learning.models import saved_prefailure_model
+from gaugeline.plans.moments import STREAM_ENDS_AT
 from gaugeline.session import run_folder
 from gaugeline.sources.inputs import read_table, stream_table
 from gaugeline.streaming.aggregates import DeviceStates
+from gaugeline.streaming.alert_board import AlertBoard
 from gaugeline.streaming.consumers import ConsumerSettings, MessageConsumer, PostConsumer, TopicConsumer
+from gaugeline.streaming.ordered import NO_WAIT
+from gaugeline.streaming.silences import DeviceSilences
+
+# A stored table arrives as one micro-batch, so there is nothing to wait for.
+_REPLAY = ConsumerSettings(retention_hours=None, lateness=NO_WAIT)
 
 
 def telemetry_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +58,11 @@ def service_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.service_episodes(_messages(spark, data_dir))
 
 
+def session_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's sessions, with the service or the new session that shows a repair."""
+    return telemetry.session_episodes(_messages(spark, data_dir))
+
+
 def device_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """An uptime for every reading, reported or counted on."""
     return telemetry.device_uptime(_messages(spark, data_dir))
@@ -73,11 +87,17 @@ def device_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream_table(spark, data_dir, "hvac_telemetry")).result()
 
 
+def device_silence_stream(spark: SparkSession, data_dir: str, as_of: datetime = STREAM_ENDS_AT) -> DataFrame:
+    """Every time a device fell silent for over a minute, whether it was failing then, and when it came back."""
+    job = DeviceSilences(spark, run_folder(spark, "silences"))
+    return job.run(stream_table(spark, data_dir, "hvac_telemetry")).silences(as_of)
+
+
 def telemetry_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the consumer appends from the raw topic without a model, as they are before retention."""
-    job = TopicConsumer(spark, run_folder(spark, "consumer"), ConsumerSettings(retention_hours=None))
+    job = TopicConsumer(spark, run_folder(spark, "consumer"), _REPLAY)
     appended = job.run(stream_table(spark, data_dir, "topic_messages")).finish().metrics.read()
-    job.retain(maintenance.RETENTION_HOURS)
+    job.retain(maintenance.RETENTION_HOURS, STREAM_ENDS_AT)
     return appended.select(
         *job.identity, "device_id", "ts", "ml_score", "failure_type", "severity", "uptime_seconds", "alerted"
     )
@@ -85,7 +105,7 @@ def telemetry_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_model_consumer(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Live readings scored by the pre-failure model, with their alarms. Without a saved ``model``, one is trained."""
-    settings = ConsumerSettings(model or saved_prefailure_model(spark, data_dir), retention_hours=None)
+    settings = replace(_REPLAY, model_path=model or saved_prefailure_model(spark, data_dir))
     job = MessageConsumer(spark, run_folder(spark, "consumer"), settings)
     readings = job.run(stream_table(spark, data_dir, "hvac_telemetry")).finish().metrics.read()
     return readings.select(
@@ -95,7 +115,7 @@ def telemetry_model_consumer(spark: SparkSession, data_dir: str, model: str | No
 
 def alert_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log that the consumer keeps beside its metrics, with each alert's original event."""
-    job = MessageConsumer(spark, run_folder(spark, "consumer"), ConsumerSettings(retention_hours=None))
+    job = MessageConsumer(spark, run_folder(spark, "consumer"), _REPLAY)
     alerts = job.run(stream_table(spark, data_dir, "hvac_telemetry")).finish().alerts.read()
     return alerts.select(
         *("msg_id", "device_id", "server_ts", "lat", "lng"),
@@ -103,9 +123,15 @@ def alert_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topics_to_alert_board(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
+    """The whole alert path: broker records become the alert log, from which both panels are read every hour."""
+    job = AlertBoard(spark, run_folder(spark, "alert-board"), replace(_REPLAY, threshold=threshold))
+    return job.run(stream_table(spark, data_dir, "topic_messages")).finish().devices.read()
+
+
 def posts_to_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's state and counts after the whole path from raw posts."""
-    job = PostConsumer(spark, run_folder(spark, "consumer"))
+    job = PostConsumer(spark, run_folder(spark, "consumer"), _REPLAY)
     status = job.run(stream_table(spark, data_dir, "telemetry_posts")).finish().status.read()
     return status.select(
         "device_id", "readings", "services", "alerts", "last_seen", "last_severity", "last_failure_type"

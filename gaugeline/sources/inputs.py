@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -14,10 +15,9 @@ from gaugeline.sources.files import Folder
 from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.sources.table import COMMITS, Table
 
-INPUT_SETTING = "spark.gaugeline.input"
+log = logging.getLogger(__name__)
 
-# The commute topic names no commute, so what is landed from it counts as one.
-_LANDED_DEFAULTS = {"commute_id": 0}
+INPUT_SETTING = "spark.gaugeline.input"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,8 +62,10 @@ def read_paths(spark: SparkSession, paths: Sequence[str], name: str) -> DataFram
 
 def conformed(rows: DataFrame, name: str) -> DataFrame:
     """What another job produced, in just the columns of the input ``name``."""
-    defaults = {column: F.lit(value) for column, value in _LANDED_DEFAULTS.items() if column not in rows.columns}
-    return rows.withColumns(defaults).to(StructType.fromDDL(SCHEMAS[name]))
+    if name == "commute_events" and "commute_id" not in rows.columns:
+        log.warning("These trips name no commute, so all routes count as commute 0. Land them with route-commutes.")
+        rows = rows.withColumn("commute_id", F.lit(0))
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
 
 
 def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:

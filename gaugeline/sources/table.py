@@ -8,22 +8,37 @@ and a write that carries a mark is applied once however often it is repeated.
 from __future__ import annotations
 
 import json
+import logging
 import time
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from gaugeline.functions.clock import DAY, instant, micros, utc_date
+from gaugeline.functions.clock import DAY, HOUR, floor_to, micros, utc_text
+from gaugeline.operators.lookup import only_keys
 from gaugeline.sources.files import Workspace
 
+log = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 READER_GRACE = timedelta(hours=1)
+WRITES_PER_COMPACTION = 64
+MAX_SPANS = 16
+
+# The periods by which writes can be split: their lengths, and the patterns of their folders' names.
+PERIODS = {"day": (DAY, "yyyy-MM-dd"), "hour": (HOUR, "yyyy-MM-dd'T'HH")}
+
+# The first and last time of some rows, in epoch microseconds.
+Span = tuple[int, int]
 
 
 class Mark(NamedTuple):
@@ -39,14 +54,16 @@ class Part(NamedTuple):
     name: str
     first: int
     last: int
+    compacted: bool = False
 
 
 class Table:
     """A table at ``path``, created with ``schema`` if it is missing.
 
     ``time_column``, which is never null, lets reads, upserts and expiry touch only the folders that
-    overlap the times in question. ``daily`` also splits each write by UTC date. An existing table keeps
-    the schema and layout it has.
+    overlap the times in question. ``period`` also splits each write by UTC day or hour. With a ``key``,
+    appended rows take the place of all earlier rows of their key. An existing table keeps the schema and
+    layout it has.
     """
 
     def __init__(
@@ -55,7 +72,8 @@ class Table:
         path: str,
         schema: StructType | str | None = None,
         time_column: str | None = None,
-        daily: bool = False,
+        period: str | None = None,
+        key: str | None = None,
     ):
         self.spark = spark
         self._folder = Workspace(spark, path)
@@ -66,9 +84,9 @@ class Table:
             if schema is None:
                 raise FileNotFoundError(f"There is no table at {path}.")
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            layout = {"schema": fields.toNullable().jsonValue(), "time_column": time_column, "daily": daily}
-            self._publish({**layout, "parts": [], "marks": {}, "notes": {}})
-        self._time_column = self._current()["time_column"]
+            layout = {"schema": fields.toNullable().jsonValue(), "time_column": time_column, "period": period}
+            self._publish({**layout, "key": key, "parts": [], "marks": {}, "notes": {}})
+        self._time_column, self._period, self._key = map(self._current().get, ("time_column", "period", "key"))
 
     @property
     def schema(self) -> StructType:
@@ -79,6 +97,10 @@ class Table:
         """Small values that writers committed together with their rows."""
         return self._current()["notes"]
 
+    def note(self, **notes: object) -> None:
+        """Commit small values without any rows."""
+        self._commit([], notes=notes)
+
     def is_empty(self) -> bool:
         return not self._parts()
 
@@ -95,10 +117,33 @@ class Table:
             rows = rows.where(F.col(self._time_column) <= until)
         return rows
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys in a table of one column."""
+        return self._scan(self._parts(), keys)
+
+    def spans_of(self, rows: DataFrame) -> list[Span]:
+        """A few spans, in order, that hold all times of ``rows`` and leave out the longest gaps between them."""
+        if not self._time_column:
+            return [(0, 0)]
+        by_hour = rows.groupBy(floor_to(self._time_column, HOUR)).agg(*self._time_bounds())
+        hours = sorted((row["first"], row["last"]) for row in by_hour.collect())
+        by_gap = sorted(range(1, len(hours)), key=lambda index: hours[index - 1][1] - hours[index][0])
+        cuts = sorted({0, *by_gap[: MAX_SPANS - 1], len(hours)})
+        return [(hours[start][0], hours[end - 1][1]) for start, end in pairwise(cuts)]
+
+    def read_spans(self, spans: Sequence[Span]) -> DataFrame:
+        """The current rows within any of the spans."""
+        rows = self._scan(self._overlapping(spans))
+        if not self._time_column:
+            return rows
+        bounds = ([F.timestamp_micros(F.lit(bound)) for bound in span] for span in spans)
+        return rows.where(reduce(or_, (F.col(self._time_column).between(*span) for span in bounds), F.lit(False)))
+
     def append(self, rows: DataFrame, mark: Mark | None = None, notes: Mapping | None = None) -> None:
         """Add rows. Their columns are matched by name and cast to the table's types; others are left out."""
         if not self.has(mark):
             self._commit(self._write(rows), mark=mark, notes=notes)
+            self._compact_if_due()
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None, notes: Mapping | None = None
@@ -106,8 +151,8 @@ class Table:
         """Append the rows whose keys aren't stored yet. Rows with equal keys must have equal times."""
         if self.has(mark):
             return
-        if not self.is_empty() and (span := self._span(rows)):
-            rows = _without(rows, self.read(*span), keys)
+        if not self.is_empty():
+            rows = _without(rows, self.read_spans(self.spans_of(rows)), keys)
         self.append(rows, mark, notes)
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -121,8 +166,7 @@ class Table:
     ) -> None:
         """Replace the folders that overlap the times of ``rows`` by ``combine(their rows, rows)``."""
         if not self.has(mark):
-            span = None if self.is_empty() else self._span(rows)
-            parts = self._parts(*span) if span else []
+            parts = [] if self.is_empty() else self._overlapping(self.spans_of(rows))
             self._commit(self._write(combine(self._scan(parts), rows)), parts, mark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
@@ -138,11 +182,10 @@ class Table:
             self._commit(kept, expired)
 
     def compact(self, since: datetime | None = None) -> None:
-        """Rewrite the small folders that a stream left as well-sized files. Those that begin before ``since`` stay."""
+        """Rewrite the folders as well-sized files. Those that begin before ``since`` stay."""
         parts = [part for part in self._parts() if since is None or part.first >= micros(since)]
         if len(parts) > 1:
-            rows = self._scan(parts)
-            self._commit(self._write(rows.repartitionByRange(self._time_column) if self._time_column else rows), parts)
+            self._rewrite(parts)
 
     def add_columns(self, schema: str, defaults: Mapping[str, str] | None = None) -> list[str]:
         """Add the columns of ``schema`` that are missing and return their names. No data file is touched.
@@ -168,8 +211,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders outside the current version, for the storage's own clean-up while no writer runs."""
         names = [name for name in self._folder.names() if name != COMMITS]
-        if self._current()["daily"]:
-            names = [day for name in names for day in self._day_folders(name)]
+        if self._period:
+            names = [folder for name in names for folder in self._period_folders(name)]
         used = {part.name for part in self._parts()}
         return [f"{self._folder.path}/{name}" for name in names if name not in used]
 
@@ -200,41 +243,62 @@ class Table:
             if (since is None or part.last >= micros(since)) and (until is None or part.first <= micros(until))
         ]
 
-    def _span(self, rows: DataFrame) -> tuple[datetime | None, datetime | None] | None:
-        """The first and last time of ``rows``: open without a time column, and None without rows."""
-        if not self._time_column:
-            return None, None
-        first, last = rows.agg(*self._time_bounds()).first()
-        return None if first is None else (instant(first), instant(last))
+    def _overlapping(self, spans: Sequence[Span]) -> list[Part]:
+        return [part for part in self._parts() if any(part.first <= last and part.last >= first for first, last in spans)]
+
+    def _compact_if_due(self) -> None:
+        """Keep a stream from piling up folders. Only rows that a key's later rows can replace are rewritten twice."""
+        loose = [part for part in self._parts() if not part.compacted]
+        if len({part.name.partition("/")[0] for part in loose}) >= WRITES_PER_COMPACTION:
+            self._rewrite(self._parts() if self._key else loose)
+
+    def _rewrite(self, parts: Sequence[Part]) -> None:
+        rows = self._scan(parts)
+        if order := self._key or self._time_column:
+            rows = rows.repartitionByRange(order).sortWithinPartitions(order)
+        self._commit([part._replace(compacted=True) for part in self._write(rows, version=0)], parts)
 
     def _time_bounds(self) -> list[Column]:
         value = F.unix_micros(self._time_column) if self._time_column else F.lit(0)
         return [F.min(value).alias("first"), F.max(value).alias("last")]
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
         schema = self.schema
         if not parts:
             return self.spark.range(1).limit(0).selectExpr(*(_cast("NULL", field) for field in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{part.name}" for part in parts))
-
-    def _write(self, rows: DataFrame) -> list[Part]:
-        name, bounds, daily = self._folder.fresh_name(), Observation(), self._current()["daily"]
+        layered = self._key and len(parts) > 1
+        reader = self.spark.read.schema(schema.add("_version", "long") if layered else schema)
+        rows = reader.parquet(*(f"{self._folder.path}/{part.name}" for part in parts))
+        if keys is not None:
+            rows = only_keys(rows, keys)
+        if not layered:
+            return rows
+        is_current = F.col("_version") == F.max("_version").over(Window.partitionBy(self._key))
+        return rows.withColumn("_version", is_current).where("_version").drop("_version")
+
+    def _write(self, rows: DataFrame, version: int | None = None) -> list[Part]:
+        name, bounds = self._folder.fresh_name(), Observation()
         typed = (_cast(f"`{field.name}`", field) for field in self.schema)
         rows = rows.selectExpr(*typed).observe(bounds, *self._time_bounds())
-        writer = rows.withColumn("day", utc_date(self._time_column)).write.partitionBy("day") if daily else rows.write
+        if self._key:
+            rows = rows.withColumn("_version", F.lit(self._version + 1 if version is None else version).cast("long"))
+        writer = rows.write
+        if self._period:
+            length, pattern = PERIODS[self._period]
+            writer = rows.withColumn(self._period, utc_text(self._time_column, pattern)).write.partitionBy(self._period)
         writer.parquet(f"{self._folder.path}/{name}")
 
         first, last = bounds.get.get("first"), bounds.get.get("last")
         if first is None:
             self._folder.remove_own(name)
             return []
-        if not daily:
+        if not self._period:
             return [Part(name, first, last)]
-        midnights = {day: _midnight(day.rpartition("=")[2]) for day in self._day_folders(name)}
-        return [Part(day, max(first, start), min(last, start + micros(DAY) - 1)) for day, start in midnights.items()]
+        starts = {folder: _period_start(folder.rpartition("=")[2]) for folder in self._period_folders(name)}
+        return [Part(folder, max(first, at), min(last, at + micros(length) - 1)) for folder, at in starts.items()]
 
-    def _day_folders(self, name: str) -> list[str]:
-        return [f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith("day=")]
+    def _period_folders(self, name: str) -> list[str]:
+        return [f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith(f"{self._period}=")]
 
     def _commit(
         self,
@@ -260,6 +324,8 @@ class Table:
             if self._publish({**head, **change}):
                 break
         self._retired.update({part.name: time.monotonic() for part in gone if self._folder.owns(part.name)})
+        if left := [f"{self._folder.path}/{part.name}" for part in gone if not self._folder.owns(part.name)]:
+            log.warning("Folders of an earlier run are no longer used and can be deleted: %s", " ".join(sorted(left)))
         self.sweep()
 
     def _publish(self, commit: dict) -> bool:
@@ -274,9 +340,9 @@ def _commit_name(version: int) -> str:
     return f"{COMMITS}/{version:012d}.json"
 
 
-def _midnight(day: str) -> int:
+def _period_start(label: str) -> int:
     """In epoch microseconds. An unset device clock can name a year that ``datetime`` doesn't have."""
-    return int(np.datetime64(day, "us").astype("int64"))
+    return int(np.datetime64(label, "us").astype("int64"))
 
 
 def _without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.clock import MICROSECOND, MINUTE, micros, shifted
-from gaugeline.functions.exact import EXACT_SUM
+from gaugeline.functions.exact import EXACT_SUM, named
 from gaugeline.operators import shop, traffic
 from gaugeline.operators.device_status import state_after_message
 from gaugeline.operators.pricing import conversion_percent
@@ -33,7 +33,7 @@ class CurrentRows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.current = self.table("current", self.schema, self.time_column, daily=self.time_column is not None)
+        self.current = self.table("current", self.schema, self.time_column, period="day" if self.time_column else None)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         # A repeated batch is not skipped: Spark commits its state only when it is read, and upserts can repeat.
@@ -79,8 +79,9 @@ class ShopKpis(ShopWindows):
             .agg(
                 shop.count_of(shop.CLICKS).alias("clicks"),
                 shop.count_of(shop.PURCHASES).alias("purchases"),
-                F.zeroifnull(shop.revenue()).alias("revenue"),
+                *named(shop.revenue_sums()),
             )
+            .withColumn("revenue", F.zeroifnull(shop.revenue()))
             .select(_window_end(), "clicks", "purchases", "revenue", conversion_percent().alias("conversion_rate"))
         )
 
@@ -118,13 +119,14 @@ class Congestion(StreamJob):
     """Each named point's congestion over ten minutes, every two minutes.
 
     Windows times points would be too much state to keep open for late rows. The table holds additive sums
-    instead, and each micro-batch is added to the stored windows that it touches.
+    instead, and each micro-batch is added to the stored hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"window_end timestamp, point_name string, samples bigint, level_sum {EXACT_SUM}, levels bigint"
-        self.current = self.table("current", f"{schema}, congestion_pct int", "window_end", daily=True)
+        sums = f"level_sum {EXACT_SUM}, level_sum_excess double, levels bigint"
+        schema = f"window_end timestamp, point_name string, samples bigint, {sums}, congestion_pct int"
+        self.current = self.table("current", schema, "window_end", period="hour")
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:

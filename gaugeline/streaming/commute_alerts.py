@@ -2,38 +2,105 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators.commute import typed_trips
-from gaugeline.operators.commute_alerts import DEFAULT_RULE, AlertRule, with_alert_state
+from gaugeline.operators import commute
+from gaugeline.operators.commute_alerts import DEFAULT_RULE, AlertRule, open_breaches, with_alert_state
 from gaugeline.operators.history import History
+from gaugeline.operators.lookup import lookup
 from gaugeline.operators.ranking import newest_per_key
-from gaugeline.session import cached
+from gaugeline.operators.records import landed_rows
+from gaugeline.session import cached, side_by_side
+from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.sources.table import Mark
-from gaugeline.streaming.ordered import NO_WAIT, OrderedJob
+from gaugeline.streaming.ordered import LATENESS, OrderedJob
 
-TRIP_SCHEMA = "id bigint, commute_id bigint, created_at timestamp, travel_minutes double"
-ORDER = ("step", "created_at", "id")
+log = logging.getLogger(__name__)
+
+COMMUTE_TOPIC = "commute_events"
 
 
 class CommuteAlerts(OrderedJob):
-    """Appends every trip's alert state to ``states``. All it remembers is the last trip of each running breach."""
+    """Appends every trip's alert state to ``states``. All it remembers is each commute's last trip."""
+
+    identity: Mapping[str, str] = {"id": "bigint"}
+    trip_columns = "commute_id bigint, created_at timestamp, travel_minutes double"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE, lateness: timedelta = NO_WAIT):
-        super().__init__(spark, folder, TRIP_SCHEMA, ["id"], "created_at", lateness)
-        self._rule = rule
-        self.states = self.table("states", f"{TRIP_SCHEMA}, alert_state string, breach_since timestamp", "created_at")
-        self.running = self.last_written = self.table("running", f"{TRIP_SCHEMA}, step bigint, breach_since timestamp")
+    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE, lateness: timedelta = LATENESS):
+        trip = ", ".join([*(f"{name} {data_type}" for name, data_type in self.identity.items()), self.trip_columns])
+        super().__init__(spark, folder, trip, list(self.identity), "created_at", lateness)
+        self._rule, self._order = rule, ("step", "created_at", *self.identity)
+        self.states = self.table("states", f"{trip}, alert_state string, breach_since timestamp", "created_at")
+        self.running = self.table("running", f"{trip}, step bigint, breach_since timestamp", key="commute_id")
+        self.last_written = self.running
 
     def admit(self, batch: DataFrame, mark: Mark) -> None:
-        self.inbox.admit(typed_trips(batch).select("id", "commute_id", "created_at", "travel_minutes"), mark)
+        self.inbox.admit(commute.typed_trips(batch).select("id", "commute_id", "created_at", "travel_minutes"), mark)
 
     def advance(self, rows: DataFrame, mark: Mark) -> None:
-        trips = self.running.read().unionByName(rows, allowMissingColumns=True)
-        history = History(trips, ["commute_id"], ORDER)
+        trips = self.running.read_keys(rows.select("commute_id")).unionByName(rows, allowMissingColumns=True)
+        history = History(trips, ["commute_id"], self._order)
         with cached(with_alert_state(trips, history, self._rule, F.col("breach_since"))) as states:
             self.states.append(states.where(F.col("step") == mark.number), mark)
-            self.running.replace(newest_per_key(states, ["commute_id"], ORDER).where(self._rule.breached()), mark)
+            self.running.append(newest_per_key(states, ["commute_id"], self._order), mark)
+
+
+class RoutedCommuteAlerts(CommuteAlerts):
+    """The whole commute path: lands broker records, gives each the commute of its route and tracks that alert.
+
+    ``events`` gets the assigned records as the report jobs read them, and ``unassigned`` those of unknown routes.
+    Breaches that are open in the ``stored`` commute events go on. ``routes`` has ``route`` and ``commute_id``; without
+    it, the first start takes them from ``stored``. A route that is listed with several commutes belongs to the least.
+    """
+
+    identity = {"partition_no": "int", "msg_offset": "bigint"}
+    trip_columns = "created_at timestamp, route string, commute_id bigint, travel_minutes double"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        stored: DataFrame | None,
+        routes: DataFrame | None = None,
+        rule: AlertRule = DEFAULT_RULE,
+        lateness: timedelta = LATENESS,
+    ):
+        super().__init__(spark, folder, rule, lateness)
+        record = "partition_no int, msg_offset bigint"
+        self.events = self.table("events", f"{SCHEMAS['commute_events']}, {record}", "created_at")
+        self.unassigned = self.table("unassigned", f"{record}, {self.trip_columns}, payload string", "created_at")
+        self.routes = self.table("routes", "route string, commute_id bigint")
+        first_start = Mark("stored events", 0)
+        if routes is not None or (stored is not None and self.routes.is_empty()):
+            listed = commute.known_routes(stored) if routes is None else routes
+            self.routes.replace(listed.groupBy("route").agg(F.min("commute_id").alias("commute_id")).dropna())
+        if stored is not None and not self.inbox.step and not self.running.has(first_start):
+            seeds = open_breaches(commute.typed_trips(stored), rule).withColumn("route", F.lit(None))
+            self.running.append(seeds.withColumns({name: F.lit(0) for name in ("step", *self.identity)}), first_start)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("topic") == COMMUTE_TOPIC)
+
+    def admit(self, batch: DataFrame, mark: Mark) -> None:
+        landed = commute.with_route(landed_rows(batch.distinct()).drop("topic", "is_json"))
+        with cached(lookup(landed, self.routes.read(), ["route"], "left")) as routed:
+            assigned, unknown = routed.dropna(subset="commute_id"), routed.where(F.col("commute_id").isNull())
+            n_unknown, *_ = side_by_side(
+                self.spark,
+                unknown.count,
+                partial(self.unassigned.append_new, unknown, list(self.identity), mark),
+                partial(self.events.append_new, assigned, list(self.identity), mark),
+                partial(self.inbox.admit, assigned.drop("payload"), mark),
+            )
+        if n_unknown:
+            log.warning("%d records name no known route; they are in %s/unassigned.", n_unknown, self.folder)
+
+    def result(self) -> DataFrame:
+        """Every record with its commute and alert state, which are null where the route is unknown."""
+        return self.states.read().unionByName(self.unassigned.read().drop("payload"), allowMissingColumns=True)

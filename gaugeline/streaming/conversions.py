@@ -10,7 +10,7 @@ from gaugeline.functions.clock import MICROSECOND
 from gaugeline.operators.conversion import TOLERANCE, click_outcomes
 from gaugeline.operators.shop import CLICKS, PURCHASES, of_topic, typed_events
 from gaugeline.sources.table import Mark
-from gaugeline.streaming.ordered import NO_WAIT, OrderedJob
+from gaugeline.streaming.ordered import LATENESS, OrderedJob
 
 EVENT_SCHEMA = "id bigint, topic string, user_id string, created_at timestamp"
 OUTCOME_SCHEMA = "click_id bigint, user_id string, clicked_at timestamp, matches bigint, converted boolean"
@@ -25,10 +25,10 @@ class Conversions(OrderedJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE, lateness: timedelta = NO_WAIT
+        self, spark: SparkSession, folder: str, tolerance: timedelta = TOLERANCE, lateness: timedelta = LATENESS
     ):
         hold = tolerance + lateness + MICROSECOND
-        super().__init__(spark, folder, EVENT_SCHEMA, ["topic", "id"], "created_at", hold, memory=tolerance)
+        super().__init__(spark, folder, EVENT_SCHEMA, ["topic", "id"], "created_at", hold, keep=tolerance)
         self._tolerance = tolerance
         self.outcomes = self.last_written = self.table("outcomes", OUTCOME_SCHEMA, "clicked_at")
 

@@ -54,9 +54,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, mark: Mark) -> None:
         """Write one micro-batch. After a stop the last one comes again with the same mark."""
 
-    def table(self, name: str, schema: str, time_column: str | None = None, daily: bool = False) -> Table:
+    def table(self, name: str, schema: str, time_column: str | None = None, **layout: str | None) -> Table:
         """A table in the job's folder; it is created if it is missing."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, time_column, daily)
+        return Table(self.spark, f"{self.folder}/{name}", schema, time_column, **layout)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives as long as its checkpoint, so batch ids that start again are not taken for repeats.

@@ -30,6 +30,8 @@ def at(**offset: float) -> datetime:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -75,6 +77,11 @@ def values(rows: DataFrame, column: str, *order: str) -> list:
     return [row[column] for row in records(rows, *(order or [column]))]
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, in the order of their values with nulls first."""
+    return _sorted_rows(rows.toArrow(), list(columns or rows.columns))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the input tables that a folder holds."""
     with duckdb.connect() as connection:

@@ -54,7 +54,7 @@ def test_an_agent_catches_up_from_its_latest_tick_to_the_last_that_has_passed(ru
     assert values(table("decisions"), "decided_at") == [at(minutes=minutes) for minutes in (-20, -15, -10)]
 
 
-def test_landed_topics_feed_the_boards_the_agents_and_the_reports(spark, run, table, tmp_path):
+def test_landed_topics_feed_the_boards_the_agents_and_the_reports(spark, run, table, tmp_path, caplog):
     run("land --source {data}/topic_messages.parquet --output {out}")
     shop = "{out}/login_events {out}/click_events {out}/purchase_events"
     run(f"query shop_dashboard_refresh --read shop_events {shop} --output {{out}}/board")
@@ -64,7 +64,7 @@ def test_landed_topics_feed_the_boards_the_agents_and_the_reports(spark, run, ta
         run(f"{agent} --input {shop} --table {{out}}/decisions --last 2025-04-04")
     assert set(values(table("decisions"), "agent_id")) == {"agent_sql", "agent_eshop"}
     run("weekly-reports --input {out}/commute_events --table {out}/reports --run-date 2025-04-08")
-    assert values(table("reports"), "kind") == ["weekly"]
+    assert values(table("reports"), "kind") == ["weekly"] and "all routes count as commute 0" in caplog.text
 
 
 def test_a_trained_model_scores_the_topic_for_the_board(run, table, capsys):
@@ -81,3 +81,17 @@ def test_a_missing_file_ends_with_a_message(run, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("train failure-type --input {out}/absent.csv --output {out}/model")
     assert "There is no CSV data set" in capsys.readouterr().err
+
+
+def test_routed_commutes_get_reviews_of_their_own(run, table):
+    run("route-commutes --source {data}/topic_messages.parquet --stored {data}/commute_events.parquet --output {out}")
+    run("day-reviews --input {out}/events --table {out}/reports")
+    assert set(values(table("reports"), "commute_id")) == set(values(table("events"), "commute_id")) > set()
+
+
+def test_a_panel_shows_the_stored_alert_log_over_a_chosen_range(spark, run, table, tmp_path):
+    run("consume topic_messages --source {data}/topic_messages.parquet --output {out} --threshold 0 --board --finish")
+    run("query recent_alerts --alert-log {out}/alerts --as-of 2025-04-05 --hours 48 --output {out}/panel")
+    scores = values(spark.read.parquet(str(tmp_path / "panel")), "ml_score")
+    assert len(scores) == min(100, table("alerts").where("ts >= '2025-04-03'").count()) and scores[0] < 0.4
+    assert table("lists").count() > 0

@@ -2,7 +2,7 @@ import pytest
 
 from gaugeline.operators import alarm_quality, fleet
 from tests.builders import numbered, reading
-from tests.support import at, frame, records, values
+from tests.support import at, frame, records, tuples, values
 
 
 def metrics(spark, rows):
@@ -77,3 +77,53 @@ def test_only_an_alarm_before_the_first_failure_gives_warning_time(spark):
     assert values(alarm_quality.session_lead_times(stored), "lead_minutes", "device_id") == [5.0, None]
     (board,) = records(alarm_quality.recent_quality(stored, at()))
     assert (board["tp"], board["fp"], board["fn"], board["lead_minutes"]) == (1, 1, 1, 5.0)
+
+
+def test_a_failure_just_after_the_range_makes_a_warning_true(spark):
+    rows = [reading(-100, is_pre_failure=1), reading(50, is_pre_failure=1), reading(100, failure_type="HDF")]
+    rows += [reading(-3 * 3600, "B", is_pre_failure=1), reading(-900, "B", is_pre_failure=1)]
+    rows += [reading(-60, "B", failure_type="HDF")]
+    board = alarm_quality.recent_quality(metrics(spark, rows), at())
+    assert tuples(board, "tp", "fp", "fn", "lead_minutes") == [(1, 1, 0, 200 / 60)]
+
+
+def test_recall_goes_by_the_first_piece_of_the_next_failure(spark):
+    rows = [reading(0, fail_probability=0.5), reading(1, fail_probability=0.49), reading(2, failure_type="PWF,HDF")]
+    rows += [reading(3), reading(4, failure_type="CLOG"), reading(5), reading(6, failure_type="odd")]
+    assert tuples(alarm_quality.recall_by_failure_mode(metrics(spark, rows))) == [("CLOG", 0, 1, 0.0), ("PWF", 1, 1, 0.5)]
+
+
+@pytest.mark.parametrize("others", [0, 300])
+def test_the_tower_finds_a_newest_reading_that_is_days_old(spark, others):
+    names = ["A", "B", *map(str, range(others))]
+    status = frame(spark, "hvac_device_status", ({"device_id": name, "last_seen": at()} for name in names))
+    scores = [("A", -9e5, 0.1), ("A", -5e5, 0.2), ("B", -5e5, 0.9), ("B", -5, 0.3), ("unseen", 0, 0.9)]
+    stored = metrics(spark, [reading(second, name, fail_probability=score) for name, second, score in scores])
+    tower = tuples(fleet.device_tower(status, stored, at()), "place", "device_id", "fail_prob")
+    assert tower[:2] == [(1, "B", 0.3), (2, "A", 0.2)] and len(tower) == len(names)
+
+
+def test_on_the_map_a_failure_outranks_the_severity(spark):
+    states = [(0, "HDF", "OK"), (0, "None", "CRITICAL"), (9, None, "WARNING"), (-59, None, None), (-60, "HDF", "OK")]
+    rows = (
+        {"device_id": str(number), "last_seen": at(seconds=second), "last_failure_type": label, "last_severity": level}
+        for number, (second, label, level) in enumerate(states)
+    )
+    shown = fleet.device_map(frame(spark, "hvac_device_status", rows), at())
+    assert values(shown, "score", "device_id") == [0.95, 0.85, 0.55, 0.2]
+
+
+def test_the_alert_panels_differ_in_their_bounds_and_in_unknown_devices(spark):
+    rows = [reading(second, ml_score=0.5) for second in (-3 * 3600 - 1, -3 * 3600, -3600, 99, 99)]
+    rows += [reading(0, is_pre_failure=1), reading(0, ml_score=0.49, is_pre_failure=None), reading(1, "C", ml_score=1.0)]
+    alerts = metrics(spark, rows).where(fleet.is_alert())
+    status = frame(spark, "hvac_device_status", [{"device_id": "A"}, {"device_id": "B"}])
+    assert tuples(fleet.alert_counts(status, alerts, at())) == [("A", 3), ("B", 0)]
+    assert values(fleet.recent_alerts(alerts, at()), "id", "place") == [5, 4, 8, 6, 3, 2]
+
+
+def test_a_minute_works_only_if_every_reading_says_so(spark):
+    rows = [reading(-3 * 3600 - 1), reading(-3 * 3600), reading(0), reading(59, failure_type=None)]
+    rows += [reading(60, failure_type="none")]
+    timeline = tuples(fleet.state_timeline(metrics(spark, rows), at()), "minute_start", "working")
+    assert timeline == [(at(hours=-3), 1), (at(), 0), (at(minutes=1), 0)]

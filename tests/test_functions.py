@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import bands, clock, sensors
 from gaugeline.functions.exact import round_ratio
-from gaugeline.functions.json_fields import document, field, is_json, with_document
+from gaugeline.functions.json_fields import document, field, is_json, text_as_written, with_document
 from gaugeline.functions.search import SortedValues
 from tests.builders import HEALTHY, numbered
 from tests.support import at, frame, values
@@ -105,6 +105,17 @@ def test_an_instant_needs_a_zone_and_a_real_date(spark):
     assert evaluate(spark, "string", good + bad, clock.parse_instant(F.col("x"))) == [at()] * 4 + [None] * 7
 
 
+def test_an_instant_may_lack_separators_or_have_a_decimal_comma(spark):
+    texts = ["20250403T120000Z", "20250403T1400+0200", "2025-04-03T12Z", "2025-04-03T12:00:00,25Z"]
+    assert evaluate(spark, "string", texts, clock.parse_instant(F.col("x"))) == [at(), at(), at(), at(seconds=0.25)]
+
+
+def test_a_number_read_as_text_keeps_its_spelling(spark):
+    written = ["15", "15.0", "-0", "1.50E+1", "true"]
+    texts = [f'{{"b": {{"a": 15.00}}, "c": "\\" 7.0", "a": {value}}}' for value in [*written, '"15.0"', "null"]]
+    assert parse(spark, texts, text_as_written("x", "a")) == [*written, "15.0", None]
+
+
 def test_bands_start_at_their_step(spark):
     severities = evaluate(spark, "double", [0.39, 0.4, 0.69, 0.7, None], bands.severity(F.col("x")))
     assert severities == ["OK", "WARNING", "WARNING", "CRITICAL", "OK"]

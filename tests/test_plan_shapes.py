@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.operators import fleet
 from gaugeline.operators.lookup import lookup
 from gaugeline.plans.catalog import all_queries
 from tests.support import data_dir, settings
@@ -57,6 +58,12 @@ def test_filters_reach_the_scan(plan, name, pushed):
     assert pushed in plan(name).partition("PushedFilters")[2]
 
 
+def test_the_tower_reads_recent_rows_of_its_own_devices_first(plan, monkeypatch):
+    monkeypatch.setattr(fleet, "checkpointed", lambda rows: rows)
+    (pushed,) = set(re.findall(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(ts[^\n]*", plan("device_tower")))
+    assert re.search(r"(In|EqualTo)\(device_id", pushed)
+
+
 def test_all_rolling_features_share_one_shuffle_after_the_one_that_drops_copies(plan):
     text = plan("model_feature_vectors")
     assert text.count("Exchange") == 2

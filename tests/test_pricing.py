@@ -107,3 +107,16 @@ def test_without_a_model_the_rules_explain_themselves(spark):
     assert (row["decision"], row["source"]) == ("PROMO", "rules") and "0.0%" in row["reasoning"]
     with settings(spark, {MODEL_SETTING: "string:capwords"}):
         assert LanguageModel.configured(spark).complete("a b") == "A B"
+
+
+def test_huge_revenues_have_a_trend_too(spark):
+    events = revenues(spark, 10**16, 2 * 10**16, 5)
+    assert values(pricing.trend_decisions(events), "revenue_trend_pct", "tick") == [0.0, 100.0, -100.0]
+    assert values(price_replay.feedback_replay(events), "base_revenue", "tick") == [1e16, 2e16, 5.0]
+
+
+def test_annotations_take_both_ends_of_the_range_and_one_agents_changes_only(spark):
+    logged = [(-1, "PROMO"), (0, "PROMO"), (1, "NEUTRAL"), (1, "promo"), (1, None), (2, "PRICE_UP"), (3, "PRICE_UP")]
+    rows = [{"decided_at": at(seconds=second), "decision": name, "agent_id": "agent_sql"} for second, name in logged]
+    actions = frame(spark, "agent_actions", numbered([*rows, {**rows[1], "agent_id": None}]))
+    assert values(pricing.decision_annotations(actions, at(), at(seconds=2)), "tags", "id") == [["PROMO"], ["PRICE_UP"]]

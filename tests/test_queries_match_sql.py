@@ -1,5 +1,7 @@
 """Every query that SQL can state must return what its DuckDB statement returns."""
 
+import os
+
 import pytest
 
 from gaugeline.plans.catalog import all_queries
@@ -19,10 +21,20 @@ SLICEABLE = [
     "revenue_moving_average",
     "rul_features",
     "rul_summary",
+    "sensor_drift_report",
     "service_episodes",
+    "session_episodes",
     "short_horizon_features",
+    "streak_alarms",
+]
+CALENDAR_BOUND = [
+    "commute_day_review",
+    "congestion_stream",
+    "metrics_retention",
+    "operational_quality",
+    "shop_events_typed",
+    "weekly_commute_profile",
 ]
-CALENDAR_BOUND = ["weekly_commute_profile", "operational_quality", "metrics_retention", "shop_events_typed"]
 
 
 def check(spark, name, scale):
@@ -37,6 +49,13 @@ def test_query_matches_its_statement(spark, name):
     check(spark, name, "sf0.01")
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement_on_tables_with_nulls_and_repeats(spark, name):
+    if not os.path.isdir(folder := data_dir("odd")):
+        pytest.skip("The test data has no folder of odd tables.")
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(statement(name), folder))
+
+
 @pytest.mark.parametrize("name", SLICEABLE)
 def test_slicing_keys_changes_no_result(spark, name):
     with tiny_slices(spark):

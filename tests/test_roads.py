@@ -5,9 +5,10 @@ from gaugeline.jobs import commute_jobs, ingest
 from gaugeline.operators import commute, road_feeds, traffic
 from gaugeline.operators.commute_alerts import AlertRule, breaches
 from gaugeline.operators.narration import LanguageModel
+from gaugeline.plans.roads import queries
 from gaugeline.sources.table import Table
 from tests.builders import numbered, trip
-from tests.support import at, frame, records, values
+from tests.support import at, frame, records, tuples, values, write_input
 
 
 def responses(spark, api, bodies, status=200):
@@ -161,3 +162,57 @@ def test_prose_comes_from_the_model_and_a_draft_stands_in_when_it_fails(spark, t
     weekly, daily = records(reports.read(), "report_date")
     assert (daily["report"], daily["source"]) == ("Leave at seven.", "model")
     assert weekly["source"] == "fallback" and weekly["report"].startswith("The smoothest trip to work was on Friday")
+
+
+def test_numbers_beyond_the_decimals_are_kept(spark):
+    route = road_feeds.route_events(responses(spark, "route", [{"routes": [{"duration": 60, "distance": 1e16}]}]))
+    assert tuples(route, "problem", "dystans_km") == [(None, 1e13)]
+    slow = trips(spark, [trip(march(24, 7), 10**16, 10**20), trip(march(24, 7), 6, 10**20)])
+    assert tuples(commute.best_hours(slow), "out_hour", "out_minutes") == [(7, 5e15 + 3)]
+    assert values(commute.digest_text(slow), "digest")[0].endswith(f"opóźnienie: {10**20}.0 min")
+
+
+def test_the_newest_measurements_break_ties_by_id_and_keep_names_as_written(spark):
+    # The last payload is deliberately corrupted, made up for the test.
+    payloads = ["{}", '{"nazwa": "15", "poziom_korkow": "0.285"}', '{"nazwa": 15.0, "poziom_korkow": -0.125}', '{"naz']
+    landed = frame(spark, "traffic_events", numbered({"created_at": at(), "payload": text} for text in payloads))
+    listed = tuples(traffic.recent_measurements(landed, 3), "place", "point_name", "congestion_pct")
+    assert listed == [(1, None, None), (2, "15.0", -13), (3, "15", 29)]
+
+
+def test_the_current_travel_time_is_the_newest_even_if_it_is_unreadable(spark):
+    rows = [trip(at(), 10), trip(at(), 35), trip(at(minutes=-1), 9), trip(at(minutes=1), 9, direction="other")]
+    rows += [trip(at(minutes=-1), 20, direction="powrot"), trip(at(), "12,5", direction="powrot")]
+    current = tuples(commute.current_travel_time(trips(spark, rows)), "direction", "travel_minutes", "band")
+    assert current == [("dojazd", 35.0, "red"), ("powrot", None, None)]
+
+
+def test_a_profile_week_begins_at_local_midnight_and_skips_unreadable_values(spark):
+    rows = [trip(march(21, 23), 30, 3), trip(march(23, 23), 99), trip(march(24, 0), 10, None), trip(march(24, 0), "21", 4)]
+    profile = tuples(commute.weekly_profile(trips(spark, rows)).drop("commute_id", "direction"))
+    assert profile == [(date(2025, 3, 17), 5, 23, 30.0, 3.0), (date(2025, 3, 24), 1, 0, 15.5, 4.0)]
+
+
+def test_a_poll_counts_for_five_windows_and_a_failed_one_for_none(spark, tmp_path):
+    def poll(minute, speed):
+        body = json.dumps({"flowSegmentData": {"currentSpeed": speed, "freeFlowSpeed": 100}})
+        return {"api": "flow", "nazwa": "Bridge", "polled_at": at(minutes=minute), "body": body}
+
+    folder = write_input(tmp_path, "road_responses", numbered([poll(0, 80), poll(7, 49), poll(7, None)], "response_id"))
+    windows = tuples(queries.polls_to_congestion(spark, folder), "window_end", "samples", "congestion_pct")
+    expected = [(1, 20)] * 4 + [(2, 36)] + [(1, 51)] * 4
+    assert windows == [(at(minutes=2 * number), *figures) for number, figures in enumerate(expected)]
+
+
+def test_a_day_is_reviewed_against_its_hours_in_the_eight_weeks_before_and_stored_once(spark, tmp_path):
+    sunday = march(23, 7)
+    rows = [trip(sunday - timedelta(days=days), minutes) for days, minutes in ((63, 99), (56, 10), (7, 20), (1, 99))]
+    rows += [trip(sunday, 30, 1), trip(sunday, 10, 2), trip(march(23, 8), 30, None), trip(march(23, 8), 10, 6)]
+    rows += [trip(march(23, 9), None, 99), trip(march(24, 0), 99)]
+    reports = commute_jobs.reports_table(spark, str(tmp_path))
+    for _ in range(2):
+        reviews = commute_jobs.run_day_reviews(trips(spark, rows), reports, date(2025, 3, 24))
+    assert tuples(reviews) == [(1, date(2025, 3, 23), "dojazd", 4, 3.0, 7, 30.0, sunday, 5.0)]
+    assert values(reports.read(), "report") == [
+        "to work: 4 samples, delay 3.0 min, rush hour 07:00, worst 30.0 min, over the usual 5.0 min"
+    ]

@@ -1,6 +1,6 @@
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -8,7 +8,7 @@ from gaugeline.jobs import ingest
 from gaugeline.operators import conversion, shop
 from gaugeline.operators.ticks import Ticks
 from tests.builders import click, numbered, purchase
-from tests.support import at, frame, records, values
+from tests.support import at, frame, records, tuples, values
 
 MINUTE = timedelta(minutes=1)
 
@@ -93,3 +93,29 @@ def test_user_ids_are_exact_text(spark):
     users = [7, "7", 7.0, "7 ", 2**63 - 1, None]
     events = shop.typed_events(frame(spark, "shop_events", numbered(click(at(), user) for user in users)))
     assert values(events, "user_id", "id") == ["7", "7", "7.0", "7 ", "9223372036854775807", None]
+
+
+def test_amounts_beyond_the_decimals_count_too(spark):
+    events = typed(spark, [purchase(at(), amount=amount) for amount in (10**16, 6, "n/a")])
+    assert tuples(shop.headline_figures(events), "orders", "revenue", "avg_order_value") == [(3, 1e16 + 6, 5e15 + 3)]
+    assert values(shop.revenue_per_minute(events, at(), at(minutes=1)), "revenue") == [1e16 + 6]
+
+
+def test_activity_counts_from_the_start_of_the_range_but_not_its_end(spark):
+    rows = [click(at(microseconds=offset)) for offset in (-1, 0, 59_999_999, 60_000_000, 120_000_000)]
+    rows += [{**click(at()), "topic": "login_events", "payload": None}, purchase(at())]
+    counted = shop.activity_per_minute(typed(spark, rows), at(), at(minutes=2))
+    assert tuples(counted) == [(at(), "Clicks", 2), (at(), "Logins", 1), (at(minutes=1), "Clicks", 1)]
+
+
+def test_the_newest_purchases_break_ties_by_id_and_may_lack_a_place(spark):
+    rows = [purchase(at()), purchase(at(minutes=1), gps={"lat": "50.5", "lon": 20}), purchase(at(minutes=1))]
+    rows += [purchase(at(minutes=2)), click(at(minutes=1))]
+    newest = shop.newest_purchases(typed(spark, rows), at(), at(minutes=2), count=2)
+    assert tuples(newest, "place", "id", "lat", "lon") == [(1, 3, None, None), (2, 2, 50.5, 20.0)]
+
+
+def test_a_stray_old_row_gives_every_tick_since_exactly_once(spark):
+    stray = datetime(2020, 1, 1, tzinfo=UTC)
+    ticks = shop.funnel(typed(spark, [click(stray), click(at())]))
+    assert ticks.count() == (at() - stray) // (5 * MINUTE) + 1

@@ -9,16 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugeline.plans.moments import STREAM_ENDS_AT
 from gaugeline.plans.statements import statement
 from gaugeline.sources.files import Folder
 from gaugeline.sources.table import Table
 from gaugeline.streaming.aggregates import ActiveUsers, Congestion, DeviceStates, ShopKpis
-from gaugeline.streaming.commute_alerts import CommuteAlerts
+from gaugeline.streaming.alert_board import AlertBoard
+from gaugeline.streaming.commute_alerts import CommuteAlerts, RoutedCommuteAlerts
 from gaugeline.streaming.consumers import ConsumerSettings, MessageConsumer, PostConsumer, TopicConsumer
 from gaugeline.streaming.conversions import Conversions
+from gaugeline.streaming.ordered import NO_WAIT
+from gaugeline.streaming.silences import DeviceSilences
 from gaugeline.streaming.topics import Quarantine, Subscription, TopicLanding
 from tests.builders import click, message, numbered, purchase, record, service
-from tests.support import Feed, assert_same_rows, at, data_dir, records, run_sql, tiny_slices, values
+from tests.support import Feed, assert_same_rows, at, data_dir, frame, records, run_sql, tiny_slices, tuples, values
 
 
 def stored(name, *order):
@@ -114,7 +118,7 @@ def test_with_a_lateness_old_windows_close_for_good(spark, tmp_path):
 
 def test_a_stop_lets_the_running_batch_finish(spark, tmp_path):
     feed = Feed(spark, tmp_path, "hvac_telemetry")
-    job = MessageConsumer(spark, feed.output)
+    job = MessageConsumer(spark, feed.output, ConsumerSettings(lateness=NO_WAIT))
     query = job.start(feed.add(numbered([message(0, ml_score=0.9)], "msg_id")), interval="1 second")
     inbox = Table(spark, f"{feed.output}/inbox")
     while query.isActive and inbox.is_empty():
@@ -146,8 +150,8 @@ def test_a_click_waits_for_a_purchase_at_the_very_end_of_its_window(spark, tmp_p
     rows = numbered([purchase(at(minutes=-30)), click(at()), *[purchase(at(minutes=30))] * 2, click(at(minutes=31))])
     feed = Feed(spark, tmp_path, "shop_events")
     feed.add(rows[:1])
-    assert Conversions(spark, feed.output).run(feed.add(rows[1:3])).outcomes.is_empty()
-    job = Conversions(spark, feed.output).run(feed.add(rows[3:]))
+    assert Conversions(spark, feed.output, lateness=NO_WAIT).run(feed.add(rows[1:3])).outcomes.is_empty()
+    job = Conversions(spark, feed.output, lateness=NO_WAIT).run(feed.add(rows[3:]))
     assert values(job.outcomes.read(), "matches") == [3]
     assert values(job.finish().finish().outcomes.read(), "matches", "click_id") == [3, 2]
 
@@ -159,7 +163,8 @@ def test_a_breach_runs_on_across_restarts(spark, tmp_path, monkeypatch):
     with stop_when_committing(monkeypatch, "running"):
         job.run(feed.add(second))
     with tiny_slices(spark):
-        assert_matches(CommuteAlerts(spark, feed.output).run(feed.add(third)).states.read(), "commute_alert_stream")
+        job = CommuteAlerts(spark, feed.output).run(feed.add(third)).finish()
+    assert_matches(job.states.read(), "commute_alert_stream")
 
 
 @pytest.mark.parametrize("stopped_at", ["inbox", "alerts", "memory"])
@@ -169,7 +174,7 @@ def test_the_consumer_resumes_with_its_outputs_in_agreement(spark, tmp_path, mon
     job = MessageConsumer(spark, feed.output).run(feed.add(first))
     with stop_when_committing(monkeypatch, stopped_at):
         job.run(feed.add(second + third))
-    job = MessageConsumer(spark, feed.output).run(feed.stream())
+    job = MessageConsumer(spark, feed.output).run(feed.stream()).finish()
     assert_matches(job.alerts.read(), "logged_alerts")
     status = records(job.status.read())
     assert sum(row["alerts"] for row in status) == job.alerts.read().count()
@@ -182,7 +187,7 @@ def test_the_topic_consumer_keeps_uptime_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "topic_messages")
     for part in thirds(stored("topic_messages", "broker_ts", "partition_no", "msg_offset"), overlap=10):
         job = TopicConsumer(spark, feed.output, ConsumerSettings(retention_hours=None)).run(feed.add(part))
-    assert_matches(job.metrics.read(), "telemetry_consumer")
+    assert_matches(job.finish().metrics.read(), "telemetry_consumer")
 
 
 def test_odd_payloads_get_defaults_and_old_readings_expire(spark, tmp_path):
@@ -192,7 +197,7 @@ def test_odd_payloads_get_defaults_and_old_readings_expire(spark, tmp_path):
     events += [{"device_id": "fixed", "event_type": "service", "ts": ""}]
     rows = [record(offset, json.dumps(event), "hvac_telemetry") for offset, event in enumerate(events)]
     feed = Feed(spark, tmp_path, "topic_messages")
-    job = TopicConsumer(spark, feed.output).run(feed.add(rows))
+    job = TopicConsumer(spark, feed.output).run(feed.add(rows)).finish()
     columns = ("device_id", "ts", "fail_probability", "is_pre_failure", "uptime_seconds")
     assert [tuple(row[name] for name in columns) for row in records(job.metrics.read(), "id")] == [
         ("unknown", at(seconds=1), 0.0, 0, 101.0),
@@ -207,7 +212,7 @@ def test_clocks_at_the_ends_of_the_calendar_stop_nothing(spark, tmp_path):
     clocks = ["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-05:00"]
     feed = Feed(spark, tmp_path, "hvac_telemetry")
     stream = feed.add(numbered((message(0, ts=clock) for clock in clocks), "msg_id"))
-    job = MessageConsumer(spark, feed.output).run(stream)
+    job = MessageConsumer(spark, feed.output).run(stream).finish()
     assert values(job.status.read(), "readings") == [2]
     assert values(job.metrics.read().select("msg_id"), "msg_id") == [2]
 
@@ -235,6 +240,101 @@ def test_posts_reach_the_status_table_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "telemetry_posts")
     for part in thirds(stored("telemetry_posts", "received_at", "post_id")):
         job = PostConsumer(spark, feed.output).run(feed.add(part))
-    assert_matches(job.status.read(), "posts_to_device_status")
+    assert_matches(job.finish().status.read(), "posts_to_device_status")
     invalid = run_sql(statement("telemetry_rejections"), data_dir("sf0.001"))["post_id"].unique().to_pylist()
     assert values(job.rejected.read(), "post_id") == sorted(invalid)
+
+
+@pytest.mark.parametrize("today", [at(hours=3), at(days=999)])
+def test_a_message_from_the_future_deletes_nothing_live_or_in_a_replay(spark, tmp_path, today):
+    rows = numbered([message(0), message(30 * 86400, "B"), message(7200)], "msg_id")
+    feed, settings = Feed(spark, tmp_path, "hvac_telemetry"), ConsumerSettings(lateness=NO_WAIT, clock=lambda: today)
+    for row in rows:
+        job = MessageConsumer(spark, feed.output, settings).run(feed.add([row]))
+    assert values(job.finish().metrics.read(), "msg_id") == [1, 2, 3]
+
+
+def test_by_default_late_messages_are_waited_for_and_later_ones_counted(spark, tmp_path):
+    high = {"ml_score": 0.9}
+    rows = numbered([message(0, **high), message(10, **high), message(15), message(20, **high), message(-900)], "msg_id")
+    feed = Feed(spark, tmp_path, "hvac_telemetry")
+    feed.add([rows[0], rows[1], rows[3]])
+    job = MessageConsumer(spark, feed.output).run(feed.add([rows[2], rows[4]])).finish()
+    assert values(job.alerts.read(), "confirmed") == [False] * 3 and job.inbox.late_rows == 1
+
+
+def test_a_batch_of_one_device_writes_no_other_and_leaves_only_keys_behind(spark, tmp_path):
+    rows = numbered([*(message(0, str(device)) for device in range(10_000)), message(10, "7")], "msg_id")
+    feed, settings = Feed(spark, tmp_path, "hvac_telemetry"), ConsumerSettings(lateness=NO_WAIT)
+    job = MessageConsumer(spark, feed.output, settings).run(feed.add(rows[:-1]))
+    before = {table: set(table.read().inputFiles()) for table in (job.memory, job.status)}
+    job.run(feed.add([rows[0], rows[-1]]))
+    for table, files in before.items():
+        assert files < (now := set(table.read().inputFiles()))
+        assert values(spark.read.parquet(*now - files), "device_id") == ["7"] and table.read().count() == 10_000
+    assert tuples(job.status.read().where("readings > 1"), "device_id", "uptime_seconds") == [("7", 10.0)]
+    assert job.inbox.table.is_empty() and job.inbox.seen.read().columns == ["msg_id", "server_ts"]
+
+
+def test_a_poll_leaves_the_files_of_other_hours_alone(spark, tmp_path):
+    polls = numbered({"created_at": at(hours=hour), "payload": '{"nazwa": "Bridge"}'} for hour in (0, 1, 2, 0, 2))
+    feed = Feed(spark, tmp_path, "traffic_events")
+    job = Congestion(spark, feed.output).run(feed.add(polls[:3]))
+    before = set(job.result().inputFiles())
+    (untouched,) = before & set(job.run(feed.add(polls[3:])).result().inputFiles())
+    assert "hour=2025-04-03T13" in untouched
+    assert values(job.result(), "samples", "window_end") == [2] * 5 + [1] * 5 + [2] * 5
+
+
+def test_a_silence_shows_while_it_lasts_and_a_late_message_can_undo_it(spark, tmp_path):
+    rows = numbered([message(0), message(60, failure_type="HDF"), service(121), message(90)], "msg_id")
+    feed, shown = Feed(spark, tmp_path, "hvac_telemetry"), ("last_msg_id", "back_at", "was_failing")
+    job = DeviceSilences(spark, feed.output).run(feed.add(rows[:2]))
+    assert job.silences(at(seconds=119)).isEmpty()
+    assert tuples(job.silences(at(seconds=120)), *shown) == [(2, None, True)]
+    job.run(feed.add(rows[1:3]))
+    assert tuples(job.silences(at(hours=1)), *shown) == [(2, at(seconds=121), True), (3, None, False)]
+    assert tuples(job.run(feed.add(rows[3:])).silences(at(hours=1)), *shown) == [(3, None, False)]
+
+
+def test_silences_ignore_delivery_order_copies_and_stops(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "hvac_telemetry")
+    first, second, third = thirds(stored("hvac_telemetry", "server_ts"), overlap=30)
+    job = DeviceSilences(spark, feed.output).run(feed.add(third))
+    with stop_when_committing(monkeypatch, "silences"):
+        job.run(feed.add(first))
+    job = DeviceSilences(spark, feed.output).run(feed.add(second))
+    assert_matches(job.silences(STREAM_ENDS_AT), "device_silence_stream")
+
+
+def test_the_alert_board_catches_up_after_a_stop(spark, tmp_path, monkeypatch):
+    feed, settings = Feed(spark, tmp_path, "topic_messages"), ConsumerSettings(threshold=0.4)
+    first, second, third = thirds(stored("topic_messages", "broker_ts", "partition_no", "msg_offset"), overlap=10)
+    job = AlertBoard(spark, feed.output, settings).run(feed.add(first))
+    with stop_when_committing(monkeypatch, "devices"):
+        job.run(feed.add(third))
+    job = AlertBoard(spark, feed.output, settings).run(feed.add(second)).finish()
+    assert_matches(job.devices.read(), "topics_to_alert_board")
+    assert job.lists.read().count() == sum(values(job.devices.read(), "listed")) > 0
+
+
+def test_routed_trips_carry_on_their_own_commutes_breach(spark, tmp_path):
+    def payload(route, minutes):
+        return json.dumps({"nazwa": route, "czas_min": minutes})
+
+    history = [(7, "North", -50, 30), (9, "North", -40, 10), (8, "South", -50, 30), (8, "South", -40, 10)]
+    rows = ({"commute_id": key, "created_at": at(seconds=s), "payload": payload(name, n)} for key, name, s, n in history)
+    earlier, feed = frame(spark, "commute_events", numbered(rows)), Feed(spark, tmp_path, "topic_messages")
+    sent = [record(5 * n, payload(name, 26), "commute_events") for n, name in enumerate(["North", "South", "North", "East", 7])]
+    for batch in (sent[:2], sent):
+        job = RoutedCommuteAlerts(spark, feed.output, earlier, lateness=NO_WAIT).run(feed.add(batch))
+    assert tuples(job.result(), "msg_offset", "route", "commute_id", "alert_state", "breach_since") == [
+        (0, "North", 7, "Pending", at(seconds=-50)),
+        (5, "South", 8, "Pending", at(seconds=5)),
+        (10, "North", 7, "Firing", at(seconds=-50)),
+        (15, "East", None, None, None),
+        (20, None, None, None, None),
+    ]
+    given = frame(spark, "route string, commute_id bigint", [{"route": "East", "commute_id": 1}])
+    mapped = RoutedCommuteAlerts(spark, str(tmp_path / "mapped"), earlier, given).run(feed.stream())
+    assert tuples(mapped.events.read(), "msg_offset", "commute_id") == [(15, 1)] and mapped.unassigned.read().count() == 4

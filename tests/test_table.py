@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.jobs import maintenance
+from gaugeline.sources import table as table_module
 from gaugeline.sources.files import Folder, Workspace
 from gaugeline.sources.table import Mark, Table
 from tests.builders import numbered, reading
@@ -19,7 +20,7 @@ def hours(spark, *numbers, note=None):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path), SCHEMA, "time", daily=True)
+    return Table(spark, str(tmp_path), SCHEMA, "time", period="day")
 
 
 def test_a_new_table_is_empty_and_a_missing_one_is_an_error(spark, table, tmp_path):
@@ -78,7 +79,7 @@ def test_a_rewrite_of_rows_that_another_writer_replaced_is_refused(spark, table,
     assert values(table.read(), "note") == ["theirs"]
 
 
-def test_only_folders_of_the_same_run_are_ever_removed(spark, table, tmp_path):
+def test_only_folders_of_the_same_run_are_ever_removed(spark, table, tmp_path, caplog):
     table.append(hours(spark, 1))
     later_run = Table(spark, str(tmp_path))
     later_run.append(hours(spark, 2))
@@ -86,6 +87,7 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, table, tmp_path):
     later_run.sweep(timedelta(0))
     (left,) = later_run.unused_folders()
     assert later_run.is_empty() and values(spark.read.parquet(left), "id") == [1]
+    assert left in caplog.text
     with pytest.raises(PermissionError):
         Workspace(spark, str(tmp_path)).remove_own(Path(left).parent.name)
 
@@ -141,3 +143,30 @@ def test_an_upgrade_gives_defaults_to_old_rows_only_and_keeps_other_columns(spar
         assert [(row["is_pre_failure"], row["fail_probability"], row["site"]) for row in rows] == expected
         assert values(metrics.read().where("is_pre_failure = 0"), "id") == [1]
         metrics.compact()
+
+
+def test_a_week_old_row_reads_none_of_the_days_between(spark, table):
+    table.append(hours(spark, *range(0, 169, 6)))
+    between = table.read(at(hours=12), at(hours=150)).inputFiles()
+    late = hours(spark, 0, 1, 168, 169, note="late")
+    assert between and not set(between) & set(table.read_spans(table.spans_of(late)).inputFiles())
+    table.append_new(late, ["id"])
+    assert values(table.read().where("note = 'late'"), "id") == [1, 169]
+
+
+def test_scattered_times_are_all_within_a_few_spans(spark, table):
+    scattered = hours(spark, *(number**2 for number in range(30)))
+    table.append(scattered)
+    spans = table.spans_of(scattered)
+    assert len(spans) == table_module.MAX_SPANS and table.read_spans(spans).count() == 30
+
+
+def test_later_rows_of_a_key_replace_the_earlier_ones_before_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_PER_COMPACTION", 3)
+    keyed, expected = Table(spark, str(tmp_path), SCHEMA, key="note"), {}
+    for note, numbers in [("a", [1, 2]), ("b", [3]), ("a", [4]), ("b", [5, 6]), ("c", [7])]:
+        keyed.append(hours(spark, *numbers, note=note))
+        expected[note] = numbers
+        assert values(keyed.read(), "id") == sorted(sum(expected.values(), []))
+    assert values(keyed.read_keys(hours(spark, 0, note="b").select("note")), "id") == [5, 6]
+    assert len({Path(name).parent for name in keyed.read().inputFiles()}) == 3

@@ -1,8 +1,10 @@
+import pytest
+
 from gaugeline.jobs import maintenance
 from gaugeline.ml import features
 from gaugeline.operators import telemetry
 from tests.builders import message, numbered, service
-from tests.support import at, frame, records, values
+from tests.support import at, frame, records, tuples, values
 
 
 def delivered_twice(spark, rows):
@@ -66,3 +68,22 @@ def test_a_service_moves_only_the_device_that_it_creates(spark, tmp_path):
             (3.0, True, "OK", 0.0),
             (5.0, True, "OK", 0.0),
         ]
+
+
+def test_instability_is_the_product_of_two_population_deviations(spark):
+    rows = [message(0), message(1, air_temp=302.0, proc_temp=316.0, torque=48.0, vibration=0.25)]
+    vectors = features.model_feature_vectors(delivered_twice(spark, rows))
+    assert values(vectors, "thermal_instability", "msg_id") == pytest.approx([0, 3 * 2])
+    assert values(vectors, "mechanical_instability", "msg_id") == pytest.approx([0, 0.1 * 4])
+
+
+def test_sessions_are_episodes_however_they_interleave_and_services_cut_only_the_rest(spark, either_plan):
+    rows = [service(0), message(1, session_id="s"), message(2, session_id="t"), service(3, session_id="t"), message(4)]
+    rows += [message(5, session_id="s", failure_type="HDF"), message(6), service(7), service(8), message(9)]
+    columns = "episode_no", "session_id", "readings", "ended_at", "first_failure_at", "repaired_by", "repaired_at"
+    assert tuples(telemetry.session_episodes(delivered_twice(spark, [*rows, service(0, "B")])), *columns) == [
+        (0, "s", 2, at(seconds=5), at(seconds=5), "new_session", at(seconds=2)),
+        (1, "t", 1, at(seconds=2), None, "service", at(seconds=3)),
+        (2, None, 2, at(seconds=6), None, "service", at(seconds=7)),
+        (3, None, 1, at(seconds=9), None, None, None),
+    ]

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -5,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.jobs.training import export_training_set
-from gaugeline.ml import evaluation, features, splits, training_sets
+from gaugeline.ml import drift, evaluation, features, splits, training_sets
 from gaugeline.plans.learning import queries
 from gaugeline.sources.csv_sets import read_csv
-from tests.builders import rig_run
+from tests.builders import numbered, reading, rig_run
 from tests.support import assert_same_rows, frame, records, tiny_slices, values, write_input
 
 PREDICTIONS = "label int, prediction int, probability double"
@@ -102,3 +103,13 @@ def test_errors_fall_into_buckets_that_exclude_their_upper_edge(spark):
 def test_the_summary_copes_with_too_few_rows(spark, count, expected):
     (summary,) = records(training_sets.rul_summary(spark.range(count).select(F.col("id").alias("rul_seconds"))))
     assert list(summary.values()) == expected
+
+
+def test_drift_compares_shares_between_exact_deciles(spark, either_plan):
+    rig = [{**row, "torque": row["step"] + 1.0} for row in rig_run(1, range(10))]
+    fleet = numbered(reading(0, torque=torque, rpm=None) for torque in (1.0, 0.5, 9.5, 11.0, None))
+    report = drift.daily_drift(frame(spark, "sensor_runs", rig + rig[:3]), frame(spark, "hvac_metrics", fleet))
+    by_sensor = {row["sensor"]: list(row.values())[2:] for row in records(report)}
+    index = 2 * 0.4 * math.log(5) + 8 * (0.0001 - 0.1) * math.log(0.001)
+    assert by_sensor["torque"] == pytest.approx([4, 5.5, 5.5, 0.5, index])
+    assert by_sensor["air_temp"] == [5, 300, 300, 0, 0] and "rpm" not in by_sensor
