@@ -24,8 +24,8 @@ def thread_turns(turns: DataFrame) -> DataFrame:
 
     Every row is a message, repeated ones too. Null turns come last, and role and text order equal turns.
     """
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text"))))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
+    numbered = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
@@ -54,19 +54,20 @@ def format_reply_trees(
     )
     best = messages.groupBy(node("message_id").alias("node")).agg(F.max(fields).alias("message"))
     nodes = checkpointed(best.select("node", "message.*"))
-    *jumps, climbed = _climb(nodes)
-    leaves = _ranked_leaves(nodes, climbed)
+    jumps, arrived = _climb(nodes)
+    leaves = _ranked_leaves(nodes, arrived)
     chosen = leaves if paths_per_tree is None else leaves.where(F.col("rank") <= paths_per_tree)
     path = F.struct("node.conv_id", F.col("node.message_id").alias("leaf_id"), "rank", "score").alias("path")
-    members = reduce(_with_ancestors, jumps, chosen.select(path, "node", F.col("length").alias("depth")))
+    ends = checkpointed(chosen.select(path, "node", F.col("length").alias("depth")))
+    members = reduce(_with_ancestors, reversed(jumps), ends)
     return _formatted(members.join(nodes, "node"), trained_roles)
 
 
 def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation, as they were before escaping."""
     pattern = F.lit(rf"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n")
-    roles, texts = (F.regexp_extract_all(formatted, pattern, F.lit(group)) for group in (1, 2))
-    return F.zip_with(roles, texts, lambda role, text: F.struct(unescaped(role).alias("role"), unescaped(text).alias("text")))
+    roles, texts = (F.transform(F.regexp_extract_all(formatted, pattern, F.lit(group)), unescaped) for group in (1, 2))
+    return F.zip_with(roles, texts, lambda role, text: F.struct(role.alias("role"), text.alias("text")))
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
@@ -82,38 +83,38 @@ def _replaced(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return reduce(lambda result, pair: F.replace(result, *map(F.lit, pair)), pairs, text)
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """For each node, the ``length`` and ``total`` score of the way up to an ``ancestor`` 1, 2, 4, ... steps above.
+def _climb(nodes: DataFrame) -> tuple[list[tuple[int, DataFrame]], DataFrame]:
+    """Each node's ``ancestor`` 1, 2, 4, ... steps above, and the ``length`` and ``total`` score of its whole path.
 
-    Each self-join doubles the way, until it passes the root and ``ancestor`` is null. Depths have no gaps, so a round
+    Each self-join doubles the way of the nodes that haven't passed their root yet. Depths have no gaps, so a round
     in which no node arrives leaves only circles.
     """
     start = F.col("parent").alias("ancestor"), F.lit(1).cast("long").alias("length"), F.col("score").alias("total")
-    levels, n_climbing = [nodes.select("node", *start)], None
-    while (count := levels[-1].where(F.col("ancestor").isNotNull()).count()) not in (0, n_climbing):
-        above = levels[-1].select(F.col("node").alias("via"), F.struct("ancestor", "length", "total").alias("above"))
-        # A node that has arrived looks itself up, since null keys would all meet in one task.
-        joined = levels[-1].join(above, F.coalesce("ancestor", "node") == F.col("via"), "left")
-        further = F.when(F.col("ancestor").isNotNull(), F.col("above"))
-        sums = ((F.col(name) + F.coalesce(further[name], F.lit(0))).alias(name) for name in ("length", "total"))
-        levels.append(checkpointed(joined.select("node", further["ancestor"].alias("ancestor"), *sums)))
-        n_climbing = count
-    return levels
-
-
-def _ranked_leaves(nodes: DataFrame, climbed: DataFrame) -> DataFrame:
+    level, below_root = nodes.select("node", *start), F.col("ancestor").isNotNull()
+    jumps, arrived, n_climbing = [], level.where(~below_root), None
+    while (count := (climbing := level.where(below_root)).count()) not in (0, n_climbing):
+        jumps.append((2 ** len(jumps), climbing.select("node", "ancestor")))
+        way = F.struct("ancestor", "length", "total").alias("above")
+        joined = climbing.join(arrived.union(climbing).select(F.col("node").alias("ancestor"), way), "ancestor", "left")
+        sums = ((F.col(name) + F.zeroifnull(f"above.{name}")).alias(name) for name in ("length", "total"))
+        level = checkpointed(joined.select("node", "above.ancestor", *sums))
+        arrived, n_climbing = arrived.union(level.where(~below_root)), count
+    return jumps, arrived
+
+
+def _ranked_leaves(nodes: DataFrame, arrived: DataFrame) -> DataFrame:
     answered = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = climbed.where(F.col("ancestor").isNull()).join(answered, "node", "left_anti")
+    leaves = arrived.join(answered, "node", "left_anti")
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("length"), "node")
-    return leaves.withColumn("score", F.col("total") / F.col("length")).withColumn("rank", F.row_number().over(best_first))
+    scored = leaves.withColumn("score", F.col("total") / F.col("length"))
+    return scored.withColumn("rank", F.row_number().over(best_first))
 
 
-def _with_ancestors(members: DataFrame, level: DataFrame) -> DataFrame:
-    """Double what is known of each path: every member brings its ancestor at this level's distance."""
-    joined = members.join(level.where(F.col("ancestor").isNotNull()), "node", "left")
-    ancestor = F.struct(F.col("ancestor").alias("node"), (F.col("depth") - F.col("length")).alias("depth"))
-    both = joined.select("path", F.inline(F.array(F.struct("node", "depth"), ancestor)))
-    return both.where(F.col("node").isNotNull())
+def _with_ancestors(members: DataFrame, jump: tuple[int, DataFrame]) -> DataFrame:
+    """Fill in the paths: every member that is deep enough brings its ancestor at the jump's distance."""
+    distance, ancestors = jump
+    deep = members.where(F.col("depth") > distance).join(ancestors, "node")
+    return members.union(checkpointed(deep.select("path", "ancestor", F.col("depth") - distance)))
 
 
 def _formatted(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:

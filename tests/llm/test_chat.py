@@ -36,7 +36,8 @@ def test_the_best_paths_equal_those_of_a_plain_walk(spark, many_partitions, path
         whole.sort(key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]))
         expected += whole[:paths_per_tree]
     formatted = read_back(chat.format_reply_trees(table(spark, MESSAGES, rows), paths_per_tree))
-    assert [[int(turn["text"]) for turn in turns] for turns in values(formatted, "turns", "conv_id", "rank")] == expected
+    found = values(formatted, "turns", "conv_id", "rank")
+    assert [[int(turn["text"]) for turn in turns] for turns in found] == expected
 
 
 def test_orphans_circles_copies_and_nulls_have_defined_paths(spark):
@@ -44,7 +45,7 @@ def test_orphans_circles_copies_and_nulls_have_defined_paths(spark):
     circle = [(2, 1, 2, "user", "x", 0.0), (2, 2, 1, "user", "y", 0.0), (2, 3, 2, "user", "z", 0.0)]
     messages = table(spark, MESSAGES, [*orphan, *circle, (None,) * 6]).withColumn("node", F.lit("mine"))
     found = {row["conv_id"]: row["turns"] for row in records(read_back(chat.format_reply_trees(messages)))}
-    assert found == {1: [{"role": "user", "text": "a"}, {"role": "user", "text": "b"}], None: [{"role": "", "text": ""}]}
+    assert found == {1: [{"role": "user", "text": text} for text in "ab"], None: [{"role": "", "text": ""}]}
 
 
 def test_the_template_marks_turns_and_masks_only_the_answers(spark):
