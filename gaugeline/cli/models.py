@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.cli.options import INPUT, OUTPUT, Commands, option
 from gaugeline.jobs import training
 from gaugeline.ml import training_sets
-from gaugeline.ml.boosting import PAST_THE_PEAK, WHEN_GAINS_FADE, Stopping
+from gaugeline.ml.boosting import Boosting
 from gaugeline.sources.inputs import read_paths
 
 commands = Commands()
@@ -23,6 +24,10 @@ TRAINING_SETS = {
 BOOSTED_TRAINERS = {
     "prefailure": (training.train_prefailure_classifier, training.PREFAILURE_BOOSTING),
     "short-horizon": (training.train_short_horizon_classifier, training.SHORT_HORIZON_BOOSTING),
+    "short-horizon-by-product": (
+        partial(training.train_short_horizon_classifier, by_product=True),
+        training.SHORT_HORIZON_BOOSTING,
+    ),
     "remaining-life": (training.train_rul_regressor, training.RUL_BOOSTING),
 }
 
@@ -31,6 +36,7 @@ TRAINING = (
     OUTPUT,
     option("--trees", "the most trees to grow", type=int, dest="max_trees"),
     option("--depth", "the greatest depth of a tree", type=int, dest="max_depth"),
+    option("--patience", "rounds without gain after which a classifier stops", type=int, default=Boosting.patience),
 )
 
 
@@ -40,18 +46,12 @@ def _export_set(spark: SparkSession, args: Namespace) -> None:
     training.export_training_set(read_paths(spark, args.input, "sensor_runs"), TRAINING_SETS[args.kind], args.output)
 
 
-@commands.add(
-    "train",
-    option("kind", "the model to train", choices=[*BOOSTED_TRAINERS, "failure-type"]),
-    *TRAINING,
-    option("--patience", "boosted trees without a gain before stopping", type=int, default=WHEN_GAINS_FADE.patience),
-    option("--min-gain", "the rise in held-out quality that is a gain", type=float, default=WHEN_GAINS_FADE.min_gain),
-)
+@commands.add("train", option("kind", "the model to train", choices=[*BOOSTED_TRAINERS, "failure-type"]), *TRAINING)
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save a model."""
     if args.kind in BOOSTED_TRAINERS:
         trainer, defaults = BOOSTED_TRAINERS[args.kind]
-        boosting = replace(defaults, stopping=Stopping(args.patience, args.min_gain), **_size(args))
+        boosting = replace(defaults, patience=args.patience, **_size(args))
         trained = trainer(spark, args.input, args.output, boosting)
     else:
         trained = training.train_failure_type_forest(spark, args.input, args.output, **_size(args))
@@ -60,15 +60,11 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         report.show(truncate=False)
 
 
-@commands.add(
-    "trace-training",
-    *TRAINING,
-    option("--patience", "trees without a gain before stopping", type=int, default=PAST_THE_PEAK.patience),
-)
+@commands.add("trace-training", *TRAINING)
 def _trace_training(spark: SparkSession, args: Namespace) -> None:
     """Train the pre-failure model, print its test ROC-AUC after every tree and save it at its best."""
-    boosting = replace(training.PREFAILURE_BOOSTING, **_size(args))
-    training.trace_early_stopping(spark, args.input, args.output, boosting, args.patience).show(boosting.max_trees)
+    boosting = replace(training.PREFAILURE_BOOSTING, patience=args.patience, **_size(args))
+    training.trace_early_stopping(spark, args.input, args.output, boosting).show(boosting.max_trees)
 
 
 @commands.add("rescore", INPUT, OUTPUT, option("--model", "a saved pre-failure model", required=True))

@@ -50,6 +50,10 @@ SHORT_HORIZON_FEATURES = (
     *("uptime_norm", "buffer_fill_ratio", "hdf_margin", "pwf_margin"),
     *(f"{signal}_{statistic}" for signal in SHORT_HORIZON_SIGNALS for statistic in DRIFT_STATISTICS),
 )
+SHORT_HORIZON_PRODUCT_FEATURES = (
+    "product_type_enc",
+    *(name for name in SHORT_HORIZON_FEATURES if name != "buffer_fill_ratio"),
+)
 RUL_SIGNALS = ("air_temp", "proc_temp", "rpm", "torque", "tool_wear", "vibration", "delta_temp", "power_w")
 RUL_FEATURES = (
     *("product_type_enc", "step_norm", "hdf_margin", "pwf_margin", "osf_margin", "twf_margin"),

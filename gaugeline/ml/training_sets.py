@@ -99,7 +99,12 @@ FAILURE_SET = TrainingSet(
 )
 SHORT_HORIZON_SET = TrainingSet(
     short_horizon_set,
-    {**_LABELLED, "label": "int", **dict.fromkeys((*features.SHORT_HORIZON_SIGNALS, "buffer_fill_ratio"), "double")},
+    {
+        **_LABELLED,
+        "label": "int",
+        "product_type": "string",
+        **dict.fromkeys((*features.SHORT_HORIZON_SIGNALS, "buffer_fill_ratio"), "double"),
+    },
     "label",
 )
 RUL_SET = TrainingSet(
