@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from gaugeline.cli import batch, models, streams
+from gaugeline.cli.options import Command
 from gaugeline.session import build_session
 
 COMMANDS = {**batch.commands, **streams.commands, **models.commands}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("gaugeline", __doc__, COMMANDS, arguments)
+
+
+def run_command(program: str, purpose: str, commands: Mapping[str, Command], arguments: Sequence[str] | None) -> None:
     """Run one command, and show the first rows of its result if it has one."""
-    parser = argparse.ArgumentParser(prog="gaugeline", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in COMMANDS.items():
+    for name, command in commands.items():
         texts = {"help": command.handler.__doc__, "description": command.handler.__doc__, "epilog": command.epilog}
         subparser = subparsers.add_parser(name, formatter_class=argparse.RawDescriptionHelpFormatter, **texts)
         for flag, details in command.options:
@@ -26,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugeline").setLevel(logging.INFO)
     try:
-        result = COMMANDS[args.command].handler(build_session(f"gaugeline {args.command}"), args)
+        result = commands[args.command].handler(build_session(f"{program} {args.command}"), args)
     except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
     if result is not None:

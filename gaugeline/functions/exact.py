@@ -78,7 +78,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def round_ratio(
-    numerator: Figure | Column, denominator: Figure | Column | int, digits: int, *, half_even: bool, percent: bool = False
+    numerator: Figure | Column,
+    denominator: Figure | Column | int,
+    digits: int,
+    *,
+    half_even: bool,
+    percent: bool = False,
 ) -> Column:
     """The exact quotient, in percent if asked, rounded to ``digits`` decimals; null for a zero denominator.
 

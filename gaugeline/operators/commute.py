@@ -177,7 +177,8 @@ def day_reviews(trips: DataFrame, span: timedelta = PROFILE_SPAN, zone: str = LO
     A trip's usual time is the mean of its hour on the same weekday over the ``span`` before.
     """
     worst = F.min(F.struct((-F.col("travel_minutes")).alias("negated"), "created_at", "travel_minutes"))
-    timed = _on_local_days(trips, zone).withColumn("travel_minutes", F.explode(F.array_compact(F.array("travel_minutes"))))
+    if_readable = F.explode(F.array_compact(F.array("travel_minutes")))
+    timed = _on_local_days(trips, zone).withColumn("travel_minutes", if_readable)
     same_hour = Window.partitionBy("commute_id", "direction", "day_of_week", "local_hour")
     weeks_before = same_hour.orderBy(F.unix_date("local_date")).rangeBetween(-span.days, -1)
     hours = _per_hour(timed, "local_date", "day_of_week", worst=worst).withColumns(

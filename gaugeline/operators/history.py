@@ -130,7 +130,7 @@ class History:
 
         summaries = (a.summarise(a.value, self._position).alias(name) for name, a in aggregates.items())
         slices = rows.where(self._heavy).groupBy(*self._keys, self._slice).agg(*summaries)
-        before = F.struct(*(a.fold(F.col(name)).over(self._earlier_slices).alias(name) for name, a in aggregates.items()))
+        before = F.struct(*(a.fold(F.col(n)).over(self._earlier_slices).alias(n) for n, a in aggregates.items()))
         merged = {name: a.merge(F.col("_before")[name], F.col(name)) for name, a in aggregates.items()}
         return self._handed_over(local, slices, before).withColumns(merged).drop("_before")
 

@@ -171,7 +171,8 @@ def session_episodes(messages: DataFrame) -> DataFrame:
         .where(F.col("episode_no") >= 0)
         .groupBy("device_id", "episode_no")
         .agg(F.max(F.when(~ended, F.col("summary"))).alias("summary"), F.min("repair").alias("repair"))
-        .selectExpr("device_id", "episode_no", "summary.*", "repair.kind AS repaired_by", "repair.server_ts AS repaired_at")
+        .select("device_id", "episode_no", "summary.*", "repair.kind", "repair.server_ts")
+        .withColumnsRenamed({"kind": "repaired_by", "server_ts": "repaired_at"})
     )
 
 

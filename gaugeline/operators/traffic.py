@@ -64,7 +64,8 @@ def recent_measurements(landed: DataFrame, count: int = 20) -> DataFrame:
 
 
 def _sums() -> dict[str, Column]:
-    return {"samples": F.count("*"), **split_sum("level_sum", F.col("congestion_text")), "levels": F.count("congestion")}
+    level_sums = split_sum("level_sum", F.col("congestion_text"))
+    return {"samples": F.count("*"), **level_sums, "levels": F.count("congestion")}
 
 
 def _percent(level_sum: Figure, levels: Column | int) -> Column:

@@ -11,6 +11,7 @@ compared AS (
     FROM trips LEFT JOIN usual USING (id))
 SELECT commute_id, local_date, direction, count(*) AS samples, avg(delay) AS avg_delay,
        first(local_hour ORDER BY hour_mean DESC, local_hour) AS rush_hour, max(minutes)::DOUBLE AS worst_minutes,
-       first(created_at ORDER BY minutes DESC, created_at) AS worst_at, avg(minutes - usual_minutes) AS minutes_over_usual
+       first(created_at ORDER BY minutes DESC, created_at) AS worst_at,
+       avg(minutes - usual_minutes) AS minutes_over_usual
 FROM compared
 GROUP BY ALL

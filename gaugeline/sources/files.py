@@ -21,6 +21,14 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every process."""
+        return self._fs.makeQualified(self._at("")).toUri().toString()
+
     def names(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is missing."""
         if not self.exists(name):

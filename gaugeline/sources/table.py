@@ -244,7 +244,7 @@ class Table:
         ]
 
     def _overlapping(self, spans: Sequence[Span]) -> list[Part]:
-        return [part for part in self._parts() if any(part.first <= last and part.last >= first for first, last in spans)]
+        return [part for part in self._parts() if any(part.first <= end and part.last >= start for start, end in spans)]
 
     def _compact_if_due(self) -> None:
         """Keep a stream from piling up folders. Only rows that a key's later rows can replace are rewritten twice."""

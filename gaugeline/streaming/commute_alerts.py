@@ -32,7 +32,9 @@ class CommuteAlerts(OrderedJob):
     identity: Mapping[str, str] = {"id": "bigint"}
     trip_columns = "commute_id bigint, created_at timestamp, travel_minutes double"
 
-    def __init__(self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE, lateness: timedelta = LATENESS):
+    def __init__(
+        self, spark: SparkSession, folder: str, rule: AlertRule = DEFAULT_RULE, lateness: timedelta = LATENESS
+    ):
         trip = ", ".join([*(f"{name} {data_type}" for name, data_type in self.identity.items()), self.trip_columns])
         super().__init__(spark, folder, trip, list(self.identity), "created_at", lateness)
         self._rule, self._order = rule, ("step", "created_at", *self.identity)

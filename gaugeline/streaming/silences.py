@@ -35,8 +35,10 @@ class DeviceSilences(StreamJob):
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         failing = (~is_service() & is_failure("failure_type")).eqNullSafe(True)
-        heard = {"online_since": "server_ts", "last_seen": "server_ts", "last_msg_id": "msg_id"}
-        messages = batch.select("device_id", failing.alias("was_failing"), *(F.col(old).alias(new) for new, old in heard.items()))
+        heard = F.col("server_ts")
+        messages = batch.withColumns(
+            {"online_since": heard, "last_seen": heard, "last_msg_id": F.col("msg_id"), "was_failing": failing}
+        )
         # No silence fits within one slot, so a device that sends any amount shrinks to one row per slot.
         with cached(_joined(messages.groupBy("device_id", floor_to("last_seen", self._patience)))) as new:
             earlier = self.stored.read_keys(new.select("device_id")).select(*new.columns)
@@ -44,18 +46,20 @@ class DeviceSilences(StreamJob):
 
     def silences(self, as_of: datetime) -> DataFrame:
         """The silences that have ended, and those that have begun by ``as_of``."""
-        return self.stored.read().where(F.col("back_at").isNotNull() | (F.col("offline_at") <= as_of)).drop("online_since")
+        has_begun = F.col("back_at").isNotNull() | (F.col("offline_at") <= as_of)
+        return self.stored.read().where(has_begun).drop("online_since")
 
     def _with_silences(self, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("device_id").orderBy("online_since")
         heard_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = stretches.withColumn("is_return", F.col("online_since") > shifted(heard_until, self._patience))
-        merged = _joined(marked.withColumn("returns", F.count_if("is_return").over(in_order)).groupBy("device_id", "returns"))
-        return merged.withColumns(
+        counted = marked.withColumn("returns", F.count_if("is_return").over(in_order))
+        return _joined(counted.groupBy("device_id", "returns")).withColumns(
             {"offline_at": shifted("last_seen", self._patience), "back_at": F.lead("online_since").over(in_order)}
         )
 
 
 def _joined(stretches: GroupedData) -> DataFrame:
     last = F.max(F.struct("last_seen", "last_msg_id", "was_failing")).alias("last")
-    return stretches.agg(F.min("online_since").alias("online_since"), last).select("device_id", "online_since", "last.*")
+    first = F.min("online_since").alias("online_since")
+    return stretches.agg(first, last).select("device_id", "online_since", "last.*")

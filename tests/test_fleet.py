@@ -90,7 +90,8 @@ def test_a_failure_just_after_the_range_makes_a_warning_true(spark):
 def test_recall_goes_by_the_first_piece_of_the_next_failure(spark):
     rows = [reading(0, fail_probability=0.5), reading(1, fail_probability=0.49), reading(2, failure_type="PWF,HDF")]
     rows += [reading(3), reading(4, failure_type="CLOG"), reading(5), reading(6, failure_type="odd")]
-    assert tuples(alarm_quality.recall_by_failure_mode(metrics(spark, rows))) == [("CLOG", 0, 1, 0.0), ("PWF", 1, 1, 0.5)]
+    recalls = alarm_quality.recall_by_failure_mode(metrics(spark, rows))
+    assert tuples(recalls) == [("CLOG", 0, 1, 0.0), ("PWF", 1, 1, 0.5)]
 
 
 @pytest.mark.parametrize("others", [0, 300])
@@ -115,7 +116,8 @@ def test_on_the_map_a_failure_outranks_the_severity(spark):
 
 def test_the_alert_panels_differ_in_their_bounds_and_in_unknown_devices(spark):
     rows = [reading(second, ml_score=0.5) for second in (-3 * 3600 - 1, -3 * 3600, -3600, 99, 99)]
-    rows += [reading(0, is_pre_failure=1), reading(0, ml_score=0.49, is_pre_failure=None), reading(1, "C", ml_score=1.0)]
+    rows += [reading(0, is_pre_failure=1), reading(0, ml_score=0.49, is_pre_failure=None)]
+    rows += [reading(1, "C", ml_score=1.0)]
     alerts = metrics(spark, rows).where(fleet.is_alert())
     status = frame(spark, "hvac_device_status", [{"device_id": "A"}, {"device_id": "B"}])
     assert tuples(fleet.alert_counts(status, alerts, at())) == [("A", 3), ("B", 0)]

@@ -188,7 +188,8 @@ def test_the_current_travel_time_is_the_newest_even_if_it_is_unreadable(spark):
 
 
 def test_a_profile_week_begins_at_local_midnight_and_skips_unreadable_values(spark):
-    rows = [trip(march(21, 23), 30, 3), trip(march(23, 23), 99), trip(march(24, 0), 10, None), trip(march(24, 0), "21", 4)]
+    rows = [trip(march(21, 23), 30, 3), trip(march(23, 23), 99)]
+    rows += [trip(march(24, 0), 10, None), trip(march(24, 0), "21", 4)]
     profile = tuples(commute.weekly_profile(trips(spark, rows)).drop("commute_id", "direction"))
     assert profile == [(date(2025, 3, 17), 5, 23, 30.0, 3.0), (date(2025, 3, 24), 1, 0, 15.5, 4.0)]
 

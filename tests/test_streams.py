@@ -256,7 +256,8 @@ def test_a_message_from_the_future_deletes_nothing_live_or_in_a_replay(spark, tm
 
 def test_by_default_late_messages_are_waited_for_and_later_ones_counted(spark, tmp_path):
     high = {"ml_score": 0.9}
-    rows = numbered([message(0, **high), message(10, **high), message(15), message(20, **high), message(-900)], "msg_id")
+    rows = [message(0, **high), message(10, **high), message(15), message(20, **high), message(-900)]
+    rows = numbered(rows, "msg_id")
     feed = Feed(spark, tmp_path, "hvac_telemetry")
     feed.add([rows[0], rows[1], rows[3]])
     job = MessageConsumer(spark, feed.output).run(feed.add([rows[2], rows[4]])).finish()
@@ -323,9 +324,10 @@ def test_routed_trips_carry_on_their_own_commutes_breach(spark, tmp_path):
         return json.dumps({"nazwa": route, "czas_min": minutes})
 
     history = [(7, "North", -50, 30), (9, "North", -40, 10), (8, "South", -50, 30), (8, "South", -40, 10)]
-    rows = ({"commute_id": key, "created_at": at(seconds=s), "payload": payload(name, n)} for key, name, s, n in history)
+    rows = ({"commute_id": key, "created_at": at(seconds=s), "payload": payload(way, n)} for key, way, s, n in history)
     earlier, feed = frame(spark, "commute_events", numbered(rows)), Feed(spark, tmp_path, "topic_messages")
-    sent = [record(5 * n, payload(name, 26), "commute_events") for n, name in enumerate(["North", "South", "North", "East", 7])]
+    routes = ["North", "South", "North", "East", 7]
+    sent = [record(5 * n, payload(route, 26), "commute_events") for n, route in enumerate(routes)]
     for batch in (sent[:2], sent):
         job = RoutedCommuteAlerts(spark, feed.output, earlier, lateness=NO_WAIT).run(feed.add(batch))
     assert tuples(job.result(), "msg_offset", "route", "commute_id", "alert_state", "breach_since") == [
@@ -337,4 +339,5 @@ def test_routed_trips_carry_on_their_own_commutes_breach(spark, tmp_path):
     ]
     given = frame(spark, "route string, commute_id bigint", [{"route": "East", "commute_id": 1}])
     mapped = RoutedCommuteAlerts(spark, str(tmp_path / "mapped"), earlier, given).run(feed.stream())
-    assert tuples(mapped.events.read(), "msg_offset", "commute_id") == [(15, 1)] and mapped.unassigned.read().count() == 4
+    assert tuples(mapped.events.read(), "msg_offset", "commute_id") == [(15, 1)]
+    assert mapped.unassigned.read().count() == 4
