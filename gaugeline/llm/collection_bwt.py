@@ -37,7 +37,7 @@ class _Column(NamedTuple):
 @contextmanager
 def round_files(folder: str) -> Iterator[FileSystem]:
     """A fresh subfolder of ``folder`` for one task attempt, removed when the attempt is over."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     own = f"{root}/{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
@@ -75,7 +75,9 @@ def suffix_array(
     return _suffix_offsets(rows.astype(np.uint8), ends), rows[len(strings) :] >> 8
 
 
-def _merged(old: pa.NativeFile, column: _Column, symbols: np.ndarray, starts: range) -> Iterator[tuple[np.ndarray, ...]]:
+def _merged(
+    old: pa.NativeFile, column: _Column, symbols: np.ndarray, starts: range
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The old file's rows with the column put in, chunk by chunk, and where in each chunk the new rows stand."""
     new_rows = column.shared_with_previous << 8 | symbols
     for start in starts:

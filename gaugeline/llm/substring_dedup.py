@@ -6,40 +6,59 @@ longest text has bytes. So texts are first cut into short pieces that can be ind
 1. A window's *anchor* is its substring of least hash. Equal windows have equal anchors. Consecutive windows with the
    same anchor form a *piece*, which is less than two windows long.
 2. Anchors are counted over the corpus. A piece whose anchor occurs once can repeat nothing and need not travel.
-3. The other pieces are grouped by anchor. Identical ones are reduced to the earliest before the shuffle, and
-   crowded groups are cut again around longer anchors.
-4. Groups with several pieces are indexed by ``collection_bwt``. Neighbouring suffixes that share a whole window are
-   its occurrences, and the earliest of them is *fresh*.
+3. The other pieces are grouped by anchor, and identical ones are reduced to the earliest before the shuffle. Windows
+   that have the anchor at nearly the same offset share a longer *core*, by which crowded groups are split.
+4. In each shard, the pieces that share a core are indexed by ``collection_bwt``. Neighbouring suffixes that share a
+   whole window are its occurrences, and the earliest of them is *fresh*.
 
 A window that is not fresh is a repeat. Hashes only route the pieces; windows are compared by their bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import ranges, runs, whole_groups
 from gaugeline.llm.collection_bwt import round_files, suffix_array
-from gaugeline.llm.frames import attach, keyed_texts, stored, unused_name
+from gaugeline.llm.frames import attach, broadcast_if_small, keyed_texts, stored, unused_name
 from gaugeline.llm.text import whole_text
-from gaugeline.operators.lookup import lookup
 from gaugeline.session import run_folder
+from gaugeline.sources.files import Folder
 
 HASH_WIDTH = 8
 POSITION_BITS = 18
-PIECES_PER_SHARD = 1 << 13
+PIECES_PER_SHARD = 1 << 15
+SPLIT_WAYS = 4
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _RESULT = "struct<n_bytes: long, n_removed: long, removed_spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
+class _Pieces(NamedTuple):
+    """Pieces of a batch's bytes. A piece's first window has the anchor at offset ``lead``; ``owner`` is its row."""
+
+    key: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    lead: np.ndarray
+    owner: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> _Pieces:
+        return _Pieces(*(field[wanted] for field in self))
+
+
+_Cutter = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Iterator[_Pieces]]
+
+
 def remove_repeats(docs: DataFrame, window: int = 100, max_group: int = 256) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``removed_spans`` (in bytes, end exclusive), ``kept`` and ``kept_text``.
 
@@ -54,22 +73,15 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_group: int = 256) ->
     """
     if not HASH_WIDTH <= window <= 1 << (POSITION_BITS - 1):
         raise ValueError(f"A window has from {HASH_WIDTH} to {1 << (POSITION_BITS - 1)} bytes.")
-    anchor_widths = sorted({max(width, HASH_WIDTH) for width in (window // 3, 3 * window // 4, window)})
-    data = F.make_valid_utf8(whole_text()).cast("binary")
+    span = 1 << (min(2 * window // 3, window - HASH_WIDTH + 1).bit_length() - 1)
+    data, name = F.make_valid_utf8(whole_text()).cast("binary"), unused_name()
     texts = keyed_texts(docs).select("document", F.lit(0).alias("start"), data.alias("data"))
-    lone = stored(_lone_pieces(texts, window, anchor_widths[0]), "lone-pieces")
-    remaining, fresh = texts.join(lone.select("document", F.col("runs.start").alias("skip")), "document", "left"), [lone]
-    for width in anchor_widths:
-        pieces = stored(_distinct_pieces(remaining, window, width), "distinct-pieces")
-        sized = lookup(pieces, pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces")), ["anchor"])
-        crowded = (F.col("n_pieces") > max_group) & F.lit(width < window)
-        fresh.append(stored(_fresh_runs(sized.where(~crowded), window), "fresh-windows"))
-        remaining = stored(sized.where(crowded).select(*texts.columns), "crowded-pieces")
-        if remaining.isEmpty():
-            break
-
-    name = unused_name()
-    gathered = reduce(DataFrame.unionByName, fresh).groupBy("document").agg(F.flatten(F.collect_list("runs")).alias(name))
+    at_anchors = partial(_cut_at_anchors, window=window, span=span)
+    lone = stored(_lone_pieces(_cut(texts, at_anchors)), "lone-pieces")
+    marked = texts.join(lone.select("document", F.col("runs.start").alias("skip")), "document", "left")
+    pieces = _in_small_groups(_cut(marked, at_anchors, window), window, span, max_group)
+    fresh = lone.unionByName(stored(_fresh_runs(pieces, window, span), "fresh-windows"))
+    gathered = fresh.groupBy("document").agg(F.flatten(F.collect_list("runs")).alias(name))
 
     @F.arrow_udf(_RESULT)
     def cut_out(texts: pa.Array, fresh_runs: pa.Array) -> pa.Array:
@@ -80,11 +92,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_group: int = 256) ->
     return cleaned.withColumns({**results, "kept_text": F.make_valid_utf8(results["kept"].cast("string"))}).drop(name)
 
 
-def _pieces(texts: DataFrame, window: int, width: int, with_data: bool) -> DataFrame:
-    """Each piece's ``anchor``, and the ``start`` and ``count`` of its windows; none for the starts in ``skip``."""
-    schema = f"document {texts.schema['document'].dataType.simpleString()}, anchor long, start int, count int"
-    cut = partial(_cut_batches, window=window, width=width, with_data=with_data)
-    return texts.mapInArrow(cut, f"{schema}, data binary" if with_data else schema)
+def _cut(rows: DataFrame, cutter: _Cutter, window: int | None = None) -> DataFrame:
+    """Each piece's ``key`` and the ``start`` and ``count`` of its windows; given ``window``, also its bytes."""
+    schema = f"document {rows.schema['document'].dataType.simpleString()}, start int, count int, key long"
+    cut = partial(_cut_batches, cutter=cutter, window=window)
+    return rows.mapInArrow(cut, f"{schema}, lead int, data binary" if window else schema)
 
 
 def _per_document(window_runs: DataFrame) -> DataFrame:
@@ -92,85 +104,119 @@ def _per_document(window_runs: DataFrame) -> DataFrame:
     return window_runs.select("document", "start", "count").repartition("document").groupBy("document").agg(listed)
 
 
-def _lone_pieces(texts: DataFrame, window: int, width: int) -> DataFrame:
-    fields = ("doc_id", "digest", "start", "count")
-    pieces = _pieces(texts, window, width, with_data=False).select("*", "document.*")
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n_pieces"), *(F.first(f).alias(f) for f in fields))
+def _lone_pieces(pieces: DataFrame) -> DataFrame:
+    firsts = (F.first(field).alias(field) for field in ("doc_id", "digest", "start", "count"))
+    anchors = pieces.select("*", "document.*").groupBy("key").agg(F.count("*").alias("n_pieces"), *firsts)
     return _per_document(anchors.where(F.col("n_pieces") == 1).withColumn("document", F.struct("doc_id", "digest")))
 
 
-def _distinct_pieces(texts: DataFrame, window: int, width: int) -> DataFrame:
-    earliest = F.min(F.struct("document", "start")).alias("earliest")
-    pieces = _pieces(texts, window, width, with_data=True).groupBy("anchor", "count", "data").agg(earliest)
-    return pieces.select("anchor", "earliest.*", "count", "data")
+def _in_small_groups(pieces: DataFrame, window: int, span: int, max_group: int) -> DataFrame:
+    """The earliest of identical pieces, split until no key is crowded. At a span of 1, a core is a whole window."""
+    earliest, settled = F.min(F.struct("document", "start")).alias("earliest"), []
+    while True:
+        distinct = pieces.groupBy("key", "count", "lead", "data").agg(earliest).select("*", "earliest.*")
+        distinct = stored(distinct.drop("earliest"), "distinct-pieces")
+        crowded = broadcast_if_small(distinct.groupBy("key").count().where(F.col("count") > max_group))
+        if span == 1 or crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, distinct)
+        settled.append(distinct.join(crowded, "key", "left_anti"))
+        span = max(span // SPLIT_WAYS, 1)
+        at_cores = partial(_cut_at_cores, window=window, span=span)
+        pieces = _cut(distinct.join(crowded, "key", "left_semi"), at_cores, window)
 
 
-def _fresh_runs(pieces: DataFrame, window: int) -> DataFrame:
-    """The windows of a piece have their anchor at different offsets, so a piece alone in its group is all fresh."""
-    alone = pieces.where(F.col("n_pieces") == 1).select("document", "start", "count")
-    shards = pieces.where(F.col("n_pieces") > 1).repartition("anchor").sortWithinPartitions("anchor", "document", "start")
-    search = partial(_search_shards, window=window, folder=run_folder(pieces.sparkSession, "transform-rounds"))
-    return _per_document(alone.unionByName(shards.mapInArrow(search, alone.schema)))
+def _fresh_runs(pieces: DataFrame, window: int, span: int) -> DataFrame:
+    shards = pieces.repartition("key").sortWithinPartitions("key", "document", "start")
+    folder = Folder(pieces.sparkSession, run_folder(pieces.sparkSession, "transform-rounds")).uri()
+    search = partial(_search_shards, window=window, span=max(span // SPLIT_WAYS, 1), folder=folder)
+    return _per_document(shards.mapInArrow(search, pieces.select("document", "start", "count").schema))
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], window: int, folder: str) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch], window: int, span: int, folder: str) -> Iterator[pa.RecordBatch]:
     with round_files(folder) as files:
-        for pieces in whole_groups(batches, ["anchor"], PIECES_PER_SHARD):
-            data, bounds = _bytes_of(pieces["data"])
-            suffixes, shared = suffix_array(data, bounds, files)
-            # Pieces of one anchor lie in corpus order, so the least offset is the earliest occurrence.
-            fresh = np.zeros(len(data), bool)
-            fresh[np.minimum.reduceat(suffixes, np.flatnonzero(shared < window))] = True
-            fresh[(bounds[1:, None] - np.arange(1, window)).ravel()] = False
-            starts, ends = runs(fresh)
-            owners = np.searchsorted(bounds, starts, side="right") - 1
-            found = {
-                "document": pieces["document"].take(owners),
-                "start": (pieces["start"].to_numpy()[owners] + starts - bounds[owners]).astype(np.int32),
-                "count": (ends - starts).astype(np.int32),
-            }
-            yield pa.record_batch(found)
-
-
-def _cut_batches(batches: Iterator[pa.RecordBatch], window: int, width: int, with_data: bool) -> Iterator[pa.RecordBatch]:
-    for texts in batches:
-        data, bounds = _bytes_of(texts["data"])
-        skipped = np.zeros(len(data), bool)
-        if "skip" in texts.column_names:
-            skipped[bounds[texts["skip"].value_parent_indices()] + texts["skip"].flatten().to_numpy()] = True
-        for anchors, starts, counts, owners in _anchored_runs(data, bounds, window, width):
-            anchors, starts, counts, owners = (field[~skipped[starts]] for field in (anchors, starts, counts, owners))
-            pieces = {
-                "document": texts["document"].take(owners),
-                "anchor": anchors,
-                "start": (texts["start"].to_numpy()[owners] + starts - bounds[owners]).astype(np.int32),
-                "count": counts.astype(np.int32),
-            }
-            if with_data:
-                pieces["data"] = _binary_array(data[ranges(starts, counts + window - 1)], counts + window - 1)
-            yield pa.record_batch(pieces)
-
-
-def _anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The anchor, first offset, length and text of each run of windows that share an anchor, a stretch at a time."""
-    stride = (1 << POSITION_BITS) - window
+        for pieces in whole_groups(batches, ["key"], PIECES_PER_SHARD):
+            (cores,) = _cut_at_cores(pieces, *_bytes_of(pieces["data"]), window, span)
+            _, which, occurrences = np.unique(cores.key, return_inverse=True, return_counts=True)
+            related = np.bincount(cores.owner[occurrences[which] > 1], minlength=len(pieces)) > 0
+            # The windows of one piece have their anchor at different offsets, so they never repeat each other.
+            yield pieces.filter(~related).select(["document", "start", "count"])
+            if related.any():
+                yield _first_occurrences(pieces.filter(related), window, files)
+
+
+def _first_occurrences(pieces: pa.RecordBatch, window: int, files: FileSystem) -> pa.RecordBatch:
+    data, bounds = _bytes_of(pieces["data"])
+    suffixes, shared = suffix_array(data, bounds, files)
+    # Pieces of one key lie in corpus order, so the least offset is the earliest occurrence.
+    fresh = np.zeros(len(data), bool)
+    fresh[np.minimum.reduceat(suffixes, np.flatnonzero(shared < window))] = True
+    fresh[(bounds[1:, None] - np.arange(1, window)).ravel()] = False
+    starts, ends = runs(fresh)
+    owners = np.searchsorted(bounds, starts, side="right") - 1
+    return pa.record_batch(_placed(pieces, bounds, owners, starts, ends - starts))
+
+
+def _placed(
+    rows: pa.RecordBatch, bounds: np.ndarray, owners: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> dict:
+    """Runs of windows in a batch's bytes, as places in their documents."""
+    return {
+        "document": rows["document"].take(owners),
+        "start": (rows["start"].to_numpy()[owners] + starts - bounds[owners]).astype(np.int32),
+        "count": counts.astype(np.int32),
+    }
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: _Cutter, window: int | None) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        data, bounds = _bytes_of(rows["data"])
+        for pieces in cutter(rows, data, bounds):
+            columns = {**_placed(rows, bounds, pieces.owner, pieces.start, pieces.count), "key": pieces.key}
+            if window:
+                sizes = pieces.count + window - 1
+                columns["lead"] = pieces.lead.astype(np.int32)
+                columns["data"] = _binary_array(data[ranges(pieces.start, sizes)], sizes)
+            yield pa.record_batch(columns)
+
+
+def _cut_at_anchors(
+    texts: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, window: int, span: int
+) -> Iterator[_Pieces]:
+    """Cut texts, a stretch at a time, into pieces of up to ``span`` windows; none for the starts in ``skip``."""
+    skipped, stride = np.zeros(len(data), bool), (1 << POSITION_BITS) - window
+    if "skip" in texts.column_names:
+        skipped[bounds[texts["skip"].value_parent_indices()] + texts["skip"].flatten().to_numpy()] = True
     for first in range(0, len(data) - window + 1, stride):
-        hashes = _substring_hashes(data[first : first + stride + window - 1], width)
-        positions = _leftmost_minima(hashes, window - width + 1)
-        opens = np.append(True, positions[1:] != positions[:-1])
+        stretch, width = data[first : first + stride + window - 1], window - span + 1
+        hashes = _substring_hashes(stretch, slice(len(stretch) - width + 1), width)
+        anchors = _leftmost_minima(hashes, span)
+        opens = np.append(True, anchors[1:] != anchors[:-1])
         opens[bounds[slice(*np.searchsorted(bounds, (first, first + len(opens))))] - first] = True
-        starts = np.flatnonzero(opens) + first
+        starts, anchors = np.flatnonzero(opens) + first, anchors[opens]
         owners = np.searchsorted(bounds, starts, side="right") - 1
         counts = np.minimum(np.append(starts[1:], first + len(opens)), bounds[owners + 1] - window + 1) - starts
-        anchors = hashes[positions[starts - first]].view(np.int64)
-        yield tuple(field[counts > 0] for field in (anchors, starts, counts, owners))
-
-
-def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    octets = np.ndarray(len(data) - HASH_WIDTH + 1, "<u8", data, strides=1).copy()
-    hashes = np.zeros(len(data) - width + 1, np.uint64)
+        pieces = _Pieces(hashes[anchors].view(np.int64), starts, counts, anchors + first - starts, owners)
+        yield pieces.where((counts > 0) & ~skipped[starts])
+
+
+def _cut_at_cores(
+    pieces: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, window: int, span: int
+) -> Iterator[_Pieces]:
+    """Cut pieces where the anchor's offset passes a multiple of ``span``, and key each part by its core."""
+    greatest = pieces["lead"].to_numpy()
+    least = greatest - pieces["count"].to_numpy() + 1
+    n_parts = greatest // span - least // span + 1
+    owners, floors = np.repeat(np.arange(len(pieces)), n_parts), ranges(least // span, n_parts) * span
+    anchors, leads = (bounds[:-1] + greatest)[owners], np.minimum(greatest[owners], floors + span - 1)
+    keys = _substring_hashes(data, anchors - floors, window - span + 1).view(np.int64) ^ floors
+    yield _Pieces(keys, anchors - leads, leads - np.maximum(least[owners], floors) + 1, leads, owners)
+
+
+def _substring_hashes(data: np.ndarray, starts: np.ndarray | slice, width: int) -> np.ndarray:
+    octets = np.ndarray(len(data) - HASH_WIDTH + 1, "<u8", data, strides=1)
+    hashes = np.zeros(len(octets[starts]), np.uint64)
     for shift in (*range(0, width - HASH_WIDTH, HASH_WIDTH), width - HASH_WIDTH):
-        hashes ^= octets[shift : shift + len(hashes)]
+        hashes ^= octets[shift:][starts]
         hashes *= _MULTIPLIER
         hashes ^= hashes >> 29
     return hashes
@@ -197,7 +243,8 @@ def _cut_out(texts: pa.Array, fresh_runs: pa.ListArray, window: int) -> pa.Struc
     cut_starts, cut_ends = ends[gaps], starts[gaps] + window - 1
     owners = np.searchsorted(bounds, cut_starts, side="right") - 1
     joined = np.flatnonzero((cut_starts[1:] <= cut_ends[:-1]) & (owners[1:] == owners[:-1]))
-    cut_starts, cut_ends, owners = np.delete(cut_starts, joined + 1), np.delete(cut_ends, joined), np.delete(owners, joined)
+    cut_starts, cut_ends = np.delete(cut_starts, joined + 1), np.delete(cut_ends, joined)
+    owners = np.delete(owners, joined)
 
     edges = np.concatenate(([0], np.column_stack((cut_starts, cut_ends)).ravel(), [len(data)]))
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

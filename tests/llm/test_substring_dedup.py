@@ -71,6 +71,6 @@ def test_edges_overlaps_and_very_long_texts_match_brute_force(spark):
 
 
 def test_a_repeated_row_keeps_its_text_and_a_null_id_comes_first(spark):
-    rows = [{"doc_id": 5, "text": prose(30, 1)}] * 2 + [{"doc_id": doc_id, "text": prose(30, 2)} for doc_id in (-9, None)]
+    rows = [{"doc_id": doc_id, "text": prose(30, seed)} for doc_id, seed in ((5, 1), (5, 1), (-9, 2), (None, 2))]
     emptied = remove_repeats(documents(spark, rows)).where("kept_text != text")
     assert values(emptied, "doc_id") == [-9] and values(emptied, "kept_text") == [""]
