@@ -63,6 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _in_own_columns(docs: DataFrame, choose_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator for its choice of rows alone. Other columns go by other names meanwhile, so none is replaced."""
+    """Apply an operator for its choice of rows alone. Other columns are renamed meanwhile, so none is replaced."""
     names = [name if name in ("doc_id", "text", "source") else unused_name() for name in docs.columns]
     return choose_rows(docs.toDF(*names)).select(*names).toDF(*docs.columns)

@@ -13,14 +13,20 @@ NAMES = {
     "mit": ("MIT License", "MIT-style license", "Expat License"),
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
-    "gpl": ("GNU General Public License", "GNU General Public License, version 2", "GNU GPL", "GPL-3.0", "GPLv2", "GPLv3"),
+    "gpl": (
+        *("GNU General Public License", "GNU General Public License, version 2"),
+        *("GNU GPL", "GPL-3.0", "GPLv2", "GPLv3"),
+    ),
     "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPL-2.1", "LGPLv3"),
     "agpl": ("GNU Affero General Public License", "Affero GPL", "AGPL", "AGPL-3.0", "AGPLv3"),
     "mpl": ("Mozilla Public License", "Mozilla Public License, version 2.0", "MPL-2.0", "MPL 1.1"),
     "cc-by": ("CC BY 4.0", "CC BY 3.0", "CC-BY", "Creative Commons Attribution 4.0 International License"),
     "cc-by-sa": ("CC BY-SA 4.0", "CC BY-SA 3.0", "CC-BY-SA", "Creative Commons Attribution-ShareAlike"),
     "cc-by-nd": ("CC BY-ND 4.0", "CC-BY-ND", "Creative Commons Attribution-NoDerivatives", "Attribution-NoDerivs"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC-BY-NC", "CC BY-NC-SA 3.0", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc": (
+        *("CC BY-NC 4.0", "CC-BY-NC", "CC BY-NC-SA 3.0", "CC BY-NC-ND"),
+        "Creative Commons Attribution-NonCommercial",
+    ),
     "public-domain": ("CC0", "CC0 1.0 Universal", "Unlicense", "Public Domain Dedication"),
     "proprietary": (),
 }

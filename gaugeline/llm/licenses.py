@@ -156,7 +156,8 @@ def _paragraph_features(texts: DataFrame, model: LicenseModel) -> DataFrame:
 def _template_features(spark: SparkSession, model: LicenseModel) -> DataFrame:
     rows = ({"family": family, "template": text, "text": text} for family, text in templates())
     texts = _literal_table(spark, rows, "family string, template string, text string")
-    return _features(texts, ["family", "template"], model).groupBy("family").agg(F.collect_list("features").alias("templates"))
+    vectors = _features(texts, ["family", "template"], model)
+    return vectors.groupBy("family").agg(F.collect_list("features").alias("templates"))
 
 
 def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -168,7 +169,8 @@ def _classified(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     )
     odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - F.array_max(logits)))
     family = F.element_at(F.lit(model.families), F.array_position(logits, F.array_max(logits)).cast("int"))
-    return evaluated_once(paragraphs, "*", summed.alias("logits")).withColumns({"family": family, "probability": 1 / odds})
+    scored = evaluated_once(paragraphs, "*", summed.alias("logits"))
+    return scored.withColumns({"family": family, "probability": 1 / odds})
 
 
 def _calibration(logits: np.ndarray, labels: np.ndarray, is_unknown: np.ndarray) -> tuple[float, np.ndarray]:

@@ -63,4 +63,5 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         above, below = F.array_prepend(numbers, -1), F.array_append(numbers, F.size(lines))
         return F.zip_with(above, below, lambda gone, next_gone: F.slice(lines, gone + 2, next_gone - gone - 1))
 
-    return F.when(F.size(numbers) == 0, text).otherwise(F.array_join(F.flatten(let(F.split(text, "\n"), stretches)), "\n"))
+    remaining = F.flatten(let(F.split(text, "\n"), stretches))
+    return F.when(F.size(numbers) == 0, text).otherwise(F.array_join(remaining, "\n"))

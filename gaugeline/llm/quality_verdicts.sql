@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed_words AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
@@ -24,7 +25,8 @@ WITH split AS (
            base_failed OR n_symbols > 0.1::DOUBLE * n_words OR n_dup_lines > 0.3::DOUBLE * len(lines) AS failed
     FROM split LEFT JOIN repeats USING (doc_id)
 ), hosts AS (
-    SELECT source, count(*)::DOUBLE AS n, count_if(failed)::DOUBLE AS f FROM counted WHERE source IS NOT NULL GROUP BY source
+    SELECT source, count(*)::DOUBLE AS n, count_if(failed)::DOUBLE AS f
+    FROM counted WHERE source IS NOT NULL GROUP BY source
 ), prior AS (
     SELECT sum(f) / sum(n) AS mean,
            sum(f * f / n) - sum(n) * mean * mean - (count(*) - 1) * mean * (1 - mean) AS excess,

@@ -18,15 +18,21 @@ from gaugeline.llm.line_dedup import remove_boilerplate
 from gaugeline.llm.quality import judge_documents
 from gaugeline.llm.simhash import group_near_duplicates
 from gaugeline.llm.substring_dedup import remove_repeats
-from gaugeline.session import run_folder, spread
+from gaugeline.session import run_folder
+from gaugeline.sources.files import Folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+SMALL_FILE_BYTES = 128 << 20
 SOURCE_WEIGHTS = mixing.repeating_weights((1, 2, 3))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """An input table. One small file, which a single task would read, is dealt out to all cores."""
+    table = Folder(spark, f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table.path)
+    lonely = table.is_file() and table.size() <= SMALL_FILE_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if lonely else rows
 
 
 def statement(name: str) -> str:

@@ -21,7 +21,7 @@ UNSEEN = {
     "The data set is released under CC0.": "public-domain",
     "Copyright 2020 Example Ltd. All rights reserved.": "proprietary",
     "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
-    'documentation files (the "Software"), to deal\nin the Software without restriction, including these rights.': "mit",
+    'documentation files (the "Software"), to deal\nin the Software without restriction, including all rights.': "mit",
     "My driving license expired while I was at MIT.": "unknown",
     "The Apache helicopter was shown to the general public.": "unknown",
     "Ich fahre mit dem Zug.": "unknown",
@@ -37,13 +37,14 @@ def model(spark):
 
 def test_held_out_and_unseen_wordings_get_their_family(spark, model):
     assert model.held_out_accuracy > 0.95
-    assert dict(zip(UNSEEN, values(licenses.scan_licenses(documents(spark, UNSEEN), model), "license", "doc_id"))) == UNSEEN
+    found = values(licenses.scan_licenses(documents(spark, UNSEEN), model), "license", "doc_id")
+    assert dict(zip(UNSEEN, found)) == UNSEEN
 
 
 def test_every_paragraph_is_judged_on_its_own(spark, model):
     text = f"{prose(50, 1)}.\nReleased under the MIT License.\n\n{prose(30_000, 2)}\n\nImages: all rights reserved."
     (row,) = records(licenses.scan_licenses(documents(spark, [text]), model))
-    assert [(found["paragraph"], found["family"]) for found in row["license_findings"]] == [(1, "mit"), (3, "proprietary")]
+    assert {found["paragraph"]: found["family"] for found in row["license_findings"]} == {1: "mit", 3: "proprietary"}
     assert row["license_families"] == ["mit", "proprietary"]
 
 

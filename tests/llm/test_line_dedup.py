@@ -22,7 +22,8 @@ def test_lines_of_enough_sites_go_everywhere_and_all_others_stay(spark):
 def test_exact_counts_settle_what_the_sketches_cannot(spark, many_partitions, sketch_bits):
     spreads = spark.range(1).select(F.explode(F.lit([1, 50, *range(990, 1011), 5000])).alias("line"))
     lines = spreads.withColumn("n", F.explode(F.sequence(F.lit(1), "line"))).withColumn("site", F.xxhash64("line", "n"))
-    estimates = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
+    estimates = lines.groupBy("line").agg(estimate.alias("estimate"))
     assert not estimates.where("(estimate >= 1000) != (line >= 1000)").isEmpty()
     found = widespread_lines(lines.union(lines).repartition(4), 1000, sketch_bits)
     assert values(found, "line") == [*range(1000, 1011), 5000]

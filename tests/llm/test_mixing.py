@@ -36,7 +36,8 @@ def test_a_budget_beyond_all_limits_fills_every_weighted_source(spark):
 def test_each_source_comes_within_a_document_of_its_target_whatever_the_partitioning(spark, many_partitions):
     draw = random.Random(1)
     counts = {"hot": 3000, "b": 400, "c": 700, None: 900}
-    rows = [row for name, n in counts.items() for row in sized(name, *(int(draw.paretovariate(2) * 9) for _ in range(n)))]
+    sizes = {name: [int(draw.paretovariate(2) * 9) for _ in range(count)] for name, count in counts.items()}
+    rows = [row for name in counts for row in sized(name, *sizes[name])]
     docs, weights = documents(spark, rows), repeating_weights([1, 2, 3])
     planned = plan_mix(docs, weights)
     results = records(planned)

@@ -58,7 +58,8 @@ def test_odd_rows_and_clashing_columns_get_the_promised_results(spark, name):
     assert sorted(result.columns) == sorted(docs.columns)
     assert result.select(*added).dtypes == nothing.select(*added).dtypes
     rows = records(result)
-    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(map(tuple, docs["doc_id", "text"].collect()))
+    given = docs.select("doc_id", "text").collect()
+    assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(map(tuple, given))
     assert {row[column] for row in rows for column in INTERNAL_NAMES} == {"mine"}
 
     def results_of(doc_id, text):

@@ -13,12 +13,13 @@ def counted(text):
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
+    repeated = [start for start, window in enumerate(windows) if times[window] > 1]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(5)}),
+        "n_repeat_words": len({start + step for start in repeated for step in range(5)}),
     }
 
 
@@ -56,11 +57,13 @@ def test_a_host_needs_many_failures_to_lose_its_clean_pages(spark):
 def test_the_prior_recovers_the_distribution_behind_the_hosts(spark):
     draw = random.Random(2)
     sizes = [draw.randrange(1, 80) for _ in range(4000)]
-    hosts = [{"n_documents": n, "n_failed": sum(draw.random() < rate for _ in range(n))} for n in sizes for rate in [draw.betavariate(2, 8)]]
+    rates = [draw.betavariate(2, 8) for _ in sizes]
+    hosts = [{"n_documents": n, "n_failed": sum(draw.random() < p for _ in range(n))} for n, p in zip(sizes, rates)]
     fitted = beta_prior(frame(spark, "n_documents bigint, n_failed bigint", hosts), (1, 1000))
     assert fitted == pytest.approx((2, 8), rel=0.12)
 
 
 def test_domains_come_from_urls(spark):
     urls = [{"url": url} for url in ("https://WWW.Example.org:80/a?b", "http://m.example.org", "no url at all")]
-    assert values(frame(spark, "url string", urls).withColumn("d", domain_of("url")), "d", "url") == ["example.org"] * 2 + [None]
+    domains = frame(spark, "url string", urls).withColumn("domain", domain_of("url"))
+    assert values(domains, "domain", "url") == ["example.org", "example.org", None]
