@@ -86,7 +86,11 @@ class Table:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             layout = {"schema": fields.toNullable().jsonValue(), "time_column": time_column, "period": period}
             self._publish({**layout, "key": key, "parts": [], "marks": {}, "notes": {}})
-        self._time_column, self._period, self._key = map(self._current().get, ("time_column", "period", "key"))
+        while key and not self._current().get("key"):
+            self._publish({**self._head, "key": key})
+        self._time_column, self._key = self._current()["time_column"], self._head.get("key")
+        # Tables of version 0.1 knew only one period, and called it daily.
+        self._period = "day" if self._head.get("daily") else self._head.get("period")
 
     @property
     def schema(self) -> StructType:
@@ -273,7 +277,7 @@ class Table:
             rows = only_keys(rows, keys)
         if not layered:
             return rows
-        is_current = F.col("_version") == F.max("_version").over(Window.partitionBy(self._key))
+        is_current = F.col("_version").eqNullSafe(F.max("_version").over(Window.partitionBy(self._key)))
         return rows.withColumn("_version", is_current).where("_version").drop("_version")
 
     def _write(self, rows: DataFrame, version: int | None = None) -> list[Part]:

@@ -127,6 +127,7 @@ class Congestion(StreamJob):
         sums = f"level_sum {EXACT_SUM}, level_sum_excess double, levels bigint"
         schema = f"window_end timestamp, point_name string, samples bigint, {sums}, congestion_pct int"
         self.current = self.table("current", schema, "window_end", period="hour")
+        self.current.add_columns(schema)
 
     def process(self, batch: DataFrame, mark: Mark) -> None:
         def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:

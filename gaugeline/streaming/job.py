@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from typing import Self
@@ -11,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeline.sources.table import Mark, Table
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A query that hands each micro-batch to :meth:`process`. A new job on the same folder resumes the old one."""
@@ -55,8 +58,11 @@ class StreamJob(ABC):
         """Write one micro-batch. After a stop the last one comes again with the same mark."""
 
     def table(self, name: str, schema: str, time_column: str | None = None, **layout: str | None) -> Table:
-        """A table in the job's folder; it is created if it is missing."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, time_column, **layout)
+        """A table in the job's folder; it is created if it is missing. What earlier runs left in it is reported."""
+        table = Table(self.spark, f"{self.folder}/{name}", schema, time_column, **layout)
+        if unused := table.unused_folders():
+            log.warning("%s/%s has %d folders to clean up; unused-folders lists them.", self.folder, name, len(unused))
+        return table
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives as long as its checkpoint, so batch ids that start again are not taken for repeats.
