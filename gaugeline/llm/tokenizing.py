@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED_BYTES = 64 << 20
-TEXTS_PER_CALL = 2048
+TEXTS_PER_CALL = 256
+WORDS_PER_TEXT = 64
+RARE_WORD = "\x01"
 
 _ID_LISTS = pa.list_(pa.int32())
 
@@ -27,6 +29,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary = max(self._tokenizer.get_vocab().values()) + 1
+        self._rare_ids = self._tokenizer.encode(RARE_WORD, add_special_tokens=False).ids
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +54,20 @@ class TextEncoder:
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
+        word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words)])
         self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Send words in bulk with a rare word after each, unless that word's id doesn't tell them apart."""
+        marked = pc.binary_join_element_wise(words, RARE_WORD, " ")
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_TEXT), len(words))
+        ids = self._tokenize(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._rare_ids))
+        if len(self._rare_ids) != 1 or len(ends) != len(words):
+            return self._tokenize(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
         for first in range(0, len(texts), TEXTS_PER_CALL):

@@ -67,8 +67,8 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     parts = [*"aB.,'s1 \t\n\r\x0b\x0c\x1c\x85\xa0\0!<|>;", "́", "̸", " ", "Σ", "İ", "😀", "'ll", "<|endoftext|>", "word"]
     with open(tokenizer_file(), encoding="utf-8") as file:
         encoder, draw = tokenizing.TextEncoder(file.read(), by_word=True), random.Random(1)
-    for _ in range(8):
-        texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400)]
+    for extra in ["", "", "", f"a {tokenizing.RARE_WORD} b", "", ""]:
+        texts = [extra, *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(400))]
         ids, ends = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, ends[:-1])] == encoded(texts)
 
@@ -80,8 +80,10 @@ def test_odd_rows_come_back_in_order_from_many_blocks(spark, many_partitions, tm
     rows.append(rows[-1])
     docs = documents(spark, random.Random(1).sample(rows, len(rows))).withColumn("digest", F.lit("mine"))
     write_tokens(docs, str(tmp_path / "ids"), tokenizer_file(name), 1, block_ids=500, by_word=by_word)
-    back, expected = records(read_tokens(spark, str(tmp_path / "ids")), "start"), encoded([row["text"] for row in rows], name)
-    assert [(row["doc_id"], row["ids"]) for row in back] == [(row["doc_id"], [*ids, 1]) for row, ids in zip(rows, expected)]
+    back = records(read_tokens(spark, str(tmp_path / "ids")), "start")
+    expected = encoded([row["text"] for row in rows], name)
+    assert [row["doc_id"] for row in back] == [row["doc_id"] for row in rows]
+    assert [row["ids"] for row in back] == [[*ids, 1] for ids in expected]
     assert [row["start"] for row in back] == [0, *accumulate(len(ids) + 1 for ids in expected[:-1])]
     parts = pq.read_table(tmp_path / "ids")["part"].to_pylist()
     assert len(parts) > len(set(parts)) > 1
@@ -91,7 +93,8 @@ def test_the_supplied_documents_come_back_with_their_checksums(spark):
     expected = [np.array([*ids, 1], "<u4") for ids in encoded(row["text"] for row in supplied())]
     rows = records(queries.token_round_trip(spark, data_dir("sf0.001")), "doc_id")
     starts = accumulate(map(len, expected), initial=0)
-    assert [tuple(row.values())[1:] for row in rows] == [(at, len(ids), zlib.crc32(ids)) for at, ids in zip(starts, expected)]
+    described = [(start, len(ids), zlib.crc32(ids)) for start, ids in zip(starts, expected)]
+    assert [tuple(row.values())[1:] for row in rows] == described
 
 
 def test_no_documents_give_no_rows(spark):
