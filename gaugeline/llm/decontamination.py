@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import attach, broadcast_if_small, evaluated_once, keyed_texts, stored
-from gaugeline.llm.text import indexes, lower_ascii, shingle_at, whole_text, words_of
+from gaugeline.llm.text import indexes, listed, lower_ascii, shingle_at, whole_text, words_of
 from gaugeline.operators.lookup import lookup
 from gaugeline.session import checkpointed
 
 # Runs of anything but ASCII punctuation, white space and control characters.
-LOWER_CASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = f"[^{listed(chr(code) for code in range(128) if not chr(code).isalnum())}]+"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 
 def _words() -> Column:
-    return words_of(lower_ascii(whole_text()), LOWER_CASE_WORD).alias("words")
+    return words_of(lower_ascii(whole_text()), PLAIN_WORD).alias("words")
 
 
 def _token(words: Column, start: Column, width: Column, overlap: Overlap) -> Column:
@@ -93,7 +93,8 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
     window = F.col("window")
     width = F.least(F.size(window), F.lit(overlap.shingle_words))
-    placed = windows.select(window, width.alias("width"), F.explode(indexes(overlap.n_shingles(window))).alias("offset"))
+    offset = F.explode(indexes(overlap.n_shingles(window)))
+    placed = windows.select(window, width.alias("width"), offset.alias("offset"))
     return placed.withColumn("token", _token(window, F.col("offset"), F.col("width"), overlap))
 
 
@@ -112,8 +113,10 @@ def _postings(texts: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFr
         .join(known, _token(words, position, F.col("width"), overlap) == F.col("token"), "left")
         .where(F.col("token").isNotNull() | (position == 0))
     )
-    lead = F.least(position, F.lit(overlap.window_words - overlap.shingle_words))
-    context = F.when(F.col("token").isNotNull(), F.slice(words, position - lead + 1, lead + overlap.window_words))
+    # A narrower shingle is a whole item, so its window reaches no further.
+    reach = F.when(F.col("width") == overlap.shingle_words, overlap.window_words - overlap.shingle_words).otherwise(0)
+    lead = F.least(position, reach)
+    context = F.when(F.col("token").isNotNull(), F.slice(words, position - lead + 1, lead + F.col("width") + reach))
     return places.select(
         "document", F.size(words).alias("n_words"), position, "token", lead.alias("lead"), context.alias("context")
     )

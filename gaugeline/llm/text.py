@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
+def listed(characters: Iterable[str]) -> str:
+    """ASCII characters one by one, for a character class. Java looks those up in a table, but tests ranges in turn."""
+    return "".join(rf"\x{ord(character):02x}" for character in characters)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

@@ -2,10 +2,12 @@ import random
 
 import pytest
 
-from gaugeline.llm.decontamination import LOWER_CASE_WORD, Overlap, find_contamination
+from gaugeline.llm.decontamination import Overlap, find_contamination
 from tests.llm.corpora import documents, lower_ascii, prose, split_words
 from tests.support import frame, records, values
 
+LOWER_CASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def benchmark(spark, items):
     return frame(spark, "item_id bigint, text string", ({"item_id": key, "text": text} for key, text in items))
