@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import whole_groups
 from gaugeline.llm.frames import broadcast_if_small
-from gaugeline.session import checkpointed
+from gaugeline.session import checkpointed, importable_on_workers
 
 LINK_SCHEMA = "node long, parent long"
 LINKS_PER_BATCH = 200_000
@@ -23,6 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Those smallest nodes get no row. Each pass moves every link on to its parent's smallest parent, and then merges
     the links that meet in a task. The number of links never grows, and paths shrink geometrically.
     """
+    importable_on_workers(links.sparkSession)
     while True:
         gathered = links.repartition("node").sortWithinPartitions("node")
         links = checkpointed(gathered.mapInArrow(_merge_links, LINK_SCHEMA))
@@ -36,18 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """The fewest links that connect what the given pairs connect: each node to the smallest that it reaches."""
-    nodes, ends = np.unique(np.concatenate((left, right)), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+def joined(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given the smallest index that each index reaches, the same after linking the two rows of ``pairs``."""
+    roots = roots.copy()
+    while (pairs := roots[pairs[:, roots[pairs[0]] != roots[pairs[1]]]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(jumped := roots[roots], roots):
             roots = jumped
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    linked = nodes[roots] != nodes
-    return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
+    return roots
+
+
+def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest links that connect what the given pairs connect: each node to the smallest that it reaches."""
+    nodes, pairs = np.unique(np.concatenate((left, right)), return_inverse=True)
+    parents = nodes[joined(np.arange(len(nodes)), pairs.reshape(2, -1))]
+    return pa.record_batch({"node": nodes, "parent": parents}).filter(parents != nodes)
 
 
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

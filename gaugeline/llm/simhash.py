@@ -5,7 +5,8 @@ fingerprints under each (position, byte). Pairs are tallied from those lists, ke
 verified bit by bit.
 
 One index over a large corpus would have lists of any length, so it is split into shards of fingerprints that agree
-in a few bytes. The choices of those bytes are such that every close pair meets in some shard.
+in a few bytes. The choices of those bytes are such that every close pair meets in some shard. Fingerprints that
+are already connected aren't paired again, so a dense group costs far less than all its pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import group_starts, ranges, whole_groups
-from gaugeline.llm.components import LINK_SCHEMA, connected_components, stars
+from gaugeline.llm.components import LINK_SCHEMA, connected_components, joined, stars
 from gaugeline.llm.frames import attach, broadcast_if_small, document_key, evaluated_once, keyed_texts, unused_name
 from gaugeline.llm.text import lower_ascii, shingle_at, words_of
-from gaugeline.session import checkpointed
+from gaugeline.session import checkpointed, importable_on_workers
 
 BITS, BYTES = 64, 8
 MEAN_SHARD_SIZE = 64
-FINGERPRINTS_PER_BATCH = 2048
+TILE_SIZE = 2048
+FINGERPRINTS_PER_BATCH = 4096
+MEETINGS_PER_PASS = 1 << 18
+
+
+class _Index(NamedTuple):
+    """Entries of an inverted index: a list, numbered by cell, position and byte, and a row that stands in it."""
+
+    lists: np.ndarray
+    rows: np.ndarray
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 256
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Add ``fingerprint`` (a signed long) and ``component_id``, the smallest id that close fingerprints reach.
 
@@ -46,7 +57,7 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = 256
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """One row of each group of ``group_near_duplicates``: the one with the smallest id, once even if repeated."""
     key, copy = unused_name(), unused_name()
@@ -56,10 +67,11 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = 256) -> DataFrame:
+def close_links(fingerprints: DataFrame, max_distance: int = 4, tile_size: int = TILE_SIZE) -> DataFrame:
     """Links that connect the distinct values of ``fingerprint`` just as all their close pairs would."""
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"Close fingerprints must share a byte, so max_distance lies from 0 to {BYTES - 1}.")
+    importable_on_workers(fingerprints.sparkSession)
     min_shared, count = BYTES - max_distance, fingerprints.count()
     width = next((n for n in range(min_shared) if count <= MEAN_SHARD_SIZE * 256**n), min_shared - 1)
     masks = [F.lit(_byte_mask(positions)).cast("long") for positions in shard_positions(min_shared, width)]
@@ -121,25 +133,40 @@ def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], cell: list[str], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, cell, FINGERPRINTS_PER_BATCH):
-        values, masks = rows["fingerprint"].to_numpy(), rows["mask"].to_numpy()
-        left, right, shared = _tally_shared_bytes(values, masks, np.cumsum(group_starts(rows, cell)))
-        enough = shared >= BYTES - max_distance
-        left, right = values[left[enough]], values[right[enough]]
-        close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-        yield stars(left[close], right[close])
-
-
-def _tally_shared_bytes(values: np.ndarray, masks: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The pairs of rows that meet in a list of their cell's index, and in how many bytes each pair agrees."""
-    meetings = []
-    for shift in range(0, BITS, 8):
-        rows = np.flatnonzero(((masks >> shift) & 0xFF) == 0)
-        lists = cells[rows] * 256 + ((values[rows] >> shift) & 0xFF)
-        order = np.argsort(lists, kind="stable")
-        rows, lists, following = rows[order], lists[order], np.arange(1, len(rows) + 1)
-        n_later = np.searchsorted(lists, lists, side="right") - following
-        meetings.append(np.repeat(rows, n_later) * len(values) + rows[ranges(following, n_later)])
+    for batch in whole_groups(batches, cell, FINGERPRINTS_PER_BATCH):
+        values = batch["fingerprint"].to_numpy()
+        in_key = _bytes_of(batch["mask"].to_numpy()) > 0
+        rows, positions = np.nonzero(~in_key)
+        cells = np.cumsum(group_starts(batch, cell))
+        index = _Index((cells[rows] * BYTES + positions) * 256 + _bytes_of(values)[rows, positions], rows)
+        roots = np.arange(len(values))
+        while len(index.rows):
+            pairs, tallies, index = _tally_shared_bytes(index, roots)
+            pairs = pairs[:, tallies + in_key.sum(axis=1)[pairs[0]] >= BYTES - max_distance]
+            distances = np.bitwise_count((values[pairs[0]] ^ values[pairs[1]]).view(np.uint64))
+            roots = joined(roots, pairs[:, distances <= max_distance])
+        yield stars(values, values[roots])
+
+
+def _bytes_of(values: np.ndarray) -> np.ndarray:
+    return values.view(np.uint8).reshape(-1, BYTES)
+
+
+def _tally_shared_bytes(index: _Index, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray, _Index]:
+    """Look up as many rows as a pass allows among the rows that they aren't connected to yet.
+
+    Returns the pairs that meet, in how many lists each does, and the entries that still have someone to meet.
+    """
+    keys = index.lists * len(roots) + roots[index.rows]
+    order = np.argsort(keys)
+    keys, lists, rows = keys[order], index.lists[order], index.rows[order]
+    first, end, own_first, own_end = (np.searchsorted(x, x, side) for x in (lists, keys) for side in ("left", "right"))
+    n_strangers = (own_first - first) + (end - own_end)
+    looked_up = rows <= np.searchsorted(np.cumsum(np.bincount(rows, n_strangers)), MEETINGS_PER_PASS)
+    meetings = [
+        np.repeat(rows, lengths) * len(roots) + rows[ranges(starts, lengths)]
+        for starts, lengths in ((first, (own_first - first) * looked_up), (own_end, (end - own_end) * looked_up))
+    ]
     pairs, tallies = np.unique(np.concatenate(meetings), return_counts=True)
-    left, right = np.divmod(pairs, len(values))
-    return left, right, tallies + np.bitwise_count(masks[left].view(np.uint64)) // 8
+    remaining = ~looked_up & (n_strangers > 0)
+    return np.array(np.divmod(pairs, len(roots))), tallies, _Index(lists[remaining], rows[remaining])

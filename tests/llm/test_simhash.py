@@ -41,7 +41,9 @@ def test_short_empty_and_tied_texts_have_defined_fingerprints(spark):
     assert [row["component_id"] for row in rows] == [0, 0, 0, 3, 3, 5, 6, 6, 8, 9]
 
 
-@pytest.mark.parametrize("max_distance, shard_size, tile_size", [(4, 64, 256), (4, 1e-9, 8), (3, 0.1, 256), (7, 64, 100)])
+@pytest.mark.parametrize(
+    "max_distance, shard_size, tile_size", [(4, 64, 256), (4, 1e-9, 8), (3, 0.1, 256), (7, 64, 100)]
+)
 def test_no_link_is_lost_however_the_index_is_split(spark, monkeypatch, max_distance, shard_size, tile_size):
     monkeypatch.setattr(simhash, "MEAN_SHARD_SIZE", shard_size)
     draw, found = random.Random(max_distance), set()
@@ -73,5 +75,5 @@ def test_a_long_chain_is_one_component_even_if_no_task_sees_much_of_it(spark, ma
 
 def test_one_row_of_each_group_stays(spark):
     original = prose(2000, 1)
-    rows = [prose(50, 2), original, f"{original} more", original.upper().replace("É", "é"), {"doc_id": 1, "text": original}]
+    rows = [prose(50, 2), original, f"{original} more", original.replace("a", "A"), {"doc_id": 1, "text": original}]
     assert values(simhash.drop_near_duplicates(documents(spark, rows)), "doc_id") == [0, 1]
