@@ -118,7 +118,7 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return words_of(F.replace(lower_ascii(text), F.lit("licence"), F.lit("license")), r"[a-z0-9\xC0-ɏ]+")
+    return words_of(F.replace(lower_ascii(text), F.lit("licence"), F.lit("license")), r"[a-z0-9\xC0-\x{24F}]+")
 
 
 def _ngrams(words: Column) -> Column:

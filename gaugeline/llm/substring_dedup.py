@@ -31,7 +31,7 @@ from gaugeline.llm.batches import ranges, runs, whole_groups
 from gaugeline.llm.collection_bwt import round_files, suffix_array
 from gaugeline.llm.frames import attach, broadcast_if_small, keyed_texts, stored, unused_name
 from gaugeline.llm.text import whole_text
-from gaugeline.session import run_folder
+from gaugeline.session import importable_on_workers, run_folder
 from gaugeline.sources.files import Folder
 
 HASH_WIDTH = 8
@@ -73,6 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, max_group: int = 256) ->
     """
     if not HASH_WIDTH <= window <= 1 << (POSITION_BITS - 1):
         raise ValueError(f"A window has from {HASH_WIDTH} to {1 << (POSITION_BITS - 1)} bytes.")
+    importable_on_workers(docs.sparkSession)
     span = 1 << (min(2 * window // 3, window - HASH_WIDTH + 1).bit_length() - 1)
     data, name = F.make_valid_utf8(whole_text()).cast("binary"), unused_name()
     texts = keyed_texts(docs).select("document", F.lit(0).alias("start"), data.alias("data"))
@@ -182,12 +183,15 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], cutter: _Cutter, window: int
 def _cut_at_anchors(
     texts: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, window: int, span: int
 ) -> Iterator[_Pieces]:
-    """Cut texts, a stretch at a time, into pieces of up to ``span`` windows; none for the starts in ``skip``."""
-    skipped, stride = np.zeros(len(data), bool), (1 << POSITION_BITS) - window
+    """Cut texts, a stretch at a time, into pieces of up to ``span`` windows; none for the starts in ``skip``.
+
+    The piece that a stretch ends in opens the next, so a retried task cuts the same pieces in any order of rows.
+    """
+    skipped, first, n_windows = np.zeros(len(data), bool), 0, len(data) - window + 1
     if "skip" in texts.column_names:
         skipped[bounds[texts["skip"].value_parent_indices()] + texts["skip"].flatten().to_numpy()] = True
-    for first in range(0, len(data) - window + 1, stride):
-        stretch, width = data[first : first + stride + window - 1], window - span + 1
+    while first < n_windows:
+        stretch, width = data[first : first + (1 << POSITION_BITS)], window - span + 1
         hashes = _substring_hashes(stretch, slice(len(stretch) - width + 1), width)
         anchors = _leftmost_minima(hashes, span)
         opens = np.append(True, anchors[1:] != anchors[:-1])
@@ -196,7 +200,8 @@ def _cut_at_anchors(
         owners = np.searchsorted(bounds, starts, side="right") - 1
         counts = np.minimum(np.append(starts[1:], first + len(opens)), bounds[owners + 1] - window + 1) - starts
         pieces = _Pieces(hashes[anchors].view(np.int64), starts, counts, anchors + first - starts, owners)
-        yield pieces.where((counts > 0) & ~skipped[starts])
+        first = starts[-1] if first + len(opens) < n_windows else n_windows
+        yield pieces.where((counts > 0) & (starts < first) & ~skipped[starts])
 
 
 def _cut_at_cores(

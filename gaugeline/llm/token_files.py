@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gaugeline.llm.frames import broadcast_if_small, keyed_texts
 from gaugeline.llm.range_coder import CorruptBlock, checksum, decode_block, encode_block
 from gaugeline.llm.tokenizing import TextEncoder, worker_encoder
+from gaugeline.session import importable_on_workers
 
 BLOCK_SCHEMA = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -49,6 +50,7 @@ def write_tokens(
     repeated row is written as often as it occurs. An empty table gives a folder without blocks. Other columns are
     ignored.
     """
+    importable_on_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     doc_id = F.col("document.doc_id").cast("long").alias("doc_id")
     texts = keyed_texts(docs).select(doc_id, "document.digest", F.make_valid_utf8("text").alias("text"))
@@ -62,6 +64,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
 
     ``start`` counts the ids of all documents before. A block that fails its checksums fails the job.
     """
+    importable_on_workers(spark)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     ids_before = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")

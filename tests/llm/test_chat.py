@@ -57,7 +57,7 @@ def test_the_template_marks_turns_and_masks_only_the_answers(spark):
 
 def test_any_roles_and_texts_come_back_as_they_were(spark):
     draw = random.Random(2)
-    parts = [chat.TURN_START, chat.TURN_END, *"<|>&;\n\r😀﻿", "&amp;", "&lt;|", "&#10;", "lt", "assistant"]
+    parts = [chat.TURN_START, chat.TURN_END, *"<|>&;\n\r😀\ufeff", "&amp;", "&lt;|", "&#10;", "lt", "assistant"]
 
     def noise():
         return "".join(draw.choices(parts, k=draw.randrange(8)))

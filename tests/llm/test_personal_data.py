@@ -74,9 +74,9 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
 
 
 def test_overlapping_spans_are_masked_as_one(spark):
-    texts = ["﻿😀 root@10.0.0.1, ﻿+48 601 234 567", "4111-1111-1111-1111é", "nothing", None]
+    texts = ["\ufeff😀 root@10.0.0.1, \ufeff+48 601 234 567", "4111-1111-1111-1111é", "nothing", None]
     masked = values(find_personal_data(documents(spark, texts)), "masked_text", "doc_id")
-    assert masked == ["﻿😀 [EMAIL], ﻿[PHONE]", "[CARD]é", "nothing", ""]
+    assert masked == ["\ufeff😀 [EMAIL], \ufeff[PHONE]", "[CARD]é", "nothing", ""]
 
 
 def test_very_long_runs_and_very_many_spans_are_handled(spark):

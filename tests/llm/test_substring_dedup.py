@@ -5,9 +5,10 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeline.llm import queries
+from gaugeline.llm import queries, substring_dedup
 from gaugeline.llm.collection_bwt import round_files, suffix_array
 from gaugeline.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import documents, prose, supplied
@@ -74,3 +75,13 @@ def test_a_repeated_row_keeps_its_text_and_a_null_id_comes_first(spark):
     rows = [{"doc_id": doc_id, "text": prose(30, seed)} for doc_id, seed in ((5, 1), (5, 1), (-9, 2), (None, 2))]
     emptied = remove_repeats(documents(spark, rows)).where("kept_text != text")
     assert values(emptied, "doc_id") == [-9] and values(emptied, "kept_text") == [""]
+
+
+def test_a_text_is_cut_alike_wherever_it_stands_in_a_batch():
+    def starts_after(lead_in):
+        data = np.frombuffer(lead_in + prose(80_000, 1).encode(), np.uint8)
+        bounds, rows = np.array([0, len(lead_in), len(data)]), pa.record_batch({"start": [0, 0]})
+        stretches = substring_dedup._cut_at_anchors(rows, data, bounds, window=100, span=64)
+        return [start - len(lead_in) for pieces in stretches for start in pieces.start[pieces.owner == 1]]
+
+    assert starts_after(b"") == starts_after(b"x" * 12_345)
