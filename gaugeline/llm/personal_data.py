@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import attach, evaluated_once, keyed_texts
-from gaugeline.llm.text import array_sum, let, slices, whole_text
+from gaugeline.llm.text import array_sum, let, listed, slices, whole_text
 
 SPAN_FIELDS = ("kind", "start", "end", "score")
 CONTEXT_CHARS = 40
@@ -17,6 +18,8 @@ CONTEXT_WEIGHT = 0.3
 # Words that announce a number or address which belongs to no person.
 DOUBT_WORDS = ("order", "invoice", "serial", "sku", "isbn", "part", "tracking", "version", "build", "placeholder")
 
+_MAILBOX = f"[{listed(string.ascii_letters + string.digits + '._%+-')}]"
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -82,7 +85,7 @@ def _is_ssn(value: Column) -> Column:
 RECOGNIZERS = (
     Recognizer(
         "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         _any_match,
         score=0.8,
         cues=("mail", "email", "contact", "write"),
