@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.llm.frames import stored
 from gaugeline.llm.text import slices, whole_text
-from gaugeline.session import checkpointed
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -53,12 +53,12 @@ def format_reply_trees(
         whole_text().alias("text"),
     )
     best = messages.groupBy(node("message_id").alias("node")).agg(F.max(fields).alias("message"))
-    nodes = checkpointed(best.select("node", "message.*"))
+    nodes = stored(best.select("node", "message.*"), "messages")
     jumps, arrived = _climb(nodes)
     leaves = _ranked_leaves(nodes, arrived)
     chosen = leaves if paths_per_tree is None else leaves.where(F.col("rank") <= paths_per_tree)
     path = F.struct("node.conv_id", F.col("node.message_id").alias("leaf_id"), "rank", "score").alias("path")
-    ends = checkpointed(chosen.select(path, "node", F.col("length").alias("depth")))
+    ends = stored(chosen.select(path, "node", F.col("length").alias("depth")), "chosen-leaves")
     members = reduce(_with_ancestors, reversed(jumps), ends)
     return _formatted(members.join(nodes, "node"), trained_roles)
 
@@ -97,7 +97,7 @@ def _climb(nodes: DataFrame) -> tuple[list[tuple[int, DataFrame]], DataFrame]:
         way = F.struct("ancestor", "length", "total").alias("above")
         joined = climbing.join(arrived.union(climbing).select(F.col("node").alias("ancestor"), way), "ancestor", "left")
         sums = ((F.col(name) + F.zeroifnull(f"above.{name}")).alias(name) for name in ("length", "total"))
-        level = checkpointed(joined.select("node", "above.ancestor", *sums))
+        level = stored(joined.select("node", "above.ancestor", *sums), "ancestors")
         arrived, n_climbing = arrived.union(level.where(~below_root)), count
     return jumps, arrived
 
@@ -114,7 +114,8 @@ def _with_ancestors(members: DataFrame, jump: tuple[int, DataFrame]) -> DataFram
     """Fill in the paths: every member that is deep enough brings its ancestor at the jump's distance."""
     distance, ancestors = jump
     deep = members.where(F.col("depth") > distance).join(ancestors, "node")
-    return members.union(checkpointed(deep.select("path", "ancestor", F.col("depth") - distance)))
+    reached = deep.select("path", "ancestor", F.col("depth") - distance).toDF(*members.columns)
+    return members.union(stored(reached, "path-members"))
 
 
 def _formatted(turns: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
