@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,21 +114,30 @@ def _signals(texts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that the text has more than once."""
-    starts = indexes(F.size(words) - (width - 1))
+    """How many words lie in a window of ``width`` words that the text has more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    Sorting numbers, each a window's hash above its start, finds the few windows worth comparing as text.
+    """
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(words[start + step] for step in range(width))), 32) + start
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(shingle_at(words, start, width).alias("window"), start.alias("start"))
+
+    def covered(starts: Column) -> Column:
+        return array_sum(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width))))
+
+    suspects = _twins(F.transform(indexes(F.size(words) - width + 1), hashed), lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, spelt_out), lambda entry: entry["window"])
+    return let(F.sort_array(repeated["start"]), covered)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
-        return array_sum(F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(width))))
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key``, by which they sort, with another."""
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    def beside_their_like(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin([key(F.get(ordered, at + by)) for by in (-1, 1)]))
 
-    return let(F.transform(starts, lambda start: shingle_at(words, start, width)), count)
+    return let(F.sort_array(entries), beside_their_like)
