@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import stored
 from gaugeline.llm.text import slices, whole_text
+from gaugeline.operators.ranking import with_place
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -55,9 +56,9 @@ def format_reply_trees(
     best = messages.groupBy(node("message_id").alias("node")).agg(F.max(fields).alias("message"))
     nodes = stored(best.select("node", "message.*"), "messages")
     jumps, arrived = _climb(nodes)
-    leaves = _ranked_leaves(nodes, arrived)
-    chosen = leaves if paths_per_tree is None else leaves.where(F.col("rank") <= paths_per_tree)
-    path = F.struct("node.conv_id", F.col("node.message_id").alias("leaf_id"), "rank", "score").alias("path")
+    chosen = _best_leaves(nodes, arrived, paths_per_tree)
+    rank = F.col("rank").cast("long").alias("rank")
+    path = F.struct("node.conv_id", F.col("node.message_id").alias("leaf_id"), rank, "score").alias("path")
     ends = stored(chosen.select(path, "node", F.col("length").alias("depth")), "chosen-leaves")
     members = reduce(_with_ancestors, reversed(jumps), ends)
     return _formatted(members.join(nodes, "node"), trained_roles)
@@ -102,12 +103,17 @@ def _climb(nodes: DataFrame) -> tuple[list[tuple[int, DataFrame]], DataFrame]:
     return jumps, arrived
 
 
-def _ranked_leaves(nodes: DataFrame, arrived: DataFrame) -> DataFrame:
+def _best_leaves(nodes: DataFrame, arrived: DataFrame, count: int | None) -> DataFrame:
+    """Leaves with their ``rank``. A huge tree is reduced to its best before the shuffle, or else ranked in slices."""
     answered = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = arrived.join(answered, "node", "left_anti")
-    best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), F.desc("length"), "node")
-    scored = leaves.withColumn("score", F.col("total") / F.col("length"))
-    return scored.withColumn("rank", F.row_number().over(best_first))
+    leaves = arrived.join(answered, "node", "left_anti").withColumns(
+        {"conv_id": F.col("node.conv_id"), "score": F.col("total") / F.col("length")}
+    )
+    best_first = [0 - F.col("score"), -F.col("length"), F.col("node.message_id")]
+    if count is None:
+        return with_place(leaves, best_first, ["conv_id"]).withColumnRenamed("place", "rank")
+    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(*best_first))
+    return leaves.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _with_ancestors(members: DataFrame, jump: tuple[int, DataFrame]) -> DataFrame:
