@@ -64,7 +64,8 @@ def test_an_id_outside_the_vocabulary_is_refused():
 
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 20_000)
-    parts = [*"aB.,'s1 \t\n\r\x0b\x0c\x1c\x85\xa0\0!<|>;", "\u0301", "\u0338", "\u2003", "Σ", "İ", "😀", "'ll", "<|endoftext|>", "word"]
+    parts = [*"aB.,'s1 \t\n\r\x0b\x0c\x1c\x85\xa0\0!<|>;", "\u0301", "\u0338", "\u2003", "Σ", "İ", "😀"]
+    parts += ["'ll", "<|endoftext|>", "word"]
     with open(tokenizer_file(), encoding="utf-8") as file:
         encoder, draw = tokenizing.TextEncoder(file.read(), by_word=True), random.Random(1)
     for extra in ["", "", "", f"a {tokenizing.RARE_WORD} b", "", ""]:
