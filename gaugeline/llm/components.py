@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import whole_groups
-from gaugeline.llm.frames import broadcast_if_small
+from gaugeline.llm.joins import join_evenly
 from gaugeline.session import checkpointed, importable_on_workers
 
 LINK_SCHEMA = "node long, parent long"
@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         gathered = links.repartition("node").sortWithinPartitions("node")
         links = checkpointed(gathered.mapInArrow(_merge_links, LINK_SCHEMA))
         smallest = links.groupBy("node").agg(F.min("parent"), F.count("*")).toDF("parent", "grandparent", "n_parents")
-        smallest = broadcast_if_small(smallest)
-        moved = links.join(smallest, "parent", "left")
+        smallest = checkpointed(smallest)
+        moved = join_evenly(links, smallest, ["parent"], "left")
         forks = smallest.where(F.col("n_parents") > 1).select("parent")
         chains = moved.where(F.col("grandparent").isNotNull()).select("parent")
         if forks.union(chains).isEmpty():

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import attach, broadcast_if_small, evaluated_once, keyed_texts, stored
+from gaugeline.llm.frames import attach, evaluated_once, keyed_texts, stored
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.text import WORD, let, whole_text
 from gaugeline.session import checkpointed
 
@@ -31,7 +32,7 @@ def remove_boilerplate(
     """
     site_key = F.xxhash64(site)
     lines = stored(_hashed_lines(keyed_texts(docs, site=site_key)), "hashed-lines")
-    removed = lines.join(broadcast_if_small(widespread_lines(lines, min_sites, sketch_bits)), "line", "left_semi")
+    removed = join_evenly(lines, checkpointed(widespread_lines(lines, min_sites, sketch_bits)), ["line"], "left_semi")
     numbers = removed.groupBy("document").agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     marked = attach(docs, numbers, site_key).withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
     return marked.withColumn("clean_text", _without_lines(whole_text(), F.col("removed_lines")))
@@ -47,7 +48,7 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("estimate")
     possible = checkpointed(lines.groupBy("line").agg(estimate).where(F.col("estimate") >= min_sites - margin))
     certain = F.col("estimate") > min_sites + margin
-    near = lines.join(broadcast_if_small(possible.where(~certain).select("line")), "line", "left_semi")
+    near = join_evenly(lines, possible.where(~certain).select("line"), ["line"], "left_semi")
     counted = near.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     return possible.where(certain).select("line").union(counted.where(F.col("n_sites") >= min_sites).select("line"))
 

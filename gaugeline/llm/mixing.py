@@ -7,9 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import attach, broadcast_if_small, keyed_texts, with_prefix_sum
+from gaugeline.llm.frames import attach, keyed_texts, with_prefix_sum
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.text import WORD, indexes
-from gaugeline.operators.lookup import lookup
 from gaugeline.session import checkpointed
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
@@ -56,10 +56,13 @@ def plan_mix(
     sized = keyed_texts(docs, source=source).groupBy("document", source, size.alias("size"))
     sized = checkpointed(sized.agg(F.count("*").alias("n_rows"))).withColumn("words", F.col("size") * F.col("n_rows"))
     sources = checkpointed(weighting(sized.groupBy(source).agg(F.sum("words").alias("source_size"))))
-    targets = broadcast_if_small(_with_targets(sources, total_share, max_repeats))
+    # Inside a struct, the null source matches itself.
+    boxed = {"boxed_source": F.struct(source)}
+    targets = checkpointed(_with_targets(sources, total_share, max_repeats).withColumns(boxed).drop("source"))
+    aimed = join_evenly(sized.withColumns(boxed), targets, list(boxed)).drop(*boxed)
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_EXACT)
-    queued = lookup(sized, targets, ["source"]).withColumn("draw", F.xxhash64("document", F.lit(seed)))
+    queued = aimed.withColumn("draw", F.xxhash64("document", F.lit(seed)))
     summed = with_prefix_sum(queued, "reached", expected, ["source"], ["words", "draw", "document"])
     offset = (F.pmod(F.xxhash64(source, F.lit(seed)), F.lit(10**9)) / 10**9).cast(_EXACT)
     copies = F.floor(F.col("reached") + offset) - F.floor(F.col("reached") - expected + offset)

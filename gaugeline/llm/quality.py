@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import attach, broadcast_if_small, evaluated_once, keyed_texts
+from gaugeline.llm.frames import attach, evaluated_once, keyed_texts
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.text import WORD, array_sum, indexes, let, shingle_at, words_of
 from gaugeline.session import checkpointed
 
@@ -49,7 +50,7 @@ def judge_documents(docs: DataFrame, host: str | Column = "source", rules: Rules
     host = F.col(host) if isinstance(host, str) else host
     host_key = F.when(host.isNotNull(), F.xxhash64(host))
     signals = checkpointed(_signals(keyed_texts(docs, host=host_key), rules).distinct())
-    judged = signals.join(broadcast_if_small(_host_verdicts(signals, rules)), "host", "left")
+    judged = join_evenly(signals, checkpointed(_host_verdicts(signals, rules)), ["host"], "left")
     rejected = F.coalesce("host_rejected", F.lit(False))
     verdicts = judged.withColumns({"host_rejected": rejected, "kept": ~F.col("base_failed") & ~rejected})
     return attach(docs, verdicts.drop("host"), host_key)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import group_starts, ranges, whole_groups
 from gaugeline.llm.components import LINK_SCHEMA, connected_components, joined, stars
-from gaugeline.llm.frames import attach, broadcast_if_small, document_key, evaluated_once, keyed_texts, unused_name
+from gaugeline.llm.frames import attach, document_key, evaluated_once, keyed_texts, unused_name
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.text import lower_ascii, shingle_at, words_of
 from gaugeline.session import checkpointed, importable_on_workers
 
@@ -100,9 +101,9 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: i
     roots = connected_components(close_links(distinct, max_distance, tile_size)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n_documents").alias("size"))
-    leaders = broadcast_if_small(groups.where(F.col("size") > 1))
-    grouped = broadcast_if_small(rooted.join(leaders, "root").select("fingerprint", "leader"))
-    return signed.join(grouped, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "document"))
+    leaders = checkpointed(groups.where(F.col("size") > 1))
+    grouped = checkpointed(join_evenly(rooted.select("fingerprint", "root"), leaders, ["root"]).drop("root", "size"))
+    return join_evenly(signed, grouped, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "document"))
 
 
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -124,10 +125,10 @@ def _byte_mask(positions: tuple[int, ...]) -> int:
 def _tiled(entries: DataFrame, tile_size: int) -> DataFrame:
     """Cut crowded shards into tiles, and send each fingerprint to every pair of tiles that includes its own."""
     sizes = entries.groupBy("mask", "shard").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    crowded = broadcast_if_small(sizes.where(F.col("n_tiles") > 1))
+    crowded = checkpointed(sizes.where(F.col("n_tiles") > 1))
     n_tiles = F.coalesce("n_tiles", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    paired = entries.join(crowded, ["mask", "shard"], "left").withColumn("other", other)
+    paired = join_evenly(entries, crowded, ["mask", "shard"], "left").withColumn("other", other)
     tiles = F.least(own, "other").alias("low_tile"), F.greatest(own, "other").alias("high_tile")
     return paired.select(*entries.columns, *tiles)
 

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import ranges, runs, whole_groups
 from gaugeline.llm.collection_bwt import round_files, suffix_array
-from gaugeline.llm.frames import attach, broadcast_if_small, keyed_texts, stored, unused_name
+from gaugeline.llm.frames import attach, keyed_texts, stored, unused_name
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.text import whole_text
-from gaugeline.session import importable_on_workers, run_folder
+from gaugeline.session import checkpointed, importable_on_workers, run_folder
 from gaugeline.sources.files import Folder
 
 HASH_WIDTH = 8
@@ -114,16 +115,18 @@ def _lone_pieces(pieces: DataFrame) -> DataFrame:
 def _in_small_groups(pieces: DataFrame, window: int, span: int, max_group: int) -> DataFrame:
     """The earliest of identical pieces, split until no key is crowded. At a span of 1, a core is a whole window."""
     earliest, settled = F.min(F.struct("document", "start")).alias("earliest"), []
+    crowd = F.col("crowd")
     while True:
         distinct = pieces.groupBy("key", "count", "lead", "data").agg(earliest).select("*", "earliest.*")
         distinct = stored(distinct.drop("earliest"), "distinct-pieces")
-        crowded = broadcast_if_small(distinct.groupBy("key").count().where(F.col("count") > max_group))
+        crowded = checkpointed(distinct.groupBy("key").agg(F.count("*").alias("crowd")).where(crowd > max_group))
         if span == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, distinct)
-        settled.append(distinct.join(crowded, "key", "left_anti"))
+        marked = join_evenly(distinct, crowded, ["key"], "left")
+        settled.append(marked.where(crowd.isNull()).drop("crowd"))
         span = max(span // SPLIT_WAYS, 1)
         at_cores = partial(_cut_at_cores, window=window, span=span)
-        pieces = _cut(distinct.join(crowded, "key", "left_semi"), at_cores, window)
+        pieces = _cut(marked.where(crowd.isNotNull()).drop("crowd"), at_cores, window)
 
 
 def _fresh_runs(pieces: DataFrame, window: int, span: int) -> DataFrame:

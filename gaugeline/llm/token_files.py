@@ -20,10 +20,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import broadcast_if_small, keyed_texts
+from gaugeline.llm.frames import keyed_texts
+from gaugeline.llm.joins import join_evenly
 from gaugeline.llm.range_coder import CorruptBlock, checksum, decode_block, encode_block
 from gaugeline.llm.tokenizing import TextEncoder, worker_encoder
-from gaugeline.session import importable_on_workers
+from gaugeline.session import checkpointed, importable_on_workers
 
 BLOCK_SCHEMA = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -68,7 +69,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     ids_before = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")
-    placed = blocks.join(broadcast_if_small(parts.select("part", ids_before.alias("part_start"))), "part")
+    placed = join_evenly(blocks, checkpointed(parts.select("part", ids_before.alias("part_start"))), ["part"])
     schema = f"{DOCUMENT_SCHEMA}, ids array<int>" if with_ids else DOCUMENT_SCHEMA
     return placed.mapInArrow(partial(_decode_blocks, with_ids=with_ids), schema)
 
