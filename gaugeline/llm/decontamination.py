@@ -3,16 +3,20 @@
 Each window of a benchmark item is a set of shingles with their offsets. A document passage that has enough of them
 must have one of the window's rarest few, its prefix, so only those are joined to the documents. Candidates whose
 window would not fit into the document at that place are dropped, and the rest are verified on the words themselves.
+
+Texts are read once and never shuffled for this: a Bloom filter of fixed size picks the places worth joining.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import attach, broadcast_if_small, evaluated_once, keyed_texts, stored
+from gaugeline.llm.frames import attach, evaluated_once, keyed_texts, stored
+from gaugeline.llm.joins import salted_join
 from gaugeline.llm.text import indexes, listed, lower_ascii, shingle_at, whole_text, words_of
 from gaugeline.operators.lookup import lookup
 from gaugeline.session import checkpointed
@@ -20,6 +24,10 @@ from gaugeline.session import checkpointed
 # Runs of anything but ASCII punctuation, white space and control characters.
 PLAIN_WORD = f"[^{listed(chr(code) for code in range(128) if not chr(code).isalnum())}]+"
 
+# A slot has 64 bits. Up to six benchmark shingles a slot, about one foreign shingle in a hundred gets through.
+FILTER_SLOTS = 1 << 20
+BITS_PER_TOKEN = 4
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -42,11 +50,14 @@ class Overlap:
         return F.ceil(self.n_shingles(window) * self.min_containment_pct / 100)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), filter_slots: int = FILTER_SLOTS
+) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans`` (in words, end exclusive), ``item_ids`` and ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than a window is one window. A word inside any
-    occurrence of a window is hit, and a document exactly at ``min_hit_pct`` is contaminated.
+    occurrence of a window is hit, and a document exactly at ``min_hit_pct`` is contaminated. ``filter_slots`` bounds
+    the rows that are broadcast; too few for the benchmark cost time but change no result.
 
     Null and empty texts, on either side, have no words and match nothing. An item with a null id hits words but is
     not listed. Repeated documents get the same result, and repeated items count once. With an empty benchmark all
@@ -54,11 +65,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     item_windows = checkpointed(_item_windows(benchmark, overlap))
     shingles = checkpointed(_window_shingles(item_windows.select("window").distinct(), overlap))
-    postings = stored(_postings(keyed_texts(docs), shingles, overlap), "benchmark-postings")
+    postings = stored(_postings(keyed_texts(docs), shingles, overlap, filter_slots), "benchmark-postings")
     matched = postings.where(F.col("token").isNotNull())
     occurrences = checkpointed(_occurrences(matched, _prefixes(shingles, matched, overlap), overlap))
 
-    found = occurrences.select("document", "window").distinct().join(item_windows, "window")
+    found = salted_join(occurrences.select("document", "window"), item_windows, ["window"])
     items = found.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sizes = postings.where(F.col("position") == 0).select("document", "n_words").distinct()
     joined = sizes.join(_hit_spans(occurrences), "document", "left").join(items, "document", "left")
@@ -98,20 +109,29 @@ def _window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
     return placed.withColumn("token", _token(window, F.col("offset"), F.col("width"), overlap))
 
 
-def _postings(texts: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFrame:
-    """The one pass over the texts: each place where a benchmark shingle stands, with the words around it.
+def _filter_bits(token: Column) -> Column:
+    """The bits that a token sets in its slot of the Bloom filter, chosen by the upper half of its hash."""
+    places = (F.shiftright(token, 32 + 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_TOKEN))
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+
+def _postings(texts: DataFrame, shingles: DataFrame, overlap: Overlap, filter_slots: int) -> DataFrame:
+    """The one pass over the texts: each place where a benchmark shingle may stand, with the words around it.
 
     Position 0 of every document is listed too, with a null ``token`` if it matches nothing, to carry its length.
     """
     words, position = F.col("words"), F.col("position")
     widths = sorted({overlap.shingle_words, *shingles.agg(F.collect_set("width")).first()[0]})
-    known = broadcast_if_small(shingles.select("token").distinct())
+    slot, bits = F.pmod("token", F.lit(filter_slots)), _filter_bits(F.col("token"))
+    bloom_filter = shingles.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
     places = (
         evaluated_once(texts, "document", _words())
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - F.col("width"), F.lit(0)))))
-        .join(known, _token(words, position, F.col("width"), overlap) == F.col("token"), "left")
-        .where(F.col("token").isNotNull() | (position == 0))
+        .withColumn("token", _token(words, position, F.col("width"), overlap))
+        .join(F.broadcast(bloom_filter), (slot == F.col("slot")) & (bits.bitwiseAND(F.col("set_bits")) == bits), "left")
+        .where(F.col("slot").isNotNull() | (position == 0))
+        .withColumn("token", F.when(F.col("slot").isNotNull(), F.col("token")))
     )
     # A narrower shingle is a whole item, so its window reaches no further.
     reach = F.when(F.col("width") == overlap.shingle_words, overlap.window_words - overlap.shingle_words).otherwise(0)
@@ -135,7 +155,7 @@ def _prefixes(shingles: DataFrame, postings: DataFrame, overlap: Overlap) -> Dat
 def _occurrences(postings: DataFrame, prefixes: DataFrame, overlap: Overlap) -> DataFrame:
     window, start = F.col("window"), F.col("position") - F.col("offset")
     end = start + F.size(window)
-    candidates = postings.join(prefixes, "token").where((start >= 0) & (end <= F.col("n_words")))
+    candidates = salted_join(postings, prefixes, ["token"]).where((start >= 0) & (end <= F.col("n_words")))
     passage = F.slice("context", F.col("lead") - F.col("offset") + 1, F.size(window)).alias("passage")
     aligned = evaluated_once(candidates, "document", window, start.alias("start"), end.alias("end"), passage)
 

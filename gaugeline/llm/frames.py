@@ -12,7 +12,6 @@ from gaugeline.llm.text import whole_text
 from gaugeline.operators.lookup import lookup
 from gaugeline.session import checkpointed, run_folder
 
-BROADCAST_ROWS = 500_000
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -44,12 +43,6 @@ def evaluated_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of narrow rows once, and mark it for broadcast only if its count allows."""
-    table = checkpointed(table)
-    return F.broadcast(table) if table.count() <= max_rows else table
-
-
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write a large intermediate to the shared folder, compressed, and let Spark free the shuffles behind it."""
     spark = rows.sparkSession

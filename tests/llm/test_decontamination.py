@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from gaugeline.llm.decontamination import Overlap, find_contamination
+from gaugeline.llm.decontamination import FILTER_SLOTS, Overlap, find_contamination
 from tests.llm.corpora import documents, lower_ascii, prose, split_words
 from tests.support import frame, records, values
 
@@ -31,8 +31,16 @@ def by_brute_force(text, items, overlap):
     return len(words), sorted(hit), sorted(found - {None})
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(6, 2), Overlap(8, 2, min_containment_pct=70)])
-def test_hits_equal_brute_force(spark, many_partitions, overlap):
+@pytest.mark.parametrize(
+    "overlap, filter_slots",
+    [
+        (Overlap(), FILTER_SLOTS),
+        (Overlap(6, 2), FILTER_SLOTS),
+        (Overlap(8, 2, min_containment_pct=70), FILTER_SLOTS),
+        (Overlap(), 1),
+    ],
+)
+def test_hits_equal_brute_force(spark, many_partitions, overlap, filter_slots):
     draw = random.Random(overlap.window_words)
 
     def babble(n_words):
@@ -40,8 +48,8 @@ def test_hits_equal_brute_force(spark, many_partitions, overlap):
 
     items = [*enumerate([None, "", "?!", "É", *map(babble, (3, 4, 5, 7, 12, 13, 14, 30))]), (None, babble(6))]
     texts = [None, "", "é É", *(babble(draw.randrange(50)) for _ in range(60)), *(text for _, text in items)]
-    rows = records(find_contamination(documents(spark, texts), benchmark(spark, items * 2), overlap), "doc_id")
-    for text, row in zip(texts, rows, strict=True):
+    found = find_contamination(documents(spark, texts), benchmark(spark, items * 2), overlap, filter_slots)
+    for text, row in zip(texts, records(found, "doc_id"), strict=True):
         hit = [at for span in row["hit_spans"] for at in range(span["start"], span["end"])]
         assert (row["n_words"], hit, row["item_ids"]) == by_brute_force(text, items, overlap)
         assert row["n_hit"] == len(hit)
