@@ -53,8 +53,9 @@ def format_reply_trees(
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    best = messages.groupBy(node("message_id").alias("node")).agg(F.max(fields).alias("message"))
-    nodes = stored(best.select("node", "message.*"), "messages")
+    # Grouping by the plain columns spares the texts a shuffle where they already lie by conversation.
+    best = messages.groupBy("conv_id", "message_id").agg(F.max(fields).alias("message"))
+    nodes = stored(best.select(node("message_id").alias("node"), "message.*"), "messages")
     jumps, arrived = _climb(nodes)
     chosen = _best_leaves(nodes, arrived, paths_per_tree)
     rank = F.col("rank").cast("long").alias("rank")

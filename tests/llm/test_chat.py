@@ -40,6 +40,13 @@ def test_the_best_paths_equal_those_of_a_plain_walk(spark, many_partitions, path
     assert [[int(turn["text"]) for turn in turns] for turns in found] == expected
 
 
+def test_the_best_of_very_many_answers_to_one_message_is_found(spark, many_partitions):
+    answers = [(1, node, 1, "assistant", str(node), float(node == 777)) for node in range(2, 3000)]
+    messages = table(spark, MESSAGES, [(1, 0, None, "system", "0", 0.0), (1, 1, 0, "user", "1", 0.0), *answers])
+    (row,) = records(read_back(chat.format_reply_trees(messages)))
+    assert [turn["text"] for turn in row["turns"]] == ["0", "1", "777"]
+
+
 def test_orphans_circles_copies_and_nulls_have_defined_paths(spark):
     orphan = [(1, 5, 99, "user", "a", None), (1, 6, 5, "user", "worse", 0.0), *[(1, 6, 5, "user", "b", 1.0)] * 2]
     circle = [(2, 1, 2, "user", "x", 0.0), (2, 2, 1, "user", "y", 0.0), (2, 3, 2, "user", "z", 0.0)]
