@@ -1,16 +1,20 @@
-"""Find and mask personal data: patterns propose spans, validators confirm them, and nearby words adjust the score."""
+"""Find and mask personal data: patterns propose spans, validators confirm them, and nearby words adjust the score.
+
+Each row is handled on its own, so the corpus is read once, nothing is shuffled, and the input may be a stream.
+"""
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import attach, evaluated_once, keyed_texts
-from gaugeline.llm.text import array_sum, let, listed, slices, whole_text
+from gaugeline.llm.frames import unused_name
+from gaugeline.llm.text import array_sum, let, listed, running, slices, whole_text
 
 SPAN_FIELDS = ("kind", "start", "end", "score")
 CONTEXT_CHARS = 40
@@ -151,46 +155,44 @@ def find_personal_data(
     A null or empty text has no spans. A score of exactly ``min_score`` suffices. Repeated rows get the same result.
     An empty table stays empty, and input columns named like the added ones are replaced.
     """
-    rank, score = F.col("rank"), F.col("score")
+    text, name = whole_text(), unused_name()
+    per_kind = F.array(*(_spans_of_kind(text, each, rank, min_score) for rank, each in enumerate(recognizers)))
+    # What a generator yields is computed once, however many later columns and filters read it.
+    found = docs.withColumn(name, F.explode(F.array(F.sort_array(F.flatten(F.array_compact(per_kind))))))
+    spans = F.transform(name, lambda span: F.struct(*(span[field].alias(field) for field in SPAN_FIELDS)))
+    masked = F.when(F.size(name) > 0, _masked(text, F.col(name))).otherwise(text)
+    return found.withColumns({"spans": spans, "masked_text": masked}).drop(name)
 
-    def by_kind(choose: Callable[[Recognizer], Column]) -> Column:
-        return F.coalesce(*(F.when(rank == index, choose(each)) for index, each in enumerate(recognizers)))
 
-    confirmed = _proposals(keyed_texts(docs), recognizers).where(by_kind(lambda each: each.confirms(F.col("value"))))
-    scored = confirmed.withColumns({"kind": by_kind(lambda each: F.lit(each.kind)), "score": by_kind(_score)})
-    reported = scored.where(by_kind(lambda each: F.lit(each.always)) | (score >= min_score))
+def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int, min_score: float) -> Column:
+    """The spans to report, with their fields in sorting order; null if nothing matches."""
 
-    earlier = Window.partitionBy("document").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    placed = reported.withColumn("masked_until", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    listed = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "score", "masked_until")))
-    spans = F.coalesce("spans", F.array())
-    public = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in SPAN_FIELDS)))
-    return (
-        attach(docs, placed.groupBy("document").agg(listed.alias("spans")))
-        .withColumn("masked_text", F.when(F.size(spans) > 0, _masked(whole_text(), spans)).otherwise(whole_text()))
-        .withColumn("spans", public)
-    )
+    def span(value: Column, end: Column, context: Column) -> Column:
+        fields = {
+            "start": end - F.length(value),
+            "rank": F.lit(rank),
+            "end": end,
+            "kind": F.lit(recognizer.kind),
+            "score": _score(recognizer, context),
+        }
+        return F.when(recognizer.confirms(value), F.struct(*(field.alias(name) for name, field in fields.items())))
 
+    confirmed = F.array_compact(_for_each_match(text, recognizer.pattern, span))
+    return confirmed if recognizer.always else F.filter(confirmed, lambda found: found["score"] >= min_score)
 
-def _proposals(texts: DataFrame, recognizers: Sequence[Recognizer]) -> DataFrame:
-    """Every match with its context. Its offsets are the summed lengths of the matches and gaps before it."""
-    per_kind = F.array(*(_matches(F.col("text"), each.pattern) for each in recognizers))
-    kinds = evaluated_once(texts, "*").select("document", F.posexplode(per_kind).alias("rank", "matches"))
-    matches = kinds.select("document", "rank", F.inline("matches")).distinct()
-    end = F.sum("advance").over(Window.partitionBy("document", "rank").orderBy("number"))
-    return matches.repartition("document").withColumns({"start": end - F.length("value"), "end": end})
 
+def _for_each_match(text: Column, pattern: str, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """``describe(value, end, context)`` of every match. Its end is the summed length of the gaps and matches so far."""
 
-def _matches(text: Column, pattern: str) -> Column:
     def described(values: Column, gaps: Column) -> Column:
-        def describe(value: Column, number: Column) -> Column:
-            reach = F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(gaps[number], reach), F.left(gaps[number + 1], reach))
-            advance = F.length(gaps[number]) + F.length(value)
-            fields = {"number": number, "value": value, "advance": advance, "context": context}
-            return F.struct(*(field.alias(name) for name, field in fields.items()))
+        def context(at: Column) -> Column:
+            return F.concat_ws(" ", F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)))
 
-        return F.transform(values, describe)
+        advances = F.transform(values, lambda value, at: (F.length(gaps[at]) + F.length(value)).cast("long"))
+        return let(
+            running(advances, operator.add),
+            lambda ends: F.transform(values, lambda value, at: describe(value, ends[at], context(at))),
+        )
 
     def with_gaps(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: described(values, gaps)))
@@ -198,20 +200,29 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), with_gaps)
 
 
-def _score(recognizer: Recognizer) -> Column:
+def _score(recognizer: Recognizer, context: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
-        return F.col("context").rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int") if words else F.lit(0)
+        return context.rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int") if words else F.lit(0)
 
     adjusted = recognizer.score + CONTEXT_WEIGHT * (mentions(recognizer.cues) - mentions(DOUBT_WORDS))
     return F.round(F.greatest(F.least(adjusted, F.lit(1.0)), F.lit(0.0)), 2)
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    def gap(start: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), end.cast("long").alias("end"))
-
-    openers = F.filter(spans, lambda span: span["start"] >= span["masked_until"])
-    gaps = F.transform(openers, lambda span: gap(span["masked_until"], span["start"]))
-    clear = slices(text, F.concat(gaps, F.array(gap(F.array_max(spans["end"]), F.length(text)))))
-    labels = F.transform(openers, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
-    return F.array_join(F.zip_with(clear, labels, lambda part, label: F.concat_ws("", part, label)), "")
+    """The stretches that no span covers, each followed by the label of the span that ends it."""
+
+    def stretch(start: Column, end: Column, label: Column) -> Column:
+        return F.struct(start.alias("start"), end.cast("long").alias("end"), label.alias("label"))
+
+    def stretches(masked_until: Column) -> Column:
+        def before(span: Column, at: Column) -> Column:
+            label = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= masked_until[at], stretch(masked_until[at], span["start"], label))
+
+        last = stretch(F.element_at(masked_until, -1), F.length(text), F.lit(""))
+        return F.concat(F.array_compact(F.transform(spans, before)), F.array(last))
+
+    def spelt_out(clear: Column) -> Column:
+        return F.array_join(F.zip_with(slices(text, clear), clear, lambda part, its: F.concat(part, its["label"])), "")
+
+    return let(let(F.array_prepend(running(spans["end"], F.greatest), 0), stretches), spelt_out)

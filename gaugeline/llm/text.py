@@ -50,6 +50,19 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, as in a running sum. ``combine`` must be associative.
+
+    Every pass doubles the reach, which costs n log n where appending one result after another would cost n squared.
+    """
+
+    def widened(so_far: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own))
+
+    return let(values, lambda bound: F.aggregate(indexes(F.ceil(F.log2(F.size(bound))).cast("int")), bound, widened))
+
+
 def slices(text: Column, spans: Column) -> Column:
     """The part of ``text`` under each span, whose ``start`` and exclusive ``end`` count code points.
 

@@ -5,8 +5,8 @@ import random
 import re
 
 from gaugeline.llm import queries
-from gaugeline.llm.personal_data import find_personal_data
-from tests.llm.corpora import documents, supplied
+from gaugeline.llm.personal_data import RECOGNIZERS, find_personal_data
+from tests.llm.corpora import DOCUMENT_SCHEMA, documents, supplied
 from tests.support import data_dir, records, values
 
 
@@ -40,10 +40,14 @@ def spans_of(spark, texts):
     return values(find_personal_data(documents(spark, texts)), "spans", "doc_id")
 
 
-def test_tuned_patterns_find_what_the_plain_ones_do(spark):
+def noise(count):
     draw = random.Random(1)
     parts = [*"ab@@..  -+_(😀\n0123", "255", "256", "0" * 12, "1.2.3.4", "4111 1111 1111 1111", "+48 601", "x@y.z"]
-    texts = [None, "a@b.c_d@e.f", *("".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(1500))]
+    return ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(count)]
+
+
+def test_tuned_patterns_find_what_the_plain_ones_do(spark):
+    texts = [None, "a@b.c_d@e.f", *noise(1500)]
     for text, spans in zip(texts, spans_of(spark, texts), strict=True):
         assert [tuple(span.values())[:3] for span in spans if span["kind"] in PLAIN_RULES] == by_plain_rules(text)
 
@@ -79,6 +83,33 @@ def test_overlapping_spans_are_masked_as_one(spark):
     assert masked == ["\ufeff😀 [EMAIL], \ufeff[PHONE]", "[CARD]é", "nothing", ""]
 
 
+def test_masking_equals_a_plain_walk_over_the_spans(spark):
+    nested = "a1.2.3.4b5.6.7.8c@example.org and more"
+    for row in records(find_personal_data(documents(spark, [nested, *noise(500)]))):
+        expected, reached = "", 0
+        for span in row["spans"]:
+            if span["start"] >= reached:
+                expected += row["text"][reached : span["start"]] + f"[{span['kind'].upper()}]"
+            reached = max(reached, span["end"])
+        assert row["masked_text"] == expected + row["text"][reached:]
+
+
+def test_each_pattern_is_searched_once_and_nothing_is_shuffled(spark, capsys):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    find_personal_data(docs).where("size(spans) > 0").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("regexp_extract_all") == len(RECOGNIZERS)
+
+
+def test_a_stream_is_masked_as_it_arrives(spark, tmp_path):
+    arrived, masked = str(tmp_path / "arrived"), str(tmp_path / "masked")
+    documents(spark, ["write to ann@example.org", "nothing"]).write.parquet(arrived)
+    stream = find_personal_data(spark.readStream.schema(DOCUMENT_SCHEMA).parquet(arrived))
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(masked).awaitTermination()
+    assert values(spark.read.parquet(masked), "masked_text", "doc_id") == ["write to [EMAIL]", "nothing"]
+
+
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000, "a@b" + ".c" * 100_000, "é a@b.c" * 20_000]
     assert [len(spans) for spans in spans_of(spark, texts)] == [0, 0, 0, 1, 20_000]
