@@ -10,7 +10,7 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import attach, evaluated_once, keyed_texts
@@ -48,23 +48,27 @@ def train_classifier(
     """Fit the classifier to ``examples`` (``text``, ``family``, ``origin``), by default the built-in ones.
 
     At most ``max_examples`` labelled paragraphs, chosen by hash, and their ``max_ngrams`` commonest n-grams are used.
-    A fifth of the origins is held out. On those, a temperature and a shift of the ``unknown`` class are chosen for
-    the least log loss. Rows without a family are ignored.
+    A fifth of the origins is held out, but never all of a family. On those, a temperature and a shift of the
+    ``unknown`` class are chosen for the least log loss. Rows without a family are ignored, and a text without an
+    origin is its own. Raises ``ValueError`` if the examples don't suffice to fit and to calibrate.
     """
     if examples is None:
         built_in = (example._asdict() for example in builtin_examples())
         examples = _literal_table(spark, built_in, "text string, family string, origin string")
     sample = examples.where(F.col("family").isNotNull()).orderBy(F.xxhash64("text"), "family").limit(max_examples)
-    held_out = (F.pmod(F.xxhash64("origin"), F.lit(5)) == 0).alias("held_out")
-    split = evaluated_once(sample, "family", held_out, _words(whole_text()).alias("words"))
+    drawn = F.pmod(F.xxhash64(F.coalesce(F.col("origin").cast("string"), whole_text())), F.lit(5)) == 0
+    marked = sample.withColumn("held_out", drawn & ~F.bool_and(drawn).over(Window.partitionBy("family")))
+    split = evaluated_once(marked, "family", "held_out", _words(whole_text()).alias("words"))
     labelled = checkpointed(split.select("family", "held_out", _ngrams(F.col("words")).alias("ngrams")))
 
     fitted_on = labelled.where(~F.col("held_out"))
     counts = fitted_on.select(F.explode("ngrams").alias("ngram")).groupBy("ngram").count().where(F.col("count") > 2)
     ngrams = [row.ngram for row in counts.orderBy(F.desc("count"), "ngram").take(max_ngrams)]
     families = sorted(labelled.agg(F.collect_set("family")).first()[0])
-    if UNKNOWN not in families:
-        raise ValueError(f"Some examples must have the family {UNKNOWN!r}.")
+    if UNKNOWN not in families or len(families) < 2:
+        raise ValueError(f"Some examples must have the family {UNKNOWN!r}, and some another.")
+    if not ngrams or labelled.where("held_out").isEmpty():
+        raise ValueError("The examples are too few, or of too few origins, to fit on some and calibrate on the rest.")
     vectorizer = CountVectorizerModel.from_vocabulary(ngrams, "ngrams", "features", binary=True)
     rows = vectorizer.transform(labelled).withColumn("label", F.array_position(F.lit(families), F.col("family")) - 1)
     regression = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=60, tol=1e-4)

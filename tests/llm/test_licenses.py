@@ -4,7 +4,7 @@ import pytest
 
 from gaugeline.llm import licenses, queries
 from tests.llm.corpora import documents, prose, supplied
-from tests.support import data_dir, records, values
+from tests.support import data_dir, frame, records, values
 
 UNSEEN = {
     "Our code is offered to everybody under the MIT licence.": "mit",
@@ -54,6 +54,30 @@ def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model)
     assert row["license"] == "unknown"
 
 
+def own_examples(spark, origins):
+    """Thirty paragraphs for each family, all from the origin that is given for it."""
+    wordings = {"mit": "released under the MIT License", "zlib": "see the zlib notice", "unknown": "we went home"}
+    rows = (
+        {"text": f"{prose(3, number)} {wordings[family]}", "family": family, "origin": origin}
+        for family, origin in origins.items()
+        for number in range(30)
+    )
+    return frame(spark, "text string, family string, origin string", rows)
+
+
+def test_own_examples_may_lack_origins_and_a_family_of_one_origin_is_still_learnt(spark):
+    drawn = spark.range(99).selectExpr("string(id) origin").where("pmod(xxhash64(origin), 5) = 0").first().origin
+    own = licenses.train_classifier(spark, own_examples(spark, {"mit": None, "unknown": None, "zlib": drawn}))
+    (row,) = records(licenses.scan_licenses(documents(spark, ["Please see the zlib notice"]), own))
+    assert own.held_out_accuracy == 1 and [found["family"] for found in row["license_findings"]] == ["zlib"]
+
+
+@pytest.mark.parametrize("origins", [{}, {"mit": "one", "unknown": "other"}])
+def test_examples_that_cannot_calibrate_a_model_are_refused(spark, origins):
+    with pytest.raises(ValueError, match="examples"):
+        licenses.train_classifier(spark, own_examples(spark, origins))
+
+
 def test_the_supplied_documents_get_the_licences_that_they_name(spark):
     marks = {"Apache License": "apache", "CC BY-NC": "cc-by-nc", "GNU General": "gpl", "MIT License": "mit"}
     marks["All rights reserved"] = "proprietary"
