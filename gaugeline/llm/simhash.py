@@ -48,8 +48,9 @@ def group_near_duplicates(
     """Add ``fingerprint`` (a signed long) and ``component_id``, the smallest id that close fingerprints reach.
 
     A text shorter than a shingle is one shingle. A null or wordless text has fingerprint zero and links like any
-    other. A bit on which the shingles tie is 0. Repeated rows get the same result, and a group with a null id has
-    a null ``component_id``. An empty table stays empty, and input columns named like the added ones are replaced.
+    other. A bit on which the shingles tie is 0. Repeated rows get the same result. Null ids come last, so only a
+    group without any id has a null ``component_id``. An empty table stays empty, and input columns named like the
+    added ones are replaced.
 
     A shard with more than ``tile_size`` fingerprints is shared among tasks, which changes no result.
     """
@@ -96,16 +97,20 @@ def shard_positions(min_shared: int, width: int) -> list[tuple[int, ...]]:
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
     """Each ``document`` with its ``fingerprint`` and the ``leader`` of its group. Copies enter the search once."""
     signed = checkpointed(_fingerprints(keyed_texts(docs), shingle_words))
-    distinct = signed.groupBy("fingerprint").agg(F.min("document").alias("first"), F.count("*").alias("n_documents"))
+    distinct = signed.groupBy("fingerprint").agg(_least("document").alias("first"), F.count("*").alias("n_documents"))
     distinct = checkpointed(distinct)
     roots = connected_components(close_links(distinct, max_distance, tile_size)).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n_documents").alias("size"))
+    groups = rooted.groupBy("root").agg(_least("first").alias("leader"), F.sum("n_documents").alias("size"))
     leaders = checkpointed(groups.where(F.col("size") > 1))
     grouped = checkpointed(join_evenly(rooted.select("fingerprint", "root"), leaders, ["root"]).drop("root", "size"))
     return join_evenly(signed, grouped, ["fingerprint"], "left").withColumn("leader", F.coalesce("leader", "document"))
 
 
+def _least(document: str) -> Column:
+    return F.min_by(document, F.struct(F.isnull(f"{document}.doc_id"), document))
+
+
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
     words = F.col("words")
     split = evaluated_once(texts, "document", words_of(lower_ascii(F.col("text"))).alias("words"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -73,6 +74,14 @@ def test_a_long_chain_is_one_component_even_if_no_task_sees_much_of_it(spark, ma
     assert sorted(map(tuple, connected_components(links).collect())) == [(node, 0) for node in range(1, 600)]
 
 
+def test_a_copy_without_an_id_neither_names_its_group_nor_replaces_the_original(spark):
+    original = prose(2000, 1)
+    unnamed = ({"doc_id": None, "text": text} for text in (original, f"{original} more", prose(50, 2)))
+    docs = documents(spark, [{"doc_id": 5, "text": original}, *unnamed])
+    assert Counter(row["component_id"] for row in records(simhash.group_near_duplicates(docs))) == {5: 3, None: 1}
+    assert Counter(row["doc_id"] for row in records(simhash.drop_near_duplicates(docs))) == {5: 1, None: 1}
+
+
 def test_one_row_of_each_group_stays(spark):
     original = prose(2000, 1)
     rows = [prose(50, 2), original, f"{original} more", original.replace("a", "A"), {"doc_id": 1, "text": original}]
